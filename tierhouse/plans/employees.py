@@ -9,6 +9,7 @@ from tierhouse.clock import Moment
 from tierhouse.functions.bands import band
 from tierhouse.functions.dates import date_literal, parse_date, time_literal, years_since
 from tierhouse.operators.latest import latest_per_key
+from tierhouse.tables import Totals
 
 EMPLOYEE_SCHEMA = "id bigint, name string, department string, salary int, hire_date string"
 EMPLOYEE_COLUMNS = ["id", "name", "department", "salary", "hire_date"]
@@ -23,8 +24,7 @@ BAND_LABELS = ("Low", "Medium", "High")
 BAND_LIMITS = (65000, 75000)
 
 # Every gold figure follows from these totals, which add up across groups and across batches.
-TOTAL_KEYS = ["department", "salary_band"]
-TOTALS = {
+MEASURES = {
     "employee_count": "sum",
     "max_salary": "max",
     "min_salary": "min",
@@ -32,6 +32,8 @@ TOTALS = {
     "dated_count": "sum",
     "total_years": "sum",
 }
+FINEST_TOTALS = Totals(["department", "salary_band"], MEASURES)
+DEPARTMENT_TOTALS = Totals(["department"], MEASURES)
 
 
 def refine(employees: DataFrame, clock: Moment, keep: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +75,7 @@ def effective_changes(changes: DataFrame) -> DataFrame:
 def as_totals(silver: DataFrame) -> DataFrame:
     """Each silver row as the totals of one employee."""
     return silver.selectExpr(
-        *TOTAL_KEYS,
+        *FINEST_TOTALS.keys,
         "1L AS employee_count",
         "salary AS max_salary",
         "salary AS min_salary",
@@ -83,13 +85,8 @@ def as_totals(silver: DataFrame) -> DataFrame:
     )
 
 
-def roll_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine totals into one row per key, or into a single row if there are no keys."""
-    return totals.groupBy(*keys).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in TOTALS.items()))
-
-
 def department_stats(totals: DataFrame, clock: Moment) -> DataFrame:
-    stats = roll_up(totals, ["department"]).selectExpr(
+    stats = DEPARTMENT_TOTALS.roll_up(totals).selectExpr(
         "department",
         "employee_count",
         "total_salary / employee_count AS avg_salary",
@@ -101,7 +98,7 @@ def department_stats(totals: DataFrame, clock: Moment) -> DataFrame:
 
 
 def salary_band_stats(totals: DataFrame, clock: Moment) -> DataFrame:
-    stats = roll_up(totals, ["salary_band"]).selectExpr(
+    stats = Totals(["salary_band"], MEASURES).roll_up(totals).selectExpr(
         "salary_band", "employee_count", "total_salary / employee_count AS avg_salary"
     )
     return stats.withColumn("analysis_date", date_literal(clock))
@@ -109,7 +106,7 @@ def salary_band_stats(totals: DataFrame, clock: Moment) -> DataFrame:
 
 def company_stats(totals: DataFrame, clock: Moment) -> DataFrame:
     """Always one row; without employees it has a count of 0 and null means."""
-    stats = roll_up(totals, []).selectExpr(
+    stats = Totals([], MEASURES).roll_up(totals).selectExpr(
         "coalesce(employee_count, 0) AS total_employees",
         "try_divide(total_salary, employee_count) AS avg_company_salary",
         "try_divide(total_years, dated_count) AS avg_years_employed",

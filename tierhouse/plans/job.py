@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.clock import Moment, utc
 from tierhouse.config import Config
-from tierhouse.tables import Batch, Table
+from tierhouse.tables import Batch, Pending, Table
 
 log = logging.getLogger(__name__)
 
@@ -44,18 +44,21 @@ class Run:
     def check_not_empty(self, rows: DataFrame | None, stage: str) -> str:
         return self.config.quality.check_rows(stage, rows)
 
-    def publish(
+    def publish(self, rows: DataFrame, layer: str, name: str, **options) -> Table:
+        """Overwrite a layer's table. See ``prepare``."""
+        self.prepare(rows, layer, name, **options).commit()
+        return self.table(layer, name)
+
+    def prepare(
         self, rows: DataFrame, layer: str, name: str, *, checked: bool = True, batch: Batch | None = None
-    ) -> Table:
-        """Overwrite a layer's table.
+    ) -> Pending:
+        """Write the files that will overwrite a layer's table.
 
         The rows are counted while they are written and checked before they become current, so the
         check costs no second pass and a failed one leaves the previous version in place.
         """
-        table = self.table(layer, name)
         check = functools.partial(self.config.quality.check_count, f"{layer} {name}") if checked else None
-        table.write(rows, "overwrite", replace_schema=True, check=check, batch=batch)
-        return table
+        return self.table(layer, name).prepare(rows, "overwrite", replace_schema=True, check=check, batch=batch)
 
 
 @dataclass(frozen=True)

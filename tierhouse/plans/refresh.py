@@ -7,7 +7,7 @@ run that stopped anywhere is simply started again.
 
 import functools
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from tierhouse.parallel import side_by_side
 from tierhouse.plans import employees
 from tierhouse.plans.job import Job, Run
 from tierhouse.scratch import stage
-from tierhouse.tables import Batch, Table, Version, accumulate, backlog, catch_up, merge
+from tierhouse.tables import Batch, Pending, Table, Version, accumulate, backlog, catch_up, merge, write_in_order
 from tierhouse.tables.increments import CatchUp
 
 log = logging.getLogger(__name__)
@@ -50,20 +50,21 @@ def keep_rejects(run: Run, bronze: DataFrame) -> DataFrame:
 
 def publish_gold(run: Run, silver: DataFrame) -> None:
     """Overwrite the three gold tables, from one pass over silver."""
-    with stage(employees.roll_up(employees.as_totals(silver), employees.TOTAL_KEYS)) as totals:
-        _publish_gold_tables(run, totals.rows)
+    with stage(employees.FINEST_TOTALS.roll_up(employees.as_totals(silver))) as totals:
+        publish_gold_tables(run, totals.rows)
 
 
-def publish_gold_table(run: Run, name: str, totals: DataFrame, batch: Batch | None = None) -> Table:
-    stats = employees.GOLD_TABLES[name](totals, run.clock)
-    return run.publish(stats, "gold", name, checked=name == CHECKED_GOLD, batch=batch)
+def publish_gold_tables(
+    run: Run, totals: DataFrame, names: Iterable[str] = employees.GOLD_TABLES, batch: Batch | None = None
+) -> None:
+    """Write gold tables side by side. The checked one is committed first, so its failure stops all of them."""
 
+    def prepare(name: str) -> Pending:
+        stats = employees.GOLD_TABLES[name](totals, run.clock)
+        return run.prepare(stats, "gold", name, checked=name == CHECKED_GOLD, batch=batch)
 
-def _publish_gold_tables(run: Run, totals: DataFrame, batch: Batch | None = None) -> None:
-    """The checked table goes first, so that a failed check leaves all three as they were."""
-    publish = functools.partial(publish_gold_table, run, totals=totals, batch=batch)
-    publish(CHECKED_GOLD)
-    side_by_side(run.spark, publish, [name for name in employees.GOLD_TABLES if name != CHECKED_GOLD])
+    checked_first = sorted(names, key=lambda name: name != CHECKED_GOLD)
+    write_in_order(run.spark, [functools.partial(prepare, name) for name in checked_first])
 
 
 def full_refresh(export: DataFrame | None = None) -> Job:
@@ -139,20 +140,20 @@ def catch_up_gold(run: Run) -> None:
     """Add the new silver rows to running totals, and publish gold from those."""
     totals = run.table("gold", RUNNING_TOTALS)
     if pending := backlog(run.table("silver", EMPLOYEES), totals):
-        new = employees.roll_up(employees.as_totals(pending.rows), employees.TOTAL_KEYS)
+        new = employees.as_totals(pending.rows)
         if pending.whole:
-            totals.write(new, "overwrite", batch=pending.batch)
+            totals.write(employees.FINEST_TOTALS.roll_up(new), "overwrite", batch=pending.batch)
         else:
-            accumulate(totals, new, employees.TOTAL_KEYS, employees.TOTALS, batch=pending.batch)
+            accumulate(totals, new, employees.FINEST_TOTALS, batch=pending.batch)
     current = totals.version()
-    _publish_gold_tables(run, totals.read(current.number), current.as_batch)
+    publish_gold_tables(run, totals.read(current.number), batch=current.as_batch)
 
 
 def backfill_company_stats(run: Run) -> Table:
     """Store the company's figures for every readable bronze version, as of the day it was committed."""
     bronze = run.table("bronze", EMPLOYEES)
     figures = []
-    for number in range(bronze.oldest_readable(), bronze.version().number + 1):
+    for number in range(bronze.readable_versions().start, bronze.version().number + 1):
         then = bronze.version(number).committed_at
         figures.append(employees.company_stats(employees.as_totals(employees.refine(bronze.read(number), then)), then))
     history = stack(figures).select("analysis_date", "total_employees", "avg_company_salary", "avg_years_employed")

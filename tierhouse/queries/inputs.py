@@ -1,14 +1,16 @@
 """What the queries share: the input tables, a fixed clock and a place for their own tables."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.clock import Moment
 from tierhouse.functions.dates import date_literal
 from tierhouse.plans.employees import CHANGE_SCHEMA, EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, refine
 from tierhouse.plans.job import Run
@@ -16,7 +18,7 @@ from tierhouse.plans.refresh import EMPLOYEES
 from tierhouse.scratch import scratch_folder
 from tierhouse.sources import FileSource
 from tierhouse.storage import Folder
-from tierhouse.tables import Table
+from tierhouse.tables import Table, write_in_order
 
 CLOCK = datetime(2025, 1, 1)
 
@@ -77,6 +79,12 @@ def new_table(spark: SparkSession, rows: DataFrame | None = None, **write_option
     return table
 
 
+def backfill(table: Table, loads: Iterable[tuple[Moment, DataFrame]], mode: str = "append", **options) -> Table:
+    """Store past loads as one version each, committed in order and each at its own time."""
+    write_in_order(table.spark, [partial(table.prepare, rows, mode, at=moment, **options) for moment, rows in loads])
+    return table
+
+
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine(read_employees(spark, data_dir), CLOCK)
 

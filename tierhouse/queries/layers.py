@@ -15,6 +15,7 @@ from tierhouse.plans.job import Run
 from tierhouse.queries.inputs import (
     CLOCK,
     SILVER_SQL,
+    backfill,
     begin_run,
     change_batches,
     daily_exports,
@@ -158,7 +159,8 @@ def gold_company_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gold_table(run: Run, data_dir: str, name: str) -> DataFrame:
-    return refresh.publish_gold_table(run, name, as_totals(store_silver(run, data_dir).read())).read()
+    refresh.publish_gold_tables(run, as_totals(store_silver(run, data_dir).read()), [name])
+    return run.table("gold", name).read()
 
 
 def gold_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,9 +275,7 @@ CAUGHT_UP_GOLD_REPORT_SQL = f"""
 def backfill_company_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each day's export into bronze, then work out every day's company figures from the stored versions."""
     run = begin_run(spark, data_dir)
-    bronze = run.table("bronze", refresh.EMPLOYEES)
-    for day, export in daily_exports(spark, data_dir):
-        bronze.write(export, "overwrite", at=day)
+    backfill(run.table("bronze", refresh.EMPLOYEES), daily_exports(spark, data_dir), "overwrite")
     return refresh.backfill_company_stats(run).read()
 
 

@@ -19,7 +19,7 @@ from tierhouse.queries.inputs import (
     silver_sql,
 )
 from tierhouse.sources import literal_rows
-from tierhouse.tables import Table, accumulate, merge
+from tierhouse.tables import Table, Totals, accumulate, merge
 
 SAME_ID = "target.id = source.id"
 
@@ -201,7 +201,7 @@ def merge_accumulate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("salary").alias("max_salary"),
             F.max("changed_at").alias("last_changed_at"),
         )
-        accumulate(table, summary, ["department"], measures)
+        accumulate(table, summary, Totals(["department"], measures))
     return table.read()
 
 

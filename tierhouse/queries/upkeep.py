@@ -12,6 +12,7 @@ from tierhouse.queries.inputs import (
     CLOCK,
     NUMBERED_EXPORTS_SQL,
     SILVER_SQL,
+    backfill,
     change_batches,
     new_table,
     payroll,
@@ -51,9 +52,8 @@ MID_BAND_HIRES_SQL = f"""
 
 def compact_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each cleaned batch to a table partitioned by salary band and compact it; files and rows per band."""
-    table = new_table(spark)
-    for day, batch in change_batches(spark, data_dir):
-        table.write(refine(batch, day), partition_by=["salary_band"])
+    cleaned = [(day, refine(batch, day)) for day, batch in change_batches(spark, data_dir)]
+    table = backfill(new_table(spark), cleaned, partition_by=["salary_band"])
     before = table.version()
     after = compact(table) or before
     old, new = (table.scan(version.layout, version.parts, positions=True) for version in (before, after))
@@ -75,7 +75,7 @@ def vacuum_expired_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean up a table of daily exports with the default retention, then try to read each of its versions."""
     table = table_of_daily_exports(spark, data_dir)
     vacuum(table, now=CLOCK)
-    times = [table.entry(number).committed_at for number in range(table.version().number + 1)]
+    times = [table.trail[number].committed_at for number in range(table.version().number + 1)]
     versions = []
     for number, (committed_at, replaced_at) in enumerate(zip(times, [*times[1:], None])):
         try:
@@ -100,7 +100,7 @@ RETAINED_VERSIONS_SQL = f"""
 
 def routine_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean up, compact and clean up again a table of weekly appends; its rows and files after each stage."""
-    table = new_table(spark)
+    table = backfill(new_table(spark), change_batches(spark, data_dir))
     stages = []
 
     def record(stage: str) -> None:
@@ -108,8 +108,6 @@ def routine_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
         stored_files, _ = table.data.usage()
         stages.append((stage, state.row_count, state.total_salary, table.version().file_count, stored_files))
 
-    for day, batch in change_batches(spark, data_dir):
-        table.write(batch, at=day)
     record("appended")
     now = table.version().committed_at + timedelta(days=30)
     vacuum(table, now=now)

@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tierhouse.errors import CheckFailed, VersionNotFound
 from tierhouse.functions.dates import time_literal
 from tierhouse.operators.compare import stack
+from tierhouse.parallel import side_by_side
 from tierhouse.plans.employees import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, as_totals, department_stats, refine
 from tierhouse.queries.inputs import (
     CLOCK,
@@ -16,6 +18,7 @@ from tierhouse.queries.inputs import (
     FIVE_COLUMNS,
     NUMBERED_EXPORTS_SQL,
     PAYROLL_MEASURES,
+    backfill,
     begin_run,
     change_batches,
     daily_exports,
@@ -25,7 +28,7 @@ from tierhouse.queries.inputs import (
     silver_sql,
 )
 from tierhouse.sources import literal_rows
-from tierhouse.tables import Table, compare_versions, read_versions
+from tierhouse.tables import Table, compare_versions, read_versions, write_in_order
 
 WANTED_VERSIONS = (0, 2)
 WANTED_TIMES = ["2024-12-19 00:00:00", "2024-12-25 23:59:59"]
@@ -33,17 +36,13 @@ WANTED_TIMES = ["2024-12-19 00:00:00", "2024-12-25 23:59:59"]
 
 def table_of_daily_exports(spark: SparkSession, data_dir: str) -> Table:
     """A table that each day's export overwrote, at the start of its day."""
-    table = new_table(spark)
-    for day, export in daily_exports(spark, data_dir):
-        table.write(export, "overwrite", at=day)
-    return table
+    return backfill(new_table(spark), daily_exports(spark, data_dir), "overwrite")
 
 
 def scan_as_of_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite silver from each day's export, then read two of its earlier versions."""
-    silver = new_table(spark)
-    for day, export in daily_exports(spark, data_dir):
-        silver.write(refine(export, day), "overwrite")
+    cleaned = [(day, refine(export, day)) for day, export in daily_exports(spark, data_dir)]
+    silver = backfill(new_table(spark), cleaned, "overwrite")
     existing = [number for number in WANTED_VERSIONS if number <= silver.version().number]
     return read_versions(silver, existing).drop("years_employed")
 
@@ -78,8 +77,8 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     export = read_employees(spark, data_dir)
     appends = [(batch.select(*EMPLOYEE_COLUMNS), "append") for _, batch in change_batches(spark, data_dir)]
     table = new_table(spark)
-    for minute, (rows, mode) in enumerate([(export, "overwrite"), *appends, (export, "overwrite")]):
-        table.write(rows, mode, at=CLOCK + timedelta(minutes=minute))
+    loads = enumerate([(export, "overwrite"), *appends, (export, "overwrite")])
+    write_in_order(spark, [partial(table.prepare, *load, at=CLOCK + timedelta(minutes=n)) for n, load in loads])
     return table.history(limit=5).selectExpr(
         "version",
         "timestamp AS committed_at",
@@ -105,9 +104,10 @@ FIRST_TO_LAST_EXPORT_SQL = f"""
 def gold_trend_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold from each usable export, then follow every department through the stored versions."""
     run = begin_run(spark, data_dir)
-    for day, export in daily_exports(spark, data_dir):
+    daily_stats = [department_stats(as_totals(refine(rows, day)), day) for day, rows in daily_exports(spark, data_dir)]
+    for pending in side_by_side(spark, lambda stats: run.prepare(stats, "gold", "department_stats"), daily_stats):
         with suppress(CheckFailed):
-            run.publish(department_stats(as_totals(refine(export, day)), day), "gold", "department_stats")
+            pending.commit()
     version_before = Window.partitionBy("department").orderBy("version").rangeBetween(-1, -1)
     change = F.col("employee_count") - F.coalesce(F.sum("employee_count").over(version_before), F.lit(0))
     return read_versions(run.table("gold", "department_stats")).select(

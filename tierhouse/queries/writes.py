@@ -1,5 +1,7 @@
 """The write modes, partitioned tables and schema changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tierhouse.queries.inputs import (
     NUMBERED_EXPORTS_SQL,
     PAYROLL_MEASURES,
     SILVER_SQL,
+    backfill,
     change_batches,
     daily_exports,
     new_table,
@@ -19,23 +22,22 @@ from tierhouse.queries.inputs import (
     read_employees,
     silver_rows,
 )
-from tierhouse.tables import read_versions
+from tierhouse.tables import read_versions, write_in_order
 
 
 def write_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the export and then each batch of changes. Nothing is matched, so every repeat stays."""
     table = new_table(spark)
-    table.write(read_employees(spark, data_dir))
-    for _, batch in change_batches(spark, data_dir):
-        table.write(batch.select(*EMPLOYEE_COLUMNS))
+    batches = [batch.select(*EMPLOYEE_COLUMNS) for _, batch in change_batches(spark, data_dir)]
+    write_in_order(spark, [partial(table.prepare, rows) for rows in [read_employees(spark, data_dir), *batches]])
     return table.read()
 
 
 def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite a table with each day's export. Only the last one shows, under its version number."""
-    table = new_table(spark)
-    for day, export in daily_exports(spark, data_dir):
-        table.write(export.select(date_literal(day).alias("extract_date"), "*"), "overwrite")
+    exports = daily_exports(spark, data_dir)
+    dated = [(day, export.select(date_literal(day).alias("extract_date"), "*")) for day, export in exports]
+    table = backfill(new_table(spark), dated, "overwrite")
     return read_versions(table, [table.version().number])
 
 

@@ -38,7 +38,7 @@ def department_stats_feed(run: Run) -> StreamJob:
     totals = run.table("gold", STREAMED_TOTALS)
 
     def sink(rows: DataFrame, batch: Batch) -> None:
-        accumulate(totals, employees.roll_up(rows, ["department"]), ["department"], employees.TOTALS, batch=batch)
+        accumulate(totals, rows, employees.DEPARTMENT_TOTALS, batch=batch)
         stats = employees.department_stats(totals.read(), run.clock)
         run.publish(stats, "gold", "department_stats", checked=False, batch=batch)
 

@@ -10,7 +10,7 @@ from tierhouse.plans import events
 from tierhouse.plans.job import Run
 from tierhouse.sources.literals import as_struct
 from tierhouse.streaming.job import Sink, StreamJob
-from tierhouse.tables import Batch, accumulate, append_unseen, upsert_latest
+from tierhouse.tables import Batch, Totals, accumulate, append_unseen, upsert_latest
 
 MESSAGES = "messages"
 USER_EVENTS = "user_events"
@@ -54,13 +54,10 @@ def hourly_event_feed(run: Run) -> StreamJob:
     """Count user event messages per hour and type in gold; a late message corrects its own hour."""
     table = run.table("gold", HOURLY_EVENTS)
     timed = events.with_utc_time(_payloads(run, USER_EVENTS, "event_type string, occurred_at string"))
-    keys = timed.select(start_of_hour(F.col("occurred_at")).alias("event_hour"), "event_type")
-
-    def sink(rows: DataFrame, batch: Batch) -> None:
-        counts = rows.groupBy(*keys.columns).agg(F.count("*").alias("message_count"))
-        accumulate(table, counts, keys.columns, {"message_count": "sum"}, batch=batch)
-
-    return _subscribe(run, HOURLY_EVENTS, keys, sink)
+    hour = start_of_hour(F.col("occurred_at")).alias("event_hour")
+    counted = timed.select(hour, "event_type", F.expr("1L AS message_count"))
+    totals = Totals(["event_hour", "event_type"], {"message_count": "sum"})
+    return _subscribe(run, HOURLY_EVENTS, counted, lambda rows, batch: accumulate(table, rows, totals, batch=batch))
 
 
 def transaction_feed(run: Run) -> StreamJob:
@@ -80,15 +77,17 @@ def daily_user_feed(run: Run) -> StreamJob:
     A row keeps a sketch of its users, so someone who shows up in several batches counts once.
     """
     table = run.table("gold", DAILY_USERS)
-    keys = ["topic", "arrival_date"]
-    measures = {"message_count": "sum", "user_sketch": "sketch"}
-    estimate = {"user_estimate": "hll_sketch_estimate({user_sketch})"}
+    totals = Totals(
+        keys=["topic", "arrival_date"],
+        measures={"message_count": "sum", "user_sketch": "sketch"},
+        derived={"user_estimate": "hll_sketch_estimate({user_sketch})"},
+    )
 
     def sink(rows: DataFrame, batch: Batch) -> None:
-        days = rows.groupBy(*keys).agg(
+        days = rows.groupBy(*totals.keys).agg(
             F.count("*").alias("message_count"), distinct_sketch(F.col("msg_key")).alias("user_sketch")
         )
-        accumulate(table, days, keys, measures, derived=estimate, batch=batch)
+        accumulate(table, days, totals, batch=batch)
 
     arrivals = _messages(run).selectExpr("topic", "date(appended_at) AS arrival_date", "msg_key")
     return _subscribe(run, DAILY_USERS, arrivals, sink)

@@ -1,16 +1,20 @@
 """Versioned Parquet tables, and the Spark jobs that write, merge and maintain them."""
 
-from tierhouse.tables.increments import accumulate, append_unseen, backlog, catch_up
+from tierhouse.tables.commits import Pending, write_in_order
+from tierhouse.tables.increments import append_unseen, backlog, catch_up
 from tierhouse.tables.merges import merge, upsert_latest
 from tierhouse.tables.table import Table
 from tierhouse.tables.time_travel import compare_versions, read_versions
+from tierhouse.tables.totals import Totals, accumulate
 from tierhouse.tables.upkeep import Cleanup, cluster, compact, optimize, vacuum
 from tierhouse.tables.versions import Batch, Version
 
 __all__ = [
     "Batch",
     "Cleanup",
+    "Pending",
     "Table",
+    "Totals",
     "Version",
     "accumulate",
     "append_unseen",
@@ -24,4 +28,5 @@ __all__ = [
     "read_versions",
     "upsert_latest",
     "vacuum",
+    "write_in_order",
 ]

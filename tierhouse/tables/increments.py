@@ -1,7 +1,7 @@
 """Update a table from what is new, at a cost that follows the new rows rather than the table."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tierhouse.functions.columns import all_quoted, quoted
 from tierhouse.operators.merge_rows import equal_keys
 from tierhouse.scratch import stage
-from tierhouse.tables.merges import merge
 from tierhouse.tables.table import Table
 from tierhouse.tables.versions import Batch, Version
 
@@ -19,14 +18,6 @@ log = logging.getLogger(__name__)
 # The operations after which every earlier row is still there, unchanged.
 ROW_KEEPING = ("append", "add_columns", "compact", "cluster")
 
-# How a stored value and a batch's value combine. Null stands for "no values yet" on either side.
-COMBINERS = {
-    "sum": "coalesce({stored} + {new}, {stored}, {new})",
-    "min": "least({stored}, {new})",
-    "max": "greatest({stored}, {new})",
-    "sketch": "coalesce(hll_union({stored}, {new}), {stored}, {new})",
-}
-
 
 @dataclass(frozen=True)
 class Backlog:
@@ -68,12 +59,12 @@ def backlog(source: Table, derived: Table) -> Backlog | None:
 
 def _appends_after(source: Table, done: int, current: Version) -> list[Version] | None:
     """The later versions that appended rows, or None if their rows are not the whole change."""
-    later = [source.entry(number) for number in range(done + 1, current.number + 1)]
+    later = [source.trail[number] for number in range(done + 1, current.number + 1)]
     if any(version.operation not in ROW_KEEPING for version in later):
         log.warning("%s had more than appends since version %d; reading all of it", source.path, done)
         return None
     appends = [version for version in later if version.operation == "append" and version.added]
-    oldest = source.entry(source.oldest_readable())
+    oldest = source.trail[source.trail.oldest_readable()]
     if not {version.added for version in appends if version.number < oldest.number} <= set(oldest.parts):
         log.warning("Appends to %s since version %d have expired; reading all of it", source.path, done)
         return None
@@ -89,32 +80,6 @@ def catch_up(source: Table, derived: Table, transform: Callable[[DataFrame], Dat
     return CatchUp(pending.row_count, version.metrics["rows_written"]) if version else CatchUp()
 
 
-def accumulate(
-    table: Table,
-    totals: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, str],
-    *,
-    derived: Mapping[str, str] | None = None,
-    batch: Batch | None = None,
-) -> Version | None:
-    """Merge one batch's totals, one row per key, into running totals. Null keys match each other.
-
-    :param measures: for each column, how it combines: ``sum``, ``min``, ``max`` or ``sketch``.
-    :param derived: further columns as SQL over the combined measures, such as
-        ``{"mean": "{total} / {count}"}``.
-    """
-    names = {name: quoted(name) for name in measures}
-    combined = {
-        name: COMBINERS[kind].format(stored=f"target.{names[name]}", new=f"source.{names[name]}")
-        for name, kind in measures.items()
-    }
-    for name, formula in (derived or {}).items():
-        totals = totals.withColumn(name, F.expr(formula.format_map(names)))
-        combined[name] = formula.format_map(combined)
-    return merge(table, totals, equal_keys(keys, nulls_match=True), combined, batch=batch)
-
-
 def append_unseen(table: Table, rows: DataFrame, day: str, *, batch: Batch | None = None) -> Version | None:
     """Append, once each, the rows that the table does not hold yet. Null equals null.
 

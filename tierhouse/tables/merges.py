@@ -13,9 +13,10 @@ from tierhouse.functions.columns import all_quoted, row_bytes
 from tierhouse.operators.latest import latest_per_key
 from tierhouse.operators.merge_rows import ACTION, PARTNERS, SOURCE_ROW, Assignments, MergeRules, equal_keys
 from tierhouse.scratch import Staged, stage
+from tierhouse.tables.commits import Change, Load, Pending, Stamp
 from tierhouse.tables.layout import FILE, ROW
 from tierhouse.tables.rewrites import parts_kept, split_parts, until_no_conflict
-from tierhouse.tables.table import Change, Load, Table
+from tierhouse.tables.table import Table
 from tierhouse.tables.versions import Batch, Part, Version
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -50,10 +51,9 @@ def merge(
 
     ``at``, ``batch`` and ``labels`` are as for ``Table.write``.
     """
-    stamp = {"at": at, "batch": batch, "labels": labels}
     if not table.exists():
         try:
-            return table.write(source, "error", **stamp)
+            return table.write(source, "error", at=at, batch=batch, labels=labels)
         except TableExists:
             pass
     current = table.version()
@@ -63,7 +63,7 @@ def merge(
     source = _nested_by_name(source, current.layout.schema).withColumn(SOURCE_ROW, F.monotonically_increasing_id())
     with stage(source, size=F.sum(row_bytes(source.schema))) as fixed:
         job = _MergeJob(table, fixed, rules, small=(fixed.measures["size"] or 0) <= broadcast_bytes)
-        return until_no_conflict(lambda: job.attempt(**stamp))
+        return until_no_conflict(lambda: job.attempt(Stamp(at, batch, labels)))
 
 
 def upsert_latest(
@@ -99,7 +99,7 @@ class _MergeJob:
     rules: MergeRules
     small: bool
 
-    def attempt(self, **stamp) -> Version | None:
+    def attempt(self, stamp: Stamp) -> Version | None:
         base = self.table.version()
         load, touched = self._rewrite(base)
 
@@ -112,7 +112,7 @@ class _MergeJob:
             table_rows = latest.row_count + load.measures["rows_inserted"]
             return Change("merge", base.layout, kept, table_rows, {**metrics, **load.measures})
 
-        return self.table.commit(load, change, **stamp)
+        return Pending(self.table.trail, change, load, stamp).commit()
 
     def _rewrite(self, base: Version) -> tuple[Load, list[Part]]:
         layout = base.layout

@@ -16,9 +16,7 @@ from __future__ import annotations
 import bisect
 import logging
 import os
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,53 +24,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.clock import Moment, utc
-from tierhouse.errors import (
-    SchemaMismatch,
-    TableExists,
-    TableNotFound,
-    TierhouseError,
-    VersionExpired,
-    VersionNotFound,
-    WriteConflict,
-)
+from tierhouse.errors import SchemaMismatch, TableExists, TableNotFound, VersionExpired, VersionNotFound, WriteConflict
 from tierhouse.functions.columns import all_quoted
 from tierhouse.scratch import measured
 from tierhouse.storage import Folder, literal_path
+from tierhouse.tables.commits import Change, Load, Pending, Stamp
 from tierhouse.tables.layout import LOAD, Layout
 from tierhouse.tables.schema_rules import schema_after_write
-from tierhouse.tables.versions import HISTORY_SCHEMA, Batch, Part, RecordSeries, Version
+from tierhouse.tables.versions import HISTORY_SCHEMA, AuditTrail, Batch, Part, Version
 
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "overwrite", "error", "errorifexists", "ignore")
 
 
-@dataclass(frozen=True)
-class Load:
-    """Rows that are on storage but belong to no version yet."""
-
-    folder: Folder
-    part: Part
-    row_count: int
-    measures: Mapping[str, int]
-
-
-@dataclass(frozen=True)
-class Change:
-    """What the next version holds besides the new load, and how many rows that makes in all."""
-
-    operation: str
-    layout: Layout
-    kept: Sequence[Part]
-    table_rows: int
-    metrics: Mapping[str, int] = field(default_factory=dict)
-
-
-def intended_version(load: Folder) -> int:
-    """The version number that was next when the load began."""
-    return int(load.name.removeprefix(f"{LOAD}=").partition("-")[0])
-
-
 class Table:
     """The table at a path, which need not exist yet."""
 
@@ -81,18 +46,17 @@ class Table:
         self.spark = spark
         self.path = root.uri
         self.data = root / "data"
-        self._history = RecordSeries(root / "history")
-        self._cleanups = RecordSeries(root / "cleanups")
+        self.trail = AuditTrail(root)
 
     def __repr__(self) -> str:
         return f"Table({self.path!r})"
 
     def exists(self) -> bool:
-        return self._history.count() > 0
+        return self.trail.count() > 0
 
     def latest(self) -> Version | None:
-        count = self._history.count()
-        return self.entry(count - 1) if count else None
+        """The current version, or None if there is no table."""
+        return self.trail.latest()
 
     def latest_or_warn(self, action: str) -> Version | None:
         """For upkeep, where a path without a table is no reason to stop."""
@@ -101,31 +65,20 @@ class Table:
             log.warning("No table at %s; skipping %s", self.path, action)
         return latest
 
-    def entry(self, number: int) -> Version:
-        """The history record of a known version, even if its data has expired."""
-        return Version.from_record(self._history.read(number))
-
     def versions_until(self, moment: Moment) -> int:
         """How many versions were committed at or before the time."""
-        numbers = range(self._history.count())
-        return bisect.bisect_right(numbers, utc(moment), key=lambda number: self.entry(number).committed_at)
+        numbers = range(self.trail.count())
+        return bisect.bisect_right(numbers, utc(moment), key=lambda number: self.trail[number].committed_at)
 
-    def oldest_readable(self) -> int:
-        count = self._cleanups.count()
-        return self._cleanups.read(count - 1)["oldestReadable"] if count else 0
-
-    def expire_before(self, number: int) -> None:
-        """Refuse all later reads of the versions before ``number``."""
-        while True:
-            next_cleanup = self._cleanups.count()
-            if number <= self.oldest_readable() or self._cleanups.claim(next_cleanup, {"oldestReadable": number}):
-                return
+    def readable_versions(self) -> range:
+        """The numbers of the versions that have not expired."""
+        return range(self.trail.oldest_readable(), self.trail.count())
 
     def version(self, number: int | None = None, as_of: Moment | None = None) -> Version:
         """A readable version: by number, the one in force at a time, or else the current one."""
         if number is not None and as_of is not None:
             raise ValueError("give a version number or a time, not both")
-        count = self._history.count()
+        count = self.trail.count()
         if not count:
             raise TableNotFound(f"no table at {self.path}")
         if as_of is not None:
@@ -133,12 +86,12 @@ class Table:
             if number < 0:
                 raise VersionNotFound(f"{self.path} did not exist yet at {as_of}")
         if number is None:
-            return self.entry(count - 1)
+            return self.trail[count - 1]
         if not 0 <= number < count:
             raise VersionNotFound(f"{self.path} has versions 0 to {count - 1}, not {number}")
-        if number < self.oldest_readable():
+        if number < self.trail.oldest_readable():
             raise VersionExpired(f"version {number} of {self.path} has expired")
-        return self.entry(number)
+        return self.trail[number]
 
     def read(self, version: int | None = None, as_of: Moment | None = None) -> DataFrame:
         """The rows of one version. Later writes do not change what the DataFrame returns."""
@@ -167,10 +120,16 @@ class Table:
         latest = self.latest_or_warn("history")
         if latest is None:
             return None
-        records = [literal_path(self._history.uri(number)) for number in range(latest.number + 1)[-limit:]]
+        records = [literal_path(self.trail.uri(number)) for number in range(latest.number + 1)[-limit:]]
         return self.spark.read.json(records, HISTORY_SCHEMA).orderBy(F.desc("version")).limit(limit)
 
     def write(
+        self, rows: DataFrame, mode: str = "append", partition_by: Sequence[str] | None = None, **options
+    ) -> Version | None:
+        """Store ``rows`` as one new version and return it, or None if the write was skipped. See ``prepare``."""
+        return self.prepare(rows, mode, partition_by, **options).commit()
+
+    def prepare(
         self,
         rows: DataFrame,
         mode: str = "append",
@@ -182,14 +141,14 @@ class Table:
         at: Moment | None = None,
         batch: Batch | None = None,
         labels: Mapping[str, str] | None = None,
-    ) -> Version | None:
-        """Store ``rows`` as one new version and return it, or return None if the write was skipped.
+    ) -> Pending:
+        """Write the files of a new version. Readers see nothing of it until it is committed.
 
         :param mode: ``append``, ``overwrite``, ``error`` or ``ignore``, as for Spark's own writer.
         :param partition_by: columns that split the table into folders; later writes inherit them.
         :param merge_schema: add unknown columns to the table instead of refusing them.
         :param replace_schema: let an overwrite bring its own columns, types and partitioning.
-        :param check: called with the row count before the rows become visible; may raise.
+        :param check: called with the row count just before the commit; may raise to prevent it.
         :param at: the commit time to record, by default the present.
         :param batch: skip the write if the table already has this batch.
         :param labels: free text to keep in the history.
@@ -199,13 +158,14 @@ class Table:
         if replace_schema and mode != "overwrite":
             raise ValueError("only an overwrite can replace the schema")
         folders = (partition_by,) if isinstance(partition_by, str) else tuple(partition_by or ())
+        operation = mode if mode in ("append", "overwrite") else "create"
 
         def layout_after(latest: Version | None) -> Layout | None:
             if latest is None or replace_schema:
                 return Layout(rows.schema.toNullable(), folders)
             if mode == "ignore":
                 return None
-            if mode not in ("append", "overwrite"):
+            if operation == "create":
                 raise TableExists(f"{self.path} already holds a table")
             if folders and folders != latest.layout.partition_by:
                 raise SchemaMismatch(f"{self.path} is partitioned by {list(latest.layout.partition_by)}")
@@ -214,7 +174,7 @@ class Table:
 
         before = self.latest()
         if (before and before.includes(batch)) or (planned := layout_after(before)) is None:
-            return None
+            return Pending(self.trail, change=lambda latest: None)
         load = self.store(rows.to(planned.schema), planned)
 
         def change(latest: Version | None) -> Change | None:
@@ -225,10 +185,10 @@ class Table:
             if check:
                 check(load.row_count)
             if mode == "append" and latest:
-                return Change(mode, layout, latest.parts, latest.row_count + load.row_count)
-            return Change(mode if mode in ("append", "overwrite") else "create", layout, (), load.row_count)
+                return Change(operation, layout, latest.parts, latest.row_count + load.row_count)
+            return Change(operation, layout, (), load.row_count)
 
-        return self.commit(load, change, at=at, batch=batch, labels=labels)
+        return Pending(self.trail, change, load, Stamp(at, batch, labels))
 
     def add_columns(self, schema: StructType) -> Version | None:
         """Give an existing table those columns of ``schema`` that it lacks. Its rows read null in them."""
@@ -239,7 +199,7 @@ class Table:
             widened = Layout(schema_after_write(latest.layout.schema, schema, widen=True), latest.layout.partition_by)
             return None if widened == latest.layout else Change("add_columns", widened, latest.parts, latest.row_count)
 
-        return self.commit(None, change)
+        return Pending(self.trail, change).commit()
 
     def restore(self, version: int, *, at: Moment | None = None) -> Version:
         """Make an earlier version's rows current again, as a new version. No data is copied."""
@@ -248,7 +208,7 @@ class Table:
             wanted = self.version(version)
             return Change("restore", wanted.layout, wanted.parts, wanted.row_count, {"restored_version": version})
 
-        return self.commit(None, change, at=at)
+        return Pending(self.trail, change, stamp=Stamp(at)).commit()
 
     def store(
         self,
@@ -269,75 +229,9 @@ class Table:
         elif layout.partition_by:
             rows = rows.hint("rebalance", *map(F.col, all_quoted(layout.partition_by)))
         rows, observation = measured(rows, measures)
-        folder = self.data.fresh(f"{LOAD}={self._history.count()}-")
+        folder = self.data.fresh(f"{LOAD}={self.trail.count()}-")
         writer = rows.selectExpr(*all_quoted(layout.stored_schema.names)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.partitionBy(*layout.partition_by).parquet(folder.uri)
         values = dict(observation.get)
         return Load(folder, Part(folder.name, *folder.usage()), values.pop("count"), values)
-
-    def commit(
-        self,
-        load: Load | None,
-        change: Callable[[Version | None], Change | None],
-        *,
-        at: Moment | None = None,
-        batch: Batch | None = None,
-        labels: Mapping[str, str] | None = None,
-    ) -> Version | None:
-        """Publish ``load`` as the next version.
-
-        ``change`` is given the latest version and says what to keep of it. It is asked again each
-        time another writer gets in first, and can skip (None) or refuse (raise). The load is then
-        discarded. After any other error it is left alone, since the record may have been written.
-        """
-        version = None
-        try:
-            while version is None:
-                latest = self.latest()
-                if (latest and latest.includes(batch)) or (planned := change(latest)) is None:
-                    break
-                candidate = self._next_version(latest, planned, load, at, batch, labels)
-                if self._history.claim(candidate.number, candidate.to_record()):
-                    version = candidate
-                    log.info("%s: version %d, %s, %s", self.path, version.number, version.operation, version.metrics)
-        except TierhouseError:
-            if load:
-                load.folder.discard()
-            raise
-        if load and not (version and version.added):
-            load.folder.discard()
-        return version
-
-    def _next_version(
-        self,
-        latest: Version | None,
-        change: Change,
-        load: Load | None,
-        at: Moment | None,
-        batch: Batch | None,
-        labels: Mapping[str, str] | None,
-    ) -> Version:
-        added = load.part if load and load.row_count else None
-        if added and intended_version(load.folder) < self.oldest_readable():
-            raise WriteConflict(f"the write to {self.path} took longer than the table's retention")
-        written = {
-            "rows_written": load.row_count if added else 0,
-            "files_written": added.files if added else 0,
-            "bytes_written": added.size if added else 0,
-        }
-        progress = dict(latest.progress) if latest else {}
-        if batch:
-            progress[batch.writer] = batch.number
-        return Version(
-            table_id=latest.table_id if latest else uuid.uuid4().hex,
-            number=latest.number + 1 if latest else 0,
-            committed_at=max(utc(at), latest.committed_at) if latest else utc(at),
-            operation=change.operation,
-            layout=change.layout,
-            parts=(*change.kept, added) if added else tuple(change.kept),
-            added=added,
-            metrics={**written, "table_rows": change.table_rows, **change.metrics},
-            labels={name: str(text) for name, text in (labels or {}).items()},
-            progress=progress,
-        )

@@ -13,9 +13,10 @@ from tierhouse.clock import Moment, utc
 from tierhouse.errors import SchemaMismatch
 from tierhouse.functions.columns import all_quoted
 from tierhouse.operators.zorder import Z_KEY, with_z_key
+from tierhouse.tables.commits import Change, Load, Pending, Stamp, intended_version
 from tierhouse.tables.layout import FILE, LOAD, ROW
 from tierhouse.tables.rewrites import parts_kept, split_parts, until_no_conflict
-from tierhouse.tables.table import Change, Load, Table, intended_version
+from tierhouse.tables.table import Table
 from tierhouse.tables.versions import Part, Version
 
 log = logging.getLogger(__name__)
@@ -116,11 +117,11 @@ def vacuum(
     if table.latest_or_warn("clean-up") is None:
         return None
     cutoff = utc(now) - timedelta(hours=retention_hours)
-    table.expire_before(table.versions_until(cutoff - timedelta.resolution) - 1)
+    table.trail.expire_before(table.versions_until(cutoff - timedelta.resolution) - 1)
 
-    cleanup = Cleanup(table.oldest_readable())
-    readable = range(cleanup.oldest_readable, table.version().number + 1)
-    needed = {part.path for number in readable for part in table.entry(number).parts}
+    readable = table.readable_versions()
+    cleanup = Cleanup(readable.start)
+    needed = {part.path for number in readable for part in table.trail[number].parts}
     partly_needed = {path.partition("/")[0] for path in needed}
     for load in table.data.children():
         if not load.name.startswith(f"{LOAD}=") or load.name in needed or intended_version(load) >= readable.start:
@@ -160,4 +161,4 @@ def _replace(
         metrics = {"files_replaced": sum(part.files for part in replaced)}
         return Change(operation, base.layout, parts_kept(table, base, latest, replaced), latest.row_count, metrics)
 
-    return table.commit(load, change, at=at)
+    return Pending(table.trail, change, load, Stamp(at)).commit()
