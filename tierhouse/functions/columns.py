@@ -1,12 +1,14 @@
 """Helpers for code that works on tables with any columns."""
 
-from collections.abc import Iterable
+import functools
+import operator
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-FIXED_VALUE_BYTES = 16
+FIXED_VALUE_BYTES = 8
 
 
 def quoted(name: str) -> str:
@@ -18,6 +20,19 @@ def all_quoted(names: Iterable[str]) -> list[str]:
     return [quoted(name) for name in names]
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.or_, conditions, F.lit(False))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def row_bytes(schema: StructType) -> Column:
     """About how much memory a row takes. File sizes cannot tell, as Parquet compresses repeats."""
     sizes = [_value_bytes(quoted(column.name), column.dataType) for column in schema]

@@ -1,4 +1,4 @@
-"""Strict CSV fields (RFC 4180, one record per line).
+"""Strict CSV (RFC 4180, one record per line).
 
 Spark's CSV parser repairs stray quotes and cut lines without saying so. These expressions give
 null instead, so that such a line can be set aside rather than loaded with wrong values.
@@ -8,12 +8,13 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType, StructType
 
+from tierhouse.functions.columns import all_of, let
 from tierhouse.functions.dates import parse_date
 
-_INTEGER = r"\A[+-]?\d++\z"
-_DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+INTEGER = r"\A[+-]?\d++\z"
+DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -22,26 +23,46 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column, delimiter: str = ",") -> Column:
-    """The line's fields with their quotes still on, or null if its quoting is broken."""
+    """The line's fields without their quotes, empty ones as null; null if its quoting is broken."""
     separator = re.escape(delimiter)
     field = rf'"[^"]*+(?:""[^"]*+)*+"|(?:(?!{separator})[^"])*+'
     well_formed = line.rlike(rf"\A(?:{field})(?:{separator}(?:{field}))*+\z")
     matched = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(f"{separator}({field})"))
-    return F.when(~line.contains('"'), F.split(line, separator)).when(well_formed, matched)
-
-
-def field_text(field: Column) -> Column:
-    """A well-formed field without its quotes; null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    fields = F.when(~line.contains('"'), F.split(line, separator)).when(well_formed, F.transform(matched, _unquoted))
+    return F.transform(fields, lambda text: F.when(text != "", text))
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:
     """The text as a value of the type, or null. Padded numbers and dates are not accepted."""
     if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+        return F.when(text.rlike(INTEGER), text.try_cast(data_type))
     if isinstance(data_type, FractionalType):
-        return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
+        return F.when(text.rlike(DECIMAL), text.try_cast(data_type))
     if isinstance(data_type, DateType):
         return parse_date(text)
-    return text.try_cast(data_type)
+    return text if isinstance(data_type, StringType) else text.try_cast(data_type)
+
+
+def parse_csv_line(line: Column, schema: StructType, delimiter: str = ",") -> Column:
+    """The line as a struct of ``schema``, by field position, or null if it does not fit.
+
+    It fits if it has exactly that many well-formed fields and each is empty or a plain value of its
+    type. Empty fields are null and nothing is trimmed.
+    """
+
+    def from_fields(fields: Column) -> Column:
+        texts = {column.name: F.get(fields, index) for index, column in enumerate(schema)}
+        values = F.struct(*(parse_value(texts[c.name], c.dataType).alias(c.name) for c in schema))
+        converted = [c.name for c in schema if not isinstance(c.dataType, StringType)]
+
+        def if_nothing_lost(row: Column) -> Column:
+            return F.when(all_of(texts[name].isNull() | row[name].isNotNull() for name in converted), row)
+
+        return F.when(F.size(fields) == len(schema), let(values, if_nothing_lost))
+
+    return let(split_fields(line, delimiter), from_fields)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

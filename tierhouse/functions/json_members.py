@@ -1,7 +1,8 @@
 """Strict JSON: whole objects only, and members only where they have the declared JSON type.
 
-On its own, ``from_json`` ignores whatever follows the first value and turns any member into text
-when asked for a string. Members are therefore parsed as variants and typed afterwards.
+On its own, ``from_json`` ignores whatever follows the first value, and turns any member into text
+when asked for a string. So lines are parsed inside an envelope that shows where they ended, and a
+line that leaves any doubt about a member's type is parsed again with its members as variants.
 """
 
 from pyspark.sql import Column
@@ -11,8 +12,11 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DoubleType,
     FractionalType,
+    IntegerType,
     IntegralType,
+    LongType,
     MapType,
     StringType,
     StructField,
@@ -21,46 +25,56 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from tierhouse.functions.columns import any_of, let
 from tierhouse.functions.dates import parse_date, parse_instant
 
 ANY_MEMBERS = MapType(StringType(), VariantType())
 
 _END = "__end_of_text"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# What an object, an array, a boolean or a number looks like once it has been turned into text.
+_OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|-?[\d.]++(?:[eE][+-]?\d++)?)\z)"
 
-def untyped(schema: StructType) -> StructType:
-    """The same member names, each accepting any JSON value."""
-    return StructType([StructField(member.name, VariantType()) for member in schema])
 
+def parse_json_object(text: Column, schema: StructType) -> Column:
+    """The text's members as a struct of ``schema``, or null unless it is one complete JSON object.
+
+    A member that is missing or of another JSON type is null, at any depth, and leaves the others
+    intact. Dates and zoneless times are read from text as ``parse_date`` and ``parse_instant`` do.
+    """
+    careful = let(whole_object(text, _untyped(schema)), lambda members: _typed_members(members, schema))
+    if not _parses_directly(schema):
+        return careful
+
+    def unless_doubtful(direct: Column) -> Column:
+        return F.when(direct.isNull() | _may_hide_other_type(direct, schema), careful).otherwise(direct)
 
-def parse_enveloped(text: Column, members: StructType | MapType) -> Column:
-    """Parse the text as the first entry of an array whose second entry is a hash of the text.
+    return let(whole_object(text, schema), unless_doubtful)
 
-    The hash comes out in second place only if the text was exactly one value. Pass the result to
-    ``whole_object``.
+
+def whole_object(text: Column, members: StructType | MapType) -> Column:
+    """``from_json`` of the text if it is exactly one object and nothing in it fails to convert, else null.
+
+    The text is parsed as the first entry of an array whose second entry holds a hash of the text.
+    The hash comes out in second place only if the text was exactly one value.
     """
-    if isinstance(members, StructType):
-        members = StructType([*members, StructField(_END, VariantType())])
-    envelope = StructType().add("entries", ArrayType(members)).add("corrupt", StringType())
-    end_mark = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"entries":['), text, F.lit(f',{{"{_END}":'), end_mark, F.lit("}]}"))
-    return F.from_json(wrapped, envelope, _STRICT)
+    is_struct = isinstance(members, StructType)
+    entry = StructType([*members, StructField(_END, LongType())]) if is_struct else members
+    end_mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"entries":['), text, F.lit(f',{{"{_END}":'), end_mark.cast("string"), F.lit("}]}"))
 
+    def unwrapped(envelope: Column) -> Column:
+        first, second = (F.get(envelope["entries"], index) for index in (0, 1))
+        is_whole = envelope["corrupt"].isNull() & (second[_END].try_cast("bigint") == end_mark)
+        return F.when(is_whole, first.dropFields(_END) if is_struct else first)
 
-def whole_object(text: Column, enveloped: Column) -> Column:
-    """The members of ``text`` if it was one complete JSON object, else null."""
-    entries = enveloped["entries"]
-    end_mark = F.get(entries, 1)[_END].try_cast("bigint")
-    return F.when(enveloped["corrupt"].isNull() & (end_mark == F.xxhash64(text)), F.get(entries, 0))
+    envelope_type = StructType().add("entries", ArrayType(entry)).add("corrupt", StringType())
+    return let(F.from_json(wrapped, envelope_type, _STRICT), unwrapped)
 
 
 def json_kind(value: Column) -> Column:
-    """``bigint``, ``double``, ``boolean``, ``string``, ``array`` or ``struct``; null for null."""
+    """A variant's kind: ``bigint``, ``double``, ``boolean``, ``string``, ``array`` or ``struct``; null for null."""
     kinds = F.expr(
         "map('BIG', 'bigint', 'DEC', 'double', 'DOU', 'double', 'BOO', 'boolean',"
         " 'STR', 'string', 'ARR', 'array', 'OBJ', 'struct')"
@@ -68,30 +82,55 @@ def json_kind(value: Column) -> Column:
     return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
 
 
-def typed(value: Column, data_type: DataType) -> Column:
-    """A variant as the declared type; null, at any depth, where JSON has another type."""
-    if isinstance(data_type, VariantType):
-        return value
+def _parses_directly(data_type: DataType) -> bool:
+    """Whether ``from_json`` reports every member of the wrong JSON type, strings aside."""
     if isinstance(data_type, StructType):
-        members = value.try_cast(untyped(data_type))
-        inner = [typed(members[m.name], m.dataType).alias(m.name) for m in data_type]
-        return F.when(members.isNotNull(), F.struct(*inner))
+        return all(_parses_directly(member.dataType) for member in data_type)
     if isinstance(data_type, ArrayType):
-        entries = value.try_cast(ArrayType(VariantType()))
-        return F.transform(entries, lambda entry: typed(entry, data_type.elementType))
-    if isinstance(data_type, MapType):
-        members = value.try_cast(ANY_MEMBERS)
-        return F.transform_values(members, lambda _, member: typed(member, data_type.valueType))
-    if isinstance(data_type, DateType):
-        return parse_date(typed(value, StringType()))
-    if isinstance(data_type, TimestampNTZType):
-        return parse_instant(typed(value, StringType()))
-    return F.when(_has_json_type(value, data_type), value.try_cast(data_type))
-
-
-def _has_json_type(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, FractionalType):
-        return json_kind(value).isin("bigint", "double")
-    if isinstance(data_type, IntegralType):
-        return F.schema_of_variant(value) == "BIGINT"
-    return F.schema_of_variant(value) == ("BOOLEAN" if isinstance(data_type, BooleanType) else "STRING")
+        return _parses_directly(data_type.elementType)
+    return isinstance(data_type, (BooleanType, DoubleType, IntegerType, LongType, StringType))
+
+
+def _may_hide_other_type(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        with_text = [m for m in data_type if isinstance(m.dataType, (StringType, StructType, ArrayType))]
+        return any_of(_may_hide_other_type(value[member.name], member.dataType) for member in with_text)
+    if isinstance(data_type, ArrayType):
+        return F.exists(value, lambda entry: _may_hide_other_type(entry, data_type.elementType))
+    return value.rlike(_OTHER_JSON_VALUE) if isinstance(data_type, StringType) else F.lit(False)
+
+
+def _untyped(schema: StructType) -> StructType:
+    return StructType([StructField(member.name, VariantType()) for member in schema])
+
+
+def _typed_members(members: Column, schema: StructType) -> Column:
+    values = [_typed(members[member.name], member.dataType).alias(member.name) for member in schema]
+    return F.when(members.isNotNull(), F.struct(*values))
+
+
+def _typed(value: Column, data_type: DataType) -> Column:
+    """A variant as the declared type; null where JSON has another type."""
+    match data_type:
+        case VariantType():
+            return value
+        case StructType():
+            return let(value.try_cast(_untyped(data_type)), lambda members: _typed_members(members, data_type))
+        case ArrayType():
+            entries = value.try_cast(ArrayType(VariantType()))
+            return F.transform(entries, lambda entry: _typed(entry, data_type.elementType))
+        case MapType():
+            return F.transform_values(value.try_cast(ANY_MEMBERS), lambda _, entry: _typed(entry, data_type.valueType))
+        case DateType():
+            return parse_date(_typed(value, StringType()))
+        case TimestampNTZType():
+            return parse_instant(_typed(value, StringType()))
+        case FractionalType():
+            fits = json_kind(value).isin("bigint", "double")
+        case IntegralType():
+            fits = F.schema_of_variant(value) == "BIGINT"
+        case BooleanType():
+            fits = F.schema_of_variant(value) == "BOOLEAN"
+        case _:
+            fits = F.schema_of_variant(value) == "STRING"
+    return F.when(fits, value.try_cast(data_type.simpleString()))

@@ -4,16 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
 
-from tierhouse.functions.csv_fields import field_text, parse_value, split_fields
-from tierhouse.functions.json_members import ANY_MEMBERS, json_kind
+from tierhouse.functions.columns import let
+from tierhouse.functions.csv_fields import DECIMAL, INTEGER, split_fields
+from tierhouse.functions.dates import parse_date
+from tierhouse.functions.json_members import ANY_MEMBERS, json_kind, whole_object
 from tierhouse.operators.compare import stack
-from tierhouse.operators.records import computed_once, with_json_object
 from tierhouse.scratch import stage
 
-# From narrowest to widest. Text that fits none of them is a string.
-CSV_TYPES = (IntegerType(), LongType(), DoubleType(), DateType())
+# From narrowest to widest.
 NUMBER_TYPES = ("int", "bigint", "double")
 
 
@@ -26,10 +25,11 @@ def infer_csv_types(lines: DataFrame, columns: Sequence[str], delimiter: str = "
     Lines are counted by the types of their fields, which leaves a few rows per file however long it
     is. The header is then taken off the count of the group that holds the first line.
     """
-    fields = F.col("__fields")
-    kinds = F.array(*(_csv_kind(field_text(F.get(fields, index))) for index in range(len(columns))))
-    split = computed_once(lines, "__fields", split_fields(F.col("line_text"), delimiter))
-    patterns = split.groupBy("file_name", F.when(F.size(fields) == len(columns), kinds).alias("kinds")).agg(
+    kinds = let(
+        split_fields(F.col("line_text"), delimiter),
+        lambda fields: F.when(F.size(fields) == len(columns), F.transform(fields, _csv_kind)),
+    )
+    patterns = lines.groupBy("file_name", kinds.alias("kinds")).agg(
         F.count("*").alias("lines"), F.min("line_no").alias("first_line")
     )
     has_header = F.col("first_line") == F.min("first_line").over(Window.partitionBy("file_name"))
@@ -51,7 +51,7 @@ def infer_json_types(lines: DataFrame, text: str = "line_text") -> DataFrame:
     are parsed once. Each level of nesting is reduced to its distinct paths, kinds and inner objects,
     and kept in scratch for the next level and for the result.
     """
-    objects = with_json_object(lines, text, ANY_MEMBERS, "members").select(F.lit("").alias("prefix"), "members")
+    objects = lines.select(F.lit("").alias("prefix"), whole_object(F.col(text), ANY_MEMBERS).alias("members"))
     levels = []
     while True:
         members = objects.select("prefix", F.explode("members").alias("name", "value"))
@@ -72,10 +72,9 @@ def infer_json_types(lines: DataFrame, text: str = "line_text") -> DataFrame:
 
 
 def _csv_kind(text: Column) -> Column:
-    kind = F.when(text.isNull(), None)
-    for data_type in CSV_TYPES:
-        kind = kind.when(parse_value(text, data_type).isNotNull(), data_type.simpleString())
-    return kind.otherwise("string")
+    whole = F.when(text.try_cast("int").isNotNull(), "int").when(text.try_cast("bigint").isNotNull(), "bigint")
+    number = F.coalesce(F.when(text.rlike(INTEGER), whole), F.lit("double"))
+    return F.when(text.rlike(DECIMAL), number).when(parse_date(text).isNotNull(), "date").when(text.isNotNull(), "string")
 
 
 def _common_type(kinds: Column) -> Column:

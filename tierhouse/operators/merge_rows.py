@@ -1,5 +1,6 @@
 """The joins behind SQL ``MERGE``: which rows match, and what matched and unmatched rows become."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -11,7 +12,7 @@ from tierhouse.errors import SchemaMismatch
 from tierhouse.functions.columns import all_quoted, quoted
 
 SOURCE_ROW = "__source_row"
-PARTNERS = "__partners"
+AMBIGUOUS = "__ambiguous"
 ACTION = "__action"
 
 Assignments = Mapping[str, str | Column]
@@ -39,21 +40,26 @@ class MergeRules:
         """One row per group of source rows that the condition cannot tell apart, with its size.
 
         Joining these instead of the rows keeps a key that is frequent on both sides from
-        producing all its pairs. Grouping on a column too many is harmless, so a look at the
-        condition's text is enough to choose them.
+        producing all its pairs.
         """
-        text = self.condition.lower().replace("``", "`")
-        compared = [name for name in source.columns if name != SOURCE_ROW and (name.lower() in text or ".*" in text)]
-        return source.groupBy(*all_quoted(compared or [SOURCE_ROW])).agg(
-            F.expr(f"count(*) AS {PARTNERS}"), F.expr(f"min({SOURCE_ROW}) AS __first_row")
+        return source.groupBy(*self._compared(source) or [SOURCE_ROW]).agg(
+            F.expr("count(*) AS __group_size"), F.expr(f"min({SOURCE_ROW}) AS __group")
         )
 
-    def matches(self, target: DataFrame, source_keys: DataFrame, row_id: Sequence[str]) -> DataFrame:
-        """One row per matched target row: its ``row_id``, its number of partners and one of them."""
+    def matches(self, target: DataFrame, source_keys: DataFrame, place: str) -> DataFrame:
+        """Which ``SOURCE_ROW`` matches in which ``place`` of the target, and whether that match is ``AMBIGUOUS``.
+
+        Target rows that the condition cannot tell apart count as one, so a frequent key is reduced
+        before the shuffle. They are grouped as a struct: grouping on the join key itself would tie
+        the aggregate to the join's partitions, and adaptive execution could not split those.
+        """
         pairs = target.alias("target").join(source_keys.alias("source"), F.expr(self.condition))
-        return pairs.groupBy(*row_id).agg(
-            F.expr(f"sum({PARTNERS}) AS {PARTNERS}"), F.expr(f"min(__first_row) AS {SOURCE_ROW}")
+        alike = F.struct(*(f"target.{name}" for name in self._compared(target)))
+        found = pairs.groupBy(alike, place).agg(
+            F.expr(f"min(__group) AS {SOURCE_ROW}"),
+            F.expr(f"max(__group_size) > 1 OR max(__group) > min(__group) AS {AMBIGUOUS}"),
         )
+        return found.select(place, SOURCE_ROW, AMBIGUOUS)
 
     def updated(self, target: DataFrame, source: DataFrame, schema: StructType) -> DataFrame:
         """All rows of ``target``, the matched ones with their new values.
@@ -79,6 +85,13 @@ class MergeRules:
         unmatched = source.join(matches.select(SOURCE_ROW).distinct(), SOURCE_ROW, "left_anti")
         return unmatched.alias("source").select(*columns, F.lit("insert")).toDF(*schema.names, ACTION)
 
+    def _compared(self, rows: DataFrame) -> list[str]:
+        """The columns that the condition may read. One too many is harmless, so a look at its text will do."""
+        if re.search(r"[.(]\s*\*", self.condition):
+            return all_quoted(rows.columns)
+        text = self.condition.replace("``", "`")
+        return all_quoted(name for name in rows.columns if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", text))
+
 
 def _values(assignments: Assignments, source: DataFrame, schema: StructType) -> dict[str, Column]:
     """Each assigned column's value in the target's type. No assignments means all, by name."""

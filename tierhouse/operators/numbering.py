@@ -10,7 +10,7 @@ from tierhouse.functions.columns import all_quoted, quoted
 from tierhouse.operators.ranges import with_range_numbers
 
 ROWS_PER_SLICE = 100_000
-MIN_SLICE_BITS = 6
+MIN_SLICE_BITS = 8
 MAX_SLICE_BITS = 16
 
 
@@ -34,10 +34,11 @@ def number_within_groups(
     sort_key = F.struct(*(term.alias(f"term_{index}") for index, term in enumerate(terms)))
     sliced = with_range_numbers(rows, {"__slice": sort_key}, bits, row_count)
 
-    piece = [*all_quoted(groups), "__slice"]
+    piece = ["__slice", *all_quoted(groups)]
     earlier = Window.partitionBy(*all_quoted(groups)).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sliced.groupBy(*piece).agg(F.sum(F.count("*")).over(earlier).alias("__shift")).where("__shift > 0")
-    numbered = sliced.withColumn("__place", F.row_number().over(Window.partitionBy(*piece).orderBy(*within_group)))
+    in_piece = Window.partitionBy(*piece).orderBy(*map(F.asc_nulls_last, all_quoted(order)))
+    numbered = sliced.withColumn("__place", F.row_number().over(in_piece))
     same_piece = F.expr(" AND ".join(f"numbered.{column} <=> shifts.{column}" for column in piece))
     joined = numbered.alias("numbered").join(F.broadcast(shifts).alias("shifts"), same_piece, "left")
     own = [f"numbered.{column}" for column in all_quoted(rows.columns)]

@@ -1,16 +1,9 @@
 """Turn lines of text into typed columns, in batches or streams. A bad line is marked, never an error."""
 
-import functools
-import operator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
-
-from tierhouse.functions.csv_fields import field_text, parse_value, split_fields
-from tierhouse.functions.json_members import parse_enveloped, typed, untyped, whole_object
 
-ACCEPTED = "__accepted"
+RECORD = "__record"
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -18,44 +11,15 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def with_csv_columns(lines: DataFrame, text: str, schema: StructType, delimiter: str = ",") -> DataFrame:
-    """Add the schema's columns, by field position, and ``ACCEPTED``.
-
-    A line is accepted if it has exactly that many well-formed fields and each is empty or a plain
-    value of its type. Empty fields are null and nothing is trimmed.
-    """
-    fields = F.col("__fields")
-    values, checks = {}, [F.size(fields).eqNullSafe(len(schema))]
-    for index, column in enumerate(schema):
-        values[column.name] = raw = field_text(F.get(fields, index))
-        if not isinstance(column.dataType, StringType):
-            values[column.name] = parse_value(raw, column.dataType)
-            checks.append(raw.isNull() | values[column.name].isNotNull())
-    split = computed_once(lines, "__fields", split_fields(F.col(text), delimiter))
-    return split.withColumns({**values, ACCEPTED: functools.reduce(operator.and_, checks)}).drop("__fields")
-
-
-def with_json_object(lines: DataFrame, text: str, members: StructType | MapType, name: str) -> DataFrame:
-    """Add the untyped members of each line as ``name``; null unless it is one complete JSON object."""
-    parsed = computed_once(lines, "__envelope", parse_enveloped(F.col(text), members))
-    return computed_once(parsed, name, whole_object(F.col(text), F.col("__envelope"))).drop("__envelope")
-
-
-def with_json_columns(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
-    """Add the schema's columns, by member name, and ``ACCEPTED``.
-
-    A line is accepted if it is one complete JSON object. A member that is missing or of another
-    JSON type is null and leaves the others intact.
-    """
-    members = F.col("__members")
-    values = {column.name: typed(members[column.name], column.dataType) for column in schema}
-    parsed = with_json_object(lines, text, untyped(schema), "__members")
-    return parsed.withColumns({**values, ACCEPTED: members.isNotNull()}).drop("__members")
+def with_record(lines: DataFrame, parsed: Column) -> DataFrame:
+    """Attach each line's parsed struct, null for a bad line, for ``accepted`` and ``rejected`` to go by."""
+    return computed_once(lines, RECORD, parsed)
 
 
 def accepted(records: DataFrame) -> DataFrame:
-    return records.where(ACCEPTED).drop(ACCEPTED)
+    """The good lines, with their values as further columns."""
+    return records.where(f"{RECORD} IS NOT NULL").select("*", f"{RECORD}.*").drop(RECORD)
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    return records.where(f"NOT {ACCEPTED}").drop(ACCEPTED)
+    return records.where(f"{RECORD} IS NULL").drop(RECORD)

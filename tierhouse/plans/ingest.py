@@ -1,6 +1,8 @@
 """Copy configured sources into bronze, and gold tables out to databases."""
 
 import functools
+import operator
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -33,9 +35,10 @@ def ingest(run: Run, name: str, schema: StructType | str | None = None) -> Table
     return run.publish(run.config.source(name).read(run.spark, schema), "bronze", name)
 
 
-def ingest_all(run: Run) -> dict[str, Table]:
-    """Ingest every file and database source. One that fails does not hold up the others."""
-    names = [name for name in run.config.source_names if isinstance(run.config.source(name), (FileSource, Database))]
+def ingest_all(run: Run, names: Sequence[str] | None = None) -> dict[str, Table]:
+    """Ingest several sources, by default all files and databases. One that fails does not hold up the others."""
+    if names is None:
+        names = [n for n in run.config.source_names if isinstance(run.config.source(n), (FileSource, Database))]
     return dict(zip(names, side_by_side(run.spark, functools.partial(ingest, run), names)))
 
 
@@ -58,7 +61,7 @@ def ingest_lines(run: Run, name: str, schema: StructType | str) -> Landed:
         functools.partial(run.publish, good, "bronze", name),
         functools.partial(run.publish, bad, "bronze", f"{name}_rejected", checked=False),
     ]
-    return Landed(*side_by_side(run.spark, lambda write: write(), writes))
+    return Landed(*side_by_side(run.spark, operator.call, writes))
 
 
 def export_gold(run: Run, name: str, target: str) -> Database:

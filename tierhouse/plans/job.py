@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.clock import Moment, utc
 from tierhouse.config import Config
-from tierhouse.tables import Batch, Pending, Table
+from tierhouse.tables import Pending, Table
 
 log = logging.getLogger(__name__)
 
@@ -49,16 +49,14 @@ class Run:
         self.prepare(rows, layer, name, **options).commit()
         return self.table(layer, name)
 
-    def prepare(
-        self, rows: DataFrame, layer: str, name: str, *, checked: bool = True, batch: Batch | None = None
-    ) -> Pending:
-        """Write the files that will overwrite a layer's table.
+    def prepare(self, rows: DataFrame, layer: str, name: str, *, checked: bool = True, **options) -> Pending:
+        """Write the files that will overwrite a layer's table, with the ``options`` of ``Table.prepare``.
 
         The rows are counted while they are written and checked before they become current, so the
         check costs no second pass and a failed one leaves the previous version in place.
         """
         check = functools.partial(self.config.quality.check_count, f"{layer} {name}") if checked else None
-        return self.table(layer, name).prepare(rows, "overwrite", replace_schema=True, check=check, batch=batch)
+        return self.table(layer, name).prepare(rows, "overwrite", replace_schema=True, check=check, **options)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,10 @@
 """Drills that show, on a cluster's own storage, that stops and competing writers leave tables whole."""
 
+import operator
 from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,8 @@ from tierhouse.queries.inputs import (
 from tierhouse.queries.merges import SAME_ID, UPSERTED_EXPORT_SQL
 from tierhouse.tables import Table, compact, merge
 
+LOADER_FILE_BYTES = 2 * 1024 * 1024
+
 
 class Stopped(Exception):
     """Stands for the process being killed. The library does not know it, and so cleans nothing up."""
@@ -85,30 +89,31 @@ PAYROLL_AROUND_RETRY_SQL = f"""
 def concurrent_table_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let four jobs write to one table at once, and return its rows afterwards.
 
-    One merges the pay columns of the change feed and one its personal columns; one appends, batch
-    by batch, the changes that have no id; one compacts. They share nothing but the table's path.
-    Any order of their commits gives the same rows, so a lost or doubled write shows in the result.
+    One merges the pay columns of the change feed and one its personal columns. Two loaders share
+    the changes that have no id: each appends its batches one by one and then compacts. The jobs have
+    only the table's path in common. Any order of their commits gives the same rows, so a lost or
+    doubled write shows in the result.
     """
     path = new_table(spark, read_employees(spark, data_dir)).path
-    latest = latest_changes(read_changes(spark, data_dir))
-    batches = change_batches(spark, data_dir)
-
-    def merge_pay(table: Table) -> None:
-        merge(table, latest, SAME_ID, {"department": "source.department", "salary": "source.salary"})
-
-    def merge_personal_details(table: Table) -> None:
-        merge(table, latest, SAME_ID, {"name": "source.name", "hire_date": "source.hire_date"})
-
-    def append_unidentified(table: Table) -> None:
-        for _, batch in batches:
-            table.write(batch.where("id IS NULL").select(*EMPLOYEE_COLUMNS))
-
-    def compact_twice(table: Table) -> None:
-        compact(table)
-        compact(table)
-
-    jobs = [merge_pay, merge_personal_details, append_unidentified, compact_twice]
-    side_by_side(spark, lambda job: job(Table(spark, path)), jobs)
+    latest = latest_changes(read_changes(spark, data_dir)).select(*EMPLOYEE_COLUMNS)
+    batches = [batch.where("id IS NULL").select(*EMPLOYEE_COLUMNS) for _, batch in change_batches(spark, data_dir)]
+
+    def update(*columns: str) -> None:
+        merge(Table(spark, path), latest, SAME_ID, {name: f"source.{name}" for name in columns})
+
+    def load(own_batches: list[DataFrame]) -> None:
+        table = Table(spark, path)
+        for batch in own_batches:
+            table.write(batch)
+        compact(table, target_file_bytes=LOADER_FILE_BYTES)
+
+    jobs = [
+        partial(update, "department", "salary"),
+        partial(update, "name", "hire_date"),
+        partial(load, batches[0::2]),
+        partial(load, batches[1::2]),
+    ]
+    side_by_side(spark, operator.call, jobs)
     return Table(spark, path).read()
 
 

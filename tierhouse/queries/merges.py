@@ -215,7 +215,8 @@ CHANGE_TOTALS_SQL = """
 def merge_partitioned_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert into a table that has a folder per salary band. A row whose band changes moves folders."""
     columns = ["id", "department", "salary", "salary_band"]
-    table = new_table(spark, silver_rows(spark, data_dir).select(*columns), partition_by=["salary_band"])
+    banded = silver_rows(spark, data_dir).select(*columns)
+    table = new_table(spark, banded, partition_by=["salary_band"], rebalance=False)
     changes = refine(read_changes(spark, data_dir), CLOCK, keep=CHANGE_ORDER).select(*columns, *CHANGE_ORDER)
     merge(table, _latest(changes, "id"), SAME_ID)
     return table.read()

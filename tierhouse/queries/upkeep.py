@@ -53,7 +53,7 @@ MID_BAND_HIRES_SQL = f"""
 def compact_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each cleaned batch to a table partitioned by salary band and compact it; files and rows per band."""
     cleaned = [(day, refine(batch, day)) for day, batch in change_batches(spark, data_dir)]
-    table = backfill(new_table(spark), cleaned, partition_by=["salary_band"])
+    table = backfill(new_table(spark), cleaned, partition_by=["salary_band"], rebalance=False)
     before = table.version()
     after = compact(table) or before
     old, new = (table.scan(version.layout, version.parts, positions=True) for version in (before, after))

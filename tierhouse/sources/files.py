@@ -15,8 +15,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tierhouse.errors import ConfigError
 from tierhouse.functions.columns import all_quoted, quoted
-from tierhouse.functions.csv_fields import is_blank
-from tierhouse.operators.records import accepted, computed_once, with_csv_columns, with_json_columns
+from tierhouse.functions.csv_fields import is_blank, parse_csv_line
+from tierhouse.functions.json_members import parse_json_object
+from tierhouse.operators.inference import infer_csv_types, infer_json_types
+from tierhouse.operators.records import accepted, computed_once, with_record
 from tierhouse.sources.literals import as_struct
 
 MALFORMED = "_corrupt_record"
@@ -85,12 +87,12 @@ class FileSource:
     def records(
         self, spark: SparkSession, schema: StructType | str, *, streaming: bool = False, ordered: bool = False
     ) -> DataFrame:
-        """What ``lines`` gives, with the schema's columns and a mark for ``accepted`` and ``rejected``."""
+        """What ``lines`` gives, parsed under the schema and ready for ``accepted`` and ``rejected``."""
         schema = as_struct(schema)
         lines = self.lines(spark, streaming=streaming, ordered=ordered, header=self.delimiter.join(schema.names))
         if self.format == "csv":
-            return with_csv_columns(lines, "line_text", schema, self.delimiter)
-        return with_json_columns(lines, "line_text", schema)
+            return with_record(lines, parse_csv_line(F.col("line_text"), schema, self.delimiter))
+        return with_record(lines, parse_json_object(F.col("line_text"), schema))
 
     def lines(
         self, spark: SparkSession, *, streaming: bool = False, ordered: bool = False, header: str | None = None
@@ -115,6 +117,19 @@ class FileSource:
             columns.append(_line_order().alias("line_order"))
         return files.where(~is_blank(F.col(text))).select(*columns)
 
+    def inferred_types(self, spark: SparkSession) -> DataFrame:
+        """A report of the types that all values suggest: per file and column for CSV, per member for JSON.
+
+        CSV files must start with a header; the column names are taken from one of them.
+        """
+        if self.format != "csv":
+            return infer_json_types(self.lines(spark))
+        header = self._reader(spark, streaming=False).options(header=True, inferSchema=False, recursiveFileLookup=True)
+        parts = self.lines(spark, ordered=True).selectExpr(
+            "line_order.part AS file_name", "line_order AS line_no", "line_text"
+        )
+        return infer_csv_types(parts, header.load(self.path).columns, self.delimiter)
+
     def _read_inferred(self, spark: SparkSession) -> DataFrame:
         rows = self._reader(spark, streaming=False).load(self.path)
         if not self.is_line_based:

@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -56,15 +55,6 @@ class Folder:
             return []
         return [self / entry.getPath().getName() for entry in self._fs.listStatus(self._path())]
 
-    def files(self) -> Iterator[tuple[str, int]]:
-        """Relative path and size of every file at any depth."""
-        for entry in self._fs.listStatus(self._path()):
-            name = entry.getPath().getName()
-            if entry.isDirectory():
-                yield from ((f"{name}/{inner}", size) for inner, size in (self / name).files())
-            else:
-                yield name, entry.getLen()
-
     def usage(self) -> tuple[int, int]:
         """Number and total size of the files at any depth."""
         if not self.exists():

@@ -8,7 +8,6 @@ with plain expressions.
 """
 
 import functools
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierhouse.errors import SchemaMismatch
-from tierhouse.functions.columns import all_quoted, quoted
+from tierhouse.functions.columns import all_quoted, any_of, quoted
 from tierhouse.storage import literal_path
 
 LOAD = "_load"
@@ -31,10 +30,11 @@ _READ_AS_NULL = ("", "__HIVE_DEFAULT_PARTITION__")
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, and those among them that split it into folders."""
+    """A table's columns, those among them that split it into folders, and whether writes shuffle by them."""
 
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
     def __post_init__(self) -> None:
         unknown = [name for name in self.partition_by if name not in self.schema.names]
@@ -77,7 +77,7 @@ class Layout:
     def _decode(self, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Hashed folders are scanned apart, so that the other folders can be pruned by name alone."""
         folders = {name: F.col(quoted(name)) for name in self._spare_columns}
-        hashed = functools.reduce(operator.or_, (f.startswith(_HASHED).eqNullSafe(True) for f in folders.values()))
+        hashed = any_of(folder.startswith(_HASHED).eqNullSafe(True) for folder in folders.values())
         from_names = {name: F.url_decode(folder) for name, folder in folders.items()}
         from_files = {name: F.coalesce(spare, from_names[name]) for name, spare in self._spare_columns.items()}
         named = stored.where(~hashed).withColumns(from_names).selectExpr(*columns)

@@ -11,15 +11,15 @@ from tierhouse.clock import Moment
 from tierhouse.errors import AmbiguousMerge, TableExists, UnboundedMerge, WriteConflict
 from tierhouse.functions.columns import all_quoted, row_bytes
 from tierhouse.operators.latest import latest_per_key
-from tierhouse.operators.merge_rows import ACTION, PARTNERS, SOURCE_ROW, Assignments, MergeRules, equal_keys
+from tierhouse.operators.merge_rows import ACTION, AMBIGUOUS, SOURCE_ROW, Assignments, MergeRules, equal_keys
 from tierhouse.scratch import Staged, stage
 from tierhouse.tables.commits import Change, Load, Pending, Stamp
-from tierhouse.tables.layout import FILE, ROW
+from tierhouse.tables.layout import FILE
 from tierhouse.tables.rewrites import parts_kept, split_parts, until_no_conflict
 from tierhouse.tables.table import Table
 from tierhouse.tables.versions import Batch, Part, Version
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def merge(
@@ -116,11 +116,10 @@ class _MergeJob:
 
     def _rewrite(self, base: Version) -> tuple[Load, list[Part]]:
         layout = base.layout
-        with stage(self._matches(base, base.parts), files=F.collect_set(FILE), partners=F.max(PARTNERS)) as found:
-            if (partners := found.measures["partners"] or 0) > 1:
-                raise AmbiguousMerge(
-                    f"up to {partners} source rows match one row of {self.table.path} on {self.rules.condition}"
-                )
+        matches = self._matches(base, base.parts)
+        with stage(matches, files=F.collect_set(FILE), ambiguous=F.bool_or(AMBIGUOUS)) as found:
+            if found.measures["ambiguous"]:
+                raise AmbiguousMerge(f"several source rows match one row of {self.table.path}: {self.rules.condition}")
             touched, _ = split_parts(self.table, base, [Table.part_path(uri) for uri in found.measures["files"]])
             source = self.source.rows
             updated = self.rules.updated(self.table.scan(layout, touched), self._for_join(source), layout.schema)
@@ -134,7 +133,7 @@ class _MergeJob:
 
     def _matches(self, base: Version, parts: Collection[Part]) -> DataFrame:
         target = self.table.scan(base.layout, parts, positions=True)
-        matches = self.rules.matches(target, self._for_join(self.rules.source_keys(self.source.rows)), [ROW, FILE])
+        matches = self.rules.matches(target, self._for_join(self.rules.source_keys(self.source.rows)), FILE)
         if not self.small and _compares_all_pairs(matches):
             raise UnboundedMerge(
                 f"the source of {self.source.count} rows is too large for a condition without an equality:"

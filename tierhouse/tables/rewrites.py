@@ -2,6 +2,7 @@
 
 import itertools
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import TypeVar
 
@@ -21,20 +22,21 @@ def split_parts(table: Table, version: Version, paths: Collection[str]) -> tuple
 
     A load is broken into single files only if it ends up on both sides.
     """
-    missing = set(paths)
-    loads = {path.partition("/")[0] for path in missing}
-    named, rest = [], []
+    wanted = set(paths)
+    wanted_per_load = Counter(path.partition("/")[0] for path in wanted)
+    named, rest, divided = [], [], []
     for part in version.parts:
-        if part.load not in loads:
+        if part.path in wanted or (part.is_load and wanted_per_load[part.load] == part.files):
+            named.append(part)
+        elif part.is_load and wanted_per_load[part.load]:
+            divided.append(part)
+        else:
             rest.append(part)
-            continue
-        files = [part] if part.path in missing else table.files(part)
-        inside = [file for file in files if file.path in missing]
-        named += [part] if len(inside) == len(files) else inside
-        rest += [file for file in files if file.path not in missing]
-        missing.difference_update(file.path for file in inside)
-    if missing:
-        raise WriteConflict(f"another writer replaced {min(missing)} in {table.path}")
+    for file in table.files(divided):
+        (named if file.path in wanted else rest).append(file)
+    found = {part.path for part in named}
+    if gone := [path for path in wanted if path not in found and path.partition("/")[0] not in found]:
+        raise WriteConflict(f"another writer replaced {min(gone)} in {table.path}")
     return named, rest
 
 

@@ -16,7 +16,9 @@ from __future__ import annotations
 import bisect
 import logging
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import replace
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,11 +104,14 @@ class Table:
         """The rows of some loads or files; ``positions`` adds each row's file and place in it."""
         return layout.scan(self.spark, self.data.uri, [part.path for part in parts], positions)
 
-    def files(self, part: Part) -> list[Part]:
-        """The part as single files."""
-        if part.path != part.load:
-            return [part]
-        return [Part(f"{part.path}/{name}", 1, size) for name, size in (self.data / part.path).files()]
+    def files(self, parts: Collection[Part]) -> list[Part]:
+        """The parts as single files. Spark lists them, so that this agrees with what its scans read."""
+        files = [part for part in parts if not part.is_load]
+        if loads := [literal_path(f"{self.data.uri}/{part.path}") for part in parts if part.is_load]:
+            listing = self.spark.read.load(loads, "binaryFile", recursiveFileLookup=True).select("path", "length")
+            found = listing.coalesce(self.spark.sparkContext.defaultParallelism).collect()
+            files += sorted(Part(f"{LOAD}=" + path.rpartition(f"/{LOAD}=")[2], 1, size) for path, size in found)
+        return files
 
     @staticmethod
     def part_path(file_uri: str) -> str:
@@ -135,23 +140,28 @@ class Table:
         mode: str = "append",
         partition_by: Sequence[str] | None = None,
         *,
+        rebalance: bool = True,
         merge_schema: bool = False,
         replace_schema: bool = False,
         check: Callable[[int], object] | None = None,
         at: Moment | None = None,
         batch: Batch | None = None,
         labels: Mapping[str, str] | None = None,
+        parquet_options: Mapping[str, Any] | None = None,
     ) -> Pending:
         """Write the files of a new version. Readers see nothing of it until it is committed.
 
         :param mode: ``append``, ``overwrite``, ``error`` or ``ignore``, as for Spark's own writer.
         :param partition_by: columns that split the table into folders; later writes inherit them.
+        :param rebalance: whether this and later writes shuffle rows by those columns, which keeps
+            files few. Turn it off for a handful of partitions; each task then writes a file to each.
         :param merge_schema: add unknown columns to the table instead of refusing them.
         :param replace_schema: let an overwrite bring its own columns, types and partitioning.
         :param check: called with the row count just before the commit; may raise to prevent it.
         :param at: the commit time to record, by default the present.
         :param batch: skip the write if the table already has this batch.
         :param labels: free text to keep in the history.
+        :param parquet_options: options of Spark's Parquet writer, such as ``compression``.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
@@ -162,20 +172,19 @@ class Table:
 
         def layout_after(latest: Version | None) -> Layout | None:
             if latest is None or replace_schema:
-                return Layout(rows.schema.toNullable(), folders)
+                return Layout(rows.schema.toNullable(), folders, rebalance)
             if mode == "ignore":
                 return None
             if operation == "create":
                 raise TableExists(f"{self.path} already holds a table")
             if folders and folders != latest.layout.partition_by:
                 raise SchemaMismatch(f"{self.path} is partitioned by {list(latest.layout.partition_by)}")
-            schema = schema_after_write(latest.layout.schema, rows.schema, merge_schema)
-            return Layout(schema, latest.layout.partition_by)
+            return replace(latest.layout, schema=schema_after_write(latest.layout.schema, rows.schema, merge_schema))
 
         before = self.latest()
         if (before and before.includes(batch)) or (planned := layout_after(before)) is None:
             return Pending(self.trail, change=lambda latest: None)
-        load = self.store(rows.to(planned.schema), planned)
+        load = self.store(rows.to(planned.schema), planned, options=parquet_options)
 
         def change(latest: Version | None) -> Change | None:
             if (layout := layout_after(latest)) is None:
@@ -196,17 +205,21 @@ class Table:
         def change(latest: Version | None) -> Change | None:
             if latest is None:
                 return None
-            widened = Layout(schema_after_write(latest.layout.schema, schema, widen=True), latest.layout.partition_by)
+            widened = replace(latest.layout, schema=schema_after_write(latest.layout.schema, schema, widen=True))
             return None if widened == latest.layout else Change("add_columns", widened, latest.parts, latest.row_count)
 
         return Pending(self.trail, change).commit()
 
     def restore(self, version: int, *, at: Moment | None = None) -> Version:
-        """Make an earlier version's rows current again, as a new version. No data is copied."""
+        """Make an earlier version's rows current again, as a new version. No data is copied.
+
+        The table's record of the batches it has taken goes back with its rows.
+        """
 
         def change(_: Version | None) -> Change:
             wanted = self.version(version)
-            return Change("restore", wanted.layout, wanted.parts, wanted.row_count, {"restored_version": version})
+            metrics = {"restored_version": version}
+            return Change("restore", wanted.layout, wanted.parts, wanted.row_count, metrics, wanted.progress)
 
         return Pending(self.trail, change, stamp=Stamp(at)).commit()
 
@@ -215,6 +228,7 @@ class Table:
         rows: DataFrame,
         layout: Layout,
         arrange: Callable[[DataFrame], DataFrame] | None = None,
+        options: Mapping[str, Any] | None = None,
         **measures: Column,
     ) -> Load:
         """Write ``rows`` to a new load folder, counting them and taking ``measures`` on the way.
@@ -226,11 +240,11 @@ class Table:
         rows = layout.encode(rows)
         if arrange:
             rows = arrange(rows)
-        elif layout.partition_by:
+        elif layout.partition_by and layout.rebalance:
             rows = rows.hint("rebalance", *map(F.col, all_quoted(layout.partition_by)))
         rows, observation = measured(rows, measures)
         folder = self.data.fresh(f"{LOAD}={self.trail.count()}-")
-        writer = rows.selectExpr(*all_quoted(layout.stored_schema.names)).write
+        writer = rows.selectExpr(*all_quoted(layout.stored_schema.names)).write.options(**options or {})
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.partitionBy(*layout.partition_by).parquet(folder.uri)
         values = dict(observation.get)

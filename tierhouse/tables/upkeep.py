@@ -22,6 +22,9 @@ from tierhouse.tables.versions import Part, Version
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+PARALLEL_FILES = 8
+PARALLEL_FILE_BYTES = 2 * 1024 * 1024
+
 RETENTION_HOURS = 168
 
 
@@ -34,15 +37,19 @@ def compact(table: Table, *, target_file_bytes: int = TARGET_FILE_BYTES, at: Mom
     """Rewrite small files as fewer, larger ones. Returns None if that would gain nothing.
 
     A file is small below half the target size. Larger files, and a small one that is alone in its
-    partition, are not read.
+    partition, are not read. Rows are shuffled only if the table is partitioned.
     """
 
     def attempt() -> Version | None:
         base = table.latest_or_warn("compaction")
-        if base is None or not (small := _small_files(table, base, target_file_bytes // 2)):
+        if base is None:
+            return None
+        partitions = _small_files_by_partition(table, base, target_file_bytes // 2)
+        small = [file for partition in partitions for file in partition]
+        files = _files_for(small, target_file_bytes)
+        if len(partitions) + files - 1 >= len(small):
             return None
-        replaced, _ = split_parts(table, base, small)
-        files = _files_for(replaced, target_file_bytes)
+        replaced, _ = split_parts(table, base, [file.path for file in small])
         folders = all_quoted(base.layout.partition_by)
 
         def arrange(rows: DataFrame) -> DataFrame:
@@ -122,34 +129,34 @@ def vacuum(
     readable = table.readable_versions()
     cleanup = Cleanup(readable.start)
     needed = {part.path for number in readable for part in table.trail[number].parts}
-    partly_needed = {path.partition("/")[0] for path in needed}
-    for load in table.data.children():
-        if not load.name.startswith(f"{LOAD}=") or load.name in needed or intended_version(load) >= readable.start:
-            continue
-        names = [name for name, _ in load.files()] if load.name in partly_needed else [""]
-        for name in (name for name in names if f"{load.name}/{name}" not in needed):
-            uri = f"{load.uri}/{name}".rstrip("/")
-            if load.made_in_this_run:
-                load.discard(name)
-                cleanup.removed.append(uri)
-            else:
-                cleanup.reclaimable.append(uri)
+    loads = {load.name: load for load in table.data.children() if load.name.startswith(f"{LOAD}=")}
+    outdated = {name for name, load in loads.items() if name not in needed and intended_version(load) < readable.start}
+    partly_needed = outdated & {path.partition("/")[0] for path in needed}
+    stored = {file.path for file in table.files([Part(name, 0, 0) for name in partly_needed])}
+    for path in sorted((outdated - partly_needed) | (stored - needed)):
+        name, _, inner = path.partition("/")
+        if loads[name].made_in_this_run:
+            loads[name].discard(inner)
+            cleanup.removed.append(f"{table.data.uri}/{path}")
+        else:
+            cleanup.reclaimable.append(f"{table.data.uri}/{path}")
     if cleanup.reclaimable:
         log.warning("%s: %d expired paths of earlier runs are left to delete", table.path, len(cleanup.reclaimable))
     return cleanup
 
 
-def _small_files(table: Table, version: Version, below: int) -> list[str]:
+def _small_files_by_partition(table: Table, version: Version, below: int) -> list[list[Part]]:
     by_partition = defaultdict(list)
-    for part in version.parts:
-        for file in table.files(part):
-            if file.size < below:
-                by_partition[tuple(file.path.split("/")[1:-1])].append(file.path)
-    return [path for paths in by_partition.values() if len(paths) > 1 for path in paths]
+    for file in table.files(version.parts):
+        if file.size < below:
+            by_partition[tuple(file.path.split("/")[1:-1])].append(file)
+    return [files for files in by_partition.values() if len(files) > 1]
 
 
 def _files_for(parts: Sequence[Part], target_file_bytes: int) -> int:
-    return max(1, math.ceil(sum(part.size for part in parts) / target_file_bytes))
+    """Files of the target size; but a few smaller ones rather than one that a single task must write and read."""
+    size = sum(part.size for part in parts)
+    return max(1, math.ceil(size / target_file_bytes), min(PARALLEL_FILES, size // PARALLEL_FILE_BYTES))
 
 
 def _replace(
