@@ -6,9 +6,10 @@ from tierhouse.plans.job import Job, Run
 from tierhouse.session import open_session
 from tierhouse.sources import literal_rows
 from tierhouse.streaming import StreamJob
-from tierhouse.tables import Table, cluster, compact, merge, optimize, vacuum
+from tierhouse.tables import Between, Table, cluster, compact, merge, optimize, vacuum
 
 __all__ = [
+    "Between",
     "Config",
     "Job",
     "Run",

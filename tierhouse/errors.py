@@ -5,7 +5,7 @@ class TierhouseError(Exception):
     """Base class of every error that the library raises on purpose."""
 
 
-class ConfigError(TierhouseError):
+class ConfigError(TierhouseError, ValueError):
     """A setting is missing or has an unusable value."""
 
 

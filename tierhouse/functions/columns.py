@@ -33,6 +33,22 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def with_distinct_names(data_type: DataType) -> DataType:
+    """The type with ``_`` added to each field name that differs in case alone from an earlier one."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(with_distinct_names(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    renamed, taken = StructType(), set()
+    for field in data_type:
+        name = field.name
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        renamed.add(name, with_distinct_names(field.dataType))
+    return renamed
+
+
 def row_bytes(schema: StructType) -> Column:
     """About how much memory a row takes. File sizes cannot tell, as Parquet compresses repeats."""
     sizes = [_value_bytes(quoted(column.name), column.dataType) for column in schema]

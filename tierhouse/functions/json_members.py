@@ -73,13 +73,13 @@ def whole_object(text: Column, members: StructType | MapType) -> Column:
     return let(F.from_json(wrapped, envelope_type, _STRICT), unwrapped)
 
 
-def json_kind(value: Column) -> Column:
-    """A variant's kind: ``bigint``, ``double``, ``boolean``, ``string``, ``array`` or ``struct``; null for null."""
+def kind_of_type(variant_type: Column) -> Column:
+    """A ``schema_of_variant`` as ``bigint``, ``double``, ``boolean``, ``string``, ``array``, ``struct`` or null."""
     kinds = F.expr(
         "map('BIG', 'bigint', 'DEC', 'double', 'DOU', 'double', 'BOO', 'boolean',"
         " 'STR', 'string', 'ARR', 'array', 'OBJ', 'struct')"
     )
-    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.try_element_at(kinds, F.substring(variant_type, 1, 3))
 
 
 def _parses_directly(data_type: DataType) -> bool:
@@ -126,7 +126,7 @@ def _typed(value: Column, data_type: DataType) -> Column:
         case TimestampNTZType():
             return parse_instant(_typed(value, StringType()))
         case FractionalType():
-            fits = json_kind(value).isin("bigint", "double")
+            fits = kind_of_type(F.schema_of_variant(value)).isin("bigint", "double")
         case IntegralType():
             fits = F.schema_of_variant(value) == "BIGINT"
         case BooleanType():

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import let
+from tierhouse.functions.columns import let, quoted
 from tierhouse.functions.csv_fields import DECIMAL, INTEGER, split_fields
 from tierhouse.functions.dates import parse_date
-from tierhouse.functions.json_members import ANY_MEMBERS, json_kind, whole_object
+from tierhouse.functions.json_members import ANY_MEMBERS, kind_of_type, whole_object
 from tierhouse.operators.compare import stack
 from tierhouse.scratch import stage
 
@@ -48,33 +48,38 @@ def infer_json_types(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """One row per member path in the complete JSON objects, with the type that fits all its values.
 
     Objects are entered where a path never holds anything else; arrays are not entered. The lines
-    are parsed once. Each level of nesting is reduced to its distinct paths, kinds and inner objects,
-    and kept in scratch for the next level and for the result.
+    are read once. Each level of nesting is reduced to one example per shape of object, and its
+    members are kept in scratch for the next level and for the result.
     """
-    objects = lines.select(F.lit("").alias("prefix"), whole_object(F.col(text), ANY_MEMBERS).alias("members"))
+    objects = lines.select(F.lit("").alias("prefix"), F.col(quoted(text)).alias("text"))
     levels = []
     while True:
-        members = objects.select("prefix", F.explode("members").alias("name", "value"))
-        seen = members.withColumn("kind", json_kind(F.col("value"))).selectExpr(
-            "concat(prefix, name) AS field_path", "kind", "if(kind = 'struct', to_json(value), NULL) AS inner"
-        )
-        level = stage(seen.distinct(), inner_objects=F.count("inner"))
+        level = stage(_members_of_examples(objects), inner_objects=F.count("text"))
         levels.append(level.rows)
         if not level.measures["inner_objects"]:
             break
         mixed = level.rows.where("kind <> 'struct'").select("field_path")
-        objects = (
-            level.rows.where("kind = 'struct'")
-            .join(mixed, "field_path", "left_anti")
-            .select(F.expr("concat(field_path, '.') AS prefix"), F.from_json("inner", ANY_MEMBERS).alias("members"))
-        )
+        entered = level.rows.where("kind = 'struct'").join(mixed, "field_path", "left_anti")
+        objects = entered.selectExpr("concat(field_path, '.') AS prefix", "text")
     return stack(levels).groupBy("field_path").agg(_common_type(F.collect_set("kind")).alias("inferred_type"))
 
 
+def _members_of_examples(objects: DataFrame) -> DataFrame:
+    """Each member's path and kind, and for an inner object its ``text`` as written, so that 1.0 stays a fraction."""
+    types = F.transform_values(whole_object(F.col("text"), ANY_MEMBERS), lambda _, value: F.schema_of_variant(value))
+    examples = objects.groupBy("prefix", F.map_entries(types).alias("members")).agg(F.min("text").alias("text"))
+    written = examples.withColumn("texts", F.map_values(F.from_json("text", "map<string, string>")))
+    members = written.select("prefix", F.inline(F.arrays_zip("members", "texts")))
+    return members.withColumn("kind", kind_of_type(F.col("members.value"))).selectExpr(
+        "concat(prefix, members.key) AS field_path", "kind", "if(kind = 'struct', texts, NULL) AS text"
+    )
+
+
 def _csv_kind(text: Column) -> Column:
     whole = F.when(text.try_cast("int").isNotNull(), "int").when(text.try_cast("bigint").isNotNull(), "bigint")
     number = F.coalesce(F.when(text.rlike(INTEGER), whole), F.lit("double"))
-    return F.when(text.rlike(DECIMAL), number).when(parse_date(text).isNotNull(), "date").when(text.isNotNull(), "string")
+    is_date = parse_date(text).isNotNull()
+    return F.when(text.rlike(DECIMAL), number).when(is_date, "date").when(text.isNotNull(), "string")
 
 
 def _common_type(kinds: Column) -> Column:

@@ -1,4 +1,9 @@
-"""The joins behind SQL ``MERGE``: which rows match, and what matched and unmatched rows become."""
+"""The joins behind SQL ``MERGE``: which rows match, and what matched and unmatched rows become.
+
+A small source is broadcast, and the target is then not shuffled at all. With a large source, the
+place where a target row is stored, such as its file, serves as a salt: however frequent a key is,
+no task meets more of its rows than one place holds.
+"""
 
 import re
 from collections.abc import Mapping, Sequence
@@ -10,11 +15,14 @@ from pyspark.sql.types import StructType
 
 from tierhouse.errors import SchemaMismatch
 from tierhouse.functions.columns import all_quoted, quoted
+from tierhouse.operators.range_join import RangeBuckets
 
 SOURCE_ROW = "__source_row"
 AMBIGUOUS = "__ambiguous"
 ACTION = "__action"
 
+_SALT = "__salt"
+
 Assignments = Mapping[str, str | Column]
 
 
@@ -28,45 +36,52 @@ def equal_keys(keys: Sequence[str], nulls_match: bool = False) -> str:
 class MergeRules:
     """A merge's clauses, in SQL over the names ``target`` and ``source``.
 
-    The methods expect each source row to carry a unique number in ``SOURCE_ROW``.
+    The methods expect each source row to carry a unique number in ``SOURCE_ROW``, and each target
+    row its ``place``.
     """
 
-    condition: str
+    condition: str | RangeBuckets
+    place: Sequence[str]
     update_set: Assignments = field(default_factory=dict)
     insert_values: Assignments = field(default_factory=dict)
     update_if: str | None = None
 
-    def source_keys(self, source: DataFrame) -> DataFrame:
-        """One row per group of source rows that the condition cannot tell apart, with its size.
+    @property
+    def condition_sql(self) -> str:
+        return self.condition if isinstance(self.condition, str) else self.condition.condition
 
-        Joining these instead of the rows keeps a key that is frequent on both sides from
-        producing all its pairs.
-        """
-        return source.groupBy(*self._compared(source) or [SOURCE_ROW]).agg(
-            F.expr("count(*) AS __group_size"), F.expr(f"min({SOURCE_ROW}) AS __group")
-        )
+    def joinable_source(self, source: DataFrame) -> DataFrame:
+        return source if isinstance(self.condition, str) else self.condition.spans(source)
+
+    def joinable_target(self, target: DataFrame) -> DataFrame:
+        return target if isinstance(self.condition, str) else self.condition.values(target)
 
-    def matches(self, target: DataFrame, source_keys: DataFrame, place: str) -> DataFrame:
-        """Which ``SOURCE_ROW`` matches in which ``place`` of the target, and whether that match is ``AMBIGUOUS``.
+    def matches(self, target: DataFrame, source: DataFrame, broadcast: bool) -> DataFrame:
+        """Which ``SOURCE_ROW`` matches in which place of the target, and whether that match is ``AMBIGUOUS``.
 
-        Target rows that the condition cannot tell apart count as one, so a frequent key is reduced
-        before the shuffle. They are grouped as a struct: grouping on the join key itself would tie
-        the aggregate to the join's partitions, and adaptive execution could not split those.
+        Only the compared columns are read. On each side, rows that the condition cannot tell apart
+        are reduced to one before they are shuffled, so a frequent key does not produce all its pairs.
         """
-        pairs = target.alias("target").join(source_keys.alias("source"), F.expr(self.condition))
-        alike = F.struct(*(f"target.{name}" for name in self._compared(target)))
-        found = pairs.groupBy(alike, place).agg(
+        source, target = self.joinable_source(source), self.joinable_target(target)
+        keys = source.groupBy(*self._compared(source) or [SOURCE_ROW]).agg(
+            F.expr("count(*) AS __group_size"), F.expr(f"min({SOURCE_ROW}) AS __group")
+        )
+        alike = [*self._compared(target), *all_quoted(self.place)]
+        if broadcast:
+            keys = F.broadcast(keys)
+        else:
+            keys, target = keys.hint("merge"), target.select(*alike).distinct()
+        pairs = target.alias("target").join(keys.alias("source"), F.expr(self.condition_sql))
+        found = pairs.groupBy(*(f"target.{name}" for name in alike)).agg(
             F.expr(f"min(__group) AS {SOURCE_ROW}"),
             F.expr(f"max(__group_size) > 1 OR max(__group) > min(__group) AS {AMBIGUOUS}"),
         )
-        return found.select(place, SOURCE_ROW, AMBIGUOUS)
-
-    def updated(self, target: DataFrame, source: DataFrame, schema: StructType) -> DataFrame:
-        """All rows of ``target``, the matched ones with their new values.
+        return found.select(*all_quoted(self.place), SOURCE_ROW, AMBIGUOUS)
 
-        A left join, unlike a full outer one, can broadcast the source and lets adaptive execution
-        split a frequent target key over many tasks.
-        """
+    def updated(
+        self, target: DataFrame, source: DataFrame, matches: DataFrame, schema: StructType, broadcast: bool
+    ) -> DataFrame:
+        """All rows of ``target``, the matched ones with their new values."""
         values = _values(self.update_set, source, schema)
         applies = F.expr(f"source.{SOURCE_ROW} IS NOT NULL AND ({self.update_if or 'true'})")
         columns = []
@@ -75,7 +90,15 @@ class MergeRules:
             if column.name in values:
                 value = F.when(applies, values[column.name]).otherwise(value)
             columns.append(value)
-        joined = target.alias("target").join(source.alias("source"), F.expr(self.condition), "left")
+
+        source, target, condition = self.joinable_source(source), self.joinable_target(target), self.condition_sql
+        if broadcast:
+            source = F.broadcast(source)
+        else:
+            salt = F.xxhash64(*all_quoted(self.place)).alias(_SALT)
+            source = source.join(matches.select(SOURCE_ROW, salt).distinct(), SOURCE_ROW).hint("merge")
+            target, condition = target.select("*", salt), f"({condition}) AND target.{_SALT} = source.{_SALT}"
+        joined = target.alias("target").join(source.alias("source"), F.expr(condition), "left")
         return joined.select(*columns, F.when(applies, "update")).toDF(*schema.names, ACTION)
 
     def inserted(self, source: DataFrame, matches: DataFrame, schema: StructType) -> DataFrame:
@@ -87,9 +110,9 @@ class MergeRules:
 
     def _compared(self, rows: DataFrame) -> list[str]:
         """The columns that the condition may read. One too many is harmless, so a look at its text will do."""
-        if re.search(r"[.(]\s*\*", self.condition):
-            return all_quoted(rows.columns)
-        text = self.condition.replace("``", "`")
+        text = self.condition_sql.replace("``", "`")
+        if re.search(r"(?i)\b(target|source)\.\*", text):
+            raise ValueError("a merge condition must name the columns that it compares, without *")
         return all_quoted(name for name in rows.columns if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", text))
 
 

@@ -1,17 +1,12 @@
 """Exact row numbers within groups of any size."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import all_quoted, quoted
-from tierhouse.operators.ranges import with_range_numbers
-
-ROWS_PER_SLICE = 100_000
-MIN_SLICE_BITS = 8
-MAX_SLICE_BITS = 16
+from tierhouse.scratch import stage
 
 
 def number_within_groups(
@@ -19,27 +14,27 @@ def number_within_groups(
 ) -> DataFrame:
     """Add each row's 0-based position in its group, ascending by ``order`` with nulls last.
 
-    ``row_number`` over the group would sort a whole group in one task. Here the sort order is cut
-    into slices of equal size, rows are numbered within their slice, and a group that began in an
-    earlier slice is shifted by the rows it has there. Only a slice's first group can need a shift,
-    so there are fewer shifts than slices and they can be broadcast.
+    ``row_number`` over the group would sort a whole group in one task. Here all rows are sorted in
+    slices of equal size and counted within their slice. One row per slice and group then says how
+    to turn those counts into positions. The slices are kept in scratch, because Spark draws their
+    limits anew each time it sorts.
 
     :param tie_breaker: a repeatable value that differs between equal rows, such as a position in
         a file. With it, even a large set of copies is split over slices.
     """
-    row_count = rows.count()
-    bits = min(max(math.ceil(math.log2(1 + row_count / ROWS_PER_SLICE)), MIN_SLICE_BITS), MAX_SLICE_BITS)
-    within_group = [term for column in all_quoted(order) for term in (F.isnull(column), F.col(column))]
-    terms = [*map(F.col, all_quoted(groups)), *within_group, *([] if tie_breaker is None else [tie_breaker])]
-    sort_key = F.struct(*(term.alias(f"term_{index}") for index, term in enumerate(terms)))
-    sliced = with_range_numbers(rows, {"__slice": sort_key}, bits, row_count)
-
-    piece = ["__slice", *all_quoted(groups)]
-    earlier = Window.partitionBy(*all_quoted(groups)).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = sliced.groupBy(*piece).agg(F.sum(F.count("*")).over(earlier).alias("__shift")).where("__shift > 0")
-    in_piece = Window.partitionBy(*piece).orderBy(*map(F.asc_nulls_last, all_quoted(order)))
-    numbered = sliced.withColumn("__place", F.row_number().over(in_piece))
-    same_piece = F.expr(" AND ".join(f"numbered.{column} <=> shifts.{column}" for column in piece))
-    joined = numbered.alias("numbered").join(F.broadcast(shifts).alias("shifts"), same_piece, "left")
-    own = [f"numbered.{column}" for column in all_quoted(rows.columns)]
-    return joined.selectExpr(*own, f"coalesce(__shift, 0) + __place - 1 AS {quoted(name)}")
+    groups = all_quoted(groups)
+    sort_key = [*map(F.asc, groups), *map(F.asc_nulls_last, all_quoted(order))]
+    slices = rows.repartitionByRange(*sort_key, *([] if tie_breaker is None else [tie_breaker]))
+    counted = slices.sortWithinPartitions(*sort_key).selectExpr(
+        "*", "spark_partition_id() AS __slice", "monotonically_increasing_id() AS __count"
+    )
+    sliced = stage(counted).rows
+
+    piece = ["__slice", *groups]
+    earlier = Window.partitionBy(*groups).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0)) - F.min("__count")
+    shifts = stage(sliced.groupBy(*piece).agg(shift.alias("__shift"))).rows
+    same_piece = F.expr(" AND ".join(f"sliced.{column} <=> shifts.{column}" for column in piece))
+    joined = sliced.alias("sliced").join(shifts.alias("shifts"), same_piece)
+    own = [f"sliced.{column}" for column in all_quoted(rows.columns)]
+    return joined.selectExpr(*own, f"__count + __shift AS {quoted(name)}")

@@ -1,35 +1,45 @@
 """Cut any sortable column into ranges of about equal row count, without sorting the table."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tierhouse.functions.columns import all_quoted, quoted
+
 SAMPLE_ROWS_PER_RANGE = 16
 MIN_SAMPLE_ROWS = 8192
 
 
-def with_range_numbers(rows: DataFrame, values: Mapping[str, Column], bits: int, row_count: int) -> DataFrame:
-    """Add, under each name in ``values``, the number of the value's range: 0 to ``2 ** bits - 1``.
+@dataclass(frozen=True)
+class Ranges:
+    """``2 ** bits`` ranges, given by the rising array of the limits between them."""
 
-    Numbers never fall as the value rises, and null gets 0. The limits are quantiles of a sample of
-    fixed size, so skew and outliers waste no ranges. The sample decides only how even they are.
-    """
-    for name, limits in _quantiles(rows, values, 2**bits, row_count).items():
-        rows = rows.withColumns({"__value": values[name], "__limits": limits, name: F.lit(0)})
-        for step in (2**bit for bit in reversed(range(bits))):
-            reached = f"__value >= get(__limits, {name} + {step - 1})"
+    limits: Column
+    bits: int
+
+    def numbered(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the number of the column's range, by binary search. It never falls as the value rises; null gets 0."""
+        rows = rows.withColumns({"__limits": self.limits, name: F.lit(0)})
+        for step in (2**bit for bit in reversed(range(self.bits))):
+            reached = f"{quoted(column)} >= get(__limits, {name} + {step - 1})"
             rows = rows.withColumn(name, F.expr(f"{name} + if({reached}, {step}, 0)"))
-    return rows.drop("__value", "__limits")
+        return rows.drop("__limits")
 
 
-def _quantiles(rows: DataFrame, values: Mapping[str, Column], ranges: int, row_count: int) -> dict[str, Column]:
-    """Each value's ``ranges - 1`` limits as an array literal. They travel as JSON, whatever their type."""
-    wanted = max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_RANGE * ranges)
-    sample = rows.select(*(value.alias(name) for name, value in values.items()))
-    sample = sample.sample(min(1.0, wanted / max(row_count, 1)), seed=0)
-    ordered = sample.selectExpr(*(f"sort_array(collect_list({name})) AS {name}" for name in values))
-    picks = [f"transform(sequence(1L, {ranges - 1}), i -> get({n}, int(i * size({n}) div {ranges})))" for n in values]
+def even_ranges(rows: DataFrame, columns: Sequence[str], bits: int, row_count: int) -> list[Ranges]:
+    """For each column, ranges that hold about equally many of its values, whatever their skew and outliers.
+
+    The limits are quantiles of a sample of fixed size, which decides only how even the ranges are.
+    They travel as JSON, so that they can have any type.
+    """
+    count = 2**bits
+    fraction = min(1.0, max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_RANGE * count) / max(row_count, 1))
+    names = all_quoted(columns)
+    sample = rows.select(*names).sample(fraction, seed=0)
+    ordered = sample.selectExpr(*(f"sort_array(collect_list({name})) AS {name}" for name in names))
+    picks = [f"transform(sequence(1L, {count - 1}), __i -> get({n}, int(__i * size({n}) div {count})))" for n in names]
     limits = ordered.selectExpr(*(f"to_json({pick})" for pick in picks)).first()
-    return {c.name: F.from_json(F.lit(text), ArrayType(c.dataType)) for c, text in zip(sample.schema, limits)}
+    return [Ranges(F.from_json(F.lit(text), ArrayType(c.dataType)), bits) for c, text in zip(sample.schema, limits)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.bands import interleave_bits
 from tierhouse.functions.columns import quoted
-from tierhouse.operators.ranges import with_range_numbers
+from tierhouse.operators.ranges import even_ranges
 
 Z_KEY = "__z"
 
@@ -26,6 +26,7 @@ def with_z_key(rows: DataFrame, columns: Sequence[str], row_count: int, files: i
         return rows.withColumn(Z_KEY, F.col(quoted(columns[0])))
     wanted = math.ceil(math.log2(files * CELLS_PER_FILE) / len(columns))
     bits = min(wanted, MAX_BITS_PER_COLUMN, 63 // len(columns))
-    ranks = {f"__rank_{index}": F.col(quoted(name)) for index, name in enumerate(columns)}
-    ranked = with_range_numbers(rows, ranks, bits, row_count)
-    return ranked.withColumn(Z_KEY, interleave_bits(list(ranks), bits)).drop(*ranks)
+    ranks = [f"__rank_{index}" for index in range(len(columns))]
+    for column, rank, ranges in zip(columns, ranks, even_ranges(rows, columns, bits, row_count)):
+        rows = ranges.numbered(rows, column, rank)
+    return rows.withColumn(Z_KEY, interleave_bits(ranks, bits)).drop(*ranks)

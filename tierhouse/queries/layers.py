@@ -25,6 +25,7 @@ from tierhouse.queries.inputs import (
     read_employees,
     silver_sql,
     store_silver,
+    with_policy,
 )
 from tierhouse.sources import literal_rows
 from tierhouse.sources.database import embedded_url
@@ -165,7 +166,7 @@ def _gold_table(run: Run, data_dir: str, name: str) -> DataFrame:
 
 def gold_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve each department's published figures next to the company's, from the gold tables alone."""
-    run = begin_run(spark, data_dir)
+    run = with_policy(begin_run(spark, data_dir), fail_on_error=False)
     refresh.publish_gold(run, store_silver(run, data_dir).read())
     figures = refresh.published_figures(run)
     company = figures["company_stats"].drop("analysis_date").select(F.struct("*")).scalar()
@@ -183,7 +184,7 @@ def database_publish_gold(spark: SparkSession, data_dir: str, url: str | None =
 
     Without ``url``, the database is an embedded one, which only a local-mode session can reach.
     """
-    run = begin_run(spark, data_dir, reporting_url=url or embedded_url(spark))
+    run = with_policy(begin_run(spark, data_dir, reporting_url=url or embedded_url(spark)), fail_on_error=False)
     _gold_table(run, data_dir, "department_stats")
     ingest.export_gold(run, "department_stats", "reporting")
     return ingest.export_gold(run, "department_stats", "reporting").read(spark)

@@ -19,7 +19,7 @@ from tierhouse.queries.inputs import (
     silver_sql,
 )
 from tierhouse.sources import literal_rows
-from tierhouse.tables import Table, Totals, accumulate, merge
+from tierhouse.tables import Between, Table, Totals, accumulate, merge
 
 SAME_ID = "target.id = source.id"
 
@@ -27,7 +27,7 @@ SAME_ID = "target.id = source.id"
 PAY_RISES = [(1, 39999, 5), (40000, 64999, 3), (65000, 74999, 2)]
 
 
-def _merged(spark: SparkSession, data_dir: str, source: DataFrame, condition: str, **clauses) -> DataFrame:
+def _merged(spark: SparkSession, data_dir: str, source: DataFrame, condition: str | Between, **clauses) -> DataFrame:
     table = new_table(spark, read_employees(spark, data_dir))
     merge(table, source, condition, **clauses)
     return table.read()
@@ -94,8 +94,6 @@ def merge_on_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RISES_APPLIED_SQL = _merged_sql(LATEST_RECORDS_SQL, IS_PAY_RISE)
 
-IN_PAY_RANGE = "target.salary BETWEEN source.low AND source.high"
-
 
 def merge_range_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise every salary by the rule for its range. The rules are broadcast, so the table is not shuffled."""
@@ -103,7 +101,7 @@ def merge_range_condition(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         data_dir,
         literal_rows(spark, PAY_RISES, "low int, high int, percent int"),
-        IN_PAY_RANGE,
+        Between("salary", "low", "high"),
         update_set={"salary": "target.salary * (100L + source.percent) div 100"},
         insert_values={"salary": "source.low"},
     )
@@ -111,7 +109,7 @@ def merge_range_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAY_RULES_APPLIED_SQL = _merged_sql(
     f"SELECT * FROM (VALUES {', '.join(map(str, PAY_RISES))}) rules(low, high, rise)",
-    IN_PAY_RANGE,
+    "target.salary BETWEEN source.low AND source.high",
     updated="target.* REPLACE (salary * (100 + rise) // 100 AS salary)",
     inserted="NULL, NULL, NULL, low, NULL",
 )

@@ -32,9 +32,8 @@ def zorder_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the stored export on id and salary together, and show which file each row ends up in."""
     table = new_table(spark, read_employees(spark, data_dir))
     cluster(table, ["id", "salary"], min_files=MIN_CLUSTERED_FILES)
-    current = table.version()
-    file_no = f"bigint(substring_index(substring_index({FILE}, '/part-', -1), '-', 1)) AS file_no"
-    return table.scan(current.layout, current.parts, positions=True).selectExpr(*EMPLOYEE_COLUMNS, file_no)
+    file_no = f"try_cast(substring_index(substring_index({FILE}, '/part-', -1), '-', 1) AS bigint) AS file_no"
+    return table.scan(table.version(), positions=True).selectExpr(*EMPLOYEE_COLUMNS, file_no)
 
 
 def clustered_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def compact_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = backfill(new_table(spark), cleaned, partition_by=["salary_band"], rebalance=False)
     before = table.version()
     after = compact(table) or before
-    old, new = (table.scan(version.layout, version.parts, positions=True) for version in (before, after))
+    old, new = (table.scan(version, positions=True) for version in (before, after))
     files = stack([old.selectExpr("salary_band", f"{FILE} AS old"), new.selectExpr("salary_band", f"{FILE} AS new")])
     return (
         files.groupBy("salary_band", "old", "new")

@@ -33,6 +33,11 @@ from tierhouse.tables import Table, compare_versions, read_versions, write_in_or
 WANTED_VERSIONS = (0, 2)
 WANTED_TIMES = ["2024-12-19 00:00:00", "2024-12-25 23:59:59"]
 
+TREND_SCHEMA = (
+    "version bigint, department string, analysis_date date, employee_count bigint, avg_salary double,"
+    " count_change bigint"
+)
+
 
 def table_of_daily_exports(spark: SparkSession, data_dir: str) -> Table:
     """A table that each day's export overwrote, at the start of its day."""
@@ -108,6 +113,8 @@ def gold_trend_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     for pending in side_by_side(spark, lambda stats: run.prepare(stats, "gold", "department_stats"), daily_stats):
         with suppress(CheckFailed):
             pending.commit()
+    if not run.table("gold", "department_stats").exists():
+        return literal_rows(spark, [], TREND_SCHEMA)
     version_before = Window.partitionBy("department").orderBy("version").rangeBetween(-1, -1)
     change = F.col("employee_count") - F.coalesce(F.sum("employee_count").over(version_before), F.lit(0))
     return read_versions(run.table("gold", "department_stats")).select(

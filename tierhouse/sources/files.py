@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tierhouse.errors import ConfigError
-from tierhouse.functions.columns import all_quoted, quoted
+from tierhouse.functions.columns import all_quoted, quoted, with_distinct_names
 from tierhouse.functions.csv_fields import is_blank, parse_csv_line
 from tierhouse.functions.json_members import parse_json_object
 from tierhouse.operators.inference import infer_csv_types, infer_json_types
@@ -120,7 +120,8 @@ class FileSource:
     def inferred_types(self, spark: SparkSession) -> DataFrame:
         """A report of the types that all values suggest: per file and column for CSV, per member for JSON.
 
-        CSV files must start with a header; the column names are taken from one of them.
+        CSV files are named by their paths. Each must start with a header, and one of them gives the
+        column names.
         """
         if self.format != "csv":
             return infer_json_types(self.lines(spark))
@@ -128,13 +129,15 @@ class FileSource:
         parts = self.lines(spark, ordered=True).selectExpr(
             "line_order.part AS file_name", "line_order AS line_no", "line_text"
         )
-        return infer_csv_types(parts, header.load(self.path).columns, self.delimiter)
+        types = infer_csv_types(parts, header.load(self.path).columns, self.delimiter)
+        return types.withColumn("file_name", _unescaped(F.col("file_name")))
 
     def _read_inferred(self, spark: SparkSession) -> DataFrame:
-        rows = self._reader(spark, streaming=False).load(self.path)
         if not self.is_line_based:
-            return rows
-        schema = StructType([column for column in rows.schema if column.name != MALFORMED]).add(MALFORMED, "string")
+            return self._reader(spark, streaming=False).load(self.path)
+        inferring = _case_sensitive(spark) if self.format == "json" else spark
+        found = self._reader(inferring, streaming=False).load(self.path).schema
+        schema = StructType([column for column in found if column.name != MALFORMED]).add(MALFORMED, "string")
         if self.format == "csv":
             return self._reader(spark, streaming=False).schema(schema).load(self.path)
         return self._one_row_per_json_line(spark, schema)
@@ -144,7 +147,8 @@ class FileSource:
         lines = self._reader(spark, streaming=False).format("text").load(self.path)
         folders = [name for name in lines.columns if name != "value"]
         members = StructType([column for column in schema if column.name not in folders])
-        parsed = computed_once(lines.where(~is_blank(F.col("value"))), "record", F.from_json("value", members))
+        record = F.from_json("value", members).cast(with_distinct_names(members))
+        parsed = computed_once(lines.where(~is_blank(F.col("value"))), "record", record)
         return parsed.select("record.*", *all_quoted(folders))
 
     def _reader(self, spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
@@ -155,6 +159,13 @@ class FileSource:
         return next((str(value) for key, value in self.options.items() if key.lower() == name), default)
 
 
+def _case_sensitive(spark: SparkSession) -> SparkSession:
+    """A copy of the session that can infer a schema even if two members differ in case alone."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def _file_name() -> Column:
     path = F.col("_metadata.file_path")
     folder = _unescaped(F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1))

@@ -50,10 +50,10 @@ def backlog(source: Table, derived: Table) -> Backlog | None:
     done = follower.progress.get(current.table_id) if follower else None
     appends = None if done is None else _appends_after(source, done, current)
     if appends is None:
-        return Backlog(source.scan(current.layout, current.parts), current.row_count, True, current.as_batch)
+        return Backlog(source.scan(current), current.row_count, True, current.as_batch)
     if not appends:
         return None
-    rows = source.scan(current.layout, [version.added for version in appends])
+    rows = source.scan(current, [version.added for version in appends])
     return Backlog(rows, sum(version.metrics["rows_written"] for version in appends), False, current.as_batch)
 
 
@@ -65,7 +65,7 @@ def _appends_after(source: Table, done: int, current: Version) -> list[Version]
         return None
     appends = [version for version in later if version.operation == "append" and version.added]
     oldest = source.trail[source.trail.oldest_readable()]
-    if not {version.added for version in appends if version.number < oldest.number} <= set(oldest.parts):
+    if not {version.added for version in appends if version.number < oldest.number} <= set(oldest.loads):
         log.warning("Appends to %s since version %d have expired; reading all of it", source.path, done)
         return None
     return appends
@@ -92,7 +92,7 @@ def append_unseen(table: Table, rows: DataFrame, day: str, *, batch: Batch | Non
     day_number = F.unix_date(quoted(day))
     with stage(rows.distinct(), days=F.collect_set(day_number)) as arrived:
         same_days = day_number.isin(arrived.measures["days"]) | day_number.isNull()
-        stored = table.scan(current.layout, current.parts).where(same_days)
+        stored = table.scan(current).where(same_days)
         repeats = F.expr(equal_keys(rows.columns, nulls_match=True))
         unseen = arrived.rows.alias("source").join(stored.alias("target"), repeats, "left_anti")
         return table.write(unseen.select(*all_quoted(rows.columns)), partition_by=[day], batch=batch)

@@ -1,6 +1,6 @@
 """Upserts that rewrite only the files holding a matched row."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,20 +12,23 @@ from tierhouse.errors import AmbiguousMerge, TableExists, UnboundedMerge, WriteC
 from tierhouse.functions.columns import all_quoted, row_bytes
 from tierhouse.operators.latest import latest_per_key
 from tierhouse.operators.merge_rows import ACTION, AMBIGUOUS, SOURCE_ROW, Assignments, MergeRules, equal_keys
+from tierhouse.operators.range_join import Between
 from tierhouse.scratch import Staged, stage
-from tierhouse.tables.commits import Change, Load, Pending, Stamp
-from tierhouse.tables.layout import FILE
-from tierhouse.tables.rewrites import parts_kept, split_parts, until_no_conflict
+from tierhouse.tables.commits import Change, Pending, Stamp, Written
+from tierhouse.tables.layout import FILE, FILE_SIZE
+from tierhouse.tables.loads import DataFile, Load, loads_gained, without_files
+from tierhouse.tables.rewrites import require_same_layout, until_no_conflict
 from tierhouse.tables.table import Table
-from tierhouse.tables.versions import Batch, Part, Version
+from tierhouse.tables.versions import Batch, Version
 
-BROADCAST_BYTES = 128 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_ROWS_WITHOUT_KEY = 1000
 
 
 def merge(
     table: Table,
     source: DataFrame,
-    condition: str,
+    condition: str | Between,
     update_set: Assignments | None = None,
     insert_values: Assignments | None = None,
     *,
@@ -40,14 +43,15 @@ def merge(
     The result is one new version. A missing table is created from the source as it is. If several
     source rows match one target row, ``AmbiguousMerge`` is raised and nothing changes.
 
-    :param condition: SQL over ``target`` and ``source``. Terms on the target's partition columns
-        keep the other partitions from being read.
+    :param condition: SQL over ``target`` and ``source``, or a ``Between``. Terms on the target's
+        partition columns keep the other partitions from being read. SQL without an equality has to
+        try every source row on every target row, so it is refused for a source of more than
+        ``MAX_ROWS_WITHOUT_KEY`` rows; ``Between`` has no such limit.
     :param update_set: the columns that change in matched rows, with their values; by default all.
     :param insert_values: the columns that new rows get, with their values; by default all.
     :param update_if: leave a matched row as it is unless this also holds.
     :param broadcast_bytes: a source measured to take at most this much memory is broadcast, so the
-        table is not shuffled. A larger one is joined by shuffle, which needs an equality in the
-        condition.
+        table is not shuffled. A larger one is joined by shuffle.
 
     ``at``, ``batch`` and ``labels`` are as for ``Table.write``.
     """
@@ -59,10 +63,15 @@ def merge(
     current = table.version()
     if current.includes(batch):
         return None
-    rules = MergeRules(condition, update_set or {}, insert_values or {}, update_if)
     source = _nested_by_name(source, current.layout.schema).withColumn(SOURCE_ROW, F.monotonically_increasing_id())
-    with stage(source, size=F.sum(row_bytes(source.schema))) as fixed:
-        job = _MergeJob(table, fixed, rules, small=(fixed.measures["size"] or 0) <= broadcast_bytes)
+    size = F.coalesce(F.sum(row_bytes(source.schema)), F.lit(0))
+    with stage(source, size=size) as fixed:
+        joined_bytes = fixed.measures["size"]
+        if isinstance(condition, Between):
+            condition = condition.buckets(fixed.rows, fixed.count)
+            joined_bytes = condition.spans(fixed.rows).agg(size).first()[0]
+        rules = MergeRules(condition, [FILE, FILE_SIZE], update_set or {}, insert_values or {}, update_if)
+        job = _MergeJob(table, fixed, rules, broadcast=joined_bytes <= broadcast_bytes)
         return until_no_conflict(lambda: job.attempt(Stamp(at, batch, labels)))
 
 
@@ -97,60 +106,50 @@ class _MergeJob:
     table: Table
     source: Staged
     rules: MergeRules
-    small: bool
+    broadcast: bool
 
     def attempt(self, stamp: Stamp) -> Version | None:
         base = self.table.version()
-        load, touched = self._rewrite(base)
+        with stage(self._matches(base, base.loads), ambiguous=F.bool_or(AMBIGUOUS)) as found:
+            if found.measures["ambiguous"]:
+                condition = self.rules.condition_sql
+                raise AmbiguousMerge(f"several source rows match one row of {self.table.path} on {condition}")
+            touched = sorted(DataFile(*file) for file in found.rows.select(FILE, FILE_SIZE).distinct().collect())
+            written = self._rewrite(base, touched, found.rows)
 
         def change(latest: Version) -> Change:
-            kept = parts_kept(self.table, base, latest, touched)
-            arrived = _unseen_parts(base, latest)
+            require_same_layout(base, latest)
+            kept = without_files(latest.loads, touched)
+            arrived = loads_gained(base.loads, latest.loads)
             if arrived and not self._matches(base, arrived).isEmpty():
                 raise WriteConflict(f"another writer added matching rows to {self.table.path}")
-            metrics = {"source_rows": self.source.count, "files_replaced": sum(part.files for part in touched)}
-            table_rows = latest.row_count + load.measures["rows_inserted"]
-            return Change("merge", base.layout, kept, table_rows, {**metrics, **load.measures})
-
-        return Pending(self.table.trail, change, load, stamp).commit()
+            metrics = {"source_rows": self.source.count, "files_replaced": len(touched), **written.measures}
+            return Change("merge", base.layout, kept, latest.row_count + metrics["rows_inserted"], metrics)
 
-    def _rewrite(self, base: Version) -> tuple[Load, list[Part]]:
-        layout = base.layout
-        matches = self._matches(base, base.parts)
-        with stage(matches, files=F.collect_set(FILE), ambiguous=F.bool_or(AMBIGUOUS)) as found:
-            if found.measures["ambiguous"]:
-                raise AmbiguousMerge(f"several source rows match one row of {self.table.path}: {self.rules.condition}")
-            touched, _ = split_parts(self.table, base, [Table.part_path(uri) for uri in found.measures["files"]])
-            source = self.source.rows
-            updated = self.rules.updated(self.table.scan(layout, touched), self._for_join(source), layout.schema)
-            load = self.table.store(
-                updated.union(self.rules.inserted(source, found.rows, layout.schema)),
-                layout,
-                rows_updated=F.expr(f"count_if({ACTION} = 'update')"),
-                rows_inserted=F.expr(f"count_if({ACTION} = 'insert')"),
-            )
-        return load, touched
+        return Pending(self.table.trail, change, written, stamp).commit()
 
-    def _matches(self, base: Version, parts: Collection[Part]) -> DataFrame:
-        target = self.table.scan(base.layout, parts, positions=True)
-        matches = self.rules.matches(target, self._for_join(self.rules.source_keys(self.source.rows)), FILE)
-        if not self.small and _compares_all_pairs(matches):
+    def _matches(self, base: Version, loads: Sequence[Load]) -> DataFrame:
+        matches = self.rules.matches(self.table.scan(base, loads, positions=True), self.source.rows, self.broadcast)
+        few_rules = self.broadcast and self.source.count <= MAX_ROWS_WITHOUT_KEY
+        if not few_rules and _compares_all_pairs(matches):
             raise UnboundedMerge(
-                f"the source of {self.source.count} rows is too large for a condition without an equality:"
-                f" {self.rules.condition}"
+                f"a source of {self.source.count} rows needs an equality in the condition, or a Between:"
+                f" {self.rules.condition_sql}"
             )
         return matches
 
-    def _for_join(self, source: DataFrame) -> DataFrame:
-        return F.broadcast(source) if self.small else source.hint("merge")
-
-
-def _unseen_parts(base: Version, latest: Version) -> list[Part]:
-    seen = {part.path for part in base.parts}
-    return [part for part in latest.parts if part.path not in seen and part.load not in seen]
+    def _rewrite(self, base: Version, touched: Sequence[DataFile], matches: DataFrame) -> Written:
+        source, schema = self.source.rows, base.layout.schema
+        updated = self.rules.updated(self.table.scan_files(base, touched), source, matches, schema, self.broadcast)
+        return self.table.store(
+            updated.union(self.rules.inserted(source, matches, schema)),
+            base.layout,
+            rows_updated=F.expr(f"count_if({ACTION} = 'update')"),
+            rows_inserted=F.expr(f"count_if({ACTION} = 'insert')"),
+        )
 
 
 def _compares_all_pairs(joined: DataFrame) -> bool:
     """Whether Spark found no key to join on, according to the plan that ``explain`` would print."""
-    plan = joined._jdf.queryExecution().simpleString()
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
     return "NestedLoopJoin" in plan or "CartesianProduct" in plan

@@ -1,53 +1,27 @@
-"""What merging, compacting and clustering share: they replace some files and keep the others."""
+"""What merging, compacting and clustering share: they start again if another writer changed their input."""
 
 import itertools
 import logging
-from collections import Counter
-from collections.abc import Callable, Collection
-from typing import TypeVar
+import random
+import time
+from collections.abc import Callable
 
 from tierhouse.errors import WriteConflict
-from tierhouse.tables.table import Table
-from tierhouse.tables.versions import Part, Version
+from tierhouse.tables.versions import Version
 
 log = logging.getLogger(__name__)
 
-T = TypeVar("T")
-
 MAX_ATTEMPTS = 20
+PAUSE_SECONDS = 0.05
 
 
-def split_parts(table: Table, version: Version, paths: Collection[str]) -> tuple[list[Part], list[Part]]:
-    """The version's data as (the loads or files named in ``paths``, all the rest).
-
-    A load is broken into single files only if it ends up on both sides.
-    """
-    wanted = set(paths)
-    wanted_per_load = Counter(path.partition("/")[0] for path in wanted)
-    named, rest, divided = [], [], []
-    for part in version.parts:
-        if part.path in wanted or (part.is_load and wanted_per_load[part.load] == part.files):
-            named.append(part)
-        elif part.is_load and wanted_per_load[part.load]:
-            divided.append(part)
-        else:
-            rest.append(part)
-    for file in table.files(divided):
-        (named if file.path in wanted else rest).append(file)
-    found = {part.path for part in named}
-    if gone := [path for path in wanted if path not in found and path.partition("/")[0] not in found]:
-        raise WriteConflict(f"another writer replaced {min(gone)} in {table.path}")
-    return named, rest
-
-
-def parts_kept(table: Table, based_on: Version, latest: Version, replaced: Collection[Part]) -> list[Part]:
-    """What stays of ``latest`` after a rewrite that read ``based_on``, if the rewrite still applies."""
+def require_same_layout(based_on: Version, latest: Version) -> None:
+    """A rewrite under the old columns would drop the values of new ones."""
     if latest.layout != based_on.layout:
-        raise WriteConflict(f"another writer changed the columns of {table.path}")
-    return split_parts(table, latest, [part.path for part in replaced])[1]
+        raise WriteConflict("another writer changed the table's columns or partitioning")
 
 
-def until_no_conflict(attempt: Callable[[], T]) -> T:
+def until_no_conflict[T](attempt: Callable[[], T]) -> T:
     """Run a rewrite again, on the table's new state, each time it loses against another writer."""
     for number in itertools.count(1):
         try:
@@ -56,3 +30,4 @@ def until_no_conflict(attempt: Callable[[], T]) -> T:
             if number == MAX_ATTEMPTS:
                 raise
             log.info("Starting again: %s", conflict)
+            time.sleep(random.uniform(0, PAUSE_SECONDS * number))

@@ -16,10 +16,9 @@ from __future__ import annotations
 import bisect
 import logging
 import os
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +29,11 @@ from tierhouse.errors import SchemaMismatch, TableExists, TableNotFound, Version
 from tierhouse.functions.columns import all_quoted
 from tierhouse.scratch import measured
 from tierhouse.storage import Folder, literal_path
-from tierhouse.tables.commits import Change, Load, Pending, Stamp
-from tierhouse.tables.layout import LOAD, Layout
+from tierhouse.tables.commits import Change, Pending, Stamp, Written
+from tierhouse.tables.layout import Layout, without
+from tierhouse.tables.loads import FILE_PATH_SQL, LOAD, DataFile, Load
 from tierhouse.tables.schema_rules import schema_after_write
-from tierhouse.tables.versions import HISTORY_SCHEMA, AuditTrail, Batch, Part, Version
+from tierhouse.tables.versions import HISTORY_SCHEMA, AuditTrail, Batch, Version
 
 log = logging.getLogger(__name__)
 
@@ -97,26 +97,27 @@ class Table:
 
     def read(self, version: int | None = None, as_of: Moment | None = None) -> DataFrame:
         """The rows of one version. Later writes do not change what the DataFrame returns."""
-        chosen = self.version(version, as_of)
-        return self.scan(chosen.layout, chosen.parts)
-
-    def scan(self, layout: Layout, parts: Iterable[Part], positions: bool = False) -> DataFrame:
-        """The rows of some loads or files; ``positions`` adds each row's file and place in it."""
-        return layout.scan(self.spark, self.data.uri, [part.path for part in parts], positions)
-
-    def files(self, parts: Collection[Part]) -> list[Part]:
-        """The parts as single files. Spark lists them, so that this agrees with what its scans read."""
-        files = [part for part in parts if not part.is_load]
-        if loads := [literal_path(f"{self.data.uri}/{part.path}") for part in parts if part.is_load]:
-            listing = self.spark.read.load(loads, "binaryFile", recursiveFileLookup=True).select("path", "length")
-            found = listing.coalesce(self.spark.sparkContext.defaultParallelism).collect()
-            files += sorted(Part(f"{LOAD}=" + path.rpartition(f"/{LOAD}=")[2], 1, size) for path, size in found)
-        return files
-
-    @staticmethod
-    def part_path(file_uri: str) -> str:
-        """A file as a scan reports it, turned into its path in the history."""
-        return f"{LOAD}=" + unquote(file_uri.rpartition(f"/{LOAD}=")[2])
+        return self.scan(self.version(version, as_of))
+
+    def scan(self, version: Version, loads: Sequence[Load] | None = None, *, positions: bool = False) -> DataFrame:
+        """The version's rows, or those of some ``loads``. ``positions`` adds each row's file and place in it."""
+        loads = version.loads if loads is None else loads
+        replaced = [file for load in loads for file in load.replaced]
+        return version.layout.scan(self.spark, self.data.uri, [load.location for load in loads], replaced, positions)
+
+    def scan_files(self, version: Version, files: Sequence[DataFile]) -> DataFrame:
+        """The rows of some of the version's files, with their positions."""
+        return version.layout.scan(self.spark, self.data.uri, [file.location for file in files], [], positions=True)
+
+    def files(self, version: Version) -> list[DataFile]:
+        """The version's data files. Spark lists them, so that this agrees with what its scans read."""
+        if not version.loads:
+            return []
+        folders = [literal_path(f"{self.data.uri}/{load.location}") for load in version.loads]
+        stored = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        in_use = without(stored, [file for load in version.loads for file in load.replaced])
+        listing = in_use.selectExpr(FILE_PATH_SQL, "length").coalesce(self.spark.sparkContext.defaultParallelism)
+        return sorted(DataFile(*file) for file in listing.collect())
 
     def history(self, limit: int = 20) -> DataFrame | None:
         """The latest changes, newest first, or None with a warning if there is no table."""
@@ -184,7 +185,7 @@ class Table:
         before = self.latest()
         if (before and before.includes(batch)) or (planned := layout_after(before)) is None:
             return Pending(self.trail, change=lambda latest: None)
-        load = self.store(rows.to(planned.schema), planned, options=parquet_options)
+        written = self.store(rows.to(planned.schema), planned, options=parquet_options)
 
         def change(latest: Version | None) -> Change | None:
             if (layout := layout_after(latest)) is None:
@@ -192,12 +193,12 @@ class Table:
             if layout.partition_by != planned.partition_by:
                 raise WriteConflict(f"{self.path} was repartitioned during the write")
             if check:
-                check(load.row_count)
+                check(written.row_count)
             if mode == "append" and latest:
-                return Change(operation, layout, latest.parts, latest.row_count + load.row_count)
-            return Change(operation, layout, (), load.row_count)
+                return Change(operation, layout, latest.loads, latest.row_count + written.row_count)
+            return Change(operation, layout, (), written.row_count)
 
-        return Pending(self.trail, change, load, Stamp(at, batch, labels))
+        return Pending(self.trail, change, written, Stamp(at, batch, labels))
 
     def add_columns(self, schema: StructType) -> Version | None:
         """Give an existing table those columns of ``schema`` that it lacks. Its rows read null in them."""
@@ -206,7 +207,7 @@ class Table:
             if latest is None:
                 return None
             widened = replace(latest.layout, schema=schema_after_write(latest.layout.schema, schema, widen=True))
-            return None if widened == latest.layout else Change("add_columns", widened, latest.parts, latest.row_count)
+            return None if widened == latest.layout else Change("add_columns", widened, latest.loads, latest.row_count)
 
         return Pending(self.trail, change).commit()
 
@@ -219,7 +220,7 @@ class Table:
         def change(_: Version | None) -> Change:
             wanted = self.version(version)
             metrics = {"restored_version": version}
-            return Change("restore", wanted.layout, wanted.parts, wanted.row_count, metrics, wanted.progress)
+            return Change("restore", wanted.layout, wanted.loads, wanted.row_count, metrics, wanted.progress)
 
         return Pending(self.trail, change, stamp=Stamp(at)).commit()
 
@@ -230,7 +231,7 @@ class Table:
         arrange: Callable[[DataFrame], DataFrame] | None = None,
         options: Mapping[str, Any] | None = None,
         **measures: Column,
-    ) -> Load:
+    ) -> Written:
         """Write ``rows`` to a new load folder, counting them and taking ``measures`` on the way.
 
         ``arrange`` decides which task writes which rows. By default the rows of a partitioned table
@@ -248,4 +249,5 @@ class Table:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.partitionBy(*layout.partition_by).parquet(folder.uri)
         values = dict(observation.get)
-        return Load(folder, Part(folder.name, *folder.usage()), values.pop("count"), values)
+        load = Load(folder.name.removeprefix(f"{LOAD}="), *folder.usage())
+        return Written(folder, load, values.pop("count"), values)

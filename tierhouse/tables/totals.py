@@ -77,17 +77,17 @@ def accumulate(
 
 def _regroup(table: Table, base: Version, rows: DataFrame, totals: Totals, batch: Batch | None) -> Version | None:
     columns = all_quoted([*totals.keys, *totals.measures])
-    stored = table.scan(base.layout, base.parts).selectExpr(*columns, "false AS __in_batch")
+    stored = table.scan(base).selectExpr(*columns, "false AS __in_batch")
     flagged = Totals(totals.keys, {**totals.measures, "__in_batch": "max"}, totals.derived)
     combined = flagged.roll_up(stored.union(rows.selectExpr(*columns, "true")))
     typed = combined.to(StructType([*base.layout.schema, combined.schema["__in_batch"]]))
-    load = table.store(typed, base.layout, source_rows=F.expr("count_if(__in_batch)"))
-    source_rows, inserted = load.measures["source_rows"], load.row_count - base.row_count
+    written = table.store(typed, base.layout, source_rows=F.expr("count_if(__in_batch)"))
+    source_rows, inserted = written.measures["source_rows"], written.row_count - base.row_count
 
     def change(latest: Version) -> Change:
         if latest.number != base.number:
             raise WriteConflict(f"another writer changed {table.path}")
         counts = {"source_rows": source_rows, "rows_inserted": inserted, "rows_updated": source_rows - inserted}
-        return Change("merge", base.layout, (), load.row_count, {**counts, "files_replaced": base.file_count})
+        return Change("merge", base.layout, (), written.row_count, {**counts, "files_replaced": base.file_count})
 
-    return Pending(table.trail, change, load, Stamp(batch=batch)).commit()
+    return Pending(table.trail, change, written, Stamp(batch=batch)).commit()

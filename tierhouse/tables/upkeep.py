@@ -3,21 +3,23 @@
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from tierhouse.clock import Moment, utc
-from tierhouse.errors import SchemaMismatch
+from tierhouse.errors import ConfigError, SchemaMismatch
 from tierhouse.functions.columns import all_quoted
 from tierhouse.operators.zorder import Z_KEY, with_z_key
-from tierhouse.tables.commits import Change, Load, Pending, Stamp, intended_version
-from tierhouse.tables.layout import FILE, LOAD, ROW
-from tierhouse.tables.rewrites import parts_kept, split_parts, until_no_conflict
+from tierhouse.storage import Folder
+from tierhouse.tables.commits import Change, Pending, Stamp, Written, intended_version
+from tierhouse.tables.layout import FILE, FILE_SIZE, ROW
+from tierhouse.tables.loads import LOAD, DataFile, Load, without_files, without_loads
+from tierhouse.tables.rewrites import require_same_layout, until_no_conflict
 from tierhouse.tables.table import Table
-from tierhouse.tables.versions import Part, Version
+from tierhouse.tables.versions import Version
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,10 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 PARALLEL_FILES = 8
 PARALLEL_FILE_BYTES = 2 * 1024 * 1024
 
+PAGES_PER_FILE = 64
+MIN_PAGE_ROWS = 100
+MAX_PAGE_ROWS = 20_000
+
 RETENTION_HOURS = 168
 
 
@@ -46,17 +52,16 @@ def compact(table: Table, *, target_file_bytes: int = TARGET_FILE_BYTES, at: Mom
             return None
         partitions = _small_files_by_partition(table, base, target_file_bytes // 2)
         small = [file for partition in partitions for file in partition]
-        files = _files_for(small, target_file_bytes)
+        files = _files_for(sum(file.size for file in small), target_file_bytes)
         if len(partitions) + files - 1 >= len(small):
             return None
-        replaced, _ = split_parts(table, base, [file.path for file in small])
         folders = all_quoted(base.layout.partition_by)
 
         def arrange(rows: DataFrame) -> DataFrame:
             return rows.repartitionByRange(files, *folders, ROW) if folders else rows.coalesce(files)
 
-        load = table.store(table.scan(base.layout, replaced, positions=True), base.layout, arrange)
-        return _replace(table, "compact", base, replaced, load, at)
+        written = table.store(table.scan_files(base, small), base.layout, arrange)
+        return _swap_in(table, "compact", base, written, lambda loads: without_files(loads, small), at)
 
     return until_no_conflict(attempt)
 
@@ -71,9 +76,9 @@ def cluster(
 ) -> Version | None:
     """Rewrite the table in Z-order on ``columns``.
 
-    Each file then covers a narrow range of every one of them, and Parquet's statistics let a filter
-    on any of them skip most of the data. Rows that are equal in all of them are spread over files
-    by their old position.
+    Each file then covers a narrow range of every one of them, and each page in it a narrower one
+    still, so Parquet's statistics let a filter on any of them skip most of the data. Rows that are
+    equal in all of them are spread over files by their old position.
     """
 
     def attempt() -> Version | None:
@@ -85,15 +90,17 @@ def cluster(
             raise SchemaMismatch(f"{table.path} can be clustered on {sorted(usable)}, not on {list(columns)}")
         if not base.row_count:
             return None
-        files = max(min_files, _files_for(base.parts, target_file_bytes))
+        files = max(min_files, _files_for(base.size, target_file_bytes))
         order = [*all_quoted(base.layout.partition_by), Z_KEY]
 
         def arrange(rows: DataFrame) -> DataFrame:
-            rows = rows.selectExpr("*", f"xxhash64({FILE}, {ROW}) AS __tie").drop(FILE, ROW)
+            rows = rows.selectExpr("*", f"xxhash64({FILE}, {ROW}) AS __tie").drop(FILE, FILE_SIZE, ROW)
             return rows.repartitionByRange(files, *order, "__tie").sortWithinPartitions(*order)
 
-        keyed = with_z_key(table.scan(base.layout, base.parts, positions=True), columns, base.row_count, files)
-        return _replace(table, "cluster", base, base.parts, table.store(keyed, base.layout, arrange), at)
+        keyed = with_z_key(table.scan(base, positions=True), columns, base.row_count, files)
+        page_rows = min(max(base.row_count // (files * PAGES_PER_FILE), MIN_PAGE_ROWS), MAX_PAGE_ROWS)
+        written = table.store(keyed, base.layout, arrange, {"parquet.page.row.count.limit": page_rows})
+        return _swap_in(table, "cluster", base, written, lambda loads: without_loads(loads, base.loads), at)
 
     return until_no_conflict(attempt)
 
@@ -120,7 +127,7 @@ def vacuum(
     returned as ``reclaimable``, for the storage's owner to delete.
     """
     if retention_hours < 0 or (retention_hours < RETENTION_HOURS and not force):
-        raise ValueError(f"a retention from 0 to under {RETENTION_HOURS} hours needs force=True")
+        raise ConfigError(f"a retention must be at least {RETENTION_HOURS} hours, or with force at least 0")
     if table.latest_or_warn("clean-up") is None:
         return None
     cutoff = utc(now) - timedelta(hours=retention_hours)
@@ -128,44 +135,59 @@ def vacuum(
 
     readable = table.readable_versions()
     cleanup = Cleanup(readable.start)
-    needed = {part.path for number in readable for part in table.trail[number].parts}
-    loads = {load.name: load for load in table.data.children() if load.name.startswith(f"{LOAD}=")}
-    outdated = {name for name, load in loads.items() if name not in needed and intended_version(load) < readable.start}
-    partly_needed = outdated & {path.partition("/")[0] for path in needed}
-    stored = {file.path for file in table.files([Part(name, 0, 0) for name in partly_needed])}
-    for path in sorted((outdated - partly_needed) | (stored - needed)):
-        name, _, inner = path.partition("/")
-        if loads[name].made_in_this_run:
-            loads[name].discard(inner)
-            cleanup.removed.append(f"{table.data.uri}/{path}")
+    for folder, inner in _unneeded(table, readable):
+        path = f"{folder.uri}/{inner}".removesuffix("/")
+        if folder.made_in_this_run:
+            folder.discard(inner)
+            cleanup.removed.append(path)
         else:
-            cleanup.reclaimable.append(f"{table.data.uri}/{path}")
+            cleanup.reclaimable.append(path)
     if cleanup.reclaimable:
         log.warning("%s: %d expired paths of earlier runs are left to delete", table.path, len(cleanup.reclaimable))
     return cleanup
 
 
-def _small_files_by_partition(table: Table, version: Version, below: int) -> list[list[Part]]:
+def _unneeded(table: Table, readable: range) -> Iterator[tuple[Folder, str]]:
+    """What none of the versions reads: a load folder and a file in it, or no file for the whole folder."""
+    never_read: dict[str, set[DataFile]] = {}
+    for number in readable:
+        for load in table.trail[number].loads:
+            never_read.setdefault(load.location, set(load.replaced)).intersection_update(load.replaced)
+    for folder in table.data.children():
+        if folder.name in never_read:
+            files = sorted(file.location.partition("/")[2] for file in never_read[folder.name])
+            yield from ((folder, file) for file in files if folder.exists(file))
+        elif folder.name.startswith(f"{LOAD}=") and intended_version(folder) < readable.start:
+            yield folder, ""
+
+
+def _small_files_by_partition(table: Table, version: Version, below: int) -> list[list[DataFile]]:
     by_partition = defaultdict(list)
-    for file in table.files(version.parts):
+    for file in table.files(version):
         if file.size < below:
-            by_partition[tuple(file.path.split("/")[1:-1])].append(file)
+            by_partition[file.partition].append(file)
     return [files for files in by_partition.values() if len(files) > 1]
 
 
-def _files_for(parts: Sequence[Part], target_file_bytes: int) -> int:
+def _files_for(size: int, target_file_bytes: int) -> int:
     """Files of the target size; but a few smaller ones rather than one that a single task must write and read."""
-    size = sum(part.size for part in parts)
     return max(1, math.ceil(size / target_file_bytes), min(PARALLEL_FILES, size // PARALLEL_FILE_BYTES))
 
 
-def _replace(
-    table: Table, operation: str, base: Version, replaced: Sequence[Part], load: Load, at: Moment | None
+def _swap_in(
+    table: Table,
+    operation: str,
+    base: Version,
+    written: Written,
+    keep: Callable[[Sequence[Load]], list[Load]],
+    at: Moment | None,
 ) -> Version:
-    """Swap ``replaced`` for ``load``. Rows that other writers added meanwhile are kept."""
+    """Commit rewritten rows beside what ``keep`` leaves of the latest loads, which may include other writers' rows."""
 
     def change(latest: Version) -> Change:
-        metrics = {"files_replaced": sum(part.files for part in replaced)}
-        return Change(operation, base.layout, parts_kept(table, base, latest, replaced), latest.row_count, metrics)
+        require_same_layout(base, latest)
+        kept = keep(latest.loads)
+        metrics = {"files_replaced": latest.file_count - sum(load.files for load in kept)}
+        return Change(operation, base.layout, kept, latest.row_count, metrics)
 
-    return Pending(table.trail, change, load, Stamp(at)).commit()
+    return Pending(table.trail, change, written, Stamp(at)).commit()
