@@ -2,17 +2,28 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tierhouse import Table
+from tierhouse.parallel import side_by_side
 
 _DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def start_session(scratch: Path) -> SparkSession:
-    """A zone with summer time, so that a result which leans on the session's zone fails its test."""
+    """Tasks get a second attempt, as on a cluster.
+
+    The zone has summer time, so that a result which leans on the session's zone fails its test.
+    """
     settings = {
         "spark.checkpoint.dir": str(scratch),
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -20,15 +31,40 @@ def start_session(scratch: Path) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def input_tables(size: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
+def on_both_inputs(spark: SparkSession, odd_dir: str, check: Callable[[SparkSession, str], None]) -> None:
+    """Run a check on the smallest sample tables and on the awkward ones, at once and in a session each."""
+
+    def run(data_dir: str) -> None:
+        try:
+            check(spark.newSession(), data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    side_by_side(spark, run, [input_tables("sf0.001"), odd_dir])
+
+
 def run_duckdb(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as Spark names them, and the rows of a query over the folder's tables."""
     with duckdb.connect() as connection:
@@ -58,6 +94,24 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
         assert len(row) == len(wanted) and all(map(_same, row, wanted)), f"{row} != {wanted}"
 
 
+def write_lines(path: Path, *lines: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def write_parquet(path: Path, rows: Iterable[Sequence], schema: str) -> None:
+    """One Parquet file, as another system would deliver it."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(struct)), path)
+
+
+def data_files(table: Table) -> set[Path]:
+    """The Parquet files on storage, whether or not a version uses them."""
+    return set(Path(table.data.uri.removeprefix("file:")).rglob("*.parquet"))
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
