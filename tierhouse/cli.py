@@ -17,7 +17,7 @@ from tierhouse.plans.job import Run
 from tierhouse.session import open_session
 from tierhouse.streaming import employees, landing, topics
 from tierhouse.tables import Table, merge, optimize, vacuum
-from tierhouse.tables.upkeep import RETENTION_HOURS
+from tierhouse.tables.retention import RETENTION_HOURS
 
 LAYERS = ("bronze", "silver", "gold")
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tierhouse.errors import SchemaMismatch
 from tierhouse.functions.columns import all_quoted, quoted
@@ -22,6 +22,7 @@ AMBIGUOUS = "__ambiguous"
 ACTION = "__action"
 
 _SALT = "__salt"
+_EQUALITY = re.compile(r"target\.`?(\w+)`?\s*=\s*source\.`?(\w+)`?")
 
 Assignments = Mapping[str, str | Column]
 
@@ -32,6 +33,17 @@ def equal_keys(keys: Sequence[str], nulls_match: bool = False) -> str:
     return " AND ".join(f"target.{key} {equals} source.{key}" for key in all_quoted(keys))
 
 
+def integer_keys(condition: str, target: StructType, source: StructType) -> dict[str, str]:
+    """The target's integer columns that must equal an integer column of the source, each with that column.
+
+    Only a plain ``target.a = source.b AND ...`` gives any. In other conditions an equality may be optional.
+    """
+    terms = [_EQUALITY.fullmatch(term) for term in re.split(r"\s+and\s+", condition.strip(), flags=re.IGNORECASE)]
+    pairs = [term.groups() for term in terms] if all(terms) else []
+    in_target, in_source = ({c.name for c in side if isinstance(c.dataType, IntegralType)} for side in (target, source))
+    return {key: partner for key, partner in pairs if key in in_target and partner in in_source}
+
+
 @dataclass(frozen=True)
 class MergeRules:
     """A merge's clauses, in SQL over the names ``target`` and ``source``.

@@ -12,14 +12,10 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_record(lines: DataFrame, parsed: Column) -> DataFrame:
-    """Attach each line's parsed struct, null for a bad line, for ``accepted`` and ``rejected`` to go by."""
+    """Attach each line's parsed struct as ``RECORD``, which is null for a bad line."""
     return computed_once(lines, RECORD, parsed)
 
 
 def accepted(records: DataFrame) -> DataFrame:
     """The good lines, with their values as further columns."""
     return records.where(f"{RECORD} IS NOT NULL").select("*", f"{RECORD}.*").drop(RECORD)
-
-
-def rejected(records: DataFrame) -> DataFrame:
-    return records.where(f"{RECORD} IS NULL").drop(RECORD)

@@ -2,16 +2,18 @@
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierhouse.operators.records import accepted, rejected
+from tierhouse.operators.records import RECORD, accepted
 from tierhouse.parallel import side_by_side
 from tierhouse.plans.job import Run
+from tierhouse.scratch import stage
 from tierhouse.sources import Database, FileSource
 from tierhouse.tables import Table
 
@@ -46,9 +48,12 @@ def landed_tables(run: Run, name: str) -> Landed:
     return Landed(run.table("bronze", name), run.table("bronze", f"{name}_rejected"))
 
 
-def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed rows of the good lines, and the bad lines as they were."""
-    return accepted(records).drop("line_text"), rejected(records).select("file_name", "line_text")
+@contextmanager
+def split_records(records: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The typed rows of the good lines, and the bad lines as they were. Both come from one pass over the files."""
+    with stage(records.withColumn("line_text", F.expr(f"if({RECORD} IS NULL, line_text, NULL)"))) as parsed:
+        bad = parsed.rows.select("file_name", "line_text").where("line_text IS NOT NULL")
+        yield accepted(parsed.rows).drop("line_text"), bad
 
 
 def ingest_lines(run: Run, name: str, schema: StructType | str) -> Landed:
@@ -56,12 +61,12 @@ def ingest_lines(run: Run, name: str, schema: StructType | str) -> Landed:
 
     The rejects are stored even if bronze fails its check, since they are then the explanation.
     """
-    good, bad = split_records(run.config.source(name).records(run.spark, schema))
-    writes = [
-        functools.partial(run.publish, good, "bronze", name),
-        functools.partial(run.publish, bad, "bronze", f"{name}_rejected", checked=False),
-    ]
-    return Landed(*side_by_side(run.spark, operator.call, writes))
+    with split_records(run.config.source(name).records(run.spark, schema)) as (good, bad):
+        writes = [
+            functools.partial(run.publish, good, "bronze", name),
+            functools.partial(run.publish, bad, "bronze", f"{name}_rejected", checked=False),
+        ]
+        return Landed(*side_by_side(run.spark, operator.call, writes))
 
 
 def export_gold(run: Run, name: str, target: str) -> Database:

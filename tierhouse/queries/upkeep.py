@@ -23,7 +23,7 @@ from tierhouse.queries.versions import table_of_daily_exports
 from tierhouse.sources import literal_rows
 from tierhouse.tables import cluster, compact, vacuum
 from tierhouse.tables.layout import FILE
-from tierhouse.tables.upkeep import RETENTION_HOURS
+from tierhouse.tables.retention import RETENTION_HOURS
 
 MIN_CLUSTERED_FILES = 16
 

@@ -87,7 +87,7 @@ class FileSource:
     def records(
         self, spark: SparkSession, schema: StructType | str, *, streaming: bool = False, ordered: bool = False
     ) -> DataFrame:
-        """What ``lines`` gives, parsed under the schema and ready for ``accepted`` and ``rejected``."""
+        """What ``lines`` gives, with each line's values under the schema attached by ``with_record``."""
         schema = as_struct(schema)
         lines = self.lines(spark, streaming=streaming, ordered=ordered, header=self.delimiter.join(schema.names))
         if self.format == "csv":
@@ -173,7 +173,8 @@ def _file_name() -> Column:
 
 
 def _unescaped(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(name.contains("%"), decoded), name)
 
 
 def _line_order() -> Column:

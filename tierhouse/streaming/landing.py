@@ -16,8 +16,9 @@ def landing_feed(run: Run, name: str, schema: StructType | str) -> StreamJob:
     tables = landed_tables(run, name)
 
     def sink(records: DataFrame, batch: Batch) -> None:
-        rows = dict(zip(tables, split_records(records)))
-        side_by_side(run.spark, lambda table: table.write(rows[table], batch=batch), tables)
+        with split_records(records) as good_and_bad:
+            rows = dict(zip(tables, good_and_bad))
+            side_by_side(run.spark, lambda table: table.write(rows[table], batch=batch), tables)
 
     return StreamJob(run.config.source().records(run.spark, schema, streaming=True), sink, run.checkpoint(name))
 

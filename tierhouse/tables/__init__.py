@@ -4,10 +4,11 @@ from tierhouse.operators.range_join import Between
 from tierhouse.tables.commits import Pending, write_in_order
 from tierhouse.tables.increments import append_unseen, backlog, catch_up
 from tierhouse.tables.merges import merge, upsert_latest
+from tierhouse.tables.retention import Cleanup, vacuum
 from tierhouse.tables.table import Table
 from tierhouse.tables.time_travel import compare_versions, read_versions
 from tierhouse.tables.totals import Totals, accumulate
-from tierhouse.tables.upkeep import Cleanup, cluster, compact, optimize, vacuum
+from tierhouse.tables.upkeep import cluster, compact, optimize
 from tierhouse.tables.versions import Batch, Version
 
 __all__ = [

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import all_quoted, quoted
+from tierhouse.functions.columns import quoted
 from tierhouse.operators.merge_rows import equal_keys
 from tierhouse.scratch import stage
 from tierhouse.tables.table import Table
@@ -84,7 +84,8 @@ def append_unseen(table: Table, rows: DataFrame, day: str, *, batch: Batch | Non
     """Append, once each, the rows that the table does not hold yet. Null equals null.
 
     The table is partitioned by the date column ``day``. A repeat can only lie in its own day's
-    folder, so only the batch's days are read, and no repeat is too late to be recognised.
+    folder, so only the batch's days are read, and no repeat is too late to be recognised. The
+    stored rows are first cut down to those in the batch, so a small batch does not shuffle them.
     """
     current = table.latest()
     if current is None or current.includes(batch):
@@ -92,7 +93,7 @@ def append_unseen(table: Table, rows: DataFrame, day: str, *, batch: Batch | Non
     day_number = F.unix_date(quoted(day))
     with stage(rows.distinct(), days=F.collect_set(day_number)) as arrived:
         same_days = day_number.isin(arrived.measures["days"]) | day_number.isNull()
-        stored = table.scan(current).where(same_days)
-        repeats = F.expr(equal_keys(rows.columns, nulls_match=True))
-        unseen = arrived.rows.alias("source").join(stored.alias("target"), repeats, "left_anti")
-        return table.write(unseen.select(*all_quoted(rows.columns)), partition_by=[day], batch=batch)
+        stored, new = table.scan(current).where(same_days).alias("target"), arrived.rows.alias("source")
+        same_row = F.expr(equal_keys(rows.columns, nulls_match=True))
+        repeats = stored.join(new, same_row, "left_semi")
+        return table.write(new.join(repeats, same_row, "left_anti"), partition_by=[day], batch=batch)

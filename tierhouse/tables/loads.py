@@ -5,7 +5,7 @@ table and not with the table's size.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -46,15 +46,21 @@ class Load(NamedTuple):
     replaced: tuple[DataFile, ...] = ()
 
     @classmethod
-    def from_record(cls, record: list[Any]) -> "Load":
-        name, files, size, replaced = record
-        return cls(name, files, size, tuple(DataFile(*file) for file in replaced))
+    def from_record(cls, record: Mapping[str, Any]) -> "Load":
+        return cls(**{**record, "replaced": tuple(DataFile(**file) for file in record["replaced"])})
+
+    def to_record(self) -> dict[str, Any]:
+        return {**self._asdict(), "replaced": [file._asdict() for file in self.replaced]}
 
     @property
     def location(self) -> str:
         return f"{LOAD}={self.name}"
 
 
+def replaced_files(loads: Iterable[Load]) -> list[DataFile]:
+    return [file for load in loads for file in load.replaced]
+
+
 def without_files(loads: Iterable[Load], files: Iterable[DataFile]) -> list[Load]:
     """What is left of the loads once the files are replaced. All of the files must still be in use."""
     by_load = defaultdict(set)

@@ -3,15 +3,23 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from tierhouse.clock import Moment
 from tierhouse.errors import AmbiguousMerge, TableExists, UnboundedMerge, WriteConflict
-from tierhouse.functions.columns import all_quoted, row_bytes
+from tierhouse.functions.columns import all_of, all_quoted, row_bytes
 from tierhouse.operators.latest import latest_per_key
-from tierhouse.operators.merge_rows import ACTION, AMBIGUOUS, SOURCE_ROW, Assignments, MergeRules, equal_keys
+from tierhouse.operators.merge_rows import (
+    ACTION,
+    AMBIGUOUS,
+    SOURCE_ROW,
+    Assignments,
+    MergeRules,
+    equal_keys,
+    integer_keys,
+)
 from tierhouse.operators.range_join import Between
 from tierhouse.scratch import Staged, stage
 from tierhouse.tables.commits import Change, Pending, Stamp, Written
@@ -44,9 +52,10 @@ def merge(
     source rows match one target row, ``AmbiguousMerge`` is raised and nothing changes.
 
     :param condition: SQL over ``target`` and ``source``, or a ``Between``. Terms on the target's
-        partition columns keep the other partitions from being read. SQL without an equality has to
-        try every source row on every target row, so it is refused for a source of more than
-        ``MAX_ROWS_WITHOUT_KEY`` rows; ``Between`` has no such limit.
+        partition columns keep the other partitions from being read, and equal integer keys limit
+        the search to the source's range of them. SQL without an equality has to try every source
+        row on every target row, so it is refused for a source of more than ``MAX_ROWS_WITHOUT_KEY``
+        rows; ``Between`` has no such limit.
     :param update_set: the columns that change in matched rows, with their values; by default all.
     :param insert_values: the columns that new rows get, with their values; by default all.
     :param update_if: leave a matched row as it is unless this also holds.
@@ -65,13 +74,16 @@ def merge(
         return None
     source = _nested_by_name(source, current.layout.schema).withColumn(SOURCE_ROW, F.monotonically_increasing_id())
     size = F.coalesce(F.sum(row_bytes(source.schema)), F.lit(0))
-    with stage(source, size=size) as fixed:
+    keys = integer_keys(condition, current.layout.schema, source.schema) if isinstance(condition, str) else {}
+    limits = {f"range_of_{key}": F.array(F.min(partner), F.max(partner)) for key, partner in keys.items()}
+    with stage(source, size=size, **limits) as fixed:
+        in_reach = all_of(F.col(key).between(*fixed.measures[name]) for key, name in zip(keys, limits))
         joined_bytes = fixed.measures["size"]
         if isinstance(condition, Between):
             condition = condition.buckets(fixed.rows, fixed.count)
             joined_bytes = condition.spans(fixed.rows).agg(size).first()[0]
         rules = MergeRules(condition, [FILE, FILE_SIZE], update_set or {}, insert_values or {}, update_if)
-        job = _MergeJob(table, fixed, rules, broadcast=joined_bytes <= broadcast_bytes)
+        job = _MergeJob(table, fixed, rules, in_reach, broadcast=joined_bytes <= broadcast_bytes)
         return until_no_conflict(lambda: job.attempt(Stamp(at, batch, labels)))
 
 
@@ -106,6 +118,7 @@ class _MergeJob:
     table: Table
     source: Staged
     rules: MergeRules
+    in_reach: Column
     broadcast: bool
 
     def attempt(self, stamp: Stamp) -> Version | None:
@@ -129,7 +142,8 @@ class _MergeJob:
         return Pending(self.table.trail, change, written, stamp).commit()
 
     def _matches(self, base: Version, loads: Sequence[Load]) -> DataFrame:
-        matches = self.rules.matches(self.table.scan(base, loads, positions=True), self.source.rows, self.broadcast)
+        candidates = self.table.scan(base, loads, positions=True).where(self.in_reach)
+        matches = self.rules.matches(candidates, self.source.rows, self.broadcast)
         few_rules = self.broadcast and self.source.count <= MAX_ROWS_WITHOUT_KEY
         if not few_rules and _compares_all_pairs(matches):
             raise UnboundedMerge(

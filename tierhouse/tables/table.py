@@ -16,6 +16,7 @@ from __future__ import annotations
 import bisect
 import logging
 import os
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from typing import Any
@@ -31,7 +32,7 @@ from tierhouse.scratch import measured
 from tierhouse.storage import Folder, literal_path
 from tierhouse.tables.commits import Change, Pending, Stamp, Written
 from tierhouse.tables.layout import Layout, without
-from tierhouse.tables.loads import FILE_PATH_SQL, LOAD, DataFile, Load
+from tierhouse.tables.loads import FILE_PATH_SQL, LOAD, DataFile, Load, replaced_files
 from tierhouse.tables.schema_rules import schema_after_write
 from tierhouse.tables.versions import HISTORY_SCHEMA, AuditTrail, Batch, Version
 
@@ -102,22 +103,34 @@ class Table:
     def scan(self, version: Version, loads: Sequence[Load] | None = None, *, positions: bool = False) -> DataFrame:
         """The version's rows, or those of some ``loads``. ``positions`` adds each row's file and place in it."""
         loads = version.loads if loads is None else loads
-        replaced = [file for load in loads for file in load.replaced]
-        return version.layout.scan(self.spark, self.data.uri, [load.location for load in loads], replaced, positions)
+        folders = [load.location for load in loads]
+        return version.layout.scan(self.spark, self.data.uri, folders, replaced_files(loads), positions)
 
     def scan_files(self, version: Version, files: Sequence[DataFile]) -> DataFrame:
-        """The rows of some of the version's files, with their positions."""
-        return version.layout.scan(self.spark, self.data.uri, [file.location for file in files], [], positions=True)
+        """The rows of some of the version's files, with their positions.
 
-    def files(self, version: Version) -> list[DataFile]:
-        """The version's data files. Spark lists them, so that this agrees with what its scans read."""
+        A load that is wanted whole is read as a folder, since Spark looks up every path it is given.
+        """
+        wanted = Counter(file.load for file in files)
+        whole = {load.name: load for load in version.loads if wanted[load.name] == load.files}
+        paths = [load.location for load in whole.values()] + [f.location for f in files if f.load not in whole]
+        return version.layout.scan(self.spark, self.data.uri, paths, replaced_files(whole.values()), positions=True)
+
+    def files(self, version: Version, smaller_than: int | None = None) -> list[DataFile]:
+        """The version's data files, or those below a size in bytes."""
         if not version.loads:
             return []
-        folders = [literal_path(f"{self.data.uri}/{load.location}") for load in version.loads]
-        stored = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-        in_use = without(stored, [file for load in version.loads for file in load.replaced])
-        listing = in_use.selectExpr(FILE_PATH_SQL, "length").coalesce(self.spark.sparkContext.defaultParallelism)
-        return sorted(DataFile(*file) for file in listing.collect())
+        in_use = self.listing([load.location for load in version.loads], replaced_files(version.loads))
+        if smaller_than is not None:
+            in_use = in_use.where(F.col("size") < smaller_than)
+        return sorted(DataFile(*file) for file in in_use.collect())
+
+    def listing(self, folders: Sequence[str], skipped: Sequence[DataFile] = ()) -> DataFrame:
+        """``path`` and ``size`` of the files in some load folders, as Spark's scans find them. None is opened."""
+        paths = [literal_path(f"{self.data.uri}/{folder}") for folder in folders]
+        stored = without(self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True), skipped)
+        named = stored.selectExpr(f"{FILE_PATH_SQL} AS path", "length AS size")
+        return named.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def history(self, limit: int = 20) -> DataFrame | None:
         """The latest changes, newest first, or None with a warning if there is no table."""
@@ -126,8 +139,12 @@ class Table:
         latest = self.latest_or_warn("history")
         if latest is None:
             return None
-        records = [literal_path(self.trail.uri(number)) for number in range(latest.number + 1)[-limit:]]
-        return self.spark.read.json(records, HISTORY_SCHEMA).orderBy(F.desc("version")).limit(limit)
+        return self.records(range(latest.number + 1)[-limit:], HISTORY_SCHEMA).orderBy(F.desc("version")).limit(limit)
+
+    def records(self, versions: Sequence[int], schema: str) -> DataFrame:
+        """The history records of some versions. A damaged one is an error, whatever the session's settings."""
+        reader = self.spark.read.options(mode="FAILFAST", ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return reader.json([literal_path(self.trail.uri(number)) for number in versions], schema)
 
     def write(
         self, rows: DataFrame, mode: str = "append", partition_by: Sequence[str] | None = None, **options

@@ -1,28 +1,22 @@
-"""Keep tables fast to read and cheap to store. None of this changes a table's current rows."""
+"""Keep tables fast to read: fewer, larger files, or files that a filter can skip. No row changes."""
 
-import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
-from datetime import timedelta
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tierhouse.clock import Moment, utc
-from tierhouse.errors import ConfigError, SchemaMismatch
+from tierhouse.clock import Moment
+from tierhouse.errors import SchemaMismatch
 from tierhouse.functions.columns import all_quoted
 from tierhouse.operators.zorder import Z_KEY, with_z_key
-from tierhouse.storage import Folder
-from tierhouse.tables.commits import Change, Pending, Stamp, Written, intended_version
+from tierhouse.tables.commits import Change, Pending, Stamp, Written
 from tierhouse.tables.layout import FILE, FILE_SIZE, ROW
-from tierhouse.tables.loads import LOAD, DataFile, Load, without_files, without_loads
+from tierhouse.tables.loads import DataFile, Load, without_files, without_loads
 from tierhouse.tables.rewrites import require_same_layout, until_no_conflict
 from tierhouse.tables.table import Table
 from tierhouse.tables.versions import Version
 
-log = logging.getLogger(__name__)
-
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 PARALLEL_FILES = 8
 PARALLEL_FILE_BYTES = 2 * 1024 * 1024
@@ -31,8 +25,6 @@ PAGES_PER_FILE = 64
 MIN_PAGE_ROWS = 100
 MAX_PAGE_ROWS = 20_000
 
-RETENTION_HOURS = 168
-
 
 def optimize(table: Table, z_order_by: Sequence[str] | None = None, **options) -> Version | None:
     """Cluster the table if columns are given, else compact it."""
@@ -105,67 +97,10 @@ def cluster(
     return until_no_conflict(attempt)
 
 
-@dataclass(frozen=True)
-class Cleanup:
-    """What a clean-up did. No readable version needs any of the listed folders and files."""
-
-    oldest_readable: int
-    removed: list[str] = field(default_factory=list)
-    reclaimable: list[str] = field(default_factory=list)
-
-
-def vacuum(
-    table: Table, retention_hours: float = RETENTION_HOURS, *, now: Moment | None = None, force: bool = False
-) -> Cleanup | None:
-    """Expire the versions that were replaced more than ``retention_hours`` ago, and free their data.
-
-    Age runs from being replaced, so the current version never expires and a reader has the whole
-    retention to finish. Leftovers of failed writes are freed once the versions of their time have
-    expired. A shorter retention than the default can cut off running jobs and needs ``force``.
-
-    The library deletes only what the running process wrote itself. Data that earlier runs wrote is
-    returned as ``reclaimable``, for the storage's owner to delete.
-    """
-    if retention_hours < 0 or (retention_hours < RETENTION_HOURS and not force):
-        raise ConfigError(f"a retention must be at least {RETENTION_HOURS} hours, or with force at least 0")
-    if table.latest_or_warn("clean-up") is None:
-        return None
-    cutoff = utc(now) - timedelta(hours=retention_hours)
-    table.trail.expire_before(table.versions_until(cutoff - timedelta.resolution) - 1)
-
-    readable = table.readable_versions()
-    cleanup = Cleanup(readable.start)
-    for folder, inner in _unneeded(table, readable):
-        path = f"{folder.uri}/{inner}".removesuffix("/")
-        if folder.made_in_this_run:
-            folder.discard(inner)
-            cleanup.removed.append(path)
-        else:
-            cleanup.reclaimable.append(path)
-    if cleanup.reclaimable:
-        log.warning("%s: %d expired paths of earlier runs are left to delete", table.path, len(cleanup.reclaimable))
-    return cleanup
-
-
-def _unneeded(table: Table, readable: range) -> Iterator[tuple[Folder, str]]:
-    """What none of the versions reads: a load folder and a file in it, or no file for the whole folder."""
-    never_read: dict[str, set[DataFile]] = {}
-    for number in readable:
-        for load in table.trail[number].loads:
-            never_read.setdefault(load.location, set(load.replaced)).intersection_update(load.replaced)
-    for folder in table.data.children():
-        if folder.name in never_read:
-            files = sorted(file.location.partition("/")[2] for file in never_read[folder.name])
-            yield from ((folder, file) for file in files if folder.exists(file))
-        elif folder.name.startswith(f"{LOAD}=") and intended_version(folder) < readable.start:
-            yield folder, ""
-
-
 def _small_files_by_partition(table: Table, version: Version, below: int) -> list[list[DataFile]]:
     by_partition = defaultdict(list)
-    for file in table.files(version):
-        if file.size < below:
-            by_partition[file.partition].append(file)
+    for file in table.files(version, smaller_than=below):
+        by_partition[file.partition].append(file)
     return [files for files in by_partition.values() if len(files) > 1]
 
 
