@@ -1,17 +1,20 @@
 import shlex
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import HEADER
 from tests.support import write_lines
-from tierhouse.cli import main
+from tierhouse.cli import CHARTS, REPORTS, main
 
 JOB = """
 source: staff
 data_sources:
   staff: {type: csv, path: landing, options: {header: true}}
   rises: {type: json, path: rises}
+  typed: {type: csv, path: landing, options: {header: true}, schema: "a int, b string, c string, d tinyint, e date"}
+  hires: {type: rows, rows: [[1, 2025-01-06, 2025-01-05 10:00:00, 3, Cy, Legal, 90000, "2025-01-05"]]}
 target: {bronze_path: bronze, silver_path: silver, gold_path: gold}
 logging: {level: WARNING}
 """
@@ -62,3 +65,41 @@ def test_arriving_files_can_be_followed(command):
     command("incremental")
     command("stream department-stats")
     assert "verified gold/department_stats: 1 rows" in command("verify")
+    assert "read 0 bronze rows" in command("catch-up")
+
+
+def test_a_declared_schema_sets_the_other_lines_aside(command):
+    assert "bronze/typed: 1 rows" in command("ingest typed")
+    assert "staff.csv 1,Ann,Sales,50000,2023-01-15" in command("read bronze/typed_rejected")
+
+
+@pytest.mark.parametrize(
+    "line, message",
+    [
+        ("stream messages", "needs topics"),
+        ("incremental --source hires", "needs files"),
+        ("ingest hires", "need a schema"),
+        ("daily --source hires", "do not fit their schema"),
+    ],
+)
+def test_an_unsuitable_source_is_explained(command, line, message):
+    assert message in command(line, status=1)
+
+
+def test_changes_show_in_every_report_and_chart(command):
+    command("daily --clock 2025-01-01")
+    assert "rows_inserted 1" in command("apply-changes hires")
+    assert "3 CY Legal 90000" in command("diff silver/employees 0")
+    for name in REPORTS:
+        assert "Legal" in command(f"report {name}")
+    for name in CHARTS:
+        assert ("High 1 50.0" if name == "band-share" else "Legal") in command(f"chart {name}")
+    assert "rows_written 2" in command("chart departments --save-as gold/departments")
+    assert "1 50000.0" in command("backfill")
+
+
+def test_the_quick_start(command, tmp_path):
+    shipped = Path(__file__).parents[1] / "config" / "quickstart.yaml"
+    (tmp_path / "job.yaml").write_text(shipped.read_text().replace("../lake", "lake"))
+    assert "verified silver/employees: 4 rows" in command("daily")
+    assert "Research 2 75500.0 82000 1" in command("report department-ranking")

@@ -5,7 +5,7 @@ import pytest
 from tierhouse import Config
 from tierhouse.errors import ConfigError
 from tierhouse.quality import QualityPolicy
-from tierhouse.sources import Database, FileSource, KafkaTopics, MessageLog
+from tierhouse.sources import Database, FileSource, KafkaTopics, ListedRows, MessageLog
 
 EXAMPLE = Path(__file__).parents[1] / "config" / "example.yaml"
 
@@ -17,7 +17,8 @@ def test_the_example_file_describes_every_kind_of_source_and_target(monkeypatch,
     monkeypatch.chdir(tmp_path)
     monkeypatch.setenv("APP_DB_PASSWORD", PASSWORD)
     config = Config.load(EXAMPLE, REPORTING_DB_PASSWORD=PASSWORD)
-    assert {type(config.source(name)) for name in config.source_names} == {FileSource, Database, KafkaTopics, MessageLog}
+    kinds = {type(config.source(name)) for name in config.source_names}
+    assert kinds == {FileSource, Database, ListedRows, KafkaTopics, MessageLog}
     assert config.source() == config.source("employees")
     assert config.source("receipts") == FileSource("parquet", "s3a://example-exports/receipts")
     assert config.layer_path("gold") == str(EXAMPLE.parents[1].resolve() / "lake" / "gold")

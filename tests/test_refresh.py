@@ -6,13 +6,12 @@ import pytest
 
 from tests.odd_tables import EMPLOYEES
 from tests.support import assert_rows, plan_of, write_parquet
-from tierhouse import Job, Table, cluster, compact, merge, run_sql, vacuum
-from tierhouse.errors import CheckFailed
-from tierhouse.plans import employees, refresh
+from tierhouse import Config, Job, Run, Table, cluster, compact, literal_rows, merge, run_sql, vacuum
+from tierhouse.errors import CheckFailed, TierhouseError
+from tierhouse.plans import employees, incremental, refresh, reports
 from tierhouse.plans.employees import EMPLOYEE_SCHEMA, GOLD_TABLES
-from tierhouse.queries.exploration import RANK_DEPARTMENTS, TENURE_BY_BAND_AND_DEPARTMENT
-from tierhouse.tables import catch_up
-from tierhouse.tables.increments import CatchUp
+from tierhouse.plans.reports import RANK_DEPARTMENTS, TENURE_BY_BAND_AND_DEPARTMENT
+from tierhouse.tables import CatchUp, backlog, catch_up
 
 # A made-up company of seven. The first two salaries lie exactly on the band limits.
 STAFF = [
@@ -47,7 +46,7 @@ def test_the_figures_of_a_small_company(begin, frame):
         (2, "BOB", "Marketing", 65000, date(2023, 2, 20), datetime(2025, 1, 1), "Medium", years(1.865591)),
     ]
 
-    figures = refresh.published_figures(run)
+    figures = reports.published_figures(run)
     departments = [
         ("Engineering", 3, 80000.0, 85000, 75000, 240000, TODAY),
         ("Sales", 2, 71000.0, 72000, 70000, 142000, TODAY),
@@ -118,6 +117,22 @@ def test_a_lenient_policy_stores_empty_layers_but_verification_still_fails(begin
     assert_rows(run.table("gold", "company_stats").read(), [(0, None, None, TODAY)])
 
 
+def test_layers_can_lie_on_another_file_system(spark, tmp_path):
+    """Hadoop's view file system stands in for an object store: it has its own scheme and a host part."""
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.bucket.link./lake", tmp_path.as_uri())
+    target = {f"{layer}_path": f"viewfs://bucket/lake/{layer}/" for layer in ("bronze", "silver", "gold")}
+    run = Run.begin(session, Config({"source": {"type": "rows", "rows": STAFF}, "target": target}))
+    assert [state.row_count for state in refresh.daily(run).verified] == [7, 7, 3]
+
+    bronze = run.table("bronze", "employees")
+    merge(bronze, literal_rows(session, STAFF[:1] + UNPAID, EMPLOYEE_SCHEMA), "target.id = source.id")
+    compact(bronze)
+    vacuum(bronze, now="2999-01-01")
+    assert_rows(bronze.read(), STAFF + UNPAID)
+    assert len(list((tmp_path / "bronze").rglob("*.parquet"))) == 1
+
+
 def test_verification_runs_on_its_own(begin):
     with pytest.raises(CheckFailed, match="bronze employees"):
         refresh.verify_layers(begin())
@@ -143,11 +158,11 @@ def test_gold_from_running_totals_equals_gold_from_a_full_refresh(begin, frame):
     run = begin()
     for delivery in (EMPLOYEES[:50], EMPLOYEES[50:]):
         run.table("bronze", "employees").write(frame(delivery, EMPLOYEE_SCHEMA))
-        refresh.catch_up_silver(run)
-        refresh.catch_up_gold(run)
+        incremental.catch_up_silver(run)
+        incremental.catch_up_gold(run)
     settled = versions(run)
-    assert refresh.catch_up_silver(run) == CatchUp(0, 0)
-    refresh.catch_up_gold(run)
+    assert incremental.catch_up_silver(run) == CatchUp(0, 0)
+    incremental.catch_up_gold(run)
     assert versions(run) == settled
 
     totals = employees.as_totals(employees.refine(frame(EMPLOYEES, EMPLOYEE_SCHEMA), TODAY))
@@ -176,3 +191,39 @@ def test_catching_up_reads_only_appends_until_rows_change(spark, table, tmp_path
     compact(table)
     vacuum(table, now="2999-01-01")
     assert follow() == 18
+
+
+def test_a_follower_that_was_overwritten_is_derived_anew(spark, table, tmp_path):
+    follower = Table(spark, tmp_path / "follower")
+    table.write(spark.range(2))
+    catch_up(table, follower, lambda rows: rows)
+    table.write(spark.range(2, 4))
+    follower.write(table.read(), "overwrite")
+    catch_up(table, follower, lambda rows: rows)
+    assert_rows(follower.read(), [(0,), (1,), (2,), (3,)])
+
+
+def test_overlapping_runs_do_not_take_the_same_rows_twice(spark, table, tmp_path):
+    follower = Table(spark, tmp_path / "follower")
+    table.write(spark.range(1))
+    catch_up(table, follower, lambda rows: rows)
+    table.write(spark.range(1, 2))
+    earlier = backlog(table, follower)
+    table.write(spark.range(2, 3))
+    later = backlog(table, follower)
+
+    follower.write(earlier.rows, batch=earlier.batch)
+    with pytest.raises(TierhouseError, match="another run"):
+        follower.write(later.rows, batch=later.batch)
+    assert catch_up(table, follower, lambda rows: rows) == CatchUp(1, 1)
+    assert_rows(follower.read(), [(0,), (1,), (2,)])
+
+
+def test_the_trend_starts_at_the_oldest_readable_version(begin, frame):
+    run = begin()
+    for day, staff in enumerate([STAFF, STAFF[:1], STAFF[:3]], start=1):
+        totals = employees.as_totals(employees.refine(frame(staff, EMPLOYEE_SCHEMA), TODAY))
+        gold = run.publish(employees.department_stats(totals, TODAY), "gold", "department_stats", at=date(2025, 1, day))
+    vacuum(gold, now="2025-01-09 12:00")
+    trend = reports.department_trend(run).select("version", "department", "count_change")
+    assert_rows(trend, [(1, "Engineering", None), (2, "Engineering", 1), (2, "Marketing", 1)])

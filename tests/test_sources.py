@@ -125,6 +125,17 @@ def test_keys_in_distant_blocks_are_read_in_even_shares(spark):
     assert sum(shares) == 1000 and len(shares) == 4 and max(shares) < 375
 
 
+def test_without_a_configured_key_reading_is_split_by_the_primary_key(spark, table):
+    database = Database(embedded_url(spark), "accounts", connections=4)
+    rows = spark.range(100).selectExpr("1 AS n", "string(id) AS tag", "id")
+    with database._connection(spark) as connection:
+        connection.createStatement().execute('CREATE TABLE accounts ("n" INT, "tag" VARCHAR(9), "id" BIGINT PRIMARY KEY)')
+        connection.commit()
+    rows.write.jdbc(database.url, database.table, "append")
+    assert table.write(database.read(spark)).file_count == 4
+    assert_rows(table.read(), rows.collect())
+
+
 def test_publishing_replaces_all_rows_or_none(spark, begin, frame, monkeypatch):
     run = begin(targets={"reporting": {"type": "jdbc", "url": embedded_url(spark)}})
     for rows in ([("old", 0)], [("é ", 1), (None, 2), ("", 3)]):

@@ -119,6 +119,15 @@ def test_subscribed_messages_are_stored_raw(begin, feed):
     assert_rows(run.table("bronze", topics.MESSAGES).read(), first + second)
 
 
+def test_a_feed_compacts_its_table_now_and_then(begin, feed):
+    run = begin(source=broker())
+    first, second = messages("user_events", USER_EVENTS[0]), messages("transactions", PAYMENTS)
+    feed(run, lambda run: replace(topics.raw_message_feed(run), compact_every=2), MESSAGE_SCHEMA, first, second)
+    table = run.table("bronze", topics.MESSAGES)
+    assert (table.version().operation, table.version().file_count) == ("compact", 1)
+    assert_rows(table.read(), first + second)
+
+
 def test_starting_at_the_latest_position_skips_the_backlog_once(begin, tmp_path):
     def deliver(offset: int) -> None:
         write_parquet(tmp_path / "next.parquet", messages("user_events", [None], offset), MESSAGE_SCHEMA)

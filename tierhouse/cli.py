@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,13 @@ from tierhouse.clock import utc
 from tierhouse.config import Config
 from tierhouse.errors import ConfigError, TierhouseError
 from tierhouse.operators.summaries import column_profile
-from tierhouse.plans import events, ingest, receipts, refresh
+from tierhouse.plans import changes, charts, events, incremental, ingest, receipts, refresh, reports
 from tierhouse.plans.adhoc import run_sql
+from tierhouse.plans.employees import CHANGE_SCHEMA
 from tierhouse.plans.job import Run
 from tierhouse.session import open_session
 from tierhouse.streaming import employees, landing, topics
-from tierhouse.tables import Table, merge, optimize, vacuum
+from tierhouse.tables import Table, compare_versions, merge, optimize, vacuum
 from tierhouse.tables.retention import RETENTION_HOURS
 
 LAYERS = ("bronze", "silver", "gold")
@@ -34,6 +36,23 @@ FEEDS = {
     "daily-users": topics.daily_user_feed,
 }
 
+REPORTS = {
+    "gold": reports.gold_report,
+    "departments": reports.departments_with_company,
+    "department-trend": reports.department_trend,
+    "department-ranking": partial(reports.ask_silver, question=reports.RANK_DEPARTMENTS),
+    "tenure": partial(reports.ask_silver, question=reports.TENURE_BY_BAND_AND_DEPARTMENT),
+    "reconciliation": reports.reconcile_layers,
+}
+
+CHARTS = {
+    "band-share": charts.band_share,
+    "departments": charts.departments,
+    "salary-scatter": charts.salary_scatter,
+    "salary-spread": charts.salary_spread,
+    "top-salaries": charts.top_salaries,
+}
+
 Arguments = argparse.Namespace
 
 
@@ -42,6 +61,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     try:
         config = Config.load(args.config) if args.config else Config()
+        if args.job_source:
+            config = config.with_sections(source=args.job_source)
         _set_up_logging(config)
         args.command(Run.begin(spark or open_session(config), config, args.clock), args)
     except TierhouseError as error:
@@ -72,6 +93,22 @@ def _incremental(run: Run, args: Arguments) -> None:
     employees.incremental_refresh(run)
 
 
+def _catch_up(run: Run, args: Arguments) -> None:
+    """Bring silver and gold in step with what other jobs have written to bronze."""
+    done = incremental.catch_up_layers(run)
+    print(f"read {done.rows_read} bronze rows and wrote {done.rows_written} to silver")
+
+
+def _apply_changes(run: Run, args: Arguments) -> None:
+    """Upsert a feed of employee changes into silver, and publish gold anew."""
+    print(changes.apply_changes(run, run.config.batch_source(args.source).read(run.spark, CHANGE_SCHEMA)))
+
+
+def _backfill(run: Run, args: Arguments) -> None:
+    """Store the company's figures for each past bronze version."""
+    _emit(run, incremental.backfill_company_stats(run).read().orderBy("analysis_date"), args)
+
+
 def _stream(run: Run, args: Arguments) -> None:
     """Process what has arrived for a feed, or keep following it."""
     job = FEEDS[args.feed](run)
@@ -89,7 +126,7 @@ def _ingest(run: Run, args: Arguments) -> None:
 
 def _infer(run: Run, args: Arguments) -> None:
     """Show the types that a CSV or JSON source's values suggest."""
-    _show(run.config.source(args.source).inferred_types(run.spark), args)
+    _emit(run, run.config.file_source(args.source).inferred_types(run.spark), args)
 
 
 def _export(run: Run, args: Arguments) -> None:
@@ -99,7 +136,7 @@ def _export(run: Run, args: Arguments) -> None:
 
 def _merge(run: Run, args: Arguments) -> None:
     """Upsert a data source into a table."""
-    source = run.config.source(args.source).read(run.spark)
+    source = run.config.batch_source(args.source).read(run.spark, run.config.declared_schema(args.source))
     print(merge(_table(run, args.table), source, args.on, dict(args.set), dict(args.insert)))
 
 
@@ -123,22 +160,37 @@ def _restore(run: Run, args: Arguments) -> None:
 def _history(run: Run, args: Arguments) -> None:
     """List a table's latest changes."""
     if (history := _table(run, args.table).history(args.rows)) is not None:
-        _show(history, args)
+        _emit(run, history, args)
 
 
 def _read(run: Run, args: Arguments) -> None:
     """Show a table's first rows, now or as they were."""
-    _show(_table(run, args.table).read(args.version, args.as_of), args)
+    _emit(run, _table(run, args.table).read(args.version, args.as_of), args)
+
+
+def _diff(run: Run, args: Arguments) -> None:
+    """Show the rows in which two versions of a table differ."""
+    _emit(run, compare_versions(_table(run, args.table), args.old, args.new), args)
+
+
+def _report(run: Run, args: Arguments) -> None:
+    """Show a report on the stored employee layers."""
+    _emit(run, REPORTS[args.name](run), args)
+
+
+def _chart(run: Run, args: Arguments) -> None:
+    """Show the numbers for a chart of the silver employees."""
+    _emit(run, CHARTS[args.name](run.table("silver", refresh.EMPLOYEES).read()), args)
 
 
 def _profile(run: Run, args: Arguments) -> None:
     """Count the rows, nulls and distinct values of each column."""
-    _show(column_profile(_table(run, args.table).read()), args)
+    _emit(run, column_profile(_table(run, args.table).read()), args)
 
 
 def _sql(run: Run, args: Arguments) -> None:
     """Run SQL over stored tables."""
-    _show(run_sql(run.spark, args.text, {name: _table(run, table) for name, table in args.view}), args)
+    _emit(run, run_sql(run.spark, args.text, {name: _table(run, table) for name, table in args.view}), args)
 
 
 def _table(run: Run, name: str) -> Table:
@@ -146,8 +198,11 @@ def _table(run: Run, name: str) -> Table:
     return run.table(layer, inner) if layer in LAYERS and inner else Table(run.spark, name)
 
 
-def _show(rows: DataFrame, args: Arguments) -> None:
-    rows.show(args.rows, truncate=False)
+def _emit(run: Run, rows: DataFrame, args: Arguments) -> None:
+    if args.save_as:
+        print(_table(run, args.save_as).write(rows, "overwrite", replace_schema=True))
+    else:
+        rows.show(args.rows, truncate=False)
 
 
 def _print_layers(states: Sequence[refresh.TableState]) -> None:
@@ -176,23 +231,30 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     pairs = {"type": _pair, "action": "append", "default": []}
 
-    def add(command: Callable[[Run, Arguments], None], table: bool = False, rows: bool = False):
-        options = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command)
+    def add(command: Callable[[Run, Arguments], None], job: bool = False, table: bool = False, rows: bool = False):
+        name = command.__name__.lstrip("_").replace("_", "-")
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command, job_source=None)
         options.add_argument("--config", help="the YAML file")
         options.add_argument("--clock", type=utc, help="the run's time in ISO form, by default the present")
+        if job:
+            options.add_argument("--source", dest="job_source", help="the entry of data_sources to read")
         if table:
             options.add_argument("table", help="a path, or a layer and a name such as silver/employees")
         if rows:
             options.add_argument("--rows", type=int, default=20, help="how many rows to show")
+            options.add_argument("--save-as", metavar="TABLE", help="overwrite this table with the result instead")
         return options.add_argument
 
-    add(_refresh)("job", nargs="?", choices=JOBS, default="employees")
+    add(_refresh, job=True)("job", nargs="?", choices=JOBS, default="employees")
     add(_verify)
-    add(_daily)
-    add(_incremental)
+    add(_daily, job=True)
+    add(_incremental, job=True)
+    add(_catch_up)
+    add(_apply_changes)("source", help="an entry of data_sources")
+    add(_backfill, rows=True)
 
-    argument = add(_stream)
+    argument = add(_stream, job=True)
     argument("feed", choices=FEEDS)
     argument("--every", help="keep running, with a batch at this interval, such as '30 seconds'")
 
@@ -222,6 +284,12 @@ def _parser() -> argparse.ArgumentParser:
     argument("--version", type=int)
     argument("--as-of", type=utc, help="a time in ISO form")
 
+    argument = add(_diff, table=True, rows=True)
+    argument("old", type=int, help="a version")
+    argument("new", type=int, nargs="?", help="another version, by default the current one")
+
+    add(_report, rows=True)("name", choices=REPORTS)
+    add(_chart, rows=True)("name", choices=CHARTS)
     add(_profile, table=True, rows=True)
 
     argument = add(_sql, rows=True)

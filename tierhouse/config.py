@@ -14,9 +14,10 @@ import yaml
 
 from tierhouse.errors import ConfigError
 from tierhouse.quality import QualityPolicy
-from tierhouse.sources import Database, FileSource, KafkaTopics, MessageLog
+from tierhouse.sources import Database, FileSource, KafkaTopics, ListedRows, MessageLog
 
-Source = FileSource | Database | KafkaTopics | MessageLog
+BatchSource = FileSource | Database | ListedRows
+Topics = KafkaTopics | MessageLog
 
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
 _HAS_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
@@ -77,7 +78,7 @@ class Config:
     def source_names(self) -> list[str]:
         return list(self.settings.get("data_sources") or {})
 
-    def source(self, name: str | None = None) -> Source:
+    def source(self, name: str | None = None) -> BatchSource | Topics:
         """An entry of ``data_sources``, or without a name the job's own ``source``."""
         entry = self._entry("data_sources", name or _required(self.settings, "source"))
         kind, options = _required(entry, "type").lower(), entry.get("options") or {}
@@ -88,8 +89,26 @@ class Config:
                 return KafkaTopics(",".join(_listed(entry, "bootstrap_servers")), _listed(entry, "topics"), options)
             case "message_log":
                 return MessageLog(self._located(_required(entry, "address")), _listed(entry, "topics"), options)
+            case "rows":
+                return ListedRows(_required(entry, "rows"))
         return FileSource(kind, self._located(_required(entry, "path")), options)
 
+    def batch_source(self, name: str | None = None) -> BatchSource:
+        """``source``, for a job that reads all of it at once."""
+        return _of_kind(self.source(name), BatchSource, "files, a database or listed rows")
+
+    def file_source(self, name: str | None = None) -> FileSource:
+        """``source``, for a job that follows a folder or looks at single lines."""
+        return _of_kind(self.source(name), FileSource, "files")
+
+    def topic_source(self, name: str | None = None) -> Topics:
+        """``source``, for a job that subscribes to messages."""
+        return _of_kind(self.source(name), Topics, "topics")
+
+    def declared_schema(self, name: str) -> str | None:
+        """The columns that an entry of ``data_sources`` declares, such as ``id bigint, name string``."""
+        return self._entry("data_sources", name).get("schema")
+
     def database_target(self, name: str, default_table: str | None = None) -> Database:
         """A database among ``targets``. ``default_table`` applies if the entry names no table."""
         return _database({"table": default_table, **self._entry("targets", name)})
@@ -123,6 +142,12 @@ def _required(entry: Mapping[str, Any], name: str) -> Any:
     return entry[name]
 
 
+def _of_kind[T](source: object, kind: type[T], needed: str) -> T:
+    if not isinstance(source, kind):
+        raise ConfigError(f"this job needs {needed} as its source")
+    return source
+
+
 def _listed(entry: Mapping[str, Any], name: str) -> list[str]:
     value = _required(entry, name)
     return [item.strip() for item in value.split(",")] if isinstance(value, str) else list(value)

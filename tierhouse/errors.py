@@ -37,6 +37,10 @@ class WriteConflict(TierhouseError):
     """Another writer changed the data on which this change was based."""
 
 
+class StaleBatch(TierhouseError):
+    """The rows continue from a position that the table has since left."""
+
+
 class UnboundedMerge(TierhouseError):
     """The merge would compare every row of a large source with every target row."""
 

@@ -61,9 +61,10 @@ def rejected_rows(employees: DataFrame) -> DataFrame:
     return employees.where(f"salary IS NULL OR NOT {IS_PAID}").withColumn("reason", F.expr(reason))
 
 
-def latest_changes(changes: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """The latest change per key, among the changes that have an id."""
-    return latest_per_key(changes.where("id IS NOT NULL"), keys, CHANGE_ORDER)
+def latest_records(changes: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """Per key, the employee record in its latest change, among the changes that have an id."""
+    identified = changes.where("id IS NOT NULL").selectExpr(*EMPLOYEE_COLUMNS, *CHANGE_ORDER)
+    return latest_per_key(identified, keys, CHANGE_ORDER).drop(*CHANGE_ORDER)
 
 
 def effective_changes(changes: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def daily_counts(events: DataFrame) -> DataFrame:
 
 
 def _extract(run: Run) -> DataFrame:
-    records = run.config.source().records(run.spark, EVENT_SCHEMA, ordered=True)
+    records = run.config.file_source().records(run.spark, EVENT_SCHEMA, ordered=True)
     return run.publish(accepted(records).drop("line_text"), "bronze", EVENTS).read()
 
 

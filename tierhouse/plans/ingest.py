@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierhouse.config import BatchSource
 from tierhouse.operators.records import RECORD, accepted
 from tierhouse.parallel import side_by_side
 from tierhouse.plans.job import Run
@@ -34,14 +35,24 @@ class Landed(NamedTuple):
 
 def ingest(run: Run, name: str, schema: StructType | str | None = None) -> Table:
     """Overwrite the bronze table ``name`` with the entry of ``data_sources`` that has this name."""
-    return run.publish(run.config.source(name).read(run.spark, schema), "bronze", name)
+    return run.publish(run.config.batch_source(name).read(run.spark, schema), "bronze", name)
 
 
 def ingest_all(run: Run, names: Sequence[str] | None = None) -> dict[str, Table]:
-    """Ingest several sources, by default all files and databases. One that fails does not hold up the others."""
+    """Ingest several sources, by default all but topics. One that fails does not hold up the others.
+
+    Each is read under the ``schema`` of its entry, if it has one. Lines that do not fit it are kept.
+    """
+
+    def as_configured(name: str) -> Table:
+        source, schema = run.config.source(name), run.config.declared_schema(name)
+        if schema and isinstance(source, FileSource) and source.is_line_based:
+            return ingest_lines(run, name, schema).rows
+        return ingest(run, name, schema)
+
     if names is None:
-        names = [n for n in run.config.source_names if isinstance(run.config.source(n), (FileSource, Database))]
-    return dict(zip(names, side_by_side(run.spark, functools.partial(ingest, run), names)))
+        names = [name for name in run.config.source_names if isinstance(run.config.source(name), BatchSource)]
+    return dict(zip(names, side_by_side(run.spark, as_configured, names)))
 
 
 def landed_tables(run: Run, name: str) -> Landed:
@@ -61,7 +72,7 @@ def ingest_lines(run: Run, name: str, schema: StructType | str) -> Landed:
 
     The rejects are stored even if bronze fails its check, since they are then the explanation.
     """
-    with split_records(run.config.source(name).records(run.spark, schema)) as (good, bad):
+    with split_records(run.config.file_source(name).records(run.spark, schema)) as (good, bad):
         writes = [
             functools.partial(run.publish, good, "bronze", name),
             functools.partial(run.publish, bad, "bronze", f"{name}_rejected", checked=False),

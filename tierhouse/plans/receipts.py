@@ -58,7 +58,7 @@ def flatten(receipts: DataFrame) -> DataFrame:
 
 
 def _extract(run: Run) -> DataFrame:
-    return run.publish(run.config.source().read(run.spark), "bronze", RECEIPTS).read()
+    return run.publish(run.config.batch_source().read(run.spark), "bronze", RECEIPTS).read()
 
 
 def _transform(run: Run, bronze: DataFrame) -> DataFrame:

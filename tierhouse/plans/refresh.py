@@ -1,4 +1,4 @@
-"""The employee jobs: refresh all layers, verify them, apply changes and serve the results.
+"""The daily employee job: rebuild all layers from a full export, and verify them.
 
 A full refresh reads each layer once: the source for bronze, stored bronze for silver, and four
 columns of stored silver for all three gold tables. Every table is overwritten in one step, so a
@@ -12,29 +12,25 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierhouse.errors import CheckFailed
-from tierhouse.operators.compare import stack
 from tierhouse.parallel import side_by_side
 from tierhouse.plans import employees
 from tierhouse.plans.job import Job, Run
 from tierhouse.scratch import stage
-from tierhouse.tables import Batch, Pending, Table, Version, accumulate, backlog, catch_up, merge, write_in_order
-from tierhouse.tables.increments import CatchUp
+from tierhouse.tables import Batch, Pending, write_in_order
 
 log = logging.getLogger(__name__)
 
 EMPLOYEES = "employees"
 CHECKED_GOLD = "department_stats"
-RUNNING_TOTALS = "employee_totals"
 VERIFIED_TABLES = (("bronze", EMPLOYEES), ("silver", EMPLOYEES), ("gold", CHECKED_GOLD))
 
 
 def ingest_bronze(run: Run, export: DataFrame | None = None) -> DataFrame:
     """Store an export, by default the configured source, unchanged. Returns the stored rows."""
     if export is None:
-        export = run.config.source().read(run.spark, employees.EMPLOYEE_SCHEMA)
+        export = run.config.batch_source().read(run.spark, employees.EMPLOYEE_SCHEMA)
     return run.publish(export, "bronze", EMPLOYEES).read()
 
 
@@ -115,69 +111,3 @@ def daily(run: Run, export: DataFrame | None = None) -> DailyReport:
     written = [("bronze", EMPLOYEES), ("silver", EMPLOYEES), *(("gold", name) for name in employees.GOLD_TABLES)]
     refreshed = {f"{layer}/{name}": run.table(layer, name).version().number for layer, name in written}
     return DailyReport(refreshed, verify_layers(run))
-
-
-def merge_changes(run: Run, changes: DataFrame) -> Version:
-    """Clean a change feed as silver is cleaned, and upsert it into silver by id."""
-    cleaned = employees.refine(changes, run.clock, keep=employees.CHANGE_ORDER)
-    source = employees.effective_changes(cleaned).drop(*employees.CHANGE_ORDER)
-    return merge(run.table("silver", EMPLOYEES), source, "target.id = source.id")
-
-
-def apply_changes(run: Run, changes: DataFrame) -> None:
-    """Merge changes into silver and publish gold anew from the result."""
-    version = merge_changes(run, changes)
-    publish_gold(run, run.table("silver", EMPLOYEES).read(version.number))
-
-
-def catch_up_silver(run: Run) -> CatchUp:
-    """Clean and append the bronze rows that silver has not seen."""
-    refine = functools.partial(employees.refine, clock=run.clock)
-    return catch_up(run.table("bronze", EMPLOYEES), run.table("silver", EMPLOYEES), refine)
-
-
-def catch_up_gold(run: Run) -> None:
-    """Add the new silver rows to running totals, and publish gold from those."""
-    totals = run.table("gold", RUNNING_TOTALS)
-    if pending := backlog(run.table("silver", EMPLOYEES), totals):
-        new = employees.as_totals(pending.rows)
-        if pending.whole:
-            totals.write(employees.FINEST_TOTALS.roll_up(new), "overwrite", batch=pending.batch)
-        else:
-            accumulate(totals, new, employees.FINEST_TOTALS, batch=pending.batch)
-    current = totals.version()
-    publish_gold_tables(run, totals.read(current.number), batch=current.as_batch)
-
-
-def backfill_company_stats(run: Run) -> Table:
-    """Store the company's figures for every readable bronze version, as of the day it was committed."""
-    bronze = run.table("bronze", EMPLOYEES)
-    figures = []
-    for number in range(bronze.readable_versions().start, bronze.version().number + 1):
-        then = bronze.version(number).committed_at
-        figures.append(employees.company_stats(employees.as_totals(employees.refine(bronze.read(number), then)), then))
-    history = stack(figures).select("analysis_date", "total_employees", "avg_company_salary", "avg_years_employed")
-    return run.publish(history, "gold", "company_stats_history")
-
-
-def published_figures(run: Run) -> dict[str, DataFrame]:
-    """The stored department and company figures. No other layer is read."""
-    return {name: run.table("gold", name).read() for name in ("department_stats", "company_stats")}
-
-
-def reconcile_layers(run: Run) -> DataFrame:
-    """Per department, where its bronze rows went. Each count comes from its own layer's stored table."""
-    counts = {
-        ("bronze", EMPLOYEES): {
-            "bronze_rows": "1",
-            "null_salary_rows": "salary IS NULL",
-            "nonpositive_rows": "salary <= 0",
-        },
-        ("silver", EMPLOYEES): {"silver_rows": "1", "undated_rows": "hire_date IS NULL"},
-        ("gold", CHECKED_GOLD): {"gold_count": "employee_count"},
-    }
-    rows = stack(
-        run.table(*table).read().selectExpr("department", *(f"bigint({rule}) AS {name}" for name, rule in rules.items()))
-        for table, rules in counts.items()
-    )
-    return rows.groupBy("department").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns[1:]))

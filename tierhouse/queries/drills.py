@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.compare import stack
 from tierhouse.parallel import side_by_side
-from tierhouse.plans.employees import EMPLOYEE_COLUMNS, latest_changes
+from tierhouse.plans.changes import SAME_ID
+from tierhouse.plans.employees import EMPLOYEE_COLUMNS, latest_records
 from tierhouse.plans.refresh import full_refresh
 from tierhouse.queries.inputs import (
     EMPLOYEES_AND_CHANGES_SQL,
@@ -27,7 +28,7 @@ from tierhouse.queries.inputs import (
     read_employees,
     with_policy,
 )
-from tierhouse.queries.merges import SAME_ID, UPSERTED_EXPORT_SQL
+from tierhouse.queries.merges import UPSERTED_EXPORT_SQL
 from tierhouse.tables import Table, compact, merge
 
 LOADER_FILE_BYTES = 2 * 1024 * 1024
@@ -95,7 +96,7 @@ def concurrent_table_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     doubled write shows in the result.
     """
     path = new_table(spark, read_employees(spark, data_dir)).path
-    latest = latest_changes(read_changes(spark, data_dir)).select(*EMPLOYEE_COLUMNS)
+    latest = latest_records(read_changes(spark, data_dir))
     batches = [batch.where("id IS NULL").select(*EMPLOYEE_COLUMNS) for _, batch in change_batches(spark, data_dir)]
 
     def update(*columns: str) -> None:

@@ -1,43 +1,14 @@
 """Ad-hoc questions on the silver employees, and the numbers behind the usual charts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from tierhouse.operators.numbering import number_within_groups
-from tierhouse.operators.summaries import percentiles, with_share_percent
-from tierhouse.plans.adhoc import run_sql
-from tierhouse.plans.employees import IS_PAID
-from tierhouse.queries.inputs import SILVER_SQL, begin_run, read_employees, silver_rows, store_silver
-
-PREVIEW_ROWS = 20
-
-# In both questions the window orders finished aggregates, never employee rows.
-RANK_DEPARTMENTS = """
-    WITH departments AS (
-        SELECT department, count(*) AS employee_count, sum(salary) / count(*) AS avg_salary, max(salary) AS max_salary
-        FROM employees
-        GROUP BY department
-    )
-    SELECT *, CAST(rank() OVER (ORDER BY avg_salary DESC) AS BIGINT) AS salary_rank
-    FROM departments
-    ORDER BY salary_rank
-"""
+from pyspark.sql import DataFrame, SparkSession
 
-TENURE_BY_BAND_AND_DEPARTMENT = """
-    WITH cells AS (
-        SELECT salary_band, department, count(*) AS count, avg(years_employed) AS avg_tenure
-        FROM employees
-        GROUP BY salary_band, department
-    )
-    SELECT *, CAST(row_number() OVER (ORDER BY salary_band, department NULLS FIRST) AS BIGINT) AS sort_position
-    FROM cells
-    ORDER BY sort_position
-"""
+from tierhouse.plans import charts, reports
+from tierhouse.queries.inputs import SILVER_SQL, begin_run, silver_rows, store_silver
 
 
 def sql_department_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments by mean salary, highest first."""
-    return ask_silver(spark, data_dir, RANK_DEPARTMENTS)
+    return _ask_silver(spark, data_dir, reports.RANK_DEPARTMENTS)
 
 
 DEPARTMENT_RANKING_SQL = """
@@ -49,7 +20,7 @@ DEPARTMENT_RANKING_SQL = """
 
 def sql_band_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count and mean tenure per salary band and department, sorted by both."""
-    return ask_silver(spark, data_dir, TENURE_BY_BAND_AND_DEPARTMENT)
+    return _ask_silver(spark, data_dir, reports.TENURE_BY_BAND_AND_DEPARTMENT)
 
 
 BAND_BY_DEPARTMENT_SQL = f"""
@@ -59,15 +30,15 @@ BAND_BY_DEPARTMENT_SQL = f"""
 """
 
 
-def ask_silver(spark: SparkSession, data_dir: str, question: str) -> DataFrame:
-    """Store silver and run any SQL on it as the view ``employees``."""
-    return run_sql(spark, question, {"employees": store_silver(begin_run(spark, data_dir), data_dir)})
+def _ask_silver(spark: SparkSession, data_dir: str, question: str) -> DataFrame:
+    run = begin_run(spark, data_dir)
+    store_silver(run, data_dir)
+    return reports.ask_silver(run, question)
 
 
 def band_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each salary band's head count and percentage of all employees."""
-    counts = silver_rows(spark, data_dir).groupBy("salary_band").agg(F.count("*").alias("employee_count"))
-    return with_share_percent(counts, "employee_count")
+    return charts.band_share(silver_rows(spark, data_dir))
 
 
 BAND_SHARE_SQL = f"""
@@ -79,7 +50,7 @@ BAND_SHARE_SQL = f"""
 
 def distinct_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departments that have a paid employee, exactly as they are spelled."""
-    return silver_rows(spark, data_dir).select("department").distinct()
+    return charts.departments(silver_rows(spark, data_dir))
 
 
 DEPARTMENTS_SQL = "SELECT DISTINCT department FROM employees WHERE salary > 0"
@@ -87,10 +58,7 @@ DEPARTMENTS_SQL = "SELECT DISTINCT department FROM employees WHERE salary > 0"
 
 def index_within_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each department's paid employees from 0, by id and salary: the x axis of the salary scatter chart."""
-    paid = read_employees(spark, data_dir).where(IS_PAID)
-    placed = paid.selectExpr("department", "id", "salary", "_metadata.row_index AS place_in_file")
-    numbered = number_within_groups(placed, ["department"], ["id", "salary"], "employee_index", F.col("place_in_file"))
-    return numbered.select("department", "employee_index", "id", "salary")
+    return charts.salary_scatter(silver_rows(spark, data_dir))
 
 
 EMPLOYEE_INDEX_SQL = """
@@ -101,19 +69,17 @@ EMPLOYEE_INDEX_SQL = """
 
 
 def top_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best-paid rows of silver. Each task keeps only its own best, so the table is never sorted."""
-    order = [F.desc("salary"), F.asc_nulls_last("id"), F.asc_nulls_last("department")]
-    best = silver_rows(spark, data_dir).select("id", "department", "salary").orderBy(*order).limit(PREVIEW_ROWS)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("sort_position"), "*")
+    """A preview of silver: its best-paid rows, numbered from 1."""
+    return charts.top_salaries(silver_rows(spark, data_dir))
 
 
 TOP_SALARIES_SQL = f"""
     SELECT (row_number() OVER (ORDER BY salary DESC, id NULLS LAST, department NULLS LAST))::INT AS sort_position,
            id, department, salary
-    FROM employees WHERE salary > 0 QUALIFY sort_position <= {PREVIEW_ROWS}
+    FROM employees WHERE salary > 0 QUALIFY sort_position <= {charts.PREVIEW_ROWS}
 """
 
 
 def approx_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's salary spread, for when a point per employee no longer fits a chart."""
-    return percentiles(silver_rows(spark, data_dir), ["department"], "salary", [10, 50, 90], "employee_count")
+    return charts.salary_spread(silver_rows(spark, data_dir))

@@ -4,13 +4,11 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierhouse.clock import utc
 from tierhouse.errors import CheckFailed
-from tierhouse.operators.compare import stack
-from tierhouse.plans import ingest, refresh
-from tierhouse.plans.employees import EMPLOYEE_COLUMNS, GOLD_TABLES, as_totals
+from tierhouse.plans import changes, incremental, ingest, refresh, reports
+from tierhouse.plans.employees import EMPLOYEE_COLUMNS, as_totals
 from tierhouse.plans.job import Run
 from tierhouse.queries.inputs import (
     CLOCK,
@@ -34,29 +32,7 @@ from tierhouse.sources.database import embedded_url
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all five tables from the export, and return the three gold tables as one report."""
     run = refresh.full_refresh().execute(begin_run(spark, data_dir))
-    return gold_report(run)
-
-
-def gold_report(run: Run) -> DataFrame:
-    """The stored gold tables on top of each other; a figure that a table lacks is null."""
-    shared_names = {
-        "department": "group_name",
-        "salary_band": "group_name",
-        "total_employees": "employee_count",
-        "avg_company_salary": "avg_salary",
-    }
-    tables = (run.table("gold", name).read().withColumn("gold_table", F.lit(name)) for name in GOLD_TABLES)
-    return stack(table.withColumnsRenamed(shared_names) for table in tables).select(
-        "gold_table",
-        "group_name",
-        "employee_count",
-        "avg_salary",
-        "max_salary",
-        "min_salary",
-        "total_salary",
-        "avg_years_employed",
-        "analysis_date",
-    )
+    return reports.gold_report(run)
 
 
 DEPARTMENT_STATS_SQL = department_stats_sql("employees")
@@ -168,10 +144,7 @@ def gold_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve each department's published figures next to the company's, from the gold tables alone."""
     run = with_policy(begin_run(spark, data_dir), fail_on_error=False)
     refresh.publish_gold(run, store_silver(run, data_dir).read())
-    figures = refresh.published_figures(run)
-    company = figures["company_stats"].drop("analysis_date").select(F.struct("*")).scalar()
-    departments = figures["department_stats"]
-    return departments.withColumn("company", company).select(*departments.columns, "company.*")
+    return reports.departments_with_company(run)
 
 
 DEPARTMENTS_WITH_COMPANY_SQL = f"""
@@ -194,7 +167,7 @@ def merge_upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the cleaned change feed into silver at noon, and return silver."""
     run = begin_run(spark, data_dir)
     silver = store_silver(run, data_dir)
-    refresh.merge_changes(replace(run, clock=CLOCK + timedelta(hours=12)), read_changes(spark, data_dir))
+    changes.merge_into_silver(replace(run, clock=CLOCK + timedelta(hours=12)), read_changes(spark, data_dir))
     return silver.read()
 
 
@@ -214,7 +187,7 @@ def upsert_then_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the changes that name an employee to silver, publish gold anew and return its department figures."""
     run = begin_run(spark, data_dir)
     store_silver(run, data_dir)
-    refresh.apply_changes(run, read_changes(spark, data_dir).where("id IS NOT NULL"))
+    changes.apply_changes(run, read_changes(spark, data_dir).where("id IS NOT NULL"))
     return run.table("gold", "department_stats").read()
 
 
@@ -236,7 +209,7 @@ def incremental_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     for day, batch in [*change_batches(spark, data_dir), (None, None)]:
         if batch is not None:
             run.table("bronze", refresh.EMPLOYEES).write(batch)
-        done = refresh.catch_up_silver(run)
+        done = incremental.catch_up_silver(run)
         (silver,) = refresh.read_layers(run, [("silver", refresh.EMPLOYEES)])
         runs.append((len(runs) + 1, day, done.rows_read, done.rows_written, silver.row_count))
     counts = "rows_read bigint, rows_added bigint, silver_rows bigint"
@@ -262,9 +235,8 @@ def incremental_gold_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     run = begin_run(spark, data_dir)
     for arrived in (read_employees(spark, data_dir), read_changes(spark, data_dir).select(*EMPLOYEE_COLUMNS)):
         run.table("bronze", refresh.EMPLOYEES).write(arrived)
-        refresh.catch_up_silver(run)
-        refresh.catch_up_gold(run)
-    return gold_report(run)
+        incremental.catch_up_layers(run)
+    return reports.gold_report(run)
 
 
 CAUGHT_UP_GOLD_REPORT_SQL = f"""
@@ -277,7 +249,7 @@ def backfill_company_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each day's export into bronze, then work out every day's company figures from the stored versions."""
     run = begin_run(spark, data_dir)
     backfill(run.table("bronze", refresh.EMPLOYEES), daily_exports(spark, data_dir), "overwrite")
-    return refresh.backfill_company_stats(run).read()
+    return incremental.backfill_company_stats(run).read()
 
 
 COMPANY_STATS_BY_DAY_SQL = f"""

@@ -1,11 +1,14 @@
 """Merges of the change feed, and of pay rules, into a stored table of employees."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierhouse.errors import AmbiguousMerge
 from tierhouse.operators.merge_rows import conflicting_keys
-from tierhouse.plans.employees import CHANGE_ORDER, EMPLOYEE_COLUMNS, latest_changes, refine
+from tierhouse.plans import changes
+from tierhouse.plans.changes import SAME_ID
+from tierhouse.plans.employees import EMPLOYEE_COLUMNS, IS_PAID, latest_records, refine
 from tierhouse.queries.inputs import (
     CLOCK,
     FIVE_COLUMNS,
@@ -19,24 +22,19 @@ from tierhouse.queries.inputs import (
     silver_sql,
 )
 from tierhouse.sources import literal_rows
-from tierhouse.tables import Between, Table, Totals, accumulate, merge
-
-SAME_ID = "target.id = source.id"
+from tierhouse.tables import Table, merge
 
 # Pay rises: the lowest and highest salary that a rule covers, and its percentage.
 PAY_RISES = [(1, 39999, 5), (40000, 64999, 3), (65000, 74999, 2)]
 
 
-def _merged(spark: SparkSession, data_dir: str, source: DataFrame, condition: str | Between, **clauses) -> DataFrame:
+def _merged(spark: SparkSession, data_dir: str, condition: str, keys: Sequence[str] = ("id",), **clauses) -> DataFrame:
+    """The stored export after merging the latest change per key into it."""
     table = new_table(spark, read_employees(spark, data_dir))
-    merge(table, source, condition, **clauses)
+    merge(table, latest_records(read_changes(spark, data_dir), keys), condition, **clauses)
     return table.read()
 
 
-def _latest(changes: DataFrame, *keys: str) -> DataFrame:
-    return latest_changes(changes.drop("batch_date"), keys).drop(*CHANGE_ORDER)
-
-
 def _merged_sql(source: str, condition: str, updated: str = "source.*", inserted: str = "source.*") -> str:
     return f"""
         WITH source AS ({source})
@@ -54,7 +52,7 @@ UPSERTED_EXPORT_SQL = _merged_sql(LATEST_RECORDS_SQL, SAME_ID)
 def merge_update_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change only the pay of known employees, and their department where the change names one."""
     updates = {"salary": "source.salary", "department": "coalesce(source.department, target.department)"}
-    return _merged(spark, data_dir, _latest(read_changes(spark, data_dir), "id"), SAME_ID, update_set=updates)
+    return _merged(spark, data_dir, SAME_ID, update_set=updates)
 
 
 PAY_AND_DEPARTMENT_UPDATES_SQL = _merged_sql(
@@ -67,7 +65,7 @@ PAY_AND_DEPARTMENT_UPDATES_SQL = _merged_sql(
 def merge_insert_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update known employees in full, and enter new ones as ``Unassigned`` and without a hire date."""
     inserts = {"id": "source.id", "name": "source.name", "department": "'Unassigned'", "salary": "source.salary"}
-    return _merged(spark, data_dir, _latest(read_changes(spark, data_dir), "id"), SAME_ID, insert_values=inserts)
+    return _merged(spark, data_dir, SAME_ID, insert_values=inserts)
 
 
 UNASSIGNED_NEWCOMERS_SQL = _merged_sql(LATEST_RECORDS_SQL, SAME_ID, inserted="id, name, 'Unassigned', salary, NULL")
@@ -75,8 +73,7 @@ UNASSIGNED_NEWCOMERS_SQL = _merged_sql(LATEST_RECORDS_SQL, SAME_ID, inserted="id
 
 def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a row per employee and department, where having no department counts as one."""
-    source = _latest(read_changes(spark, data_dir), "id", "department")
-    return _merged(spark, data_dir, source, f"{SAME_ID} AND target.department <=> source.department")
+    return _merged(spark, data_dir, f"{SAME_ID} AND target.department <=> source.department", ["id", "department"])
 
 
 ROWS_PER_POSTING_SQL = _merged_sql(
@@ -89,7 +86,7 @@ IS_PAY_RISE = f"{SAME_ID} AND source.salary > target.salary"
 
 def merge_on_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a row only by a change that raises its pay. Any other change becomes a row of its own."""
-    return _merged(spark, data_dir, _latest(read_changes(spark, data_dir), "id"), IS_PAY_RISE)
+    return _merged(spark, data_dir, IS_PAY_RISE)
 
 
 RISES_APPLIED_SQL = _merged_sql(LATEST_RECORDS_SQL, IS_PAY_RISE)
@@ -97,14 +94,9 @@ RISES_APPLIED_SQL = _merged_sql(LATEST_RECORDS_SQL, IS_PAY_RISE)
 
 def merge_range_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise every salary by the rule for its range. The rules are broadcast, so the table is not shuffled."""
-    return _merged(
-        spark,
-        data_dir,
-        literal_rows(spark, PAY_RISES, "low int, high int, percent int"),
-        Between("salary", "low", "high"),
-        update_set={"salary": "target.salary * (100L + source.percent) div 100"},
-        insert_values={"salary": "source.low"},
-    )
+    table = new_table(spark, read_employees(spark, data_dir))
+    changes.raise_pay(table, literal_rows(spark, PAY_RISES, changes.PAY_RULE_SCHEMA))
+    return table.read()
 
 
 PAY_RULES_APPLIED_SQL = _merged_sql(
@@ -145,8 +137,7 @@ CONFLICTING_IDS_SQL = """
 
 def _merged_batch_by_batch(spark: SparkSession, data_dir: str) -> Table:
     table = new_table(spark, read_employees(spark, data_dir))
-    for day, batch in change_batches(spark, data_dir):
-        merge(table, _latest(batch, "id"), SAME_ID, labels={"batch_date": day.isoformat()})
+    changes.merge_deliveries(table, change_batches(spark, data_dir))
     return table
 
 
@@ -164,10 +155,7 @@ LAST_DELIVERY_WINS_SQL = _merged_sql(
 
 def merge_metrics_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each delivered batch, then read from the table's history what each merge did."""
-    table = _merged_batch_by_batch(spark, data_dir)
-    merges = table.history(limit=table.version().number + 1).where("operation = 'merge'")
-    counts = [f"operationMetrics.{name}" for name in ("source_rows", "rows_updated", "rows_inserted", "table_rows")]
-    return merges.select("version", F.col("labels.batch_date").cast("date").alias("batch_date"), *counts)
+    return changes.merge_counts(_merged_batch_by_batch(spark, data_dir))
 
 
 MERGE_COUNTS_SQL = """
@@ -191,15 +179,7 @@ MERGE_COUNTS_SQL = """
 def merge_accumulate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running totals of the change feed per department, merging in one batch's summary at a time."""
     table = new_table(spark)
-    measures = {"change_count": "sum", "batch_count": "sum", "max_salary": "max", "last_changed_at": "max"}
-    for _, batch in change_batches(spark, data_dir):
-        summary = batch.groupBy("department").agg(
-            F.count_distinct("change_id").alias("change_count"),
-            F.expr("1L AS batch_count"),
-            F.max("salary").alias("max_salary"),
-            F.max("changed_at").alias("last_changed_at"),
-        )
-        accumulate(table, summary, Totals(["department"], measures))
+    changes.total_deliveries(table, change_batches(spark, data_dir))
     return table.read()
 
 
@@ -215,8 +195,8 @@ def merge_partitioned_target(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["id", "department", "salary", "salary_band"]
     banded = silver_rows(spark, data_dir).select(*columns)
     table = new_table(spark, banded, partition_by=["salary_band"], rebalance=False)
-    changes = refine(read_changes(spark, data_dir), CLOCK, keep=CHANGE_ORDER).select(*columns, *CHANGE_ORDER)
-    merge(table, _latest(changes, "id"), SAME_ID)
+    source = refine(latest_records(read_changes(spark, data_dir).where(IS_PAID)), CLOCK)
+    merge(table, source.select(*columns), SAME_ID)
     return table.read()
 
 

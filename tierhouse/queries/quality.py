@@ -8,7 +8,7 @@ from tierhouse.errors import CheckFailed
 from tierhouse.operators.inference import infer_csv_types
 from tierhouse.operators.summaries import column_profile
 from tierhouse.parallel import side_by_side
-from tierhouse.plans import refresh
+from tierhouse.plans import refresh, reports
 from tierhouse.plans.employees import EMPLOYEE_COLUMNS
 from tierhouse.queries.inputs import SILVER_SQL, begin_run, daily_exports, read_employees, read_input, with_policy
 from tierhouse.sources import literal_rows
@@ -54,7 +54,7 @@ POLICY_OUTCOMES_SQL = """
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all layers, then account for every bronze row of each department."""
     run = with_policy(begin_run(spark, data_dir), **POLICIES["warn"])
-    return refresh.reconcile_layers(refresh.full_refresh().execute(run))
+    return reports.reconcile_layers(refresh.full_refresh().execute(run))
 
 
 RECONCILIATION_SQL = f"""

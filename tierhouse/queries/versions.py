@@ -4,7 +4,7 @@ from contextlib import suppress
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.errors import CheckFailed, VersionNotFound
@@ -12,6 +12,7 @@ from tierhouse.functions.dates import time_literal
 from tierhouse.operators.compare import stack
 from tierhouse.parallel import side_by_side
 from tierhouse.plans.employees import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, as_totals, department_stats, refine
+from tierhouse.plans.reports import department_trend
 from tierhouse.queries.inputs import (
     CLOCK,
     EMPLOYEES_AND_CHANGES_SQL,
@@ -115,16 +116,7 @@ def gold_trend_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
             pending.commit()
     if not run.table("gold", "department_stats").exists():
         return literal_rows(spark, [], TREND_SCHEMA)
-    version_before = Window.partitionBy("department").orderBy("version").rangeBetween(-1, -1)
-    change = F.col("employee_count") - F.coalesce(F.sum("employee_count").over(version_before), F.lit(0))
-    return read_versions(run.table("gold", "department_stats")).select(
-        "version",
-        "department",
-        "analysis_date",
-        "employee_count",
-        "avg_salary",
-        F.when(F.col("version") > 0, change).alias("count_change"),
-    )
+    return department_trend(run)
 
 
 DEPARTMENT_TREND_SQL = """

@@ -2,7 +2,7 @@
 
 from tierhouse.sources.database import Database
 from tierhouse.sources.files import FileSource
-from tierhouse.sources.literals import literal_rows
+from tierhouse.sources.literals import ListedRows, literal_rows
 from tierhouse.sources.topics import KafkaTopics, MessageLog
 
-__all__ = ["Database", "FileSource", "KafkaTopics", "MessageLog", "literal_rows"]
+__all__ = ["Database", "FileSource", "KafkaTopics", "ListedRows", "MessageLog", "literal_rows"]

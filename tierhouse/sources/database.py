@@ -10,7 +10,7 @@ from itertools import pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tierhouse.errors import ConfigError, IncompletePublish
 from tierhouse.sources.literals import as_struct
@@ -32,7 +32,8 @@ class Database:
     """A database table.
 
     :param properties: user, password and any other option of Spark's JDBC source.
-    :param key: an indexed integer column by which reading is split over tasks.
+    :param key: an indexed integer column by which reading is split over tasks; by default the first
+        column of the primary key.
     :param connections: how many tasks may use the database at once.
     """
 
@@ -44,33 +45,13 @@ class Database:
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """All rows, in key ranges of about equal row count. Times without a zone stay as they are."""
-        if self.key is None:
-            log.warning("No key is configured for %s, so one task reads all of it", self.table)
-        predicates = self.key_predicates(spark) if self.key else None
+        key = self.key or self._integer_primary_key(spark)
+        if key is None:
+            log.warning("%s has no integer key, so one task reads all of it", self.table)
+        predicates = self._key_predicates(spark, self._quoted(spark, key)) if key else None
         rows = spark.read.jdbc(self.url, self.table, predicates=predicates, properties=self._options)
         return rows if schema is None else rows.to(as_struct(schema))
 
-    def key_predicates(self, spark: SparkSession) -> list[str]:
-        """Conditions on the key that every row meets exactly once, however unevenly keys are spread.
-
-        Spark's own split is by equal key width, which leaves most tasks idle when keys lie in blocks.
-        """
-        key = self._quoted(spark, self.key)
-        ranges = self._count_between(spark, key, [])
-        share = math.ceil(sum(found.rows for found in ranges) / self.connections)
-        while crowded := [found for found in ranges if found.rows > share / 2 and found.low < found.high]:
-            cuts = {found.low for found in ranges[1:]}.union(*(_even_cuts(found, share) for found in crowded))
-            ranges = self._count_between(spark, key, sorted(cuts))
-        cuts, before = [], 0
-        for found in ranges:
-            if before + found.rows / 2 >= share * (len(cuts) + 1) and before:
-                cuts.append(found.low)
-            before += found.rows
-        if not cuts:
-            return ["1 = 1"]
-        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-        return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
-
     def replace_rows(self, rows: DataFrame) -> int:
         """Create the table or replace its rows, all at once for its readers. Returns the row count.
 
@@ -96,6 +77,39 @@ class Database:
     def _options(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", **self.properties}
 
+    def _integer_primary_key(self, spark: SparkSession) -> str | None:
+        columns = spark.read.jdbc(self.url, self.table, properties=self._options).schema
+        integers = {column.name for column in columns if isinstance(column.dataType, IntegralType)}
+        with self._connection(spark) as connection:
+            catalog = connection.getMetaData()
+            stored_as = self.table.upper() if catalog.storesUpperCaseIdentifiers() else self.table
+            schema, _, name = stored_as.rpartition(".")
+            parts = catalog.getPrimaryKeys(None, schema or connection.getSchema(), name)
+            while parts.next():
+                if parts.getInt("KEY_SEQ") == 1 and parts.getString("COLUMN_NAME") in integers:
+                    return parts.getString("COLUMN_NAME")
+        return None
+
+    def _key_predicates(self, spark: SparkSession, key: str) -> list[str]:
+        """Conditions on the key that every row meets exactly once, however unevenly keys are spread.
+
+        Spark's own split is by equal key width, which leaves most tasks idle when keys lie in blocks.
+        """
+        ranges = self._count_between(spark, key, [])
+        share = math.ceil(sum(found.rows for found in ranges) / self.connections)
+        while crowded := [found for found in ranges if found.rows > share / 2 and found.low < found.high]:
+            cuts = {found.low for found in ranges[1:]}.union(*(_even_cuts(found, share) for found in crowded))
+            ranges = self._count_between(spark, key, sorted(cuts))
+        cuts, before = [], 0
+        for found in ranges:
+            if before + found.rows / 2 >= share * (len(cuts) + 1) and before:
+                cuts.append(found.low)
+            before += found.rows
+        if not cuts:
+            return ["1 = 1"]
+        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+
     def _count_between(self, spark: SparkSession, key: str, cuts: Sequence[int]) -> list[KeyRange]:
         """Have the database count the keys between neighbouring cuts; at most one row per range comes back."""
         slot = " ".join(f"WHEN {key} < {cut} THEN {index}" for index, cut in enumerate(cuts))
@@ -103,7 +117,7 @@ class Database:
         counts = f"SELECT MIN(k) AS a, MAX(k) AS b, COUNT(*) AS n FROM ({slots}) s WHERE k IS NOT NULL GROUP BY slot"
         found = spark.read.jdbc(self.url, f"({counts}) counts", properties=self._options).collect()
         if any(isinstance(low, str) or (low, high) != (int(low), int(high)) for low, high, _ in found):
-            raise ConfigError(f"the key {self.key} of {self.table} must hold integers")
+            raise ConfigError(f"the key {key} of {self.table} must hold integers")
         return sorted(KeyRange(*map(int, row)) for row in found)
 
     def _append(self, rows: DataFrame, table: str) -> None:

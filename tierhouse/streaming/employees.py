@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tierhouse.plans import employees, refresh
+from tierhouse.plans import employees, incremental, refresh
 from tierhouse.plans.job import Run
 from tierhouse.streaming.job import StreamJob
 from tierhouse.tables import Batch, accumulate, upsert_latest
@@ -12,12 +12,13 @@ STREAMED_TOTALS = "department_totals"
 
 
 def bronze_feed(run: Run) -> StreamJob:
-    """Append arriving employee rows to bronze."""
+    """Append arriving employee rows to bronze. Silver follows bronze, so the two are compacted together."""
     bronze = run.table("bronze", refresh.EMPLOYEES)
     return StreamJob(
-        run.config.source().stream(run.spark, employees.EMPLOYEE_SCHEMA),
+        run.config.file_source().stream(run.spark, employees.EMPLOYEE_SCHEMA),
         lambda rows, batch: bronze.write(rows, batch=batch),
         run.checkpoint(refresh.EMPLOYEES),
+        growing=[bronze, run.table("silver", refresh.EMPLOYEES)],
     )
 
 
@@ -29,8 +30,7 @@ def incremental_refresh(run: Run) -> None:
     """
     bronze_feed(run).drain()
     if run.table("bronze", refresh.EMPLOYEES).exists():
-        refresh.catch_up_silver(run)
-        refresh.catch_up_gold(run)
+        incremental.catch_up_layers(run)
 
 
 def department_stats_feed(run: Run) -> StreamJob:
@@ -42,7 +42,7 @@ def department_stats_feed(run: Run) -> StreamJob:
         stats = employees.department_stats(totals.read(), run.clock)
         run.publish(stats, "gold", "department_stats", checked=False, batch=batch)
 
-    arriving = run.config.source().stream(run.spark, employees.EMPLOYEE_SCHEMA)
+    arriving = run.config.file_source().stream(run.spark, employees.EMPLOYEE_SCHEMA)
     return StreamJob(employees.as_totals(employees.refine(arriving, run.clock)), sink, run.checkpoint(STREAMED_TOTALS))
 
 
@@ -53,11 +53,11 @@ def change_feed(run: Run) -> StreamJob:
     columns added, without being rewritten.
     """
     table = run.table("bronze", CURRENT_EMPLOYEES)
-    arriving = run.config.source().stream(run.spark, employees.CHANGE_SCHEMA)
+    arriving = run.config.file_source().stream(run.spark, employees.CHANGE_SCHEMA)
     changes = arriving.select(*employees.EMPLOYEE_COLUMNS, *employees.CHANGE_ORDER)
 
     def sink(rows: DataFrame, batch: Batch) -> None:
         table.add_columns(rows.schema)
         upsert_latest(table, rows, ["id"], employees.CHANGE_ORDER, batch=batch)
 
-    return StreamJob(changes, sink, run.checkpoint(CURRENT_EMPLOYEES))
+    return StreamJob(changes, sink, run.checkpoint(CURRENT_EMPLOYEES), growing=[table])

@@ -7,14 +7,14 @@ Running totals and seen keys live in the tables themselves, not in a state store
 needed, no row is ever too late, and the number of shuffle partitions can change between runs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.storage import Folder
-from tierhouse.tables import Batch
+from tierhouse.tables import Batch, Table, compact
 
 Sink = Callable[[DataFrame, Batch], object]
 
@@ -23,12 +23,19 @@ _POSITIONED = "start-position-set"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """With ``skips_backlog``, the first start passes over what has arrived so far, without reading it."""
+    """A feed that can be drained or followed.
+
+    :param skips_backlog: have the first start pass over what has arrived so far, without reading it.
+    :param growing: the tables to which each batch adds files. They are compacted every
+        ``compact_every`` batches, so that a long-running feed does not slow their readers down.
+    """
 
     stream: DataFrame
     sink: Sink
     checkpoint: str
     skips_backlog: bool = False
+    growing: Sequence[Table] = ()
+    compact_every: int = 100
 
     def drain(self) -> None:
         """Process what has arrived since the last run, then end."""
@@ -53,6 +60,9 @@ class StreamJob:
         def handle(rows: DataFrame, number: int) -> None:
             # The query id belongs to the checkpoint, so batches of a new checkpoint never pass for repeats.
             sink(rows, Batch(context.getLocalProperty("sql.streaming.queryId") or self.checkpoint, number))
+            if (number + 1) % self.compact_every == 0:
+                for table in self.growing:
+                    compact(table)
 
         writer = self.stream.writeStream.foreachBatch(handle).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).start()

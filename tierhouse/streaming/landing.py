@@ -20,7 +20,8 @@ def landing_feed(run: Run, name: str, schema: StructType | str) -> StreamJob:
             rows = dict(zip(tables, good_and_bad))
             side_by_side(run.spark, lambda table: table.write(rows[table], batch=batch), tables)
 
-    return StreamJob(run.config.source().records(run.spark, schema, streaming=True), sink, run.checkpoint(name))
+    arriving = run.config.file_source().records(run.spark, schema, streaming=True)
+    return StreamJob(arriving, sink, run.checkpoint(name), growing=tables)
 
 
 def event_file_feed(run: Run) -> StreamJob:

@@ -11,7 +11,7 @@ from tierhouse.plans import events
 from tierhouse.plans.job import Run
 from tierhouse.sources.literals import as_struct
 from tierhouse.streaming.job import Sink, StreamJob
-from tierhouse.tables import Batch, Totals, accumulate, append_unseen, upsert_latest
+from tierhouse.tables import Batch, Table, Totals, accumulate, append_unseen, upsert_latest
 
 MESSAGES = "messages"
 USER_EVENTS = "user_events"
@@ -26,7 +26,7 @@ ARRIVAL_ORDER = ["appended_at", "partition_no", "offset_no"]
 def raw_message_feed(run: Run) -> StreamJob:
     """Append every subscribed message to bronze ``messages``, unparsed."""
     table = run.table("bronze", MESSAGES)
-    return _subscribe(run, MESSAGES, _messages(run), lambda rows, batch: table.write(rows, batch=batch))
+    return _subscribe(run, MESSAGES, _messages(run), lambda rows, batch: table.write(rows, batch=batch), table)
 
 
 def stored_offsets(run: Run) -> DataFrame:
@@ -48,7 +48,7 @@ def user_event_feed(run: Run) -> StreamJob:
     def sink(rows: DataFrame, batch: Batch) -> None:
         append_unseen(table, rows, "event_date", batch=batch)
 
-    return _subscribe(run, USER_EVENTS, dated, sink)
+    return _subscribe(run, USER_EVENTS, dated, sink, table)
 
 
 def hourly_event_feed(run: Run) -> StreamJob:
@@ -69,7 +69,7 @@ def transaction_feed(run: Run) -> StreamJob:
     def sink(rows: DataFrame, batch: Batch) -> None:
         upsert_latest(table, rows, ["txn_id"], ["seq", *ARRIVAL_ORDER], batch=batch)
 
-    return _subscribe(run, TRANSACTIONS, states, sink)
+    return _subscribe(run, TRANSACTIONS, states, sink, table)
 
 
 def daily_user_feed(run: Run) -> StreamJob:
@@ -95,7 +95,7 @@ def daily_user_feed(run: Run) -> StreamJob:
 
 
 def _messages(run: Run) -> DataFrame:
-    return run.config.source().messages(run.spark)
+    return run.config.topic_source().messages(run.spark)
 
 
 def _payloads(run: Run, topic: str, schema: str) -> DataFrame:
@@ -105,5 +105,5 @@ def _payloads(run: Run, topic: str, schema: str) -> DataFrame:
     return accepted(parsed).select(*members.names, *ARRIVAL_ORDER)
 
 
-def _subscribe(run: Run, name: str, stream: DataFrame, sink: Sink) -> StreamJob:
-    return StreamJob(stream, sink, run.checkpoint(name), run.config.source().skips_backlog)
+def _subscribe(run: Run, name: str, stream: DataFrame, sink: Sink, *growing: Table) -> StreamJob:
+    return StreamJob(stream, sink, run.checkpoint(name), run.config.topic_source().skips_backlog, growing)

@@ -2,7 +2,7 @@
 
 from tierhouse.operators.range_join import Between
 from tierhouse.tables.commits import Pending, write_in_order
-from tierhouse.tables.increments import append_unseen, backlog, catch_up
+from tierhouse.tables.increments import CatchUp, append_unseen, backlog, catch_up
 from tierhouse.tables.merges import merge, upsert_latest
 from tierhouse.tables.retention import Cleanup, vacuum
 from tierhouse.tables.table import Table
@@ -14,6 +14,7 @@ from tierhouse.tables.versions import Batch, Version
 __all__ = [
     "Batch",
     "Between",
+    "CatchUp",
     "Cleanup",
     "Pending",
     "Table",

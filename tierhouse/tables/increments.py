@@ -54,7 +54,8 @@ def backlog(source: Table, derived: Table) -> Backlog | None:
     if not appends:
         return None
     rows = source.scan(current, [version.added for version in appends])
-    return Backlog(rows, sum(version.metrics["rows_written"] for version in appends), False, current.as_batch)
+    row_count = sum(version.metrics["rows_written"] for version in appends)
+    return Backlog(rows, row_count, False, Batch(current.table_id, current.number, after=done))
 
 
 def _appends_after(source: Table, done: int, current: Version) -> list[Version] | None:

@@ -38,16 +38,21 @@ class DataFile(NamedTuple):
 
 
 class Load(NamedTuple):
-    """The files of one write. ``files`` and ``size`` leave out those that have been ``replaced``."""
+    """The files of one write. ``files`` and ``size`` leave out those that have been ``replaced``.
+
+    ``clustered_by`` names the columns if the write put its rows in Z-order.
+    """
 
     name: str
     files: int
     size: int
     replaced: tuple[DataFile, ...] = ()
+    clustered_by: tuple[str, ...] = ()
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> "Load":
-        return cls(**{**record, "replaced": tuple(DataFile(**file) for file in record["replaced"])})
+        replaced = tuple(DataFile(**file) for file in record["replaced"])
+        return cls(record["name"], record["files"], record["size"], replaced, tuple(record["clustered_by"]))
 
     def to_record(self) -> dict[str, Any]:
         return {**self._asdict(), "replaced": [file._asdict() for file in self.replaced]}
@@ -73,7 +78,7 @@ def without_files(loads: Iterable[Load], files: Iterable[DataFile]) -> list[Load
             raise WriteConflict(f"another writer rewrote part of load {load.name}")
         if len(gone) < load.files:
             size = load.size - sum(file.size for file in gone)
-            left.append(Load(load.name, load.files - len(gone), size, (*load.replaced, *sorted(gone))))
+            left.append(load._replace(files=load.files - len(gone), size=size, replaced=(*load.replaced, *sorted(gone))))
     if by_load:
         raise WriteConflict(f"another writer rewrote load {min(by_load)}")
     return left

@@ -75,7 +75,7 @@ class Table:
 
     def readable_versions(self) -> range:
         """The numbers of the versions that have not expired."""
-        return range(self.trail.oldest_readable(), self.trail.count())
+        return range(self.trail.oldest_readable(), self.version().number + 1)
 
     def version(self, number: int | None = None, as_of: Moment | None = None) -> Version:
         """A readable version: by number, the one in force at a time, or else the current one."""
@@ -213,7 +213,7 @@ class Table:
                 check(written.row_count)
             if mode == "append" and latest:
                 return Change(operation, layout, latest.loads, latest.row_count + written.row_count)
-            return Change(operation, layout, (), written.row_count)
+            return Change(operation, layout, (), written.row_count, progress={})
 
         return Pending(self.trail, change, written, Stamp(at, batch, labels))
 

@@ -11,8 +11,7 @@ from tierhouse.tables.table import Table
 
 def read_versions(table: Table, versions: Iterable[int] | None = None) -> DataFrame:
     """The rows of the given versions, by default all readable ones, with ``version`` in front."""
-    if versions is None:
-        versions = range(table.readable_versions().start, table.version().number + 1)
+    versions = table.readable_versions() if versions is None else versions
     return stack(table.read(number).select(F.expr(f"{number}L AS version"), "*") for number in versions)
 
 

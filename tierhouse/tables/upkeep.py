@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 PARALLEL_FILES = 8
 PARALLEL_FILE_BYTES = 2 * 1024 * 1024
 
+SETTLED_BYTES = 100 * 1024**3
+
 PAGES_PER_FILE = 64
 MIN_PAGE_ROWS = 100
 MAX_PAGE_ROWS = 20_000
@@ -64,6 +67,7 @@ def cluster(
     *,
     min_files: int = 1,
     target_file_bytes: int = TARGET_FILE_BYTES,
+    settled_bytes: float = SETTLED_BYTES,
     at: Moment | None = None,
 ) -> Version | None:
     """Rewrite the table in Z-order on ``columns``.
@@ -71,7 +75,11 @@ def cluster(
     Each file then covers a narrow range of every one of them, and each page in it a narrower one
     still, so Parquet's statistics let a filter on any of them skip most of the data. Rows that are
     equal in all of them are spread over files by their old position.
+
+    What an earlier run clustered on the same columns is left alone if it takes ``settled_bytes`` or
+    more. Regular runs on a large table therefore cost about as much as its new data.
     """
+    columns = (columns,) if isinstance(columns, str) else tuple(columns)
 
     def attempt() -> Version | None:
         base = table.latest_or_warn("clustering")
@@ -80,21 +88,30 @@ def cluster(
         usable = set(base.layout.schema.names) - set(base.layout.partition_by)
         if not columns or not usable.issuperset(columns):
             raise SchemaMismatch(f"{table.path} can be clustered on {sorted(usable)}, not on {list(columns)}")
-        if not base.row_count:
+        unsettled = [load for load in base.loads if load.clustered_by != columns or load.size < settled_bytes]
+        if not unsettled:
             return None
-        files = max(min_files, _files_for(base.size, target_file_bytes))
-        order = [*all_quoted(base.layout.partition_by), Z_KEY]
+        files = max(min_files, _files_for(sum(load.size for load in unsettled), target_file_bytes))
+        written = _write_in_z_order(table, base, unsettled, columns, files)
+        return _swap_in(table, "cluster", base, written, lambda loads: without_loads(loads, unsettled), at)
 
-        def arrange(rows: DataFrame) -> DataFrame:
-            rows = rows.selectExpr("*", f"xxhash64({FILE}, {ROW}) AS __tie").drop(FILE, FILE_SIZE, ROW)
-            return rows.repartitionByRange(files, *order, "__tie").sortWithinPartitions(*order)
+    return until_no_conflict(attempt)
 
-        keyed = with_z_key(table.scan(base, positions=True), columns, base.row_count, files)
-        page_rows = min(max(base.row_count // (files * PAGES_PER_FILE), MIN_PAGE_ROWS), MAX_PAGE_ROWS)
-        written = table.store(keyed, base.layout, arrange, {"parquet.page.row.count.limit": page_rows})
-        return _swap_in(table, "cluster", base, written, lambda loads: without_loads(loads, base.loads), at)
 
-    return until_no_conflict(attempt)
+def _write_in_z_order(
+    table: Table, base: Version, loads: Sequence[Load], columns: tuple[str, ...], files: int
+) -> Written:
+    order = [*all_quoted(base.layout.partition_by), Z_KEY]
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        rows = rows.selectExpr("*", f"xxhash64({FILE}, {ROW}) AS __tie").drop(FILE, FILE_SIZE, ROW)
+        return rows.repartitionByRange(files, *order, "__tie").sortWithinPartitions(*order)
+
+    estimated_rows = base.row_count * sum(load.size for load in loads) // base.size
+    keyed = with_z_key(table.scan(base, loads, positions=True), columns, estimated_rows, files)
+    page_rows = min(max(estimated_rows // (files * PAGES_PER_FILE), MIN_PAGE_ROWS), MAX_PAGE_ROWS)
+    written = table.store(keyed, base.layout, arrange, {"parquet.page.row.count.limit": page_rows})
+    return replace(written, load=written.load._replace(clustered_by=columns))
 
 
 def _small_files_by_partition(table: Table, version: Version, below: int) -> list[list[DataFile]]:
