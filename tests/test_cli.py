@@ -95,7 +95,7 @@ def test_changes_show_in_every_report_and_chart(command):
     for name in CHARTS:
         assert ("High 1 50.0" if name == "band-share" else "Legal") in command(f"chart {name}")
     assert "rows_written 2" in command("chart departments --save-as gold/departments")
-    assert "1 50000.0" in command("backfill")
+    assert "2025-01-01 1 50000.0 1.96" in command("backfill")
 
 
 def test_the_quick_start(command, tmp_path):

@@ -108,7 +108,8 @@ def test_row_size_counts_nested_content(frame):
 
 def test_names_that_differ_in_case_alone_are_told_apart(spark):
     schema = StructType.fromDDL("a int, A int, a_ int, list array<struct<b: int, B: int>>")
-    assert with_distinct_names(schema) == StructType.fromDDL("a int, A_ int, a__ int, list array<struct<b: int, B_: int>>")
+    renamed = StructType.fromDDL("a int, A_ int, a__ int, list array<struct<b: int, B_: int>>")
+    assert with_distinct_names(schema) == renamed
 
 
 def test_any_column_name_can_be_quoted(frame):

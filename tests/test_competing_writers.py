@@ -86,6 +86,20 @@ def test_a_merge_starts_again_only_if_its_input_changed(two_files, frame, other,
     assert_rows(two_files.read(), expected)
 
 
+def test_a_merge_searches_each_append_that_overtakes_it_only_once(two_files, frame):
+    class Busy(Table):
+        def scan(self, version, loads=None, **options):
+            searches.append(len(loads))
+            if len(searches) <= 3:
+                two_files.write(frame([(9, 0)], SCHEMA))
+            return super().scan(version, loads, **options)
+
+    searches = []
+    merge(Busy(two_files.spark, two_files.path), frame([(1, 1)], SCHEMA), SAME_ID, ADD)
+    assert searches == [1, 1, 1, 1]
+    assert_rows(two_files.read(), [(1, 1), (2, 0), *[(9, 0)] * 3])
+
+
 @pytest.mark.parametrize("upkeep", [compact, lambda table: cluster(table, ["id"])], ids=["compact", "cluster"])
 def test_upkeep_keeps_what_others_wrote_meanwhile(two_files, frame, upkeep):
     def others() -> None:

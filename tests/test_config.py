@@ -38,7 +38,8 @@ def test_a_password_is_filled_in_when_needed_and_never_shown(monkeypatch):
 
 def test_layer_paths_may_stand_in_the_section_database():
     config = Config({"database": {"bronze_path": "data/bronze/"}}, Path("/jobs"))
-    assert (config.layer_path("bronze"), config.checkpoint_path) == ("/jobs/data/bronze", "/jobs/data/bronze/_checkpoints")
+    assert config.layer_path("bronze") == "/jobs/data/bronze"
+    assert config.checkpoint_path == "/jobs/data/bronze/_checkpoints"
 
 
 @pytest.mark.parametrize(

@@ -49,7 +49,8 @@ def test_a_line_fits_only_if_every_value_is_plain(frame):
         fields = by_hand.csv_fields(line) or []
         if len(fields) != 5 or not all(by_hand.is_integer(fields[i] or "0", bits) for i, bits in ((0, 64), (3, 32))):
             return None
-        return {c.name: text and (text if c.name not in ("id", "salary") else int(text)) for c, text in zip(schema, fields)}
+        texts = dict(zip(schema.names, fields))
+        return texts | {name: texts[name] and int(texts[name]) for name in ("id", "salary")}
 
     schema = StructType.fromDDL(EMPLOYEE_SCHEMA)
     lines = [line for file in CSV_FILES.values() for line in file]

@@ -86,7 +86,8 @@ def test_query_equals_its_sql(spark, odd_dir, query: Query):
 
 def test_table_history(spark, odd_dir):
     def check(session: SparkSession, data_dir: str) -> None:
-        batches = sql_rows(data_dir, "SELECT 'append', count(*) FROM employee_changes GROUP BY batch_date ORDER BY batch_date")
+        appends = "SELECT 'append', count(*) FROM employee_changes GROUP BY batch_date ORDER BY batch_date"
+        batches = sql_rows(data_dir, appends)
         export = sql_rows(data_dir, "SELECT 'overwrite', count(*) FROM employees")
         entries = [(n, inputs.CLOCK + timedelta(minutes=n), *load) for n, load in enumerate(export + batches + export)]
         found = versions.table_history(session, data_dir).collect()
@@ -150,7 +151,8 @@ def test_approx_salary_percentiles(spark, odd_dir):
         assert Counter(row[:2] for row in summary) == Counter((name, len(pay)) for name, pay in salaries.items())
         for department, count, *found in summary:
             for share, salary in zip([0.1, 0.5, 0.9], found):
-                below, up_to = (find(salaries[department], salary) for find in (bisect.bisect_left, bisect.bisect_right))
+                below = bisect.bisect_left(salaries[department], salary)
+                up_to = bisect.bisect_right(salaries[department], salary)
                 assert below < up_to and below <= (share + 0.01) * count and up_to >= (share - 0.01) * count
 
     on_both_inputs(spark, odd_dir, check)

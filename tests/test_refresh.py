@@ -69,7 +69,7 @@ def test_the_figures_of_a_small_company(begin, frame):
 
 
 def test_silver_drops_unpaid_rows_and_nothing_else(frame):
-    kept = [(None, " straße ", None, 1, "junk"), (None, " straße ", None, 1, "junk"), (1, None, "", 74999, "2026-01-01")]
+    kept = [(None, " straße ", None, 1, "junk")] * 2 + [(1, None, "", 74999, "2026-01-01")]
     export = frame([*kept, *UNPAID, (10, "Jo", "Sales", -1, None)], EMPLOYEE_SCHEMA)
     undated = (None, " STRASSE ", None, 1, None, "Low", None)
     silver = employees.refine(export, TODAY).drop("processed_at")

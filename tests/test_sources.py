@@ -119,7 +119,8 @@ def test_a_database_table_is_copied_unchanged(spark, begin, frame):
 
 def test_keys_in_distant_blocks_are_read_in_even_shares(spark):
     database = Database(embedded_url(spark), "keyed", key="id", connections=4)
-    rows = spark.range(1000).selectExpr("CASE WHEN id = 0 THEN NULL WHEN id < 900 THEN id ELSE id * id * id * id END AS id")
+    key = "CASE WHEN id = 0 THEN NULL WHEN id < 900 THEN id ELSE id * id * id * id END"
+    rows = spark.range(1000).selectExpr(f"{key} AS id")
     rows.write.jdbc(database.url, database.table)
     shares = [share["count"] for share in database.read(spark).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 1000 and len(shares) == 4 and max(shares) < 375
@@ -129,7 +130,8 @@ def test_without_a_configured_key_reading_is_split_by_the_primary_key(spark, tab
     database = Database(embedded_url(spark), "accounts", connections=4)
     rows = spark.range(100).selectExpr("1 AS n", "string(id) AS tag", "id")
     with database._connection(spark) as connection:
-        connection.createStatement().execute('CREATE TABLE accounts ("n" INT, "tag" VARCHAR(9), "id" BIGINT PRIMARY KEY)')
+        statement = connection.createStatement()
+        statement.execute('CREATE TABLE accounts ("n" INT, "tag" VARCHAR(9), "id" BIGINT PRIMARY KEY)')
         connection.commit()
     rows.write.jdbc(database.url, database.table, "append")
     assert table.write(database.read(spark)).file_count == 4

@@ -109,7 +109,8 @@ def test_each_landed_file_is_loaded_once_however_old_it_is(begin, tmp_path):
     os.utime(tmp_path / "inbox" / "second.json", (0, 0))
     for _ in range(2):
         landing.event_file_feed(run).drain()
-    assert_rows(ingest.landed_tables(run, events.EVENTS).counts_by_file(), [("first.json", 2, 1), ("second.json", 1, 0)])
+    counts = ingest.landed_tables(run, events.EVENTS).counts_by_file()
+    assert_rows(counts, [("first.json", 2, 1), ("second.json", 1, 0)])
 
 
 def test_subscribed_messages_are_stored_raw(begin, feed):

@@ -82,7 +82,8 @@ def test_rows_that_do_not_fit_change_nothing(table, frame):
 
 def test_the_schema_widens_on_request_also_inside_structs(table, frame):
     table.write(frame([(1, {"a": 1})], "id int, inner struct<a: int>"))
-    table.write(frame([("x", {"b": 3, "a": 2}, 2)], "new string, inner struct<b: int, a: int>, id int"), merge_schema=True)
+    wider = frame([("x", {"b": 3, "a": 2}, 2)], "new string, inner struct<b: int, a: int>, id int")
+    table.write(wider, merge_schema=True)
     assert table.read().columns == ["id", "inner", "new"]
     assert_rows(table.read(), [(1, (1, None), None), (2, (2, 3), "x")])
     assert table.read(0).dtypes == [("id", "int"), ("inner", "struct<a:int>")]

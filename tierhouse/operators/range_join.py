@@ -48,7 +48,7 @@ class RangeBuckets:
         return self.ranges.numbered(target, self.between.column, BUCKET)
 
     def spans(self, source: DataFrame) -> DataFrame:
-        """Each row once per bucket that its range touches. Ranges that do not overlap gain one row per bucket in all."""
+        """Each row once per bucket that its range touches. Disjoint ranges gain one row per bucket in all."""
         starts = self.ranges.numbered(source, self.between.low, "__first")
         ends = self.ranges.numbered(starts, self.between.high, "__last")
         touched = F.explode(F.expr("sequence(__first, greatest(__first, __last))"))

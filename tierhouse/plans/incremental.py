@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tierhouse.operators.compare import stack
 from tierhouse.plans import employees
-from tierhouse.plans.job import Run
+from tierhouse.plans.job import CLOCK_LABEL, Run
 from tierhouse.plans.refresh import EMPLOYEES, publish_gold_tables
 from tierhouse.tables import CatchUp, Table, accumulate, backlog, catch_up
 
@@ -41,13 +41,16 @@ def catch_up_layers(run: Run) -> CatchUp:
 
 
 def backfill_company_stats(run: Run) -> Table:
-    """Store the company's figures for every readable bronze version, as of the day it was committed."""
+    """Store the company's figures for every readable bronze version.
+
+    Each is computed at the clock of the run that loaded it, or else at the time of its commit.
+    """
     bronze = run.table("bronze", EMPLOYEES)
 
     def figures(number: int) -> DataFrame:
         version = bronze.version(number)
-        silver = employees.refine(bronze.scan(version), version.committed_at)
-        return employees.company_stats(employees.as_totals(silver), version.committed_at)
+        then = version.labels.get(CLOCK_LABEL, version.committed_at)
+        return employees.company_stats(employees.as_totals(employees.refine(bronze.scan(version), then)), then)
 
     history = stack(map(figures, bronze.readable_versions()))
     columns = ["analysis_date", "total_employees", "avg_company_salary", "avg_years_employed"]

@@ -17,6 +17,8 @@ from tierhouse.tables import Pending, Table
 
 log = logging.getLogger(__name__)
 
+CLOCK_LABEL = "clock"
+
 ConfigLike = Config | str | os.PathLike | None
 
 
@@ -53,8 +55,10 @@ class Run:
         """Write the files that will overwrite a layer's table, with the ``options`` of ``Table.prepare``.
 
         The rows are counted while they are written and checked before they become current, so the
-        check costs no second pass and a failed one leaves the previous version in place.
+        check costs no second pass and a failed one leaves the previous version in place. The
+        version's history entry keeps the run's clock.
         """
+        options["labels"] = {CLOCK_LABEL: self.clock.isoformat(), **options.get("labels", {})}
         check = functools.partial(self.config.quality.check_count, f"{layer} {name}") if checked else None
         return self.table(layer, name).prepare(rows, "overwrite", replace_schema=True, check=check, **options)
 

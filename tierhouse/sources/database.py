@@ -2,6 +2,7 @@
 
 import logging
 import math
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -78,6 +79,8 @@ class Database:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", **self.properties}
 
     def _integer_primary_key(self, spark: SparkSession) -> str | None:
+        if not re.fullmatch(r"\w+(\.\w+)?", self.table):
+            return None
         columns = spark.read.jdbc(self.url, self.table, properties=self._options).schema
         integers = {column.name for column in columns if isinstance(column.dataType, IntegralType)}
         with self._connection(spark) as connection:

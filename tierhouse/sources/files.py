@@ -43,6 +43,9 @@ _LINE_OPTIONS = {
 # No line holds a line break, so with these the CSV reader drops each header and returns lines unsplit.
 _WHOLE_LINES = {"sep": "\r", "quote": "\n"}
 
+# What Spark's writer puts in a folder name in place of empty text.
+_FOLDER_WITHOUT_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 _STREAM_DEFAULTS = {"maxFileAge": "36500d", "recursiveFileLookup": True}
 
@@ -102,7 +105,8 @@ class FileSource:
         :param ordered: add ``line_order``, which sorts a file's lines as they stand in it. Large
             files are still split over tasks, and nothing is shuffled.
         :param header: for CSV with a header, leave each file's header out, and have Spark log a
-            warning where it differs from this text.
+            warning where it differs from this text. Spark's CSV reader also takes a line of nothing
+            but control characters for blank.
         """
         if not self.is_line_based:
             raise ConfigError(f"{self.path} is not read line by line, given its type and options")
@@ -168,8 +172,9 @@ def _case_sensitive(spark: SparkSession) -> SparkSession:
 
 def _file_name() -> Column:
     path = F.col("_metadata.file_path")
-    folder = _unescaped(F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1))
-    return _unescaped(F.when(path.contains("/file_name="), folder).otherwise(F.col("_metadata.file_name")))
+    folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
+    from_folder = F.when(folder == _FOLDER_WITHOUT_NAME, "").otherwise(_unescaped(folder))
+    return _unescaped(F.when(path.contains("/file_name="), from_folder).otherwise(F.col("_metadata.file_name")))
 
 
 def _unescaped(name: Column) -> Column:

@@ -16,6 +16,8 @@ def landing_feed(run: Run, name: str, schema: StructType | str) -> StreamJob:
     tables = landed_tables(run, name)
 
     def sink(records: DataFrame, batch: Batch) -> None:
+        if all(table.includes(batch) for table in tables):
+            return
         with split_records(records) as good_and_bad:
             rows = dict(zip(tables, good_and_bad))
             side_by_side(run.spark, lambda table: table.write(rows[table], batch=batch), tables)

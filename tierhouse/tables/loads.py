@@ -78,7 +78,8 @@ def without_files(loads: Iterable[Load], files: Iterable[DataFile]) -> list[Load
             raise WriteConflict(f"another writer rewrote part of load {load.name}")
         if len(gone) < load.files:
             size = load.size - sum(file.size for file in gone)
-            left.append(load._replace(files=load.files - len(gone), size=size, replaced=(*load.replaced, *sorted(gone))))
+            replaced = (*load.replaced, *sorted(gone))
+            left.append(load._replace(files=load.files - len(gone), size=size, replaced=replaced))
     if by_load:
         raise WriteConflict(f"another writer rewrote load {min(by_load)}")
     return left

@@ -129,11 +129,14 @@ class _MergeJob:
                 raise AmbiguousMerge(f"several source rows match one row of {self.table.path} on {condition}")
             touched = sorted(DataFile(*file) for file in found.rows.select(FILE, FILE_SIZE).distinct().collect())
             written = self._rewrite(base, touched, found.rows)
+        searched = base.loads
 
         def change(latest: Version) -> Change:
+            """Each arrival is searched once, or a stream that keeps appending could hold the commit off for good."""
+            nonlocal searched
             require_same_layout(base, latest)
             kept = without_files(latest.loads, touched)
-            arrived = loads_gained(base.loads, latest.loads)
+            arrived, searched = loads_gained(searched, latest.loads), latest.loads
             if arrived and not self._matches(base, arrived).isEmpty():
                 raise WriteConflict(f"another writer added matching rows to {self.table.path}")
             metrics = {"source_rows": self.source.count, "files_replaced": len(touched), **written.measures}

@@ -61,6 +61,11 @@ class Table:
         """The current version, or None if there is no table."""
         return self.trail.latest()
 
+    def includes(self, batch: Batch | None) -> bool:
+        """Whether the table has already taken the batch."""
+        latest = self.latest()
+        return latest is not None and latest.includes(batch)
+
     def latest_or_warn(self, action: str) -> Version | None:
         """For upkeep, where a path without a table is no reason to stop."""
         latest = self.latest()
