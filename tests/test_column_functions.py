@@ -66,6 +66,13 @@ def test_years_are_counted_in_calendar_months(frame):
     assert_maps(frame, lambda day: years_since(day, date_literal("2024-12-31")), cases, "date")
 
 
+@pytest.mark.parametrize("today", ["2025-01-01", "2024-02-29", "2023-02-28", "2024-12-31", "2024-12-30"])
+def test_years_equal_sparks_months_between(spark, today):
+    day, today = F.expr("date_add(DATE '2019-12-01', int(id))"), date_literal(today)
+    same = years_since(day, today).eqNullSafe(F.months_between(today, day, roundOff=False) / 12)
+    assert spark.range(3000).where(same).count() == 3000
+
+
 def test_an_hour_that_the_session_zone_skips_is_kept(frame):
     cases = {datetime(2024, 3, 10, 2, 59, 59, 999999): datetime(2024, 3, 10, 2), None: None}
     assert_maps(frame, start_of_hour, cases, "timestamp_ntz")

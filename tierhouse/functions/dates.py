@@ -35,8 +35,14 @@ def parse_instant(text: Column) -> Column:
 
 
 def years_since(day: Column, today: Column) -> Column:
-    """Fractional years from ``day`` to ``today``, in calendar months; negative for a future day."""
-    return F.months_between(today, day, roundOff=False) / 12
+    """Fractional years from ``day`` to ``today``, in calendar months; negative for a future day.
+
+    This equals ``months_between`` over 12, which is slower because it passes through zoned timestamps.
+    """
+    months = 12 * (F.year(today) - F.year(day)) + F.month(today) - F.month(day)
+    both_end_a_month = (today == F.last_day(today)) & (day == F.last_day(day))
+    days = F.when(both_end_a_month, 0).otherwise(F.day(today) - F.day(day))
+    return (months + days / 31) / 12
 
 
 def start_of_hour(moment: Column) -> Column:

@@ -33,6 +33,14 @@ def equal_keys(keys: Sequence[str], nulls_match: bool = False) -> str:
     return " AND ".join(f"target.{key} {equals} source.{key}" for key in all_quoted(keys))
 
 
+def compared_columns(condition: str, rows: DataFrame) -> list[str]:
+    """The columns that a condition may read, quoted. One too many is harmless, so a look at its text will do."""
+    text = condition.replace("``", "`")
+    if re.search(r"(?i)\b(target|source)\.\*", text):
+        raise ValueError("a merge condition must name the columns that it compares, without *")
+    return all_quoted(name for name in rows.columns if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", text))
+
+
 def integer_keys(condition: str, target: StructType, source: StructType) -> dict[str, str]:
     """The target's integer columns that must equal an integer column of the source, each with that column.
 
@@ -75,10 +83,10 @@ class MergeRules:
         are reduced to one before they are shuffled, so a frequent key does not produce all its pairs.
         """
         source, target = self.joinable_source(source), self.joinable_target(target)
-        keys = source.groupBy(*self._compared(source) or [SOURCE_ROW]).agg(
+        keys = source.groupBy(*compared_columns(self.condition_sql, source) or [SOURCE_ROW]).agg(
             F.expr("count(*) AS __group_size"), F.expr(f"min({SOURCE_ROW}) AS __group")
         )
-        alike = [*self._compared(target), *all_quoted(self.place)]
+        alike = [*compared_columns(self.condition_sql, target), *all_quoted(self.place)]
         if broadcast:
             keys = F.broadcast(keys)
         else:
@@ -120,13 +128,6 @@ class MergeRules:
         unmatched = source.join(matches.select(SOURCE_ROW).distinct(), SOURCE_ROW, "left_anti")
         return unmatched.alias("source").select(*columns, F.lit("insert")).toDF(*schema.names, ACTION)
 
-    def _compared(self, rows: DataFrame) -> list[str]:
-        """The columns that the condition may read. One too many is harmless, so a look at its text will do."""
-        text = self.condition_sql.replace("``", "`")
-        if re.search(r"(?i)\b(target|source)\.\*", text):
-            raise ValueError("a merge condition must name the columns that it compares, without *")
-        return all_quoted(name for name in rows.columns if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", text))
-
 
 def _values(assignments: Assignments, source: DataFrame, schema: StructType) -> dict[str, Column]:
     """Each assigned column's value in the target's type. No assignments means all, by name."""

@@ -41,16 +41,16 @@ def refine(employees: DataFrame, clock: Moment, keep: Sequence[str] = ()) -> Dat
 
     Nothing else drops a row. A hire date that cannot be read becomes null, and so does its tenure.
     """
-    hired = parse_date(F.col("hire_date"))
-    return employees.where(IS_PAID).select(
+    dated = employees.where(IS_PAID).withColumn("hire_date", parse_date(F.col("hire_date")))
+    return dated.select(
         "id",
         F.upper("name").alias("name"),
         "department",
         "salary",
-        hired.alias("hire_date"),
+        "hire_date",
         time_literal(clock).alias("processed_at"),
         band(F.col("salary"), BAND_LIMITS, BAND_LABELS).alias("salary_band"),
-        years_since(hired, date_literal(clock)).alias("years_employed"),
+        years_since(F.col("hire_date"), date_literal(clock)).alias("years_employed"),
         *keep,
     )
 

@@ -1,7 +1,9 @@
 """Upserts that rewrite only the files holding a matched row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +19,11 @@ from tierhouse.operators.merge_rows import (
     SOURCE_ROW,
     Assignments,
     MergeRules,
+    compared_columns,
     equal_keys,
     integer_keys,
 )
-from tierhouse.operators.range_join import Between
+from tierhouse.operators.range_join import Between, RangeBuckets
 from tierhouse.scratch import Staged, stage
 from tierhouse.tables.commits import Change, Pending, Stamp, Written
 from tierhouse.tables.layout import FILE, FILE_SIZE
@@ -29,7 +32,8 @@ from tierhouse.tables.rewrites import require_same_layout, until_no_conflict
 from tierhouse.tables.table import Table
 from tierhouse.tables.versions import Batch, Version
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 128 * 1024 * 1024
+HASH_ENTRY_BYTES = 64
 MAX_ROWS_WITHOUT_KEY = 1000
 
 
@@ -60,7 +64,8 @@ def merge(
     :param insert_values: the columns that new rows get, with their values; by default all.
     :param update_if: leave a matched row as it is unless this also holds.
     :param broadcast_bytes: a source measured to take at most this much memory is broadcast, so the
-        table is not shuffled. A larger one is joined by shuffle.
+        table is not shuffled. If only its compared columns fit, just the files with a match are
+        shuffled. Beyond that, so are the table's compared columns.
 
     ``at``, ``batch`` and ``labels`` are as for ``Table.write``.
     """
@@ -72,18 +77,12 @@ def merge(
     current = table.version()
     if current.includes(batch):
         return None
-    source = _nested_by_name(source, current.layout.schema).withColumn(SOURCE_ROW, F.monotonically_increasing_id())
-    size = F.coalesce(F.sum(row_bytes(source.schema)), F.lit(0))
-    keys = integer_keys(condition, current.layout.schema, source.schema) if isinstance(condition, str) else {}
-    limits = {f"range_of_{key}": F.array(F.min(partner), F.max(partner)) for key, partner in keys.items()}
-    with stage(source, size=size, **limits) as fixed:
-        in_reach = all_of(F.col(key).between(*fixed.measures[name]) for key, name in zip(keys, limits))
-        joined_bytes = fixed.measures["size"]
-        if isinstance(condition, Between):
-            condition = condition.buckets(fixed.rows, fixed.count)
-            joined_bytes = condition.spans(fixed.rows).agg(size).first()[0]
-        rules = MergeRules(condition, [FILE, FILE_SIZE], update_set or {}, insert_values or {}, update_if)
-        job = _MergeJob(table, fixed, rules, in_reach, broadcast=joined_bytes <= broadcast_bytes)
+    schema = current.layout.schema
+    source = _nested_by_name(source, schema).withColumn(SOURCE_ROW, F.monotonically_increasing_id())
+    prepare = _on_ranges(source, condition) if isinstance(condition, Between) else _on_sql(source, condition, schema)
+    with prepare as join:
+        rules = MergeRules(join.condition, [FILE, FILE_SIZE], update_set or {}, insert_values or {}, update_if)
+        job = _MergeJob(table, join, rules, broadcast_bytes)
         return until_no_conflict(lambda: job.attempt(Stamp(at, batch, labels)))
 
 
@@ -111,15 +110,51 @@ def _nested_by_name(source: DataFrame, target: StructType) -> DataFrame:
     return source.to(StructType(columns)) if nested else source
 
 
+class _Join(NamedTuple):
+    """A staged source, and what was learned about it for joining it with the table.
+
+    ``in_reach`` holds for every target row that can match. The sizes are those of a broadcast of the
+    compared columns, and of whole rows.
+    """
+
+    source: Staged
+    condition: str | RangeBuckets
+    in_reach: Column
+    key_bytes: int
+    row_bytes: int
+
+
+@contextmanager
+def _on_sql(source: DataFrame, condition: str, target: StructType) -> Iterator[_Join]:
+    compared = source.select(*compared_columns(condition, source), SOURCE_ROW)
+    keys = integer_keys(condition, target, source.schema)
+    limits = {f"range_of_{key}": F.array(F.min(partner), F.max(partner)) for key, partner in keys.items()}
+    with stage(source, keys=_broadcast_size(compared), whole=_broadcast_size(source), **limits) as staged:
+        in_reach = all_of(F.col(key).between(*staged.measures[name]) for key, name in zip(keys, limits))
+        yield _Join(staged, condition, in_reach, staged.measures["keys"], staged.measures["whole"])
+
+
+@contextmanager
+def _on_ranges(source: DataFrame, between: Between) -> Iterator[_Join]:
+    with stage(source) as staged:
+        buckets = between.buckets(staged.rows, staged.count)
+        spans = buckets.spans(staged.rows)
+        size = spans.agg(_broadcast_size(spans)).first()[0]
+        yield _Join(staged, buckets, F.lit(True), size, size)
+
+
+def _broadcast_size(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(row_bytes(rows.schema) + HASH_ENTRY_BYTES), F.lit(0))
+
+
 @dataclass(frozen=True)
 class _MergeJob:
     """One merge of a staged source: find the matches on the compared columns, then rewrite their files."""
 
     table: Table
-    source: Staged
+    join: _Join
     rules: MergeRules
-    in_reach: Column
-    broadcast: bool
+    broadcast_bytes: int
 
     def attempt(self, stamp: Stamp) -> Version | None:
         base = self.table.version()
@@ -139,25 +174,27 @@ class _MergeJob:
             arrived, searched = loads_gained(searched, latest.loads), latest.loads
             if arrived and not self._matches(base, arrived).isEmpty():
                 raise WriteConflict(f"another writer added matching rows to {self.table.path}")
-            metrics = {"source_rows": self.source.count, "files_replaced": len(touched), **written.measures}
+            metrics = {"source_rows": self.join.source.count, "files_replaced": len(touched), **written.measures}
             return Change("merge", base.layout, kept, latest.row_count + metrics["rows_inserted"], metrics)
 
         return Pending(self.table.trail, change, written, stamp).commit()
 
     def _matches(self, base: Version, loads: Sequence[Load]) -> DataFrame:
-        candidates = self.table.scan(base, loads, positions=True).where(self.in_reach)
-        matches = self.rules.matches(candidates, self.source.rows, self.broadcast)
-        few_rules = self.broadcast and self.source.count <= MAX_ROWS_WITHOUT_KEY
+        source, broadcast = self.join.source, self.join.key_bytes <= self.broadcast_bytes
+        candidates = self.table.scan(base, loads, positions=True).where(self.join.in_reach)
+        matches = self.rules.matches(candidates, source.rows, broadcast)
+        few_rules = broadcast and source.count <= MAX_ROWS_WITHOUT_KEY
         if not few_rules and _compares_all_pairs(matches):
             raise UnboundedMerge(
-                f"a source of {self.source.count} rows needs an equality in the condition, or a Between:"
+                f"a source of {source.count} rows needs an equality in the condition, or a Between:"
                 f" {self.rules.condition_sql}"
             )
         return matches
 
     def _rewrite(self, base: Version, touched: Sequence[DataFile], matches: DataFrame) -> Written:
-        source, schema = self.source.rows, base.layout.schema
-        updated = self.rules.updated(self.table.scan_files(base, touched), source, matches, schema, self.broadcast)
+        source, broadcast = self.join.source.rows, self.join.row_bytes <= self.broadcast_bytes
+        schema = base.layout.schema
+        updated = self.rules.updated(self.table.scan_files(base, touched), source, matches, schema, broadcast)
         return self.table.store(
             updated.union(self.rules.inserted(source, matches, schema)),
             base.layout,

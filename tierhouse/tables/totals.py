@@ -67,7 +67,9 @@ def accumulate(
 
     def attempt() -> Version | None:
         base = table.latest()
-        if base and base.size <= regroup_bytes and not base.includes(batch):
+        if base and base.includes(batch):
+            return None
+        if base and base.size <= regroup_bytes:
             return _regroup(table, base, rows, totals, batch)
         same_key = equal_keys(totals.keys, nulls_match=True)
         return merge(table, totals.roll_up(rows), same_key, totals.update_set, batch=batch)
