@@ -16,6 +16,7 @@ data_sources:
   typed: {type: csv, path: landing, options: {header: true}, schema: "a int, b string, c string, d tinyint, e date"}
   hires: {type: rows, rows: [[1, 2025-01-06, 2025-01-05 10:00:00, 3, Cy, Legal, 90000, "2025-01-05"]]}
 target: {bronze_path: bronze, silver_path: silver, gold_path: gold}
+data_quality: {keep_rejects: true}
 logging: {level: WARNING}
 """
 
@@ -38,6 +39,7 @@ def test_a_day_of_an_operator(command):
     assert "missing or empty" in command("verify", status=1)
     assert "verified silver/employees: 1 rows in version 0" in command("daily --clock 2025-01-01")
     assert "Sales 1 50000.0" in command("read gold/department_stats")
+    assert "Bo Sales 0 NULL zero_salary" in command("read silver/employees_rejected")
 
     merged = command("merge silver/employees rises --on target.id=source.id --set salary=salary+rise --insert id=id")
     assert "rows_updated 1" in merged
@@ -61,8 +63,10 @@ def test_sources_can_be_inspected_and_ingested(command):
     assert "ConfigError" in command("ingest unlisted", status=1)
 
 
-def test_arriving_files_can_be_followed(command):
+def test_arriving_files_can_be_followed(command, tmp_path):
+    write_lines(tmp_path / "landing" / "cut.csv", HEADER, "3,Cy")
     command("incremental")
+    assert "cut.csv 3,Cy" in command("read bronze/employees_rejected")
     command("stream department-stats")
     assert "verified gold/department_stats: 1 rows" in command("verify")
     assert "read 0 bronze rows" in command("catch-up")

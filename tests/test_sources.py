@@ -29,7 +29,9 @@ def landing(tmp_path):
 
 
 def test_every_csv_line_is_loaded_rejected_blank_or_a_header(begin, landing):
-    landed = ingest.ingest_lines(begin(data_sources={"staff": CSV}), "staff", EMPLOYEE_SCHEMA)
+    run = begin(data_sources={"staff": CSV}, data_quality={"keep_rejects": True})
+    ingest.ingest(run, "staff", EMPLOYEE_SCHEMA)
+    landed = ingest.landed_tables(run, "staff")
     good = [
         ("clean.csv", 1, "Ann", "Sales", 50000, "2023-01-15"),
         ("clean.csv", 2, 'Lee, "Bo"', "007", 75000, "2023-02-28"),
@@ -57,12 +59,26 @@ def test_a_file_that_is_split_over_tasks_loses_its_header_and_no_other_line(spar
 
 def test_rejects_are_stored_even_if_no_line_fits(begin, tmp_path):
     write_lines(tmp_path / "csv" / "wrong.csv", HEADER, "1;2")
-    run = begin(data_sources={"staff": CSV})
+    run = begin(data_sources={"staff": CSV}, data_quality={"keep_rejects": True})
     with pytest.raises(CheckFailed):
-        ingest.ingest_lines(run, "staff", EMPLOYEE_SCHEMA)
+        ingest.ingest(run, "staff", EMPLOYEE_SCHEMA)
     assert_rows(ingest.landed_tables(run, "staff").rejects.read(), [("wrong.csv", "1;2")])
 
 
+@pytest.mark.parametrize("keep_rejects", [False, True])
+def test_bad_lines_are_always_counted_in_the_log(begin, landing, caplog, keep_rejects):
+    run = begin(data_sources={"staff": CSV}, data_quality={"keep_rejects": keep_rejects})
+    ingest.ingest(run, "staff", EMPLOYEE_SCHEMA)
+    assert "13 lines do not fit bronze staff" in caplog.messages
+    assert ingest.landed_tables(run, "staff").rejects.exists() == keep_rejects
+
+
+def test_an_empty_landing_folder_gives_an_empty_table(begin, tmp_path):
+    (tmp_path / "csv").mkdir()
+    run = begin(data_sources={"staff": CSV}, data_quality={"fail_on_error": False})
+    assert ingest.ingest(run, "staff", EMPLOYEE_SCHEMA).version().row_count == 0
+
+
 def test_other_reader_options_go_to_sparks_own_reader(spark, tmp_path):
     write_lines(tmp_path / "notes.csv", '1,"two', 'lines"')
     source = FileSource("csv", str(tmp_path), {"multiLine": True})

@@ -60,7 +60,7 @@ class Config:
         flags = self.section("data_quality")
         known = vars(QualityPolicy())
         if not all(name in known and isinstance(flag, bool) for name, flag in flags.items()):
-            raise ConfigError(f"data_quality takes {' and '.join(known)}, each true or false")
+            raise ConfigError(f"data_quality takes {', '.join(known)}, each true or false")
         return QualityPolicy(**flags)
 
     def layer_path(self, layer: str) -> str:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import parse_instant
 from tierhouse.operators.latest import first_per_key
-from tierhouse.operators.records import accepted, computed_once
+from tierhouse.operators.records import computed_once
+from tierhouse.plans.ingest import ingest_records
 from tierhouse.plans.job import Job, Run
 
 EVENTS = "events"
@@ -42,7 +43,7 @@ def daily_counts(events: DataFrame) -> DataFrame:
 
 def _extract(run: Run) -> DataFrame:
     records = run.config.file_source().records(run.spark, EVENT_SCHEMA, ordered=True)
-    return run.publish(accepted(records).drop("line_text"), "bronze", EVENTS).read()
+    return ingest_records(run, EVENTS, records).read()
 
 
 def _transform(run: Run, bronze: DataFrame) -> DataFrame:

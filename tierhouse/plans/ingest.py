@@ -1,6 +1,7 @@
 """Copy configured sources into bronze, and gold tables out to databases."""
 
 import functools
+import logging
 import operator
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -14,10 +15,12 @@ from tierhouse.config import BatchSource
 from tierhouse.operators.records import RECORD, accepted
 from tierhouse.parallel import side_by_side
 from tierhouse.plans.job import Run
-from tierhouse.scratch import stage
+from tierhouse.scratch import measured, stage
 from tierhouse.sources import Database, FileSource
 from tierhouse.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 class Landed(NamedTuple):
     """The table of the lines that fit their schema, and the table of those that do not."""
@@ -33,30 +36,54 @@ class Landed(NamedTuple):
         return good.union(bad).groupBy("file_name").agg(*counts)
 
 
-def ingest(run: Run, name: str, schema: StructType | str | None = None) -> Table:
-    """Overwrite the bronze table ``name`` with the entry of ``data_sources`` that has this name."""
-    return run.publish(run.config.batch_source(name).read(run.spark, schema), "bronze", name)
+def rejects_of(name: str) -> str:
+    """The name of the table that holds what was kept out of the table ``name``."""
+    return f"{name}_rejected"
 
 
-def ingest_all(run: Run, names: Sequence[str] | None = None) -> dict[str, Table]:
-    """Ingest several sources, by default all but topics. One that fails does not hold up the others.
+def landed_tables(run: Run, name: str) -> Landed:
+    return Landed(run.table("bronze", name), run.table("bronze", rejects_of(name)))
 
-    Each is read under the ``schema`` of its entry, if it has one. Lines that do not fit it are kept.
-    """
 
-    def as_configured(name: str) -> Table:
-        source, schema = run.config.source(name), run.config.declared_schema(name)
-        if schema and isinstance(source, FileSource) and source.is_line_based:
-            return ingest_lines(run, name, schema).rows
-        return ingest(run, name, schema)
+def ingest(run: Run, name: str, schema: StructType | str | None = None, source: BatchSource | None = None) -> Table:
+    """Overwrite the bronze table ``name`` with a source, by default the entry of ``data_sources`` of this name."""
+    source = source or run.config.batch_source(name)
+    if schema and isinstance(source, FileSource) and source.is_line_based:
+        return ingest_records(run, name, source.records(run.spark, schema))
+    return run.publish(source.read(run.spark, schema), "bronze", name)
 
+
+def ingest_all(run: Run, names: Sequence[str] | None = None) -> dict[str, Table]:
+    """Ingest several sources, by default all but topics, each under the schema that its entry declares.
+
+    One that fails does not hold up the others.
+    """
     if names is None:
         names = [name for name in run.config.source_names if isinstance(run.config.source(name), BatchSource)]
-    return dict(zip(names, side_by_side(run.spark, as_configured, names)))
+    tables = side_by_side(run.spark, lambda name: ingest(run, name, run.config.declared_schema(name)), names)
+    return dict(zip(names, tables))
 
 
-def landed_tables(run: Run, name: str) -> Landed:
-    return Landed(run.table("bronze", name), run.table("bronze", f"{name}_rejected"))
+def ingest_records(run: Run, name: str, records: DataFrame) -> Table:
+    """Overwrite the bronze table ``name`` with the good ones among parsed lines, and log how many were bad.
+
+    If the policy keeps rejects, they are stored even when bronze fails its check, since they explain why.
+    """
+    if run.config.quality.keep_rejects:
+        with split_records(records) as (good, bad):
+            writes = [
+                functools.partial(run.publish, good, "bronze", name),
+                functools.partial(run.publish, bad, "bronze", rejects_of(name), checked=False),
+            ]
+            table, rejects = side_by_side(run.spark, operator.call, writes)
+        bad_lines = rejects.version().row_count
+    else:
+        records, lines = measured(records, {"bad": F.count_if(F.isnull(RECORD))})
+        table = run.publish(accepted(records).drop("line_text"), "bronze", name)
+        bad_lines = lines.get["bad"]
+    if bad_lines:
+        log.warning("%d lines do not fit bronze %s", bad_lines, name)
+    return table
 
 
 @contextmanager
@@ -67,19 +94,6 @@ def split_records(records: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         yield accepted(parsed.rows).drop("line_text"), bad
 
 
-def ingest_lines(run: Run, name: str, schema: StructType | str) -> Landed:
-    """Like ``ingest`` for CSV or JSON lines, but the lines that do not fit are kept in a second table.
-
-    The rejects are stored even if bronze fails its check, since they are then the explanation.
-    """
-    with split_records(run.config.file_source(name).records(run.spark, schema)) as (good, bad):
-        writes = [
-            functools.partial(run.publish, good, "bronze", name),
-            functools.partial(run.publish, bad, "bronze", f"{name}_rejected", checked=False),
-        ]
-        return Landed(*side_by_side(run.spark, operator.call, writes))
-
-
 def export_gold(run: Run, name: str, target: str) -> Database:
     """Replace the rows of a database table among ``targets`` with those of a stored gold table."""
     database = run.config.database_target(target, default_table=name)

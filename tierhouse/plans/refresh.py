@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from tierhouse.errors import CheckFailed
 from tierhouse.parallel import side_by_side
 from tierhouse.plans import employees
+from tierhouse.plans.ingest import ingest, rejects_of
 from tierhouse.plans.job import Job, Run
 from tierhouse.scratch import stage
 from tierhouse.tables import Batch, Pending, write_in_order
@@ -30,20 +31,17 @@ VERIFIED_TABLES = (("bronze", EMPLOYEES), ("silver", EMPLOYEES), ("gold", CHECKE
 def ingest_bronze(run: Run, export: DataFrame | None = None) -> DataFrame:
     """Store an export, by default the configured source, unchanged. Returns the stored rows."""
     if export is None:
-        export = run.config.batch_source().read(run.spark, employees.EMPLOYEE_SCHEMA)
+        return ingest(run, EMPLOYEES, employees.EMPLOYEE_SCHEMA, run.config.batch_source()).read()
     return run.publish(export, "bronze", EMPLOYEES).read()
 
 
 def refine_silver(run: Run, bronze: DataFrame) -> DataFrame:
-    """Store the cleaned rows and return them as stored."""
+    """Store the cleaned rows and return them as stored. If the policy says so, the dropped rows are kept too."""
+    if run.config.quality.keep_rejects:
+        run.publish(employees.rejected_rows(bronze), "silver", rejects_of(EMPLOYEES), checked=False)
     return run.publish(employees.refine(bronze, run.clock), "silver", EMPLOYEES).read()
 
 
-def keep_rejects(run: Run, bronze: DataFrame) -> DataFrame:
-    """Store the rows that silver drops, so that someone can correct them, and return them as stored."""
-    return run.publish(employees.rejected_rows(bronze), "silver", f"{EMPLOYEES}_rejected", checked=False).read()
-
-
 def publish_gold(run: Run, silver: DataFrame) -> None:
     """Overwrite the three gold tables, from one pass over silver."""
     with stage(employees.FINEST_TOTALS.roll_up(employees.as_totals(silver))) as totals:

@@ -12,10 +12,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class QualityPolicy:
-    """Whether stages are checked, and whether an empty one stops the run or only warns."""
+    """The section ``data_quality``.
+
+    :param enable_validation: check that no stage is empty.
+    :param fail_on_error: have an empty stage stop the run, rather than only warn.
+    :param keep_rejects: store what a stage drops in a table ``<name>_rejected``, at the cost of another write.
+    """
 
     enable_validation: bool = True
     fail_on_error: bool = True
+    keep_rejects: bool = False
 
     def outcome(self, row_count: int) -> str:
         """``unchecked``, ``passed``, ``warned`` or ``failed``."""

@@ -60,10 +60,14 @@ def _day_by_day(rows: DataFrame, column: str) -> Iterator[tuple[date, DataFrame]
         yield day, rows.where(F.col(column) == date_literal(day))
 
 
+def config_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Values for the placeholders in the YAML files: the inputs, and a new scratch folder for the layers."""
+    return {"data": Folder.at(spark, data_dir).uri, "lake": scratch_folder(spark).uri}
+
+
 def begin_run(spark: SparkSession, data_dir: str, config: os.PathLike = EMPLOYEE_CONFIG, **variables: str) -> Run:
     """A run at ``CLOCK`` whose layers lie in a new scratch folder."""
-    folders = {"data": Folder.at(spark, data_dir).uri, "lake": scratch_folder(spark).uri}
-    return Run.begin(spark, config, CLOCK, **folders, **variables)
+    return Run.begin(spark, config, CLOCK, **config_folders(spark, data_dir), **variables)
 
 
 def with_policy(run: Run, **flags: bool) -> Run:

@@ -12,10 +12,12 @@ from tierhouse.plans.employees import EMPLOYEE_COLUMNS, as_totals
 from tierhouse.plans.job import Run
 from tierhouse.queries.inputs import (
     CLOCK,
+    EMPLOYEE_CONFIG,
     SILVER_SQL,
     backfill,
     begin_run,
     change_batches,
+    config_folders,
     daily_exports,
     department_stats_sql,
     latest_changes_sql,
@@ -31,7 +33,7 @@ from tierhouse.sources.database import embedded_url
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all five tables from the export, and return the three gold tables as one report."""
-    run = refresh.full_refresh().execute(begin_run(spark, data_dir))
+    run = refresh.full_refresh().run(spark, EMPLOYEE_CONFIG, CLOCK, **config_folders(spark, data_dir))
     return reports.gold_report(run)
 
 

@@ -10,6 +10,7 @@ from tierhouse.operators.summaries import column_profile
 from tierhouse.parallel import side_by_side
 from tierhouse.plans import refresh, reports
 from tierhouse.plans.employees import EMPLOYEE_COLUMNS
+from tierhouse.plans.ingest import rejects_of
 from tierhouse.queries.inputs import SILVER_SQL, begin_run, daily_exports, read_employees, read_input, with_policy
 from tierhouse.sources import literal_rows
 
@@ -72,10 +73,9 @@ RECONCILIATION_SQL = f"""
 
 def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the export into silver and rejects, and return the stored rejects with their reasons."""
-    run = with_policy(begin_run(spark, data_dir), **POLICIES["warn"])
-    export = read_employees(spark, data_dir)
-    _, rejects = side_by_side(spark, lambda store: store(run, export), [refresh.refine_silver, refresh.keep_rejects])
-    return rejects
+    run = with_policy(begin_run(spark, data_dir), fail_on_error=False, keep_rejects=True)
+    refresh.refine_silver(run, read_employees(spark, data_dir))
+    return run.table("silver", rejects_of(refresh.EMPLOYEES)).read()
 
 
 REJECTED_ROWS_SQL = """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse.plans import ingest, receipts
 from tierhouse.plans.adhoc import run_sql
 from tierhouse.plans.job import Job, Run
-from tierhouse.queries.inputs import SALES_CONFIG, begin_run, new_table, read_input
+from tierhouse.queries.inputs import SALES_CONFIG, begin_run, config_folders, new_table, read_input
 from tierhouse.tables import merge
 
 # Receipts are totalled per buyer and month before the join, so a frequent buyer is one row in it.
@@ -34,7 +34,7 @@ CURRENT_RECEIPTS_SQL = """
 
 def configured_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the receipt job, whose source and three targets come from a YAML file; return daily store revenue."""
-    run = receipts.RECEIPT_REFRESH.execute(begin_run(spark, data_dir, SALES_CONFIG))
+    run = receipts.RECEIPT_REFRESH.run(spark, SALES_CONFIG, **config_folders(spark, data_dir))
     return run.table("gold", receipts.DAILY_REVENUE).read()
 
 

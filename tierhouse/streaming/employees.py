@@ -1,10 +1,13 @@
 """Streams of employee rows and of employee changes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tierhouse.plans import employees, incremental, refresh
 from tierhouse.plans.job import Run
 from tierhouse.streaming.job import StreamJob
+from tierhouse.streaming.landing import landing_feed
 from tierhouse.tables import Batch, accumulate, upsert_latest
 
 CURRENT_EMPLOYEES = "employees_current"
@@ -13,12 +16,16 @@ STREAMED_TOTALS = "department_totals"
 
 def bronze_feed(run: Run) -> StreamJob:
     """Append arriving employee rows to bronze. Silver follows bronze, so the two are compacted together."""
-    bronze = run.table("bronze", refresh.EMPLOYEES)
+    bronze, silver = (run.table(layer, refresh.EMPLOYEES) for layer in ("bronze", "silver"))
+    source = run.config.file_source()
+    if source.is_line_based and run.config.quality.keep_rejects:
+        feed = landing_feed(run, refresh.EMPLOYEES, employees.EMPLOYEE_SCHEMA)
+        return replace(feed, growing=[*feed.growing, silver])
     return StreamJob(
-        run.config.file_source().stream(run.spark, employees.EMPLOYEE_SCHEMA),
+        source.stream(run.spark, employees.EMPLOYEE_SCHEMA),
         lambda rows, batch: bronze.write(rows, batch=batch),
         run.checkpoint(refresh.EMPLOYEES),
-        growing=[bronze, run.table("silver", refresh.EMPLOYEES)],
+        growing=[bronze, silver],
     )
 
 
