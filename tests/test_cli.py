@@ -83,6 +83,7 @@ def test_a_declared_schema_sets_the_other_lines_aside(command):
         ("stream messages", "needs topics"),
         ("incremental --source hires", "needs files"),
         ("ingest hires", "need a schema"),
+        ("refresh receipts --source rises", "receipt_id"),
         ("daily --source hires", "do not fit their schema"),
     ],
 )

@@ -92,6 +92,13 @@ def test_the_profile_counts_exactly_and_estimates_closely(spark, frame):
         assert estimate == pytest.approx(len(set(columns[name]) - {None}), rel=0.03)
 
 
+def test_the_profile_takes_nested_columns(spark):
+    rows = spark.range(6).selectExpr(
+        "if(id > 0, map('a', id % 2), NULL) AS pairs", "parse_json(string(id % 3)) AS anything", "NULL AS nothing"
+    )
+    assert_rows(column_profile(rows), [("pairs", 6, 1, 2), ("anything", 6, 0, 3), ("nothing", 6, 6, 0)])
+
+
 def test_percentiles_occur_and_lie_close_to_their_rank(spark):
     rows = spark.range(0, 50_000, 1, 7).selectExpr(
         "CASE WHEN id < 3 THEN NULL WHEN id % 3 = 0 THEN 'flat' ELSE 'steep' END AS team",

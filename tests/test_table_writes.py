@@ -89,6 +89,26 @@ def test_the_schema_widens_on_request_also_inside_structs(table, frame):
     assert table.read(0).dtypes == [("id", "int"), ("inner", "struct<a:int>")]
 
 
+def test_a_column_of_untyped_nulls_cannot_get_a_type_later(table, frame):
+    """Parquet stores such a column as booleans, which could not be read as anything else."""
+    table.write(frame([(1,)], "id int").withColumn("tag", F.lit(None)))
+    with pytest.raises(SchemaMismatch):
+        table.write(frame(SECOND, SCHEMA), merge_schema=True)
+    assert_rows(table.read(), [(1, None)])
+
+
+def test_modes_and_partition_columns_can_be_given_in_any_case(table, frame):
+    table.write(frame(FIRST, SCHEMA), "Overwrite", partition_by="TAG")
+    version = table.write(frame(SECOND, "id int, Tag string"), partition_by=["tAG"])
+    assert version.layout.partition_by == ("tag",)
+    assert_rows(table.read(), FIRST + SECOND)
+
+
+def test_binary_partition_values_are_refused(table, frame):
+    with pytest.raises(SchemaMismatch, match="binary"):
+        table.write(frame([(1, b"\xff")], "id int, seal binary"), partition_by=["seal"])
+
+
 def test_an_overwrite_can_bring_its_own_schema(table, frame):
     table.write(frame(SECOND, SCHEMA), partition_by=["tag"])
     table.write(frame([("x",)], "id string"), "overwrite", replace_schema=True)

@@ -5,7 +5,9 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.clock import utc
@@ -54,10 +56,14 @@ CHARTS = {
 }
 
 Arguments = argparse.Namespace
+Command = Callable[[Run, Arguments], None]
+Option = tuple[str, dict[str, Any]]
+
+_COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status: 0, or 1 after an error that the library foresees."""
+    """Run one command and return the exit status: 0, or 1 after a failed check or a mistake in the request."""
     args = _parser().parse_args(argv)
     try:
         config = Config.load(args.config) if args.config else Config()
@@ -65,22 +71,62 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             config = config.with_sections(source=args.job_source)
         _set_up_logging(config)
         args.command(Run.begin(spark or open_session(config), config, args.clock), args)
-    except TierhouseError as error:
+    except (TierhouseError, AnalysisException) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _command(name: str, *options: Option) -> Callable[[Command], Command]:
+    """Register a command. Its docstring is its help text."""
+
+    def register(function: Command) -> Command:
+        _COMMANDS[name] = function, options
+        return function
+
+    return register
+
+
+def _option(name: str, **settings: Any) -> Option:
+    return name, settings
+
+
+def _pairs(name: str, metavar: str, purpose: str) -> Option:
+    """An option that can be given several times, each as ``NAME=VALUE``."""
+
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key.strip(), value
+
+    return _option(name, metavar=metavar, help=purpose, type=pair, action="append", default=[])
+
+
+_ALWAYS = (
+    _option("--config", help="the YAML file"),
+    _option("--clock", type=utc, help="the run's time in ISO form, by default the present"),
+)
+_RESULT = (
+    _option("--rows", type=int, default=20, help="how many rows to show"),
+    _option("--save-as", metavar="TABLE", help="overwrite this table with the result instead"),
+)
+_JOB_SOURCE = _option("--source", dest="job_source", metavar="NAME", help="the entry of data_sources to read")
+_SOURCE = _option("source", help="an entry of data_sources")
+_TABLE = _option("table", help="a path, or a layer and a name such as silver/employees")
+
+
+@_command("refresh", _JOB_SOURCE, _option("job", nargs="?", choices=JOBS, default="employees"))
 def _refresh(run: Run, args: Arguments) -> None:
     """Rebuild bronze, silver and gold from the configured source."""
     JOBS[args.job].execute(run)
 
 
+@_command("verify")
 def _verify(run: Run, args: Arguments) -> None:
     """Fail if a stored employee layer is missing or empty."""
     _print_layers(refresh.verify_layers(run))
 
 
+@_command("daily", _JOB_SOURCE)
 def _daily(run: Run, args: Arguments) -> None:
     """Refresh the employee layers, then verify them."""
     report = refresh.daily(run)
@@ -88,27 +134,37 @@ def _daily(run: Run, args: Arguments) -> None:
     _print_layers(report.verified)
 
 
+@_command("incremental", _JOB_SOURCE)
 def _incremental(run: Run, args: Arguments) -> None:
     """Take newly arrived employee files through all layers."""
     employees.incremental_refresh(run)
 
 
+@_command("catch-up")
 def _catch_up(run: Run, args: Arguments) -> None:
     """Bring silver and gold in step with what other jobs have written to bronze."""
     done = incremental.catch_up_layers(run)
     print(f"read {done.rows_read} bronze rows and wrote {done.rows_written} to silver")
 
 
+@_command("apply-changes", _SOURCE)
 def _apply_changes(run: Run, args: Arguments) -> None:
     """Upsert a feed of employee changes into silver, and publish gold anew."""
     print(changes.apply_changes(run, run.config.batch_source(args.source).read(run.spark, CHANGE_SCHEMA)))
 
 
+@_command("backfill", *_RESULT)
 def _backfill(run: Run, args: Arguments) -> None:
     """Store the company's figures for each past bronze version."""
-    _emit(run, incremental.backfill_company_stats(run).read().orderBy("analysis_date"), args)
+    _emit(run, args, incremental.backfill_company_stats(run).read().orderBy("analysis_date"))
 
 
+@_command(
+    "stream",
+    _JOB_SOURCE,
+    _option("feed", choices=FEEDS),
+    _option("--every", help="keep running, with a batch at this interval, such as '30 seconds'"),
+)
 def _stream(run: Run, args: Arguments) -> None:
     """Process what has arrived for a feed, or keep following it."""
     job = FEEDS[args.feed](run)
@@ -118,33 +174,51 @@ def _stream(run: Run, args: Arguments) -> None:
         job.drain()
 
 
+@_command("ingest", _option("sources", nargs="*", help="entries of data_sources, by default all but topics"))
 def _ingest(run: Run, args: Arguments) -> None:
     """Copy data sources into bronze."""
     for name, table in ingest.ingest_all(run, args.sources or None).items():
         print(f"bronze/{name}: {table.version().row_count} rows")
 
 
+@_command("infer", _SOURCE, *_RESULT)
 def _infer(run: Run, args: Arguments) -> None:
     """Show the types that a CSV or JSON source's values suggest."""
-    _emit(run, run.config.file_source(args.source).inferred_types(run.spark), args)
+    _emit(run, args, run.config.file_source(args.source).inferred_types(run.spark))
 
 
+@_command("export", _option("name", help="the gold table"), _option("target", help="an entry of targets"))
 def _export(run: Run, args: Arguments) -> None:
     """Publish a gold table to a database target."""
     ingest.export_gold(run, args.name, args.target)
 
 
+@_command(
+    "merge",
+    _TABLE,
+    _SOURCE,
+    _option("--on", required=True, help="SQL over target and source"),
+    _pairs("--set", "COLUMN=SQL", "update only these columns"),
+    _pairs("--insert", "COLUMN=SQL", "insert only these columns"),
+)
 def _merge(run: Run, args: Arguments) -> None:
     """Upsert a data source into a table."""
     source = run.config.batch_source(args.source).read(run.spark, run.config.declared_schema(args.source))
     print(merge(_table(run, args.table), source, args.on, dict(args.set), dict(args.insert)))
 
 
+@_command("optimize", _TABLE, _option("--z-order-by", nargs="+", metavar="COLUMN"))
 def _optimize(run: Run, args: Arguments) -> None:
     """Compact a table's small files, or cluster it in Z-order."""
     print(optimize(_table(run, args.table), args.z_order_by) or "nothing to do")
 
 
+@_command(
+    "vacuum",
+    _TABLE,
+    _option("--retention-hours", type=float, default=RETENTION_HOURS),
+    _option("--force", action="store_true", help="allow a retention below the default"),
+)
 def _vacuum(run: Run, args: Arguments) -> None:
     """Expire old versions, and print the paths that are then safe to delete."""
     if cleanup := vacuum(_table(run, args.table), args.retention_hours, now=run.clock, force=args.force):
@@ -152,45 +226,70 @@ def _vacuum(run: Run, args: Arguments) -> None:
             print(path)
 
 
+@_command("restore", _TABLE, _option("version", type=int))
 def _restore(run: Run, args: Arguments) -> None:
     """Make an earlier version of a table current again."""
     print(_table(run, args.table).restore(args.version))
 
 
+@_command("history", _TABLE, *_RESULT)
 def _history(run: Run, args: Arguments) -> None:
     """List a table's latest changes."""
     if (history := _table(run, args.table).history(args.rows)) is not None:
-        _emit(run, history, args)
+        _emit(run, args, history)
 
 
+@_command("read", _TABLE, _option("--version", type=int), _option("--as-of", type=utc, help="an ISO time"), *_RESULT)
 def _read(run: Run, args: Arguments) -> None:
     """Show a table's first rows, now or as they were."""
-    _emit(run, _table(run, args.table).read(args.version, args.as_of), args)
+    _emit(run, args, _table(run, args.table).read(args.version, args.as_of))
 
 
+@_command(
+    "diff",
+    _TABLE,
+    _option("old", type=int, help="a version"),
+    _option("new", type=int, nargs="?", help="another version, by default the current one"),
+    *_RESULT,
+)
 def _diff(run: Run, args: Arguments) -> None:
     """Show the rows in which two versions of a table differ."""
-    _emit(run, compare_versions(_table(run, args.table), args.old, args.new), args)
+    _emit(run, args, compare_versions(_table(run, args.table), args.old, args.new))
 
 
+@_command("report", _option("name", choices=REPORTS), *_RESULT)
 def _report(run: Run, args: Arguments) -> None:
     """Show a report on the stored employee layers."""
-    _emit(run, REPORTS[args.name](run), args)
+    _emit(run, args, REPORTS[args.name](run))
 
 
+@_command("chart", _option("name", choices=CHARTS), *_RESULT)
 def _chart(run: Run, args: Arguments) -> None:
     """Show the numbers for a chart of the silver employees."""
-    _emit(run, CHARTS[args.name](run.table("silver", refresh.EMPLOYEES).read()), args)
+    _emit(run, args, CHARTS[args.name](run.table("silver", refresh.EMPLOYEES).read()))
 
 
+@_command("profile", _TABLE, *_RESULT)
 def _profile(run: Run, args: Arguments) -> None:
     """Count the rows, nulls and distinct values of each column."""
-    _emit(run, column_profile(_table(run, args.table).read()), args)
+    _emit(run, args, column_profile(_table(run, args.table).read()))
 
 
+@_command("sql", _option("text"), _pairs("--view", "NAME=TABLE", "make a table available under a name"), *_RESULT)
 def _sql(run: Run, args: Arguments) -> None:
     """Run SQL over stored tables."""
-    _emit(run, run_sql(run.spark, args.text, {name: _table(run, table) for name, table in args.view}), args)
+    _emit(run, args, run_sql(run.spark, args.text, {name: _table(run, table) for name, table in args.view}))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tierhouse", description="Build and maintain bronze, silver and gold tables.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (function, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        command.set_defaults(command=function, job_source=None)
+        for option, settings in (*_ALWAYS, *options):
+            command.add_argument(option, **settings)
+    return parser
 
 
 def _table(run: Run, name: str) -> Table:
@@ -198,7 +297,7 @@ def _table(run: Run, name: str) -> Table:
     return run.table(layer, inner) if layer in LAYERS and inner else Table(run.spark, name)
 
 
-def _emit(run: Run, rows: DataFrame, args: Arguments) -> None:
+def _emit(run: Run, args: Arguments, rows: DataFrame) -> None:
     if args.save_as:
         print(_table(run, args.save_as).write(rows, "overwrite", replace_schema=True))
     else:
@@ -217,82 +316,3 @@ def _set_up_logging(config: Config) -> None:
         logging.getLogger("tierhouse").setLevel(settings.get("level", "INFO"))
     except ValueError as error:
         raise ConfigError(f"logging: {error}") from error
-
-
-def _pair(text: str) -> tuple[str, str]:
-    name, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
-    return name.strip(), value
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tierhouse", description="Build and maintain bronze, silver and gold tables.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    pairs = {"type": _pair, "action": "append", "default": []}
-
-    def add(command: Callable[[Run, Arguments], None], job: bool = False, table: bool = False, rows: bool = False):
-        name = command.__name__.lstrip("_").replace("_", "-")
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command, job_source=None)
-        options.add_argument("--config", help="the YAML file")
-        options.add_argument("--clock", type=utc, help="the run's time in ISO form, by default the present")
-        if job:
-            options.add_argument("--source", dest="job_source", help="the entry of data_sources to read")
-        if table:
-            options.add_argument("table", help="a path, or a layer and a name such as silver/employees")
-        if rows:
-            options.add_argument("--rows", type=int, default=20, help="how many rows to show")
-            options.add_argument("--save-as", metavar="TABLE", help="overwrite this table with the result instead")
-        return options.add_argument
-
-    add(_refresh, job=True)("job", nargs="?", choices=JOBS, default="employees")
-    add(_verify)
-    add(_daily, job=True)
-    add(_incremental, job=True)
-    add(_catch_up)
-    add(_apply_changes)("source", help="an entry of data_sources")
-    add(_backfill, rows=True)
-
-    argument = add(_stream, job=True)
-    argument("feed", choices=FEEDS)
-    argument("--every", help="keep running, with a batch at this interval, such as '30 seconds'")
-
-    add(_ingest)("sources", nargs="*", help="entries of data_sources, by default all files and databases")
-    add(_infer, rows=True)("source", help="an entry of data_sources")
-
-    argument = add(_export)
-    argument("name", help="the gold table")
-    argument("target", help="an entry of targets")
-
-    argument = add(_merge, table=True)
-    argument("source", help="an entry of data_sources")
-    argument("--on", required=True, help="SQL over target and source")
-    argument("--set", metavar="COLUMN=SQL", help="update only these columns", **pairs)
-    argument("--insert", metavar="COLUMN=SQL", help="insert only these columns", **pairs)
-
-    add(_optimize, table=True)("--z-order-by", nargs="+", metavar="COLUMN")
-
-    argument = add(_vacuum, table=True)
-    argument("--retention-hours", type=float, default=RETENTION_HOURS)
-    argument("--force", action="store_true", help="allow a retention below the default")
-
-    add(_restore, table=True)("version", type=int)
-    add(_history, table=True, rows=True)
-
-    argument = add(_read, table=True, rows=True)
-    argument("--version", type=int)
-    argument("--as-of", type=utc, help="a time in ISO form")
-
-    argument = add(_diff, table=True, rows=True)
-    argument("old", type=int, help="a version")
-    argument("new", type=int, nargs="?", help="another version, by default the current one")
-
-    add(_report, rows=True)("name", choices=REPORTS)
-    add(_chart, rows=True)("name", choices=CHARTS)
-    add(_profile, table=True, rows=True)
-
-    argument = add(_sql, rows=True)
-    argument("text")
-    argument("--view", metavar="NAME=TABLE", help="make a table available under a name", **pairs)
-    return parser

@@ -22,7 +22,7 @@ AMBIGUOUS = "__ambiguous"
 ACTION = "__action"
 
 _SALT = "__salt"
-_EQUALITY = re.compile(r"target\.`?(\w+)`?\s*=\s*source\.`?(\w+)`?")
+_EQUALITY = re.compile(r"(target|source)\.`?(\w+)`?\s*=\s*(?!\1)(target|source)\.`?(\w+)`?")
 
 Assignments = Mapping[str, str | Column]
 
@@ -47,7 +47,7 @@ def integer_keys(condition: str, target: StructType, source: StructType) -> dict
     Only a plain ``target.a = source.b AND ...`` gives any. In other conditions an equality may be optional.
     """
     terms = [_EQUALITY.fullmatch(term) for term in re.split(r"\s+and\s+", condition.strip(), flags=re.IGNORECASE)]
-    pairs = [term.groups() for term in terms] if all(terms) else []
+    pairs = [term.group(2, 4) if term[1] == "target" else term.group(4, 2) for term in terms] if all(terms) else []
     in_target, in_source = ({c.name for c in side if isinstance(c.dataType, IntegralType)} for side in (target, source))
     return {key: partner for key, partner in pairs if key in in_target and partner in in_source}
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField, VariantType
 
 from tierhouse.functions.columns import all_quoted, quoted
 
@@ -23,16 +24,23 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column: exact ``row_count`` and ``null_count``, and a ``distinct_estimate``."""
     profiles = [
         F.struct(
-            F.lit(name).alias("column_name"),
+            F.lit(column.name).alias("column_name"),
             F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count({quoted(name)}) AS null_count"),
-            F.hll_sketch_estimate(distinct_sketch(F.col(quoted(name)))).alias("distinct_estimate"),
+            F.expr(f"count(*) - count({quoted(column.name)}) AS null_count"),
+            F.hll_sketch_estimate(distinct_sketch(_hashable(column))).alias("distinct_estimate"),
         )
-        for name in rows.columns
+        for column in rows.schema
     ]
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
+def _hashable(column: StructField) -> Column:
+    """Spark hashes neither maps nor variants, so nested values are compared as JSON."""
+    value = F.col(quoted(column.name))
+    is_plain = isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, VariantType)
+    return value if is_plain else F.when(value.isNotNull(), F.to_json(F.array(value)))
+
+
 def percentiles(rows: DataFrame, groups: Sequence[str], value: str, percents: Sequence[int], count: str) -> DataFrame:
     """Per group, the row count as ``count`` and approximate percentiles of ``value`` as ``p<percent>``.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.latest import latest_per_key
+from tierhouse.plans.ingest import ingest
 from tierhouse.plans.job import Job, Run
 
 RECEIPTS = "receipts"
@@ -58,7 +59,7 @@ def flatten(receipts: DataFrame) -> DataFrame:
 
 
 def _extract(run: Run) -> DataFrame:
-    return run.publish(run.config.batch_source().read(run.spark), "bronze", RECEIPTS).read()
+    return ingest(run, RECEIPTS, source=run.config.batch_source()).read()
 
 
 def _transform(run: Run, bronze: DataFrame) -> DataFrame:

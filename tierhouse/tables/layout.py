@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from tierhouse.errors import SchemaMismatch
 from tierhouse.functions.columns import all_quoted, any_of, quoted
@@ -41,6 +41,8 @@ class Layout:
         unknown = [name for name in self.partition_by if name not in self.schema.names]
         if unknown:
             raise SchemaMismatch(f"cannot partition by {', '.join(unknown)}: no such column")
+        if any(isinstance(self.schema[name].dataType, BinaryType) for name in self.partition_by):
+            raise SchemaMismatch("folder names cannot hold binary values; partition by their hex() instead")
         reserved = [name for name in self.schema.names if name.lower() in (LOAD, FILE, FILE_SIZE, ROW)]
         if reserved:
             raise SchemaMismatch(f"the column name {reserved[0]} is reserved")

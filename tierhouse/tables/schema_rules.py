@@ -1,10 +1,18 @@
 """Which rows a table accepts: columns match by name, types must be equal, missing values are null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructField, StructType
 
 from tierhouse.errors import SchemaMismatch
 
 
+def column_names(schema: StructType, names: str | Sequence[str]) -> tuple[str, ...]:
+    """One name or several, in the schema's own upper and lower case. Unknown names stay as they are."""
+    known = {name.lower(): name for name in schema.names}
+    return tuple(known.get(name.lower(), name) for name in ([names] if isinstance(names, str) else names))
+
+
 def schema_after_write(stored: StructType, incoming: StructType, widen: bool) -> StructType:
     """The table's schema once it has taken the rows. With ``widen``, new fields go last."""
     return _combine(stored, incoming.toNullable(), widen, "")

@@ -33,7 +33,7 @@ from tierhouse.storage import Folder, literal_path
 from tierhouse.tables.commits import Change, Pending, Stamp, Written
 from tierhouse.tables.layout import Layout, without
 from tierhouse.tables.loads import FILE_PATH_SQL, LOAD, DataFile, Load, replaced_files
-from tierhouse.tables.schema_rules import schema_after_write
+from tierhouse.tables.schema_rules import column_names, schema_after_write
 from tierhouse.tables.versions import HISTORY_SCHEMA, AuditTrail, Batch, Version
 
 log = logging.getLogger(__name__)
@@ -186,11 +186,12 @@ class Table:
         :param labels: free text to keep in the history.
         :param parquet_options: options of Spark's Parquet writer, such as ``compression``.
         """
+        mode = mode.lower()
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
         if replace_schema and mode != "overwrite":
             raise ValueError("only an overwrite can replace the schema")
-        folders = (partition_by,) if isinstance(partition_by, str) else tuple(partition_by or ())
+        folders = column_names(rows.schema, partition_by or ())
         operation = mode if mode in ("append", "overwrite") else "create"
 
         def layout_after(latest: Version | None) -> Layout | None:
@@ -200,7 +201,7 @@ class Table:
                 return None
             if operation == "create":
                 raise TableExists(f"{self.path} already holds a table")
-            if folders and folders != latest.layout.partition_by:
+            if folders and column_names(latest.layout.schema, folders) != latest.layout.partition_by:
                 raise SchemaMismatch(f"{self.path} is partitioned by {list(latest.layout.partition_by)}")
             return replace(latest.layout, schema=schema_after_write(latest.layout.schema, rows.schema, merge_schema))
 

@@ -15,6 +15,7 @@ from tierhouse.tables.commits import Change, Pending, Stamp, Written
 from tierhouse.tables.layout import FILE, FILE_SIZE, ROW
 from tierhouse.tables.loads import DataFile, Load, without_files, without_loads
 from tierhouse.tables.rewrites import require_same_layout, until_no_conflict
+from tierhouse.tables.schema_rules import column_names
 from tierhouse.tables.table import Table
 from tierhouse.tables.versions import Version
 
@@ -79,20 +80,20 @@ def cluster(
     What an earlier run clustered on the same columns is left alone if it takes ``settled_bytes`` or
     more. Regular runs on a large table therefore cost about as much as its new data.
     """
-    columns = (columns,) if isinstance(columns, str) else tuple(columns)
 
     def attempt() -> Version | None:
         base = table.latest_or_warn("clustering")
         if base is None:
             return None
+        names = column_names(base.layout.schema, columns)
         usable = set(base.layout.schema.names) - set(base.layout.partition_by)
-        if not columns or not usable.issuperset(columns):
-            raise SchemaMismatch(f"{table.path} can be clustered on {sorted(usable)}, not on {list(columns)}")
-        unsettled = [load for load in base.loads if load.clustered_by != columns or load.size < settled_bytes]
+        if not names or not usable.issuperset(names):
+            raise SchemaMismatch(f"{table.path} can be clustered on {sorted(usable)}, not on {list(names)}")
+        unsettled = [load for load in base.loads if load.clustered_by != names or load.size < settled_bytes]
         if not unsettled:
             return None
         files = max(min_files, _files_for(sum(load.size for load in unsettled), target_file_bytes))
-        written = _write_in_z_order(table, base, unsettled, columns, files)
+        written = _write_in_z_order(table, base, unsettled, names, files)
         return _swap_in(table, "cluster", base, written, lambda loads: without_loads(loads, unsettled), at)
 
     return until_no_conflict(attempt)
