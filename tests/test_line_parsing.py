@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from tests import by_hand
 from tests.odd_tables import CSV_FILES, JSON_FILES
 from tests.support import assert_rows
-from tierhouse.functions.csv_fields import is_blank, parse_csv_line, split_fields
+from tierhouse.functions.csv_fields import is_blank, split_fields
 from tierhouse.functions.json_members import parse_json_object
 from tierhouse.operators.inference import infer_csv_types, infer_json_types
+from tierhouse.operators.records import RECORD, with_csv_record
 from tierhouse.plans.employees import EMPLOYEE_SCHEMA
 from tierhouse.plans.events import EVENT_SCHEMA
 
@@ -30,6 +31,11 @@ def parsed(frame, lines, function) -> dict:
     return {row.line: row.asDict(recursive=True)["value"] for row in rows.collect()}
 
 
+def csv_records(frame, lines, schema) -> dict:
+    rows = with_csv_record(frame([(line,) for line in lines], "line string"), "line", schema)
+    return {row.line: row.asDict(recursive=True)[RECORD] for row in rows.collect()}
+
+
 @pytest.mark.parametrize("delimiter", [",", "|"])
 def test_fields_split_as_a_strict_reader_splits_them(frame, delimiter):
     choose = random.Random(1)
@@ -54,7 +60,7 @@ def test_a_line_fits_only_if_every_value_is_plain(frame):
 
     schema = StructType.fromDDL(EMPLOYEE_SCHEMA)
     lines = [line for file in CSV_FILES.values() for line in file]
-    assert parsed(frame, lines, lambda line: parse_csv_line(line, schema)) == {line: by_rule(line) for line in lines}
+    assert csv_records(frame, lines, schema) == {line: by_rule(line) for line in lines}
 
 
 def test_csv_values_of_other_types(frame):
@@ -64,7 +70,7 @@ def test_csv_values_of_other_types(frame):
         ",,,": dict.fromkeys(schema.names),
         **dict.fromkeys(["1000,,,", ",NaN,,", ",1d,,", ",,2024-2-1,", ",,,perhaps"]),
     }
-    assert parsed(frame, cases, lambda line: parse_csv_line(line, schema)) == cases
+    assert csv_records(frame, cases, schema) == cases
 
 
 def test_only_spaces_and_tabs_are_blank(frame):

@@ -139,6 +139,7 @@ def test_starting_at_the_latest_position_skips_the_backlog_once(begin, tmp_path)
     deliver(0)
     running = topics.raw_message_feed(run).start("100 milliseconds")
     try:
+        assert_rows(topics.stored_offsets(run), [])
         deliver(1)
         running.processAllAvailable()
     finally:
@@ -150,6 +151,23 @@ def test_starting_at_the_latest_position_skips_the_backlog_once(begin, tmp_path)
         topics.raw_message_feed(begin(source=broker("middle")))
 
 
+@pytest.mark.parametrize(
+    "job, place",
+    [
+        (topics.user_event_feed, ("silver", topics.USER_EVENTS)),
+        (topics.transaction_feed, ("silver", topics.TRANSACTIONS)),
+        (topics.hourly_event_feed, ("gold", topics.HOURLY_EVENTS)),
+    ],
+)
+def test_a_feed_that_skipped_its_backlog_goes_on_from_an_empty_table(begin, tmp_path, job, place):
+    run = begin(source=broker("latest"))
+    for stored, (event, payment) in enumerate(zip([YEARS_LATE, VIEW], PAYMENTS)):
+        arrived = messages("user_events", [event], stored) + messages("transactions", [payment], stored)
+        write_parquet(tmp_path / "inbox" / f"{stored}.parquet", arrived, MESSAGE_SCHEMA)
+        job(run).drain()
+        assert run.table(*place).read().count() == stored
+
+
 def test_each_distinct_event_reaches_silver_once(begin, feed):
     run = begin(source=broker())
     feed(run, topics.user_event_feed, MESSAGE_SCHEMA, *(messages("user_events", batch) for batch in USER_EVENTS))

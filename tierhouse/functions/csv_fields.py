@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType, StructType
 
-from tierhouse.functions.columns import all_of, let
+from tierhouse.functions.columns import all_of
 from tierhouse.functions.dates import parse_date
 
 INTEGER = r"\A[+-]?\d++\z"
@@ -43,24 +43,16 @@ def parse_value(text: Column, data_type: DataType) -> Column:
     return text if isinstance(data_type, StringType) else text.try_cast(data_type)
 
 
-def parse_csv_line(line: Column, schema: StructType, delimiter: str = ",") -> Column:
-    """The line as a struct of ``schema``, by field position, or null if it does not fit.
+def parse_fields(fields: Column, schema: StructType) -> Column:
+    """The fields as a struct of ``schema``, by position. Nothing is trimmed."""
+    return F.struct(*(parse_value(F.get(fields, index), c.dataType).alias(c.name) for index, c in enumerate(schema)))
 
-    It fits if it has exactly that many well-formed fields and each is empty or a plain value of its
-    type. Empty fields are null and nothing is trimmed.
-    """
 
-    def from_fields(fields: Column) -> Column:
-        texts = {column.name: F.get(fields, index) for index, column in enumerate(schema)}
-        values = F.struct(*(parse_value(texts[c.name], c.dataType).alias(c.name) for c in schema))
-        converted = [c.name for c in schema if not isinstance(c.dataType, StringType)]
-
-        def if_nothing_lost(row: Column) -> Column:
-            return F.when(all_of(texts[name].isNull() | row[name].isNotNull() for name in converted), row)
-
-        return F.when(F.size(fields) == len(schema), let(values, if_nothing_lost))
-
-    return let(split_fields(line, delimiter), from_fields)
+def nothing_lost(fields: Column, values: Column, schema: StructType) -> Column:
+    """Whether there is one field per column, and each is empty or became one of the parsed ``values``."""
+    converted = [(index, c.name) for index, c in enumerate(schema) if not isinstance(c.dataType, StringType)]
+    kept = all_of(F.get(fields, index).isNull() | values[name].isNotNull() for index, name in converted)
+    return (F.size(fields) == len(schema)) & kept
 
 
 def _unquoted(field: Column) -> Column:

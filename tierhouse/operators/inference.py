@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import let, quoted
+from tierhouse.functions.columns import quoted
 from tierhouse.functions.csv_fields import DECIMAL, INTEGER, split_fields
 from tierhouse.functions.dates import parse_date
 from tierhouse.functions.json_members import ANY_MEMBERS, kind_of_type, whole_object
@@ -25,11 +25,9 @@ def infer_csv_types(lines: DataFrame, columns: Sequence[str], delimiter: str = "
     Lines are counted by the types of their fields, which leaves a few rows per file however long it
     is. The header is then taken off the count of the group that holds the first line.
     """
-    kinds = let(
-        split_fields(F.col("line_text"), delimiter),
-        lambda fields: F.when(F.size(fields) == len(columns), F.transform(fields, _csv_kind)),
-    )
-    patterns = lines.groupBy("file_name", kinds.alias("kinds")).agg(
+    split = lines.withColumn("fields", split_fields(F.col("line_text"), delimiter))
+    kinds = F.array(*(_csv_kind(F.get("fields", index)) for index in range(len(columns))))
+    patterns = split.groupBy("file_name", F.when(F.size("fields") == len(columns), kinds).alias("kinds")).agg(
         F.count("*").alias("lines"), F.min("line_no").alias("first_line")
     )
     has_header = F.col("first_line") == F.min("first_line").over(Window.partitionBy("file_name"))
@@ -76,7 +74,8 @@ def _members_of_examples(objects: DataFrame) -> DataFrame:
 
 
 def _csv_kind(text: Column) -> Column:
-    whole = F.when(text.try_cast("int").isNotNull(), "int").when(text.try_cast("bigint").isNotNull(), "bigint")
+    value = text.try_cast("bigint")
+    whole = F.when(value.between(-(2**31), 2**31 - 1), "int").when(value.isNotNull(), "bigint")
     number = F.coalesce(F.when(text.rlike(INTEGER), whole), F.lit("double"))
     is_date = parse_date(text).isNotNull()
     return F.when(text.rlike(DECIMAL), number).when(is_date, "date").when(text.isNotNull(), "string")

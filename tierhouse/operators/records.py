@@ -2,6 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tierhouse.functions.csv_fields import nothing_lost, parse_fields, split_fields
+from tierhouse.functions.json_members import parse_json_object
 
 RECORD = "__record"
 
@@ -11,9 +15,21 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def with_record(lines: DataFrame, parsed: Column) -> DataFrame:
-    """Attach each line's parsed struct as ``RECORD``, which is null for a bad line."""
-    return computed_once(lines, RECORD, parsed)
+def with_csv_record(lines: DataFrame, text: str, schema: StructType, delimiter: str = ",") -> DataFrame:
+    """Add ``RECORD``: the column ``text`` as a struct of ``schema``, or null if it does not fit.
+
+    It fits if it has exactly that many well-formed fields and each is empty or a plain value of its type.
+    """
+    fields, values = F.col("__fields"), F.col("__values")
+    split = lines.withColumn("__fields", split_fields(F.col(text), delimiter))
+    typed = split.withColumn("__values", parse_fields(fields, schema))
+    record = F.when(nothing_lost(fields, values, schema), values)
+    return computed_once(typed, RECORD, record).drop("__fields", "__values")
+
+
+def with_json_record(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Add ``RECORD``: the column ``text`` as a struct of ``schema``, or null unless it is one complete object."""
+    return computed_once(lines, RECORD, parse_json_object(F.col(text), schema))
 
 
 def accepted(records: DataFrame) -> DataFrame:

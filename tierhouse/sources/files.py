@@ -15,10 +15,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tierhouse.errors import ConfigError
 from tierhouse.functions.columns import all_quoted, quoted, with_distinct_names
-from tierhouse.functions.csv_fields import is_blank, parse_csv_line
-from tierhouse.functions.json_members import parse_json_object
+from tierhouse.functions.csv_fields import is_blank
 from tierhouse.operators.inference import infer_csv_types, infer_json_types
-from tierhouse.operators.records import accepted, computed_once, with_record
+from tierhouse.operators.records import accepted, computed_once, with_csv_record, with_json_record
 from tierhouse.sources.literals import as_struct
 
 MALFORMED = "_corrupt_record"
@@ -90,12 +89,12 @@ class FileSource:
     def records(
         self, spark: SparkSession, schema: StructType | str, *, streaming: bool = False, ordered: bool = False
     ) -> DataFrame:
-        """What ``lines`` gives, with each line's values under the schema attached by ``with_record``."""
+        """What ``lines`` gives, and each line's values as the struct ``RECORD``, which is null for a bad line."""
         schema = as_struct(schema)
         lines = self.lines(spark, streaming=streaming, ordered=ordered, header=self.delimiter.join(schema.names))
         if self.format == "csv":
-            return with_record(lines, parse_csv_line(F.col("line_text"), schema, self.delimiter))
-        return with_record(lines, parse_json_object(F.col("line_text"), schema))
+            return with_csv_record(lines, "line_text", schema, self.delimiter)
+        return with_json_record(lines, "line_text", schema)
 
     def lines(
         self, spark: SparkSession, *, streaming: bool = False, ordered: bool = False, header: str | None = None

@@ -48,11 +48,13 @@ class StreamJob:
         return self._launch(self.sink, processingTime=interval)
 
     def _position(self) -> None:
+        """A skipped backlog reaches the sink as batches without rows, so its tables exist from then on."""
         progress = Folder.at(self.stream.sparkSession, self.checkpoint)
-        if self.skips_backlog and not progress.exists(_POSITIONED):
-            self._launch(lambda rows, batch: None, availableNow=True).awaitTermination()
-        if not progress.exists(_POSITIONED):
-            progress.write_once(_POSITIONED, "")
+        if progress.exists(_POSITIONED):
+            return
+        if self.skips_backlog:
+            self._launch(lambda rows, batch: self.sink(rows.limit(0), batch), availableNow=True).awaitTermination()
+        progress.write_once(_POSITIONED, "")
 
     def _launch(self, sink: Sink, **trigger) -> StreamingQuery:
         context = self.stream.sparkSession.sparkContext

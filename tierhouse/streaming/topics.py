@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import start_of_hour
-from tierhouse.functions.json_members import parse_json_object
-from tierhouse.operators.records import accepted, with_record
+from tierhouse.operators.records import accepted, with_json_record
 from tierhouse.operators.summaries import distinct_sketch
 from tierhouse.plans import events
 from tierhouse.plans.job import Run
@@ -101,7 +100,7 @@ def _messages(run: Run) -> DataFrame:
 def _payloads(run: Run, topic: str, schema: str) -> DataFrame:
     """The members of a topic's payloads that are complete JSON objects, and their place in the log."""
     members = as_struct(schema)
-    parsed = with_record(_messages(run).where(F.col("topic") == topic), parse_json_object(F.col("payload"), members))
+    parsed = with_json_record(_messages(run).where(F.col("topic") == topic), "payload", members)
     return accepted(parsed).select(*members.names, *ARRIVAL_ORDER)
 
 
