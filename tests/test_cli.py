@@ -1,4 +1,6 @@
 import shlex
+import subprocess
+import sys
 from collections.abc import Callable
 from pathlib import Path
 
@@ -108,3 +110,14 @@ def test_the_quick_start(command, tmp_path):
     (tmp_path / "job.yaml").write_text(shipped.read_text().replace("../lake", "lake"))
     assert "verified silver/employees: 4 rows" in command("daily")
     assert "Research 2 75500.0 82000 1" in command("report department-ranking")
+
+
+def test_a_process_removes_its_own_scratch_data_and_nothing_else(tmp_path):
+    scratch = tmp_path / "scratch"
+    write_lines(scratch / "tierhouse-of-another-run" / "rows.txt", "kept")
+    write_lines(tmp_path / "rises" / "rises.json", '{"rise":1000}')
+    (tmp_path / "job.yaml").write_text(f"{JOB}spark: {{master: local, config: {{spark.checkpoint.dir: '{scratch}'}}}}")
+    line = [sys.executable, "-m", "tierhouse", "infer", "rises", "--config", tmp_path / "job.yaml"]
+    done = subprocess.run(line, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300, check=True)
+    assert "bigint" in done.stdout
+    assert [path.name for path in scratch.rglob("*") if path.is_file()] == ["rows.txt"]

@@ -157,7 +157,7 @@ def test_intermediate_rows_go_to_the_shared_folder_and_are_removed(spark):
     shared = Folder.at(spark, spark.conf.get("spark.checkpoint.dir"))
     with stage(spark.range(5), total=F.sum("id")) as staged:
         assert (staged.count, staged.measures, staged.rows.count()) == (5, {"total": 10}, 5)
-        assert staged.folder in shared.children()
+        assert any(staged.folder in own.children() for own in shared.children())
     assert not staged.folder.exists()
 
 

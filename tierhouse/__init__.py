@@ -1,6 +1,8 @@
 """Bronze, silver and gold tables on plain Parquet, built and maintained by Spark jobs."""
 
 from tierhouse.config import Config
+from tierhouse.operators.latest import latest_per_key
+from tierhouse.operators.merge_rows import conflicting_keys
 from tierhouse.plans.adhoc import run_sql
 from tierhouse.plans.job import Job, Run
 from tierhouse.session import open_session
@@ -17,6 +19,8 @@ __all__ = [
     "Table",
     "cluster",
     "compact",
+    "conflicting_keys",
+    "latest_per_key",
     "literal_rows",
     "merge",
     "open_session",

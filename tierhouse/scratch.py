@@ -1,25 +1,45 @@
 """Intermediate data, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import atexit
 import functools
+import logging
 import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.errors import ConfigError
 from tierhouse.storage import Folder, literal_path
 
+log = logging.getLogger(__name__)
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tierhouse-", ignore_cleanup_errors=True)
 
 
+@functools.cache
+def _own_folder(shared: Folder) -> Folder:
+    """A new folder for this process's scratch data. It is removed when the process ends."""
+    own = shared.fresh("tierhouse-")
+
+    @atexit.register
+    def remove() -> None:
+        try:
+            own.discard()
+        except (Py4JError, OSError):
+            log.warning("Could not remove the scratch folder %s", own.uri)
+
+    return own
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder that every executor can reach and that outlives any of them."""
+    """A new folder that every executor can reach and that outlives any of them, though not this process."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -27,7 +47,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(f"file:{_local_folder().name}")
         shared = context.getCheckpointDir()
-    return Folder.at(spark, shared).fresh("tierhouse-")
+    return _own_folder(Folder.at(spark, shared)).fresh("scratch-")
 
 
 @dataclass(frozen=True)
