@@ -1,6 +1,7 @@
 """Writers that meet at one table, and tasks that are lost halfway."""
 
 from collections.abc import Callable
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, data_files
 from tierhouse import Table, cluster, compact, merge, vacuum
-from tierhouse.errors import SchemaMismatch, TableExists, WriteConflict
+from tierhouse.errors import ConfigError, SchemaMismatch, TableExists, WriteConflict
 from tierhouse.parallel import side_by_side
-from tierhouse.scratch import stage
+from tierhouse.scratch import scratch_folder, stage
 from tierhouse.storage import Folder
 from tierhouse.tables import Batch, Totals, accumulate
 
@@ -161,6 +162,12 @@ def test_intermediate_rows_go_to_the_shared_folder_and_are_removed(spark):
     assert not staged.folder.exists()
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_only_folders_of_this_run_can_be_removed(spark, tmp_path):
     given = Folder.at(spark, tmp_path)
     own = given.fresh("own-").create()

@@ -26,8 +26,8 @@ def infer_csv_types(lines: DataFrame, columns: Sequence[str], delimiter: str = "
     is. The header is then taken off the count of the group that holds the first line.
     """
     split = lines.withColumn("fields", split_fields(F.col("line_text"), delimiter))
-    kinds = F.array(*(_csv_kind(F.get("fields", index)) for index in range(len(columns))))
-    patterns = split.groupBy("file_name", F.when(F.size("fields") == len(columns), kinds).alias("kinds")).agg(
+    kinds = F.when(F.size("fields") == len(columns), F.transform("fields", _csv_kind))
+    patterns = split.groupBy("file_name", kinds.alias("kinds")).agg(
         F.count("*").alias("lines"), F.min("line_no").alias("first_line")
     )
     has_header = F.col("first_line") == F.min("first_line").over(Window.partitionBy("file_name"))

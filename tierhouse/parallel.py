@@ -2,18 +2,14 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 MAX_THREADS = 8
 
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """``action`` of each item, in the items' order. All of them finish before the first error is raised."""
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -5,11 +5,12 @@ import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
@@ -79,11 +80,12 @@ class Database:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", **self.properties}
 
     def _integer_primary_key(self, spark: SparkSession) -> str | None:
+        """The primary key's first column if it holds integers; None also if the database cannot tell."""
         if not re.fullmatch(r"\w+(\.\w+)?", self.table):
             return None
         columns = spark.read.jdbc(self.url, self.table, properties=self._options).schema
         integers = {column.name for column in columns if isinstance(column.dataType, IntegralType)}
-        with self._connection(spark) as connection:
+        with suppress(Py4JJavaError), self._connection(spark) as connection:
             catalog = connection.getMetaData()
             stored_as = self.table.upper() if catalog.storesUpperCaseIdentifiers() else self.table
             schema, _, name = stored_as.rpartition(".")
