@@ -4,6 +4,7 @@ import atexit
 import functools
 import logging
 import tempfile
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -17,6 +18,8 @@ from tierhouse.storage import Folder, literal_path
 
 log = logging.getLogger(__name__)
 
+_choosing_folder = threading.Lock()
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -40,14 +43,18 @@ def _own_folder(shared: Folder) -> Folder:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder that every executor can reach and that outlives any of them, though not this process."""
+    with _choosing_folder:
+        return _own_folder(Folder.at(spark, _shared_path(spark))).fresh("scratch-")
+
+
+def _shared_path(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(f"file:{_local_folder().name}")
-        shared = context.getCheckpointDir()
-    return _own_folder(Folder.at(spark, shared)).fresh("scratch-")
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if not context.master.startswith("local"):
+        raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(f"file:{_local_folder().name}")
+    return context.getCheckpointDir()
 
 
 @dataclass(frozen=True)
