@@ -2,8 +2,9 @@
 
 This is multiple-instance learning. A logistic model scores each sentence by its words and their
 prefixes, which stand in for stems in any language. A document is toxic if any sentence is, so its
-score is the noisy-or ``1 - (1 - leak) * product(1 - sentence score)``. The leak accounts for labels
-that no sentence explains, so that length alone does not make a document look toxic.
+score is the noisy-or ``1 - (1 - leak) * product(1 - sentence score)``. A sentence without a telling
+word scores exactly 0, and the leak accounts for labels that no sentence explains, so length alone
+never makes a document look toxic.
 """
 
 from collections.abc import Iterator
@@ -21,10 +22,10 @@ from tierhouse.llm.tasks import Batches, Columns, chunks, map_batches
 from tierhouse.llm.words import Words, letter_or_digit
 from tierhouse.scratch import stage
 
-PREFIX_BYTES = range(3, 10)
+PREFIX_BYTES = range(3, 12)
 OFFENDING_SCORE = 0.5
 
-_FIRST_LOGIT = -6.0
+_PLAIN_LOGIT = -6.0
 _SENTENCE_MARKS = byte_set(b".!?")
 
 
@@ -39,18 +40,17 @@ class Training:
     max_documents: int = 20_000
     max_bytes: int = 2**26
     max_features: int = 2000
-    l1: float = 0.3
+    l1: float = 0.5
     steps: int = 600
     learning_rate: float = 0.2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature hashes with their weights, and the logits of a plain sentence and of the leak."""
+    """Feature hashes with their weights, and the logit of the leak."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -62,12 +62,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """
     with stage(_sample(docs, labels, training), toxic=F.sum("toxic")) as sample:
         if not sample.measures["toxic"]:
-            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf, -np.inf)
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
         features = _screen(sample.rows, sample.measures["toxic"] / (sample.count + 1), training.max_features)
-        schema = "text_hash bigint, toxic int, n_sentences int, sentences array<int>, features array<int>"
+        schema = "text_hash bigint, toxic int, sentences array<int>, features array<int>"
         bags = map_batches(sample.rows, _bags, schema, features=features).toArrow().sort_by("text_hash")
-    weights, bias, leak = _fit(bags.combine_chunks().to_batches()[0], len(features), training)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
+    weights, leak = _fit(bags.combine_chunks().to_batches()[0], len(features), training)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -169,44 +169,49 @@ def _bags(batches: Batches, features: np.ndarray) -> Iterator[Columns]:
         sentence, feature = sentences.occurrences(features)
         offsets = np.searchsorted(sentence, sentences.per_text)
         within = sentence - sentences.per_text[sentences.texts[sentence]]
-        sizes = np.diff(sentences.per_text)
-        yield chunk["text_hash"], chunk["toxic"], sizes, lists(within, offsets), lists(feature, offsets)
+        yield chunk["text_hash"], chunk["toxic"], lists(within, offsets), lists(feature, offsets)
 
 
-def _fit(bags: pa.RecordBatch, n_features: int, training: Training) -> tuple[np.ndarray, float, float]:
+def _fit(bags: pa.RecordBatch, n_features: int, training: Training) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the document labels with Adam, keeping the weights at or above zero.
 
     A sentence's hazard is ``-log(1 - score)``, so a document's hazards add up under the noisy-or.
-    Sentences without a feature all have the same hazard and are only counted.
     """
     toxic, feature = bags["toxic"].to_numpy() == 1, bags["features"].flatten().to_numpy()
     documents = owners(bags["features"].offsets.to_numpy())
     bounds = runs(documents, bags["sentences"].flatten().to_numpy())
     sentence, document = owners(bounds), documents[bounds[:-1]]
-    plain = bags["n_sentences"].to_numpy() - np.bincount(document, minlength=len(bags))
 
-    parameters = np.concatenate((np.zeros(n_features), [_FIRST_LOGIT, _FIRST_LOGIT]))
+    parameters = np.append(np.zeros(n_features), _PLAIN_LOGIT)
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, training.steps + 1):
-        weights, (bias, leak) = parameters[:-2], parameters[-2:]
-        hazards = _hazard(bias + np.bincount(sentence, weights[feature]))
-        totals = _hazard(leak) + plain * _hazard(bias) + np.bincount(document, hazards, len(bags))
+        weights, leak = parameters[:-1], parameters[-1]
+        evidence = np.bincount(sentence, weights[feature])
+        totals = _softplus(leak) + np.bincount(document, _hazards(evidence), len(bags))
         pull = np.where(toxic, -np.exp(-totals) / _chance(totals), 1.0)
-        per_sentence = pull[document] * _chance(hazards)
-        on_bias = per_sentence.sum() + (pull * plain).sum() * _chance(_hazard(bias))
+        per_sentence = pull[document] * _logistic(_PLAIN_LOGIT + evidence)
         on_weights = np.bincount(feature, per_sentence[sentence], n_features) + training.l1
-        gradient = np.concatenate((on_weights, [on_bias, pull.sum() * _chance(_hazard(leak))]))
+        gradient = np.append(on_weights, pull.sum() * _logistic(leak))
 
         mean += 0.1 * (gradient - mean)
         variance += 0.02 * (gradient**2 - variance)
         direction = (mean / (1 - 0.9**step)) / (np.sqrt(variance / (1 - 0.98**step)) + 1e-3)
         parameters -= training.learning_rate * min(1, 4 * (1 - step / training.steps)) * direction
         np.maximum(weights, 0, out=weights)
-    return parameters[:-2], float(parameters[-2]), float(parameters[-1])
+    return parameters[:-1], float(parameters[-1])
 
 
-def _hazard(logits: np.ndarray | float) -> np.ndarray:
-    return np.logaddexp(0, logits)
+def _softplus(logits: np.ndarray | float) -> np.ndarray:
+    return np.maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits)))
+
+
+def _logistic(logits: np.ndarray | float) -> np.ndarray:
+    return 1 / (1 + np.exp(-logits))
+
+
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """Those of the logistic model, less that of a sentence without evidence."""
+    return _softplus(_PLAIN_LOGIT + evidence) - _softplus(_PLAIN_LOGIT)
 
 
 def _chance(hazards: np.ndarray) -> np.ndarray:
@@ -218,12 +223,12 @@ def _score(batches: Batches, model: ToxicityModel) -> Iterator[Columns]:
         sentences = _Sentences(chunk["text"])
         texts = sentences.texts
         sentence, feature = sentences.occurrences(model.features)
-        hazards = _hazard(model.bias + np.bincount(sentence, model.weights[feature], len(texts)))
-        scores = _chance(_hazard(model.leak) + np.bincount(texts, hazards, len(chunk)))
+        hazards = _hazards(np.bincount(sentence, model.weights[feature], len(texts)))
+        scores = _chance(_softplus(model.leak) + np.bincount(texts, hazards, len(chunk)))
 
         own, highest = _chance(hazards), np.zeros(len(chunk))
         np.maximum.at(highest, texts, own)
-        stands_out = (own >= np.minimum(highest[texts], OFFENDING_SCORE)) & (hazards > _hazard(model.bias))
+        stands_out = (own >= np.minimum(highest[texts], OFFENDING_SCORE)) & (hazards > 0)
         blamed = np.flatnonzero(stands_out & (scores[texts] >= OFFENDING_SCORE))
         starts, ends = sentences.spans(blamed)
         sources = {text: chunk["text"][text].as_py() for text in set(texts[blamed].tolist())}
