@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from tierhouse.errors import ConfigError
 from tierhouse.llm.arrays import lists, merged, offsets_of, ranges
+from tierhouse.llm.bloom import BloomFilter
 from tierhouse.llm.documents import KEY_TYPE, keyed, without
 from tierhouse.llm.tasks import Batches, Columns, chunks, map_batches
 from tierhouse.llm.words import Words, letter_or_digit, sequence_hashes
 from tierhouse.scratch import stage
 
 FILTER_BITS_PER_SEED = 256
-MAX_FILTER_BITS = 2**28
 
-_PROBE_SHIFTS = (0, 18, 36)
 _SEEDS = "seeds array<struct<seed: bigint, place: int>>"
 
 
@@ -90,7 +89,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     seeded = map_batches(tests, _seed_items, f"item {KEY_TYPE}, item_words array<bigint>, {_SEEDS}", overlap=overlap)
     with stage(seeded, seeds=F.sum(F.size("seeds"))) as items:
         item_seeds = items.rows.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
-        bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, items.measures["seeds"] or 0))
+        known = BloomFilter.of(item_seeds, F.col("seed"), FILTER_BITS_PER_SEED * (items.measures["seeds"] or 0))
+        bloom = docs.sparkSession.sparkContext.broadcast(known)
         schema = f"key {KEY_TYPE}, region int, words array<bigint>, starts array<int>, ends array<int>, {_SEEDS}"
         with stage(map_batches(keyed(docs), _suspect_regions, schema, overlap=overlap, bloom=bloom)) as regions:
             hits = regions.rows.select("key", "region", F.inline("seeds")).join(item_seeds, "seed")
@@ -124,27 +124,14 @@ def _verified(aligned: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _bloom_filter(seeds: DataFrame, count: int) -> np.ndarray:
-    bits = min(2 ** (FILTER_BITS_PER_SEED * max(count, 1)).bit_length(), MAX_FILTER_BITS)
-    probes = F.array(*(F.shiftrightunsigned("seed", shift).bitwiseAND(bits - 1) for shift in _PROBE_SHIFTS))
-    places = seeds.select(F.explode(probes).alias("bit")).groupBy(F.shiftright("bit", 6).alias("place"))
-    filled = places.agg(F.expr("bit_or(shiftleft(1L, int(bit & 63))) AS bits")).toArrow()
-    bloom = np.zeros(bits // 64, np.uint64)
-    bloom[filled["place"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return bloom
-
-
-def _seeds(words: Words, overlap: Overlap, bloom: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(words: Words, overlap: Overlap, bloom: BloomFilter | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The seeds of all masks that fit within a text and pass the filter, and their first words, in order of those."""
     all_seeds, all_places = [], []
     for steps in overlap.steps:
-        places = np.flatnonzero(words.remaining > steps[-1])
-        seeds = sequence_hashes(words.hashes, steps)[places]
-        for shift in _PROBE_SHIFTS if bloom is not None else ():
-            bits = seeds >> shift & (64 * len(bloom) - 1)
-            passing = np.flatnonzero(bloom.take((bits >> 6).view(np.int64)) >> (bits & 63) & 1 == 1)
-            seeds, places = seeds[passing], places[passing]
-        all_seeds.append(seeds)
+        seeds = sequence_hashes(words.hashes, steps)
+        places = bloom.passing(seeds) if bloom else np.arange(len(seeds))
+        places = places[places + steps[-1] < words.offsets[words.texts[places] + 1]]
+        all_seeds.append(seeds[places])
         all_places.append(places)
     places = np.concatenate(all_places)
     order = np.argsort(places, kind="stable")

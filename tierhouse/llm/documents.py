@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.scratch import stage
+from tierhouse.llm.bloom import BloomFilter
+from tierhouse.scratch import Staged, stage
 
 KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
 BROADCAST_IDS = 4_000_000
+FILTER_BITS_PER_KEY = 16
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -26,11 +28,25 @@ def keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(document_key().alias("key"), whole_text().alias("text"), *more)
 
 
-def without(docs: DataFrame, unwanted: DataFrame, *, once: bool = False) -> DataFrame:
-    """The rows, with all their columns, whose ``key`` is not unwanted. With ``once``, one row per key."""
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    rows = rows.join(unwanted.select("key"), "key", "left_anti")
-    return (rows.dropDuplicates(["key"]) if once else rows).select("row.*")
+def may_be_among(keys: Staged, column: str = "key") -> Column:
+    """True where the column holds one of the staged rows' values of it, and for few other values."""
+    bloom = BloomFilter.of(keys.rows, F.xxhash64(column), FILTER_BITS_PER_KEY * keys.count)
+    return bloom.may_hold(keys.rows.sparkSession, F.xxhash64(column))
+
+
+def without(docs: DataFrame, unwanted: DataFrame, once: DataFrame | None = None) -> DataFrame:
+    """The rows, with all their columns, whose ``key`` is not unwanted; of a key listed in ``once``, a single row.
+
+    Rows that are certainly in neither list go by without a shuffle.
+    """
+    listed = unwanted.selectExpr("key", "false AS once")
+    listed = stage((listed if once is None else listed.union(once.selectExpr("key", "true"))).distinct())
+    rows, suspect = docs.select(document_key().alias("key"), F.struct("*").alias("row")), may_be_among(listed)
+    looked_up = rows.where(suspect).join(listed.rows, "key", "left")
+    kept = rows.where(~suspect).union(looked_up.where("once IS NULL").drop("once"))
+    if once is not None:
+        kept = kept.union(looked_up.where("once").drop("once").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

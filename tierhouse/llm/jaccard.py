@@ -50,7 +50,8 @@ def similarity_classes(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each class of ``similarity_classes``: that with the least ``doc_id``."""
-    return without(docs, _classes(docs, similarity, PART_TEXTS).where("key != root"), once=True)
+    linked = _classes(docs, similarity, PART_TEXTS).where("n_links > 0")
+    return without(docs, linked.where("key != root"), once=linked.where("key = root"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), part_texts: int = PART_TEXTS) -> DataFrame:

@@ -47,11 +47,6 @@ class Words:
         """For each word, the number of its text."""
         return owners(self.offsets)
 
-    @functools.cached_property
-    def remaining(self) -> np.ndarray:
-        """For each word, how many words its text has from there on."""
-        return self.offsets[self.texts + 1] - np.arange(len(self.hashes))
-
     def characters_before(self, positions: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Turn positions in ``data`` into counts of code points from the start of the given texts."""
         trailing = np.flatnonzero((self.data & 0xC0) == 0x80)
