@@ -54,10 +54,18 @@ def test_a_day_of_an_operator(command):
     assert "nothing to do" in command("optimize silver/employees")
     assert "cluster" in command("history silver/employees --rows 1")
     assert "force" in command("vacuum silver/employees --retention-hours 1", status=1)
-    command("vacuum silver/employees --clock 2999-01-01")
+    assert "silver/employees: removed" in command("vacuum silver/employees --clock 2999-01-01")
     assert "VersionExpired" in command("read silver/employees --version 0", status=1)
 
 
+def test_a_clean_up_of_other_runs_data_says_that_it_freed_nothing(command, monkeypatch):
+    for _ in range(2):
+        command("ingest rises")
+    monkeypatch.setattr("tierhouse.storage._made_in_this_run", set())
+    printed = command("vacuum --clock 2999-01-01")
+    assert "bronze/rises/data/_load=0-" in printed and "bronze/rises: freed nothing; 1 paths" in printed
+
+
 def test_sources_can_be_inspected_and_ingested(command):
     assert "rise bigint" in command("infer rises")
     assert "bronze/rises: 1 rows" in command("ingest rises")

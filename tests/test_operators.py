@@ -11,7 +11,7 @@ from tests.support import assert_rows, plan_of, with_settings
 from tierhouse.operators.compare import changed_rows, stack
 from tierhouse.operators.latest import first_per_key, latest_per_key
 from tierhouse.operators.numbering import number_within_groups
-from tierhouse.operators.range_join import BUCKET, Between
+from tierhouse.operators.range_join import BUCKET, RangeBuckets
 from tierhouse.operators.ranges import even_ranges
 from tierhouse.operators.summaries import column_profile, percentiles, with_share_percent
 from tierhouse.plans.employees import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA
@@ -75,7 +75,7 @@ def test_ranges_hold_equally_many_values_of_any_type(spark, value):
 def test_each_value_meets_only_a_few_of_many_ranges(frame):
     limits = [n**4 for n in range(2001)]
     rules = frame([(low, high - 1) for low, high in zip(limits, limits[1:])], "low bigint, high bigint")
-    spans = Between("value", "low", "high").buckets(rules, 2000).spans(rules)
+    spans = RangeBuckets.fitted("value", "low", "high", rules, 2000).spans(rules)
     ranges_per_bucket = Counter(bucket for (bucket,) in spans.select(BUCKET).collect())
     assert max(ranges_per_bucket.values()) <= 2
     assert ranges_per_bucket.total() <= 2000 + 2048

@@ -17,14 +17,12 @@ from tierhouse.operators.summaries import column_profile
 from tierhouse.plans import changes, charts, events, incremental, ingest, receipts, refresh, reports
 from tierhouse.plans.adhoc import run_sql
 from tierhouse.plans.employees import CHANGE_SCHEMA
-from tierhouse.plans.job import Run
+from tierhouse.plans.job import LAYERS, Run
 from tierhouse.session import open_session
 from tierhouse.streaming import employees, landing, topics
 from tierhouse.tables import Table, compare_versions, merge, optimize, vacuum
 from tierhouse.tables.retention import RETENTION_HOURS
 
-LAYERS = ("bronze", "silver", "gold")
-
 JOBS = {"employees": refresh.full_refresh(), "events": events.EVENT_REFRESH, "receipts": receipts.RECEIPT_REFRESH}
 
 FEEDS = {
@@ -207,23 +205,34 @@ def _merge(run: Run, args: Arguments) -> None:
     print(merge(_table(run, args.table), source, args.on, dict(args.set), dict(args.insert)))
 
 
-@_command("optimize", _TABLE, _option("--z-order-by", nargs="+", metavar="COLUMN"))
+@_command(
+    "optimize",
+    _TABLE,
+    _option("--z-order-by", nargs="+", metavar="COLUMN"),
+    _option("--only-new", action="store_true", help="leave alone what was already clustered on these columns"),
+)
 def _optimize(run: Run, args: Arguments) -> None:
     """Compact a table's small files, or cluster it in Z-order."""
-    print(optimize(_table(run, args.table), args.z_order_by) or "nothing to do")
+    options = {"only_new": args.only_new} if args.z_order_by else {}
+    print(optimize(_table(run, args.table), args.z_order_by, **options) or "nothing to do")
 
 
 @_command(
     "vacuum",
-    _TABLE,
+    _option("table", nargs="?", help="a path, or a layer and a name; by default every table of the three layers"),
     _option("--retention-hours", type=float, default=RETENTION_HOURS),
     _option("--force", action="store_true", help="allow a retention below the default"),
 )
 def _vacuum(run: Run, args: Arguments) -> None:
-    """Expire old versions, and print the paths that are then safe to delete."""
-    if cleanup := vacuum(_table(run, args.table), args.retention_hours, now=run.clock, force=args.force):
-        for path in cleanup.reclaimable:
-            print(path)
+    """Expire old versions, and print the paths that are then safe to delete. Other runs' files are not deleted."""
+    for table in [_table(run, args.table)] if args.table else run.stored_tables().values():
+        if cleanup := vacuum(table, args.retention_hours, now=run.clock, force=args.force):
+            left = 0
+            for (path,) in cleanup.reclaimable.toLocalIterator():
+                print(path)
+                left += 1
+            freed = f"removed {cleanup.removed} paths" if cleanup.removed else "freed nothing"
+            print(f"{table.path}: {freed}; {left} paths that other runs wrote are yours to delete", file=sys.stderr)
 
 
 @_command("restore", _TABLE, _option("version", type=int))

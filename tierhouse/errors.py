@@ -41,10 +41,6 @@ class StaleBatch(TierhouseError):
     """The rows continue from a position that the table has since left."""
 
 
-class UnboundedMerge(TierhouseError):
-    """The merge would compare every row of a large source with every target row."""
-
-
 class AmbiguousMerge(TierhouseError):
     """Several source rows match one target row."""
 

@@ -2,7 +2,8 @@
 
 A small source is broadcast, and the target is then not shuffled at all. With a large source, the
 place where a target row is stored, such as its file, serves as a salt: however frequent a key is,
-no task meets more of its rows than one place holds.
+no task meets more of its rows than one place holds. A condition with alternatives is one join for
+each of them.
 """
 
 import re
@@ -11,18 +12,20 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from tierhouse.errors import SchemaMismatch
 from tierhouse.functions.columns import all_quoted, quoted
-from tierhouse.operators.range_join import RangeBuckets
+from tierhouse.operators.compare import stack
+from tierhouse.operators.conditions import Comparison
+from tierhouse.operators.range_join import BUCKET, RangeBuckets
 
 SOURCE_ROW = "__source_row"
 AMBIGUOUS = "__ambiguous"
 ACTION = "__action"
 
 _SALT = "__salt"
-_EQUALITY = re.compile(r"(target|source)\.`?(\w+)`?\s*=\s*(?!\1)(target|source)\.`?(\w+)`?")
+_PARTNER = "__partner"
 
 Assignments = Mapping[str, str | Column]
 
@@ -41,63 +44,79 @@ def compared_columns(condition: str, rows: DataFrame) -> list[str]:
     return all_quoted(name for name in rows.columns if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", text))
 
 
-def integer_keys(condition: str, target: StructType, source: StructType) -> dict[str, str]:
-    """The target's integer columns that must equal an integer column of the source, each with that column.
+@dataclass(frozen=True)
+class Route:
+    """A way to bring together rows that may match: equal ``keys``. Without any, every pair meets."""
 
-    Only a plain ``target.a = source.b AND ...`` gives any. In other conditions an equality may be optional.
-    """
-    terms = [_EQUALITY.fullmatch(term) for term in re.split(r"\s+and\s+", condition.strip(), flags=re.IGNORECASE)]
-    pairs = [term.group(2, 4) if term[1] == "target" else term.group(4, 2) for term in terms] if all(terms) else []
-    in_target, in_source = ({c.name for c in side if isinstance(c.dataType, IntegralType)} for side in (target, source))
-    return {key: partner for key, partner in pairs if key in in_target and partner in in_source}
+    keys: Sequence[Comparison] = ()
+    buckets: RangeBuckets | None = None
+
+    @classmethod
+    def through(cls, buckets: RangeBuckets) -> "Route":
+        return cls([Comparison(f"target.{BUCKET}", "=", f"source.{BUCKET}")], buckets)
+
+    def target(self, rows: DataFrame) -> DataFrame:
+        return (self.buckets.values(rows) if self.buckets else rows).alias("target")
+
+    def source(self, rows: DataFrame) -> DataFrame:
+        return (self.buckets.spans(rows) if self.buckets else rows).alias("source")
+
+    def on(self, condition: str, salted: bool) -> Column:
+        salt = [f"target.{_SALT} = source.{_SALT}"] if salted else []
+        return F.expr(" AND ".join([*map(str, self.keys), *salt, f"({condition}\n)"]))
+
+    def salted_source(self, target: DataFrame, source: DataFrame) -> DataFrame:
+        """Each source row once for every salt under which the target has its keys."""
+        names = [f"__key_{index}" for index in range(len(self.keys))]
+        salts = target.selectExpr(*(key.target for key in self.keys), _SALT).toDF(*names, _SALT).distinct()
+        same_keys = " AND ".join(str(key._replace(target=name)) for key, name in zip(self.keys, names))
+        return source.join(salts.hint("merge"), F.expr(same_keys)).drop(*names).alias("source")
 
 
 @dataclass(frozen=True)
 class MergeRules:
     """A merge's clauses, in SQL over the names ``target`` and ``source``.
 
-    The methods expect each source row to carry a unique number in ``SOURCE_ROW``, and each target
-    row its ``place``.
+    Every pair that meets the condition must lie on one of the ``routes``. The methods expect each
+    source row to carry a unique number in ``SOURCE_ROW``, and each target row its ``place``.
     """
 
-    condition: str | RangeBuckets
+    condition: str
+    routes: Sequence[Route]
     place: Sequence[str]
     update_set: Assignments = field(default_factory=dict)
     insert_values: Assignments = field(default_factory=dict)
     update_if: str | None = None
 
-    @property
-    def condition_sql(self) -> str:
-        return self.condition if isinstance(self.condition, str) else self.condition.condition
-
-    def joinable_source(self, source: DataFrame) -> DataFrame:
-        return source if isinstance(self.condition, str) else self.condition.spans(source)
-
-    def joinable_target(self, target: DataFrame) -> DataFrame:
-        return target if isinstance(self.condition, str) else self.condition.values(target)
-
     def matches(self, target: DataFrame, source: DataFrame, broadcast: bool) -> DataFrame:
         """Which ``SOURCE_ROW`` matches in which place of the target, and whether that match is ``AMBIGUOUS``.
 
         Only the compared columns are read. On each side, rows that the condition cannot tell apart
         are reduced to one before they are shuffled, so a frequent key does not produce all its pairs.
         """
-        source, target = self.joinable_source(source), self.joinable_target(target)
-        keys = source.groupBy(*compared_columns(self.condition_sql, source) or [SOURCE_ROW]).agg(
+        keys = source.groupBy(*compared_columns(self.condition, source) or [SOURCE_ROW]).agg(
             F.expr("count(*) AS __group_size"), F.expr(f"min({SOURCE_ROW}) AS __group")
         )
-        alike = [*compared_columns(self.condition_sql, target), *all_quoted(self.place)]
-        if broadcast:
-            keys = F.broadcast(keys)
-        else:
-            keys, target = keys.hint("merge"), target.select(*alike).distinct()
-        pairs = target.alias("target").join(keys.alias("source"), F.expr(self.condition_sql))
-        found = pairs.groupBy(*(f"target.{name}" for name in alike)).agg(
+        alike = [*compared_columns(self.condition, target), *all_quoted(self.place)]
+        pairs = stack(self.pairs(route, target.select(*alike), keys, broadcast) for route in self.routes)
+        found = pairs.groupBy(*alike).agg(
             F.expr(f"min(__group) AS {SOURCE_ROW}"),
             F.expr(f"max(__group_size) > 1 OR max(__group) > min(__group) AS {AMBIGUOUS}"),
         )
         return found.select(*all_quoted(self.place), SOURCE_ROW, AMBIGUOUS)
 
+    def pairs(self, route: Route, target: DataFrame, keys: DataFrame, broadcast: bool) -> DataFrame:
+        """The target's columns, with each group of source rows that matches them along the route."""
+        columns = [f"target.{name}" for name in all_quoted(target.columns)]
+        salted = bool(route.keys) and not broadcast
+        target = route.target(self._with_salt(target if route.keys and broadcast else target.distinct()))
+        keys = route.source(keys)
+        if broadcast:
+            keys = F.broadcast(keys)
+        elif salted:
+            keys = route.salted_source(target, keys).hint("merge")
+        return target.join(keys, route.on(self.condition, salted)).select(*columns, "__group", "__group_size")
+
     def updated(
         self, target: DataFrame, source: DataFrame, matches: DataFrame, schema: StructType, broadcast: bool
     ) -> DataFrame:
@@ -111,14 +130,23 @@ class MergeRules:
                 value = F.when(applies, values[column.name]).otherwise(value)
             columns.append(value)
 
-        source, target, condition = self.joinable_source(source), self.joinable_target(target), self.condition_sql
-        if broadcast:
-            source = F.broadcast(source)
+        if not broadcast:
+            source = source.join(self._with_salt(matches).select(SOURCE_ROW, _SALT).distinct(), SOURCE_ROW)
+
+        def attach(rows: DataFrame, route: Route, condition: str) -> DataFrame:
+            partners = F.broadcast(route.source(source)) if broadcast else route.source(source).hint("merge")
+            return route.target(rows).join(partners, route.on(condition, salted=not broadcast), "left")
+
+        target = self._with_salt(target)
+        if len(self.routes) == 1:
+            joined = attach(target, self.routes[0], self.condition)
         else:
-            salt = F.xxhash64(*all_quoted(self.place)).alias(_SALT)
-            source = source.join(matches.select(SOURCE_ROW, salt).distinct(), SOURCE_ROW).hint("merge")
-            target, condition = target.select("*", salt), f"({condition}) AND target.{_SALT} = source.{_SALT}"
-        joined = target.alias("target").join(source.alias("source"), F.expr(condition), "left")
+            own = [f"target.{name}" for name in all_quoted(target.columns)]
+            target = target.withColumn(_PARTNER, F.lit(None))
+            partner = f"coalesce({_PARTNER}, source.{SOURCE_ROW}) AS {_PARTNER}"
+            for route in self.routes:
+                target = attach(target, route, self.condition).selectExpr(*own, partner)
+            joined = attach(target, Route(), f"target.{_PARTNER} = source.{SOURCE_ROW}")
         return joined.select(*columns, F.when(applies, "update")).toDF(*schema.names, ACTION)
 
     def inserted(self, source: DataFrame, matches: DataFrame, schema: StructType) -> DataFrame:
@@ -128,6 +156,9 @@ class MergeRules:
         unmatched = source.join(matches.select(SOURCE_ROW).distinct(), SOURCE_ROW, "left_anti")
         return unmatched.alias("source").select(*columns, F.lit("insert")).toDF(*schema.names, ACTION)
 
+    def _with_salt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SALT, F.xxhash64(*all_quoted(self.place)))
+
 
 def _values(assignments: Assignments, source: DataFrame, schema: StructType) -> dict[str, Column]:
     """Each assigned column's value in the target's type. No assignments means all, by name."""

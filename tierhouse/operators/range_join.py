@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import all_quoted
 from tierhouse.operators.ranges import Ranges, even_ranges
 
 BUCKET = "__bucket"
@@ -19,37 +18,27 @@ MAX_BUCKET_BITS = 14
 
 
 @dataclass(frozen=True)
-class Between:
-    """A merge condition: the target's ``column`` lies from the source's ``low`` to its ``high``, both included."""
+class RangeBuckets:
+    """Gives a ``value``, in SQL over ``target``, the same ``BUCKET`` as the ranges over ``source`` that may hold it."""
 
-    column: str
+    value: str
     low: str
     high: str
-
-    def buckets(self, source: DataFrame, row_count: int) -> "RangeBuckets":
-        bits = min(max(row_count.bit_length(), 1), MAX_BUCKET_BITS)
-        (ranges,) = even_ranges(source, [self.low], bits, row_count)
-        return RangeBuckets(self, ranges)
-
-
-@dataclass(frozen=True)
-class RangeBuckets:
-    """A ``Between`` as an equi-join of ``values`` under the name ``target`` and ``spans`` under the name ``source``."""
-
-    between: Between
     ranges: Ranges
 
-    @property
-    def condition(self) -> str:
-        column, low, high = all_quoted([self.between.column, self.between.low, self.between.high])
-        return f"target.{BUCKET} = source.{BUCKET} AND target.{column} BETWEEN source.{low} AND source.{high}"
+    @classmethod
+    def fitted(cls, value: str, low: str, high: str, source: DataFrame, row_count: int) -> "RangeBuckets":
+        bits = min(max(row_count.bit_length(), 1), MAX_BUCKET_BITS)
+        (ranges,) = even_ranges(source.alias("source").selectExpr(f"{low} AS low"), ["low"], bits, row_count)
+        return cls(value, low, high, ranges)
 
     def values(self, target: DataFrame) -> DataFrame:
-        return self.ranges.numbered(target, self.between.column, BUCKET)
+        values = target.alias("target").withColumn("__value", F.expr(self.value))
+        return self.ranges.numbered(values, "__value", BUCKET).drop("__value")
 
     def spans(self, source: DataFrame) -> DataFrame:
         """Each row once per bucket that its range touches. Disjoint ranges gain one row per bucket in all."""
-        starts = self.ranges.numbered(source, self.between.low, "__first")
-        ends = self.ranges.numbered(starts, self.between.high, "__last")
+        rows = source.alias("source").withColumns({"__low": F.expr(self.low), "__high": F.expr(self.high)})
+        rows = self.ranges.numbered(self.ranges.numbered(rows, "__low", "__first"), "__high", "__last")
         touched = F.explode(F.expr("sequence(__first, greatest(__first, __last))"))
-        return ends.withColumn(BUCKET, touched).drop("__first", "__last")
+        return rows.withColumn(BUCKET, touched).drop("__low", "__high", "__first", "__last")

@@ -1,6 +1,5 @@
 """Versioned Parquet tables, and the Spark jobs that write, merge and maintain them."""
 
-from tierhouse.operators.range_join import Between
 from tierhouse.tables.commits import Pending, write_in_order
 from tierhouse.tables.increments import CatchUp, append_unseen, backlog, catch_up
 from tierhouse.tables.merges import merge, upsert_latest
@@ -13,7 +12,6 @@ from tierhouse.tables.versions import Batch, Version
 
 __all__ = [
     "Batch",
-    "Between",
     "CatchUp",
     "Cleanup",
     "Pending",

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.columns import quoted
 from tierhouse.operators.merge_rows import equal_keys
 from tierhouse.scratch import stage
+from tierhouse.tables.loads import LOAD_TYPE, Load
 from tierhouse.tables.table import Table
 from tierhouse.tables.versions import Batch, Version
 
@@ -53,20 +55,41 @@ def backlog(source: Table, derived: Table) -> Backlog | None:
         return Backlog(source.scan(current), current.row_count, True, current.as_batch)
     if not appends:
         return None
-    rows = source.scan(current, [version.added for version in appends])
-    row_count = sum(version.metrics["rows_written"] for version in appends)
+    rows = source.scan(current, [append.load for append in appends])
+    row_count = sum(append.row_count for append in appends)
     return Backlog(rows, row_count, False, Batch(current.table_id, current.number, after=done))
 
 
-def _appends_after(source: Table, done: int, current: Version) -> list[Version] | None:
+class _Step(NamedTuple):
+    """What one version added, without the list of all the table's loads that its record also holds."""
+
+    number: int
+    operation: str
+    row_count: int
+    load: Load | None
+
+
+def _steps_after(source: Table, done: int, current: Version) -> list[_Step]:
+    """The current version is at hand; Spark picks the few fields out of the records before it."""
+    if done >= current.number:
+        return []
+    steps = [_Step(current.number, current.operation, current.metrics["rows_written"], current.added)]
+    if earlier := range(done + 1, current.number):
+        schema = f"version bigint, operation string, operationMetrics struct<rows_written: bigint>, added {LOAD_TYPE}"
+        for number, operation, (row_count,), added in source.records(earlier, schema).collect():
+            steps.append(_Step(number, operation, row_count, added and Load.from_record(added.asDict())))
+    return sorted(steps)
+
+
+def _appends_after(source: Table, done: int, current: Version) -> list[_Step] | None:
     """The later versions that appended rows, or None if their rows are not the whole change."""
-    later = [source.trail[number] for number in range(done + 1, current.number + 1)]
-    if any(version.operation not in ROW_KEEPING for version in later):
+    later = _steps_after(source, done, current)
+    if any(step.operation not in ROW_KEEPING for step in later):
         log.warning("%s had more than appends since version %d; reading all of it", source.path, done)
         return None
-    appends = [version for version in later if version.operation == "append" and version.added]
+    appends = [step for step in later if step.operation == "append" and step.load]
     oldest = source.trail[source.trail.oldest_readable()]
-    if not {version.added for version in appends if version.number < oldest.number} <= set(oldest.loads):
+    if not {step.load for step in appends if step.number < oldest.number} <= set(oldest.loads):
         log.warning("Appends to %s since version %d have expired; reading all of it", source.path, done)
         return None
     return appends

@@ -11,17 +11,16 @@ import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from tierhouse.errors import SchemaMismatch
 from tierhouse.functions.columns import all_quoted, any_of, quoted
 from tierhouse.storage import literal_path
-from tierhouse.tables.loads import FILE_PATH_SQL, LOAD, DataFile
+from tierhouse.tables.loads import FILE_PATH_SQL, LOAD
 
 FILE = "__file"
-FILE_SIZE = "__file_size"
 ROW = "__row"
 
 MAX_FOLDER_VALUE = 100
@@ -43,7 +42,7 @@ class Layout:
             raise SchemaMismatch(f"cannot partition by {', '.join(unknown)}: no such column")
         if any(isinstance(self.schema[name].dataType, BinaryType) for name in self.partition_by):
             raise SchemaMismatch("folder names cannot hold binary values; partition by their hex() instead")
-        reserved = [name for name in self.schema.names if name.lower() in (LOAD, FILE, FILE_SIZE, ROW)]
+        reserved = [name for name in self.schema.names if name.lower() in (LOAD, FILE, ROW)]
         if reserved:
             raise SchemaMismatch(f"the column name {reserved[0]} is reserved")
 
@@ -64,19 +63,19 @@ class Layout:
         return rows
 
     def scan(
-        self, spark: SparkSession, base: str, paths: Sequence[str], skipped: Sequence[DataFile], positions: bool
+        self, spark: SparkSession, base: str, folders: Sequence[str], files: Column | None, positions: bool
     ) -> DataFrame:
-        """Read folders or files below ``base``. ``positions`` adds ``FILE``, ``FILE_SIZE`` and ``ROW``."""
+        """Read folders below ``base``, or those ``files`` in them. ``positions`` adds ``FILE`` and ``ROW``."""
         columns = all_quoted(self.schema.names)
-        if not paths:
+        if not folders:
             nothing = spark.range(0).select().to(self.schema).where("false")
-            blanks = [f"'' AS {FILE}", f"0L AS {FILE_SIZE}", f"0L AS {ROW}"] if positions else []
-            return nothing.selectExpr("*", *blanks)
+            return nothing.selectExpr("*", *([f"'' AS {FILE}", f"0L AS {ROW}"] if positions else []))
         if positions:
-            columns += [f"{FILE_PATH_SQL} AS {FILE}", f"_metadata.file_size AS {FILE_SIZE}"]
-            columns += [f"_metadata.row_index AS {ROW}"]
+            columns += [f"{FILE_PATH_SQL} AS {FILE}", f"_metadata.row_index AS {ROW}"]
         reader = spark.read.schema(self.stored_schema.add(LOAD, StringType())).option("basePath", base)
-        stored = without(reader.parquet(*(literal_path(f"{base}/{path}") for path in paths)), skipped)
+        stored = reader.parquet(*(literal_path(f"{base}/{folder}") for folder in folders))
+        if files is not None:
+            stored = stored.where(files)
         if not self._spare_columns:
             return stored.selectExpr(*columns)
         return self._decode(stored, columns)
@@ -94,15 +93,3 @@ class Layout:
     def _spare_columns(self) -> dict[str, str]:
         texts = [name for name in self.partition_by if isinstance(self.schema[name].dataType, StringType)]
         return {name: f"__partition_text_{index}" for index, name in enumerate(texts)}
-
-
-def without(stored: DataFrame, files: Sequence[DataFile]) -> DataFrame:
-    """Leave files out of a scan. Spark drops them from its listing, so they are never opened.
-
-    It also applies the filter to each row that it does read; comparing sizes first keeps that cheap.
-    """
-    if not files:
-        return stored
-    sizes = ", ".join(f"{file.size}L" for file in files)
-    paths = ", ".join(f"'{file.path}'" for file in files)
-    return stored.where(f"NOT (_metadata.file_size IN ({sizes}) AND {FILE_PATH_SQL} IN ({paths}))")

@@ -1,44 +1,32 @@
 """The data behind a table version: a folder per write, less the files that were rewritten since.
 
-A version names folders rather than files. Its record therefore grows with the changes made to a
-table and not with the table's size.
+No file is ever named. Its path puts each file into one of 262,144 slots of its load, and a set of
+files is a bit mask over those. So neither a version's record, nor the plan of a read, nor what a rewrite
+collects can outgrow 4,096 words per load, however many files there are. Files that share a slot are
+rewritten together; without partitions, none do until a load has more files than slots.
 """
 
+import functools
+import operator
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import Any, NamedTuple
-from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.errors import WriteConflict
 
 LOAD = "_load"
 
-# SQL for a scanned file's ``DataFile.path``.
-FILE_PATH_SQL = f"substring_index(_metadata.file_path, '/{LOAD}=', -1)"
-
-
-class DataFile(NamedTuple):
-    """One Parquet file. Its path begins with its load's name, and is URL-encoded as scans report it."""
-
-    path: str
-    size: int
-
-    @property
-    def load(self) -> str:
-        return self.path.partition("/")[0]
-
-    @property
-    def partition(self) -> tuple[str, ...]:
-        return tuple(self.path.split("/")[1:-1])
+MASK_WORDS = 4096
 
-    @property
-    def location(self) -> str:
-        """Where the file lies below the table's data folder."""
-        return f"{LOAD}={unquote(self.path)}"
+# SQL for a scanned file's path. It begins with its load's name and is URL-encoded.
+FILE_PATH_SQL = f"substring_index(_metadata.file_path, '/{LOAD}=', -1)"
 
 
 class Load(NamedTuple):
-    """The files of one write. ``files`` and ``size`` leave out those that have been ``replaced``.
+    """The files of one write. ``files`` and ``size`` leave out those in the ``replaced`` slots.
 
     ``clustered_by`` names the columns if the write put its rows in Z-order.
     """
@@ -46,40 +34,93 @@ class Load(NamedTuple):
     name: str
     files: int
     size: int
-    replaced: tuple[DataFile, ...] = ()
+    replaced: int = 0
     clustered_by: tuple[str, ...] = ()
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> "Load":
-        replaced = tuple(DataFile(**file) for file in record["replaced"])
+        replaced = int(record["replaced"], 16)
         return cls(record["name"], record["files"], record["size"], replaced, tuple(record["clustered_by"]))
 
     def to_record(self) -> dict[str, Any]:
-        return {**self._asdict(), "replaced": [file._asdict() for file in self.replaced]}
+        return {**self._asdict(), "replaced": f"{self.replaced:x}"}
+
+
+LOAD_TYPE = "struct<name: string, files: bigint, size: bigint, replaced: string, clustered_by: array<string>>"
+
+
+class Share(NamedTuple):
+    """The files in some ``slots`` of a load."""
+
+    load: str
+    slots: int
+    files: int
+    size: int
+
+
+def folder_of(load: str) -> str:
+    """A load's folder below the table's data folder."""
+    return f"{LOAD}={load}"
+
+
+def still_in_use(loads: Iterable[Load]) -> Column | None:
+    """A filter for the files of the loads that have not been replaced; None if that is all of them."""
+    masks = {load.name: load.replaced for load in loads if load.replaced}
+    return ~in_slots(masks) if masks else None
+
+
+def _with_slots(files: DataFrame) -> DataFrame:
+    """Add to a column ``path`` each file's ``load``, and the ``word`` and ``bit`` of its slot."""
+    word, bit = _slot_sql("substring_index(path, '/', -1)", "path")
+    return files.selectExpr("*", "substring_index(path, '/', 1) AS load", f"{word} AS word", f"{bit} AS bit")
+
+
+def shares_of(listing: DataFrame, wanted: DataFrame) -> list[Share]:
+    """Per load, those of the listed files that lie in the slot of a wanted ``path``."""
+    files = _with_slots(listing).join(_with_slots(wanted.select("path")), ["load", "word", "bit"], "left_semi")
+    words = files.groupBy("load", "word").agg(F.expr("bit_or(shiftleft(1L, bit))"), F.count("*"), F.sum("size"))
+    per_load = defaultdict(list)
+    for load, word, bits, count, size in words.collect():
+        per_load[load].append((bits % 2**64 << 64 * word, count, size))
+    return [Share(load, *map(sum, zip(*parts))) for load, parts in sorted(per_load.items())]
+
+
+def in_slots(masks: Mapping[str, int]) -> Column:
+    """Whether a scanned file's slot is in its load's mask. Spark applies this to its listing, before opening a file.
+
+    It also applies it to each row that it does read. To keep that cheap, the path is looked at only if
+    some mask has a bit in the file's word.
+    """
+    word, bit = _slot_sql("_metadata.file_name", FILE_PATH_SQL)
+    by_load = F.create_map(*(part for name, slots in masks.items() for part in (F.lit(name), _literal(slots))))
+    mask = F.try_element_at(by_load, F.expr(f"substring_index({FILE_PATH_SQL}, '/', 1)"))
+    byte = F.conv(F.hex(F.substring(mask, F.expr(f"8 * {word} + int({bit} div 8) + 1"), 1)), 16, 10).cast("int")
+    any_mask = _literal(functools.reduce(operator.or_, masks.values()))
+    possible = F.substring(any_mask, F.expr(f"8 * {word} + 1"), 8) > bytes(8)
+    return F.coalesce(possible & (F.bit_get(byte, F.expr(f"{bit} % 8")) == 1), F.lit(False))
+
 
-    @property
-    def location(self) -> str:
-        return f"{LOAD}={self.name}"
+def _literal(slots: int) -> Column:
+    return F.lit(slots.to_bytes(-(-slots.bit_length() // 64) * 8, "little"))
 
 
-def replaced_files(loads: Iterable[Load]) -> list[DataFile]:
-    return [file for load in loads for file in load.replaced]
+def _slot_sql(file_name: str, path: str) -> tuple[str, str]:
+    """The word follows from the number of the task that wrote the file, and the bit also from its folder."""
+    task = f"try_cast(substring_index(substring({file_name}, 6, 11), '-', 1) AS int)"
+    folders = f"regexp_extract({path}, '/.*/', 0)"
+    return f"({task} % {MASK_WORDS})", f"int(({task} div {MASK_WORDS} + crc32({folders})) % 64)"
 
 
-def without_files(loads: Iterable[Load], files: Iterable[DataFile]) -> list[Load]:
-    """What is left of the loads once the files are replaced. All of the files must still be in use."""
-    by_load = defaultdict(set)
-    for file in files:
-        by_load[file.load].add(file)
+def without_shares(loads: Iterable[Load], shares: Iterable[Share]) -> list[Load]:
+    """What is left of the loads once the shares are replaced. All of their files must still be in use."""
+    by_load = {share.load: share for share in shares}
     left = []
     for load in loads:
-        gone = by_load.pop(load.name, set())
-        if not gone.isdisjoint(load.replaced):
+        _, slots, files, size = by_load.pop(load.name, Share(load.name, 0, 0, 0))
+        if slots & load.replaced:
             raise WriteConflict(f"another writer rewrote part of load {load.name}")
-        if len(gone) < load.files:
-            size = load.size - sum(file.size for file in gone)
-            replaced = (*load.replaced, *sorted(gone))
-            left.append(load._replace(files=load.files - len(gone), size=size, replaced=replaced))
+        if files < load.files:
+            left.append(load._replace(files=load.files - files, size=load.size - size, replaced=load.replaced | slots))
     if by_load:
         raise WriteConflict(f"another writer rewrote load {min(by_load)}")
     return left
@@ -95,5 +136,5 @@ def without_loads(loads: Iterable[Load], replaced: Iterable[Load]) -> list[Load]
 
 def loads_gained(before: Iterable[Load], after: Iterable[Load]) -> list[Load]:
     """The loads of ``after`` that have a file which ``before`` lacks."""
-    known = {load.name: set(load.replaced) for load in before}
-    return [load for load in after if load.name not in known or not known[load.name].issubset(load.replaced)]
+    known = {load.name: load.replaced for load in before}
+    return [load for load in after if load.name not in known or known[load.name] & ~load.replaced]

@@ -1,17 +1,19 @@
 """Upserts that rewrite only the files holding a matched row."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import logging
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType, DataType, IntegralType, NumericType, StructType
 
 from tierhouse.clock import Moment
-from tierhouse.errors import AmbiguousMerge, TableExists, UnboundedMerge, WriteConflict
-from tierhouse.functions.columns import all_of, all_quoted, row_bytes
+from tierhouse.errors import AmbiguousMerge, TableExists, WriteConflict
+from tierhouse.functions.columns import all_of, all_quoted, any_of, row_bytes
+from tierhouse.operators.conditions import Comparison, alternatives
 from tierhouse.operators.latest import latest_per_key
 from tierhouse.operators.merge_rows import (
     ACTION,
@@ -19,28 +21,29 @@ from tierhouse.operators.merge_rows import (
     SOURCE_ROW,
     Assignments,
     MergeRules,
+    Route,
     compared_columns,
     equal_keys,
-    integer_keys,
 )
-from tierhouse.operators.range_join import Between, RangeBuckets
+from tierhouse.operators.range_join import RangeBuckets
 from tierhouse.scratch import Staged, stage
 from tierhouse.tables.commits import Change, Pending, Stamp, Written
-from tierhouse.tables.layout import FILE, FILE_SIZE
-from tierhouse.tables.loads import DataFile, Load, loads_gained, without_files
+from tierhouse.tables.layout import FILE
+from tierhouse.tables.loads import Load, Share, loads_gained, shares_of, without_shares
 from tierhouse.tables.rewrites import require_same_layout, until_no_conflict
 from tierhouse.tables.table import Table
 from tierhouse.tables.versions import Batch, Version
 
+log = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 128 * 1024 * 1024
 HASH_ENTRY_BYTES = 64
-MAX_ROWS_WITHOUT_KEY = 1000
 
 
 def merge(
     table: Table,
     source: DataFrame,
-    condition: str | Between,
+    condition: str,
     update_set: Assignments | None = None,
     insert_values: Assignments | None = None,
     *,
@@ -55,11 +58,11 @@ def merge(
     The result is one new version. A missing table is created from the source as it is. If several
     source rows match one target row, ``AmbiguousMerge`` is raised and nothing changes.
 
-    :param condition: SQL over ``target`` and ``source``, or a ``Between``. Terms on the target's
-        partition columns keep the other partitions from being read, and equal integer keys limit
-        the search to the source's range of them. SQL without an equality has to try every source
-        row on every target row, so it is refused for a source of more than ``MAX_ROWS_WITHOUT_KEY``
-        rows; ``Between`` has no such limit.
+    :param condition: any SQL over ``target`` and ``source``, for a source of any size. Equalities,
+        a target value between two source values, and alternatives of these become joins on keys.
+        Terms on the target's partition columns keep the other partitions from being read, and
+        compared integers limit the search to the source's range of them. Any other condition is
+        tried, with a warning, on all pairs of distinct compared values.
     :param update_set: the columns that change in matched rows, with their values; by default all.
     :param insert_values: the columns that new rows get, with their values; by default all.
     :param update_if: leave a matched row as it is unless this also holds.
@@ -77,11 +80,9 @@ def merge(
     current = table.version()
     if current.includes(batch):
         return None
-    schema = current.layout.schema
-    source = _nested_by_name(source, schema).withColumn(SOURCE_ROW, F.monotonically_increasing_id())
-    prepare = _on_ranges(source, condition) if isinstance(condition, Between) else _on_sql(source, condition, schema)
-    with prepare as join:
-        rules = MergeRules(join.condition, [FILE, FILE_SIZE], update_set or {}, insert_values or {}, update_if)
+    source = _nested_by_name(source, current.layout.schema).withColumn(SOURCE_ROW, F.monotonically_increasing_id())
+    with _prepared(table.scan(current, []), source, condition) as join:
+        rules = MergeRules(condition, join.routes, [FILE], update_set or {}, insert_values or {}, update_if)
         job = _MergeJob(table, join, rules, broadcast_bytes)
         return until_no_conflict(lambda: job.attempt(Stamp(at, batch, labels)))
 
@@ -118,29 +119,61 @@ class _Join(NamedTuple):
     """
 
     source: Staged
-    condition: str | RangeBuckets
+    routes: Sequence[Route]
     in_reach: Column
     key_bytes: int
     row_bytes: int
 
 
 @contextmanager
-def _on_sql(source: DataFrame, condition: str, target: StructType) -> Iterator[_Join]:
+def _prepared(target: DataFrame, source: DataFrame, condition: str) -> Iterator[_Join]:
+    """Stage the source, measuring its size and the range of each integer that the target is compared with."""
+    target, source = target.alias("target"), source.alias("source")
+    options = alternatives(condition, target, source)
+    comparisons = sorted(frozenset.union(*options))
+    types = _types(target, [c.target for c in comparisons]) | _types(source, [c.source for c in comparisons])
+    integers = [c for c in comparisons if all(isinstance(types[side], IntegralType) for side in (c.target, c.source))]
+    limits = {f"range_{n}": F.expr(f"array(min({c.source}), max({c.source}))") for n, c in enumerate(integers)}
     compared = source.select(*compared_columns(condition, source), SOURCE_ROW)
-    keys = integer_keys(condition, target, source.schema)
-    limits = {f"range_of_{key}": F.array(F.min(partner), F.max(partner)) for key, partner in keys.items()}
-    with stage(source, keys=_broadcast_size(compared), whole=_broadcast_size(source), **limits) as staged:
-        in_reach = all_of(F.col(key).between(*staged.measures[name]) for key, name in zip(keys, limits))
-        yield _Join(staged, condition, in_reach, staged.measures["keys"], staged.measures["whole"])
 
-
-@contextmanager
-def _on_ranges(source: DataFrame, between: Between) -> Iterator[_Join]:
-    with stage(source) as staged:
-        buckets = between.buckets(staged.rows, staged.count)
-        spans = buckets.spans(staged.rows)
-        size = spans.agg(_broadcast_size(spans)).first()[0]
-        yield _Join(staged, buckets, F.lit(True), size, size)
+    with stage(source, keys=_broadcast_size(compared), whole=_broadcast_size(source), **limits) as staged:
+        reach = {comparison: _reach(comparison, *staged.measures[name]) for comparison, name in zip(integers, limits)}
+        in_reach = any_of(all_of(reach[c] for c in sorted(option) if c in reach) for option in options)
+        routes = [_route(option, types, staged) for option in options]
+        if not all(route.keys for route in routes):
+            log.warning("No key or range narrows %s; trying %d source rows on every value", condition, staged.count)
+            routes = [Route()]
+        spans = [route.source(staged.rows) for route in routes if route.buckets]
+        span_bytes = sum(rows.agg(_broadcast_size(rows)).first()[0] for rows in spans)
+        key_bytes = staged.measures["keys"] * len(routes) + span_bytes
+        yield _Join(staged, routes, in_reach, key_bytes, key_bytes - staged.measures["keys"] + staged.measures["whole"])
+
+
+def _types(rows: DataFrame, expressions: Sequence[str]) -> dict[str, DataType]:
+    return {sql: column.dataType for sql, column in zip(expressions, rows.selectExpr(*expressions).schema)}
+
+
+def _reach(comparison: Comparison, least: int | None, greatest: int | None) -> Column:
+    """What a target row must meet for the comparison to hold with any source row."""
+    value = F.expr(comparison.target)
+    if comparison.relation == ">=":
+        return value >= least
+    if comparison.relation == "<=":
+        return value <= greatest
+    within = value.between(least, greatest)
+    return within if comparison.relation == "=" else within | value.isNull()
+
+
+def _route(comparisons: Collection[Comparison], types: Mapping[str, DataType], source: Staged) -> Route:
+    """Equalities if there are any, else buckets for a value between two limits that sort as it does."""
+    if keys := sorted(comparison for comparison in comparisons if comparison.is_equality):
+        return Route(keys)
+    lows, highs = ({c.target: c.source for c in sorted(comparisons) if c.relation == side} for side in (">=", "<="))
+    for value in sorted(lows.keys() & highs.keys()):
+        kinds = {types[value], types[lows[value]], types[highs[value]]}
+        if len(kinds) == 1 or all(isinstance(kind, NumericType) for kind in kinds):
+            return Route.through(RangeBuckets.fitted(value, lows[value], highs[value], source.rows, source.count))
+    return Route()
 
 
 def _broadcast_size(rows: DataFrame) -> Column:
@@ -160,9 +193,10 @@ class _MergeJob:
         base = self.table.version()
         with stage(self._matches(base, base.loads), ambiguous=F.bool_or(AMBIGUOUS)) as found:
             if found.measures["ambiguous"]:
-                condition = self.rules.condition_sql
+                condition = self.rules.condition
                 raise AmbiguousMerge(f"several source rows match one row of {self.table.path} on {condition}")
-            touched = sorted(DataFile(*file) for file in found.rows.select(FILE, FILE_SIZE).distinct().collect())
+            matched_files = found.rows.select(F.col(FILE).alias("path")).distinct()
+            touched = shares_of(self.table.files(base.loads), matched_files) if found.count else []
             written = self._rewrite(base, touched, found.rows)
         searched = base.loads
 
@@ -170,40 +204,27 @@ class _MergeJob:
             """Each arrival is searched once, or a stream that keeps appending could hold the commit off for good."""
             nonlocal searched
             require_same_layout(base, latest)
-            kept = without_files(latest.loads, touched)
+            kept = without_shares(latest.loads, touched)
             arrived, searched = loads_gained(searched, latest.loads), latest.loads
             if arrived and not self._matches(base, arrived).isEmpty():
                 raise WriteConflict(f"another writer added matching rows to {self.table.path}")
-            metrics = {"source_rows": self.join.source.count, "files_replaced": len(touched), **written.measures}
+            replaced = sum(share.files for share in touched)
+            metrics = {"source_rows": self.join.source.count, "files_replaced": replaced, **written.measures}
             return Change("merge", base.layout, kept, latest.row_count + metrics["rows_inserted"], metrics)
 
         return Pending(self.table.trail, change, written, stamp).commit()
 
     def _matches(self, base: Version, loads: Sequence[Load]) -> DataFrame:
-        source, broadcast = self.join.source, self.join.key_bytes <= self.broadcast_bytes
-        candidates = self.table.scan(base, loads, positions=True).where(self.join.in_reach)
-        matches = self.rules.matches(candidates, source.rows, broadcast)
-        few_rules = broadcast and source.count <= MAX_ROWS_WITHOUT_KEY
-        if not few_rules and _compares_all_pairs(matches):
-            raise UnboundedMerge(
-                f"a source of {source.count} rows needs an equality in the condition, or a Between:"
-                f" {self.rules.condition_sql}"
-            )
-        return matches
-
-    def _rewrite(self, base: Version, touched: Sequence[DataFile], matches: DataFrame) -> Written:
+        candidates = self.table.scan(base, loads, positions=True).alias("target").where(self.join.in_reach)
+        return self.rules.matches(candidates, self.join.source.rows, self.join.key_bytes <= self.broadcast_bytes)
+
+    def _rewrite(self, base: Version, touched: Sequence[Share], matches: DataFrame) -> Written:
         source, broadcast = self.join.source.rows, self.join.row_bytes <= self.broadcast_bytes
         schema = base.layout.schema
-        updated = self.rules.updated(self.table.scan_files(base, touched), source, matches, schema, broadcast)
+        updated = self.rules.updated(self.table.scan_shares(base, touched), source, matches, schema, broadcast)
         return self.table.store(
             updated.union(self.rules.inserted(source, matches, schema)),
             base.layout,
             rows_updated=F.expr(f"count_if({ACTION} = 'update')"),
             rows_inserted=F.expr(f"count_if({ACTION} = 'insert')"),
         )
-
-
-def _compares_all_pairs(joined: DataFrame) -> bool:
-    """Whether Spark found no key to join on, according to the plan that ``explain`` would print."""
-    plan = joined._jdf.queryExecution().sparkPlan().toString()
-    return "NestedLoopJoin" in plan or "CartesianProduct" in plan

@@ -16,7 +16,6 @@ from __future__ import annotations
 import bisect
 import logging
 import os
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from typing import Any
@@ -31,8 +30,8 @@ from tierhouse.functions.columns import all_quoted
 from tierhouse.scratch import measured
 from tierhouse.storage import Folder, literal_path
 from tierhouse.tables.commits import Change, Pending, Stamp, Written
-from tierhouse.tables.layout import Layout, without
-from tierhouse.tables.loads import FILE_PATH_SQL, LOAD, DataFile, Load, replaced_files
+from tierhouse.tables.layout import Layout
+from tierhouse.tables.loads import FILE_PATH_SQL, LOAD, Load, Share, folder_of, in_slots, still_in_use
 from tierhouse.tables.schema_rules import column_names, schema_after_write
 from tierhouse.tables.versions import HISTORY_SCHEMA, AuditTrail, Batch, Version
 
@@ -108,32 +107,27 @@ class Table:
     def scan(self, version: Version, loads: Sequence[Load] | None = None, *, positions: bool = False) -> DataFrame:
         """The version's rows, or those of some ``loads``. ``positions`` adds each row's file and place in it."""
         loads = version.loads if loads is None else loads
-        folders = [load.location for load in loads]
-        return version.layout.scan(self.spark, self.data.uri, folders, replaced_files(loads), positions)
-
-    def scan_files(self, version: Version, files: Sequence[DataFile]) -> DataFrame:
-        """The rows of some of the version's files, with their positions.
-
-        A load that is wanted whole is read as a folder, since Spark looks up every path it is given.
-        """
-        wanted = Counter(file.load for file in files)
-        whole = {load.name: load for load in version.loads if wanted[load.name] == load.files}
-        paths = [load.location for load in whole.values()] + [f.location for f in files if f.load not in whole]
-        return version.layout.scan(self.spark, self.data.uri, paths, replaced_files(whole.values()), positions=True)
-
-    def files(self, version: Version, smaller_than: int | None = None) -> list[DataFile]:
-        """The version's data files, or those below a size in bytes."""
-        if not version.loads:
-            return []
-        in_use = self.listing([load.location for load in version.loads], replaced_files(version.loads))
-        if smaller_than is not None:
-            in_use = in_use.where(F.col("size") < smaller_than)
-        return sorted(DataFile(*file) for file in in_use.collect())
-
-    def listing(self, folders: Sequence[str], skipped: Sequence[DataFile] = ()) -> DataFrame:
-        """``path`` and ``size`` of the files in some load folders, as Spark's scans find them. None is opened."""
-        paths = [literal_path(f"{self.data.uri}/{folder}") for folder in folders]
-        stored = without(self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True), skipped)
+        folders = [folder_of(load.name) for load in loads]
+        return version.layout.scan(self.spark, self.data.uri, folders, still_in_use(loads), positions)
+
+    def scan_shares(self, version: Version, shares: Sequence[Share]) -> DataFrame:
+        """The rows of some of the version's files, with their positions."""
+        files = in_slots({share.load: share.slots for share in shares}) if shares else None
+        folders = [folder_of(share.load) for share in shares]
+        return version.layout.scan(self.spark, self.data.uri, folders, files, positions=True)
+
+    def files(self, loads: Sequence[Load]) -> DataFrame:
+        """``path`` and ``size`` of the files that the loads still use."""
+        return self.listing([load.name for load in loads], still_in_use(loads))
+
+    def listing(self, loads: Sequence[str], files: Column | None = None) -> DataFrame:
+        """``path`` and ``size`` of the files in the folders of some loads, as Spark finds them. None is opened."""
+        if not loads:
+            return self.spark.range(0).selectExpr("'' AS path", "id AS size")
+        paths = [literal_path(f"{self.data.uri}/{folder_of(load)}") for load in loads]
+        stored = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        if files is not None:
+            stored = stored.where(files)
         named = stored.selectExpr(f"{FILE_PATH_SQL} AS path", "length AS size")
         return named.coalesce(self.spark.sparkContext.defaultParallelism)
 

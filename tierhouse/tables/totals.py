@@ -5,19 +5,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tierhouse.errors import WriteConflict
 from tierhouse.functions.columns import all_quoted, quoted
 from tierhouse.operators.merge_rows import equal_keys
-from tierhouse.tables.commits import Change, Pending, Stamp
 from tierhouse.tables.merges import merge
-from tierhouse.tables.rewrites import until_no_conflict
 from tierhouse.tables.table import Table
 from tierhouse.tables.versions import Batch, Version
 
-REGROUP_BYTES = 128 * 1024 * 1024
-
 # How values of each kind combine: as an aggregate, and as a pair. Null stands for "no values".
 _COMBINERS = {
     "sum": ("sum({0})", "coalesce({0} + {1}, {0}, {1})"),
@@ -56,40 +50,6 @@ class Totals:
         return {**measures, **{name: formula.format_map(measures) for name, formula in self.derived.items()}}
 
 
-def accumulate(
-    table: Table, rows: DataFrame, totals: Totals, *, batch: Batch | None = None, regroup_bytes: int = REGROUP_BYTES
-) -> Version | None:
-    """Merge a batch, given as rows of keys and measures, into stored totals. Null keys match each other.
-
-    While the table takes at most ``regroup_bytes``, one aggregate over the table and the batch
-    rewrites it, which is quicker than looking for the files to rewrite.
-    """
-
-    def attempt() -> Version | None:
-        base = table.latest()
-        if base and base.includes(batch):
-            return None
-        if base and base.size <= regroup_bytes:
-            return _regroup(table, base, rows, totals, batch)
-        same_key = equal_keys(totals.keys, nulls_match=True)
-        return merge(table, totals.roll_up(rows), same_key, totals.update_set, batch=batch)
-
-    return until_no_conflict(attempt)
-
-
-def _regroup(table: Table, base: Version, rows: DataFrame, totals: Totals, batch: Batch | None) -> Version | None:
-    columns = all_quoted([*totals.keys, *totals.measures])
-    stored = table.scan(base).selectExpr(*columns, "false AS __in_batch")
-    flagged = Totals(totals.keys, {**totals.measures, "__in_batch": "max"}, totals.derived)
-    combined = flagged.roll_up(stored.union(rows.selectExpr(*columns, "true")))
-    typed = combined.to(StructType([*base.layout.schema, combined.schema["__in_batch"]]))
-    written = table.store(typed, base.layout, source_rows=F.expr("count_if(__in_batch)"))
-    source_rows, inserted = written.measures["source_rows"], written.row_count - base.row_count
-
-    def change(latest: Version) -> Change:
-        if latest.number != base.number:
-            raise WriteConflict(f"another writer changed {table.path}")
-        counts = {"source_rows": source_rows, "rows_inserted": inserted, "rows_updated": source_rows - inserted}
-        return Change("merge", base.layout, (), written.row_count, {**counts, "files_replaced": base.file_count})
-
-    return Pending(table.trail, change, written, Stamp(batch=batch)).commit()
+def accumulate(table: Table, rows: DataFrame, totals: Totals, *, batch: Batch | None = None) -> Version | None:
+    """Merge a batch, given as rows of keys and measures, into stored totals. Null keys match each other."""
+    return merge(table, totals.roll_up(rows), equal_keys(totals.keys, nulls_match=True), totals.update_set, batch=batch)

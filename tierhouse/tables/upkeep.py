@@ -1,19 +1,20 @@
 """Keep tables fast to read: fewer, larger files, or files that a filter can skip. No row changes."""
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.clock import Moment
 from tierhouse.errors import SchemaMismatch
 from tierhouse.functions.columns import all_quoted
 from tierhouse.operators.zorder import Z_KEY, with_z_key
+from tierhouse.scratch import stage
 from tierhouse.tables.commits import Change, Pending, Stamp, Written
-from tierhouse.tables.layout import FILE, FILE_SIZE, ROW
-from tierhouse.tables.loads import DataFile, Load, without_files, without_loads
+from tierhouse.tables.layout import FILE, ROW
+from tierhouse.tables.loads import Load, shares_of, without_loads, without_shares
 from tierhouse.tables.rewrites import require_same_layout, until_no_conflict
 from tierhouse.tables.schema_rules import column_names
 from tierhouse.tables.table import Table
@@ -23,8 +24,6 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 PARALLEL_FILES = 8
 PARALLEL_FILE_BYTES = 2 * 1024 * 1024
 
-SETTLED_BYTES = 100 * 1024**3
-
 PAGES_PER_FILE = 64
 MIN_PAGE_ROWS = 100
 MAX_PAGE_ROWS = 20_000
@@ -38,26 +37,30 @@ def optimize(table: Table, z_order_by: Sequence[str] | None = None, **options) -
 def compact(table: Table, *, target_file_bytes: int = TARGET_FILE_BYTES, at: Moment | None = None) -> Version | None:
     """Rewrite small files as fewer, larger ones. Returns None if that would gain nothing.
 
-    A file is small below half the target size. Larger files, and a small one that is alone in its
-    partition, are not read. Rows are shuffled only if the table is partitioned.
+    A file is small below half the target size. Larger files, a small one that is alone in its
+    partition, and clustered files, whose narrow ranges would be lost, are not read. Rows are shuffled
+    only if the table is partitioned.
     """
 
     def attempt() -> Version | None:
         base = table.latest_or_warn("compaction")
         if base is None:
             return None
-        partitions = _small_files_by_partition(table, base, target_file_bytes // 2)
-        small = [file for partition in partitions for file in partition]
-        files = _files_for(sum(file.size for file in small), target_file_bytes)
-        if len(partitions) + files - 1 >= len(small):
+        listing = table.files([load for load in base.loads if not load.clustered_by])
+        small = listing.where(F.col("size") < target_file_bytes // 2)
+        small = small.withColumn("partition", F.regexp_extract("path", "/.*/", 0))
+        with stage(small.groupBy("partition").count().where("count > 1")) as partitions:
+            shares = shares_of(listing, small.join(partitions.rows, "partition")) if partitions.count else []
+        files = _files_for(sum(share.size for share in shares), target_file_bytes)
+        if partitions.count + files - 1 >= sum(share.files for share in shares):
             return None
         folders = all_quoted(base.layout.partition_by)
 
         def arrange(rows: DataFrame) -> DataFrame:
             return rows.repartitionByRange(files, *folders, ROW) if folders else rows.coalesce(files)
 
-        written = table.store(table.scan_files(base, small), base.layout, arrange)
-        return _swap_in(table, "compact", base, written, lambda loads: without_files(loads, small), at)
+        written = table.store(table.scan_shares(base, shares), base.layout, arrange)
+        return _swap_in(table, "compact", base, written, lambda loads: without_shares(loads, shares), at)
 
     return until_no_conflict(attempt)
 
@@ -68,7 +71,7 @@ def cluster(
     *,
     min_files: int = 1,
     target_file_bytes: int = TARGET_FILE_BYTES,
-    settled_bytes: float = SETTLED_BYTES,
+    only_new: bool = False,
     at: Moment | None = None,
 ) -> Version | None:
     """Rewrite the table in Z-order on ``columns``.
@@ -77,8 +80,9 @@ def cluster(
     still, so Parquet's statistics let a filter on any of them skip most of the data. Rows that are
     equal in all of them are spread over files by their old position.
 
-    What an earlier run clustered on the same columns is left alone if it takes ``settled_bytes`` or
-    more. Regular runs on a large table therefore cost about as much as its new data.
+    The whole table is rewritten, whatever its size. With ``only_new``, what earlier runs clustered on
+    the same columns is left alone. That costs only as much as the new data, but each such run adds a
+    set of files whose ranges overlap with the others.
     """
 
     def attempt() -> Version | None:
@@ -89,12 +93,12 @@ def cluster(
         usable = set(base.layout.schema.names) - set(base.layout.partition_by)
         if not names or not usable.issuperset(names):
             raise SchemaMismatch(f"{table.path} can be clustered on {sorted(usable)}, not on {list(names)}")
-        unsettled = [load for load in base.loads if load.clustered_by != names or load.size < settled_bytes]
-        if not unsettled:
+        chosen = [load for load in base.loads if not (only_new and load.clustered_by == names)]
+        if not chosen:
             return None
-        files = max(min_files, _files_for(sum(load.size for load in unsettled), target_file_bytes))
-        written = _write_in_z_order(table, base, unsettled, names, files)
-        return _swap_in(table, "cluster", base, written, lambda loads: without_loads(loads, unsettled), at)
+        files = max(min_files, _files_for(sum(load.size for load in chosen), target_file_bytes))
+        written = _write_in_z_order(table, base, chosen, names, files)
+        return _swap_in(table, "cluster", base, written, lambda loads: without_loads(loads, chosen), at)
 
     return until_no_conflict(attempt)
 
@@ -105,7 +109,7 @@ def _write_in_z_order(
     order = [*all_quoted(base.layout.partition_by), Z_KEY]
 
     def arrange(rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr("*", f"xxhash64({FILE}, {ROW}) AS __tie").drop(FILE, FILE_SIZE, ROW)
+        rows = rows.selectExpr("*", f"xxhash64({FILE}, {ROW}) AS __tie").drop(FILE, ROW)
         return rows.repartitionByRange(files, *order, "__tie").sortWithinPartitions(*order)
 
     estimated_rows = base.row_count * sum(load.size for load in loads) // base.size
@@ -115,13 +119,6 @@ def _write_in_z_order(
     return replace(written, load=written.load._replace(clustered_by=columns))
 
 
-def _small_files_by_partition(table: Table, version: Version, below: int) -> list[list[DataFile]]:
-    by_partition = defaultdict(list)
-    for file in table.files(version, smaller_than=below):
-        by_partition[file.partition].append(file)
-    return [files for files in by_partition.values() if len(files) > 1]
-
-
 def _files_for(size: int, target_file_bytes: int) -> int:
     """Files of the target size; but a few smaller ones rather than one that a single task must write and read."""
     return max(1, math.ceil(size / target_file_bytes), min(PARALLEL_FILES, size // PARALLEL_FILE_BYTES))
