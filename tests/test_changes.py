@@ -3,6 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import assert_rows
+from tierhouse.errors import StaleBatch
 from tierhouse.plans import changes
 from tierhouse.plans.employees import CHANGE_SCHEMA, EMPLOYEE_SCHEMA
 
@@ -33,3 +34,18 @@ def test_a_delivery_that_is_offered_again_is_not_counted_again(table, deliveries
         changes.total_deliveries(table, offered)
     assert table.version().number == 1
     assert_rows(table.read(), [("Sales", 2, 2, 30, LATE), (None, 1, 1, 20, LATE)])
+
+
+def test_a_second_delivery_of_a_day_is_merged_and_a_late_one_is_refused(table, frame, deliveries):
+    (_, first), (_, second) = deliveries
+    late = frame([(0, FIRST_DAY, EARLY, *ANN)], CHANGE_SCHEMA)
+    with pytest.raises(StaleBatch, match="2025-01-06 come too late"):
+        changes.merge_deliveries(table, [(SECOND_DAY, first), (SECOND_DAY, second), (FIRST_DAY, late)])
+    assert_rows(table.read(), [ANN_BACKDATED, BO])
+
+
+def test_totals_take_late_deliveries_and_several_of_one_day(table, frame, deliveries):
+    (_, first), (_, second) = deliveries
+    late = frame([(0, FIRST_DAY, EARLY, *ANN)], CHANGE_SCHEMA)
+    changes.total_deliveries(table, [(SECOND_DAY, first), (SECOND_DAY, second), (FIRST_DAY, late)])
+    assert_rows(table.read(), [("Sales", 3, 3, 30, LATE), (None, 1, 1, 20, LATE)])

@@ -1,15 +1,19 @@
 """Employee jobs that change stored rows: from a change feed, or by pay rules."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.errors import StaleBatch
 from tierhouse.plans import employees
 from tierhouse.plans.job import Run
 from tierhouse.plans.refresh import EMPLOYEES, publish_gold
-from tierhouse.tables import Batch, Between, Table, Totals, Version, accumulate, merge
+from tierhouse.tables import Batch, Table, Totals, Version, accumulate, merge
+
+log = logging.getLogger(__name__)
 
 SAME_ID = "target.id = source.id"
 
@@ -23,6 +27,8 @@ CHANGE_TOTALS = Totals(
 # Each delivery's day and rows, in order of delivery.
 Deliveries = Iterable[tuple[date, DataFrame]]
 
+_DELIVERY = "delivery"
+
 
 def merge_into_silver(run: Run, changes: DataFrame) -> Version:
     """Clean a change feed as silver is cleaned, and upsert it into silver by id."""
@@ -41,11 +47,13 @@ def apply_changes(run: Run, changes: DataFrame) -> Version:
 def merge_deliveries(table: Table, deliveries: Deliveries) -> None:
     """Upsert each delivery as a version of its own, so that a later delivery always wins.
 
-    The table remembers the last day that it took. After a stop, pass the same deliveries again.
+    The table remembers each delivery that it took; after a stop, pass the same ones again. A new one
+    from before the table's last day would undo newer changes, so it raises ``StaleBatch``.
     """
-    for day, rows in deliveries:
-        records = employees.latest_records(rows)
-        merge(table, records, SAME_ID, batch=_delivered_on(day), labels={"batch_date": day.isoformat()})
+    for day, rows, batch in _not_yet_taken(table, deliveries):
+        if day < (last_day := _last_day_taken(table)):
+            raise StaleBatch(f"{table.path} already has the changes of {last_day}, so those of {day} come too late")
+        merge(table, employees.latest_records(rows), SAME_ID, batch=batch, labels={"batch_date": day.isoformat()})
 
 
 def merge_counts(table: Table) -> DataFrame:
@@ -56,15 +64,15 @@ def merge_counts(table: Table) -> DataFrame:
 
 
 def total_deliveries(table: Table, deliveries: Deliveries) -> None:
-    """Add each delivery, once, to running totals per department. No earlier delivery is read again."""
-    for day, rows in deliveries:
+    """Add each delivery, once and however late, to running totals per department. No earlier one is read again."""
+    for _, rows, batch in _not_yet_taken(table, deliveries):
         summary = rows.groupBy(*CHANGE_TOTALS.keys).agg(
             F.count_distinct("change_id").alias("change_count"),
             F.expr("1L AS batch_count"),
             F.max("salary").alias("max_salary"),
             F.max("changed_at").alias("last_changed_at"),
         )
-        accumulate(table, summary, CHANGE_TOTALS, batch=_delivered_on(day))
+        accumulate(table, summary, CHANGE_TOTALS, batch=batch)
 
 
 def raise_pay(table: Table, rules: DataFrame) -> Version:
@@ -75,11 +83,23 @@ def raise_pay(table: Table, rules: DataFrame) -> Version:
     return merge(
         table,
         rules,
-        Between("salary", "low", "high"),
+        "target.salary BETWEEN source.low AND source.high",
         update_set={"salary": "target.salary * (100L + source.percent) div 100"},
         insert_values={"salary": "source.low"},
     )
 
 
-def _delivered_on(day: date) -> Batch:
-    return Batch("change deliveries", day.toordinal())
+def _not_yet_taken(table: Table, deliveries: Deliveries) -> Iterator[tuple[date, DataFrame, Batch]]:
+    """A delivery is known by its day and a checksum of its rows, so only a true repeat is skipped."""
+    for day, rows in deliveries:
+        count, checksum = rows.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20)))").first()
+        batch = Batch(f"{_DELIVERY} {day} {count} {checksum}", day.toordinal())
+        if table.includes(batch):
+            log.info("%s already has this delivery of %s; skipping it", table.path, day)
+        else:
+            yield day, rows, batch
+
+
+def _last_day_taken(table: Table) -> date:
+    marks = latest.progress if (latest := table.latest()) else {}
+    return date.fromordinal(max((day for writer, day in marks.items() if writer.startswith(_DELIVERY)), default=1))
