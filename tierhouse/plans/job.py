@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.clock import Moment, utc
 from tierhouse.config import Config
+from tierhouse.storage import Folder
 from tierhouse.tables import Pending, Table
 
 log = logging.getLogger(__name__)
 
 CLOCK_LABEL = "clock"
+LAYERS = ("bronze", "silver", "gold")
 
 ConfigLike = Config | str | os.PathLike | None
 
@@ -40,6 +42,12 @@ class Run:
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.config.layer_path(layer)}/{name}")
 
+    def stored_tables(self) -> dict[tuple[str, str], Table]:
+        """Every table that lies directly in a layer's folder, by layer and name."""
+        folders = {layer: Folder.at(self.spark, self.config.layer_path(layer)).children() for layer in LAYERS}
+        places = [(layer, name) for layer in LAYERS for name in sorted(folder.name for folder in folders[layer])]
+        return {place: table for place in places if (table := self.table(*place)).exists()}
+
     def checkpoint(self, name: str) -> str:
         return f"{self.config.checkpoint_path}/{name}"
 
@@ -57,10 +65,14 @@ class Run:
         The rows are counted while they are written and checked before they become current, so the
         check costs no second pass and a failed one leaves the previous version in place. The
         version's history entry keeps the run's clock.
+
+        An existing table keeps its partitioning and refuses other columns or types, unless the policy
+        or ``replace_schema`` says otherwise.
         """
         options["labels"] = {CLOCK_LABEL: self.clock.isoformat(), **options.get("labels", {})}
         check = functools.partial(self.config.quality.check_count, f"{layer} {name}") if checked else None
-        return self.table(layer, name).prepare(rows, "overwrite", replace_schema=True, check=check, **options)
+        options.setdefault("replace_schema", not self.config.quality.enforce_schema)
+        return self.table(layer, name).prepare(rows, "overwrite", check=check, **options)
 
 
 @dataclass(frozen=True)

@@ -17,11 +17,14 @@ class QualityPolicy:
     :param enable_validation: check that no stage is empty.
     :param fail_on_error: have an empty stage stop the run, rather than only warn.
     :param keep_rejects: store what a stage drops in a table ``<name>_rejected``, at the cost of another write.
+    :param enforce_schema: have a job's overwrites keep each table's columns, types and partitioning.
+        Turn it off for the run that is meant to change them.
     """
 
     enable_validation: bool = True
     fail_on_error: bool = True
     keep_rejects: bool = False
+    enforce_schema: bool = True
 
     def outcome(self, row_count: int) -> str:
         """``unchecked``, ``passed``, ``warned`` or ``failed``."""
