@@ -1,9 +1,12 @@
 """Slow, obvious Python versions of what the library computes, to compare it with."""
 
+import calendar
 import json
 import re
+import statistics
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date, datetime
 
 
 def csv_fields(line: str, delimiter: str = ",") -> list[str | None] | None:
@@ -59,6 +62,38 @@ def json_types(objects: Iterable[dict], prefix: str = "") -> dict[str, str]:
     return types
 
 
+def silver(export: Iterable[tuple], clock: datetime) -> list[tuple]:
+    def ends_month(day: date) -> bool:
+        return day.day == calendar.monthrange(day.year, day.month)[1]
+
+    rows = []
+    for id_, name, department, salary, text in (row for row in export if (row[3] or 0) > 0):
+        try:
+            hired = date(*map(int, re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)", text or "", re.ASCII).groups()))
+            days = 0 if ends_month(hired) and ends_month(clock) else clock.day - hired.day
+            years = clock.year - hired.year + (clock.month - hired.month + days / 31) / 12
+        except (AttributeError, ValueError):
+            hired = years = None
+        band = "Low" if salary < 65000 else "Medium" if salary < 75000 else "High"
+        rows.append((id_, name and name.upper(), department, salary, hired, clock, band, years))
+    return rows
+
+
+def gold(export: Iterable[tuple], clock: datetime) -> dict[str, list[tuple]]:
+    """The rows of the three gold tables."""
+    mean, day, rows = statistics.fmean, clock.date(), silver(export, clock)
+    departments, bands = defaultdict(list), defaultdict(list)
+    for _, _, department, salary, _, _, band, _ in rows:
+        departments[department].append(salary)
+        bands[band].append(salary)
+    tenures = [row[7] for row in rows if row[7] is not None]
+    return {
+        "department_stats": [(name, len(s), mean(s), max(s), min(s), sum(s), day) for name, s in departments.items()],
+        "salary_band_stats": [(name, len(s), mean(s), day) for name, s in bands.items()],
+        "company_stats": [(len(rows), mean(row[3] for row in rows), mean(tenures), day)],
+    }
+
+
 def merged(target: Sequence[tuple], source: Sequence[tuple], matches: Callable, update: Callable, insert: Callable):
     """The rows after a merge, by trying every pair; None if it is ambiguous."""
     partners = [[new for new in source if matches(old, new)] for old in target]

@@ -4,10 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
+from tests import by_hand
 from tests.odd_tables import EMPLOYEES
-from tests.support import assert_rows, plan_of, write_parquet
+from tests.support import assert_rows, plan_of, scan_metric, write_parquet
 from tierhouse import Config, Job, Run, Table, cluster, compact, literal_rows, merge, run_sql, vacuum
-from tierhouse.errors import CheckFailed, TierhouseError
+from tierhouse.errors import CheckFailed, SchemaMismatch, TierhouseError
 from tierhouse.plans import employees, incremental, refresh, reports
 from tierhouse.plans.employees import EMPLOYEE_SCHEMA, GOLD_TABLES
 from tierhouse.plans.reports import RANK_DEPARTMENTS, TENURE_BY_BAND_AND_DEPARTMENT
@@ -165,9 +166,41 @@ def test_gold_from_running_totals_equals_gold_from_a_full_refresh(begin, frame):
     incremental.catch_up_gold(run)
     assert versions(run) == settled
 
-    totals = employees.as_totals(employees.refine(frame(EMPLOYEES, EMPLOYEE_SCHEMA), TODAY))
-    for name, stats in GOLD_TABLES.items():
-        assert_rows(run.table("gold", name).read(), stats(totals, TODAY).collect())
+    for name, expected in by_hand.gold(EMPLOYEES, run.clock).items():
+        assert_rows(run.table("gold", name).read(), expected)
+
+
+def test_gold_follows_a_moving_clock_with_or_without_new_rows(begin, frame):
+    steps = [
+        ("2025-01-01", ["2020-01-01"], 5),
+        ("2026-01-01", ["2020-01-01"], 6),
+        ("2026-02-28", ["2025-01-31", None], (2 * (73 + 27 / 31) + 13) / 36),
+        ("2026-03-01", [], (2 * 74 + 14 - 30 / 31) / 36),
+    ]
+    staff = []
+    for clock, hire_dates, mean_tenure in steps:
+        run, hires = begin(clock), [(1, "Ann", "Sales", 100, day) for day in hire_dates]
+        if hires:
+            run.table("bronze", "employees").write(frame(hires, EMPLOYEE_SCHEMA))
+        incremental.catch_up_layers(run)
+        staff += hires
+        assert run.table("gold", "company_stats").read().first().avg_years_employed == years(mean_tenure)
+        for name, expected in by_hand.gold(staff, run.clock).items():
+            assert_rows(run.table("gold", name).read(), expected)
+
+
+def test_a_refresh_keeps_partitioning_and_refuses_other_types_unless_told(begin, frame):
+    export = frame(STAFF, EMPLOYEE_SCHEMA)
+    silver = begin().publish(employees.refine(export, TODAY), "silver", "employees", partition_by=["department"])
+    refresh.full_refresh(export).execute(begin())
+    assert (silver.version().number, silver.version().file_count) == (1, 3)
+    assert scan_metric(silver.read().where("department = 'Sales'"), "numFiles") == 1
+
+    ids_as_text = refresh.full_refresh(export.withColumn("id", export.id.cast("string")))
+    with pytest.raises(SchemaMismatch, match="id is bigint, not string"):
+        ids_as_text.execute(begin())
+    ids_as_text.execute(begin(data_quality={"enforce_schema": False}))
+    assert silver.read().dtypes[0] == ("id", "string")
 
 
 def test_catching_up_reads_only_appends_until_rows_change(spark, table, tmp_path):

@@ -1,11 +1,12 @@
 """The business rules for employees: what silver keeps, and what the gold tables say."""
 
+import calendar
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.clock import Moment
+from tierhouse.clock import Moment, utc
 from tierhouse.functions.bands import band
 from tierhouse.functions.dates import date_literal, parse_date, time_literal, years_since
 from tierhouse.operators.latest import latest_per_key
@@ -23,14 +24,18 @@ IS_PAID = "salary > 0"
 BAND_LABELS = ("Low", "Medium", "High")
 BAND_LIMITS = (65000, 75000)
 
-# Every gold figure follows from these totals, which add up across groups and across batches.
+# Every gold figure follows from these totals, which add up across groups and across batches. None
+# depends on the clock, so rows that were cleaned on different days can be totalled together.
 MEASURES = {
     "employee_count": "sum",
     "max_salary": "max",
     "min_salary": "min",
     "total_salary": "sum",
     "dated_count": "sum",
-    "total_years": "sum",
+    "hire_months": "sum",
+    "hire_days": "sum",
+    "month_end_count": "sum",
+    "month_end_days": "sum",
 }
 FINEST_TOTALS = Totals(["department", "salary_band"], MEASURES)
 DEPARTMENT_TOTALS = Totals(["department"], MEASURES)
@@ -81,8 +86,11 @@ def as_totals(silver: DataFrame) -> DataFrame:
         "salary AS max_salary",
         "salary AS min_salary",
         "bigint(salary) AS total_salary",
-        "bigint(years_employed IS NOT NULL) AS dated_count",
-        "years_employed AS total_years",
+        "bigint(hire_date IS NOT NULL) AS dated_count",
+        "12L * year(hire_date) + month(hire_date) AS hire_months",
+        "bigint(day(hire_date)) AS hire_days",
+        "bigint(hire_date = last_day(hire_date)) AS month_end_count",
+        "month_end_count * hire_days AS month_end_days",
     )
 
 
@@ -110,11 +118,20 @@ def company_stats(totals: DataFrame, clock: Moment) -> DataFrame:
     stats = Totals([], MEASURES).roll_up(totals).selectExpr(
         "coalesce(employee_count, 0) AS total_employees",
         "try_divide(total_salary, employee_count) AS avg_company_salary",
-        "try_divide(total_years, dated_count) AS avg_years_employed",
+        f"try_divide({_total_years_sql(clock)}, dated_count) AS avg_years_employed",
     )
     return stats.withColumn("analysis_date", date_literal(clock))
 
 
+def _total_years_sql(clock: Moment) -> str:
+    """The sum of ``years_since`` over all hire dates. Between two ends of months, the days do not count."""
+    today = utc(clock)
+    days = f"{today.day} * dated_count - hire_days"
+    if today.day == calendar.monthrange(today.year, today.month)[1]:
+        days += f" - ({today.day} * month_end_count - month_end_days)"
+    return f"({12 * today.year + today.month} * dated_count - hire_months + ({days}) / 31) / 12"
+
+
 GOLD_TABLES: dict[str, Callable[[DataFrame, Moment], DataFrame]] = {
     "department_stats": department_stats,
     "salary_band_stats": salary_band_stats,

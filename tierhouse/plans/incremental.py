@@ -8,20 +8,20 @@ from tierhouse.operators.compare import stack
 from tierhouse.plans import employees
 from tierhouse.plans.job import CLOCK_LABEL, Run
 from tierhouse.plans.refresh import EMPLOYEES, publish_gold_tables
-from tierhouse.tables import CatchUp, Table, accumulate, backlog, catch_up
+from tierhouse.tables import Batch, CatchUp, Table, accumulate, backlog, catch_up
 
 RUNNING_TOTALS = "employee_totals"
 COMPANY_HISTORY = "company_stats_history"
 
 
 def catch_up_silver(run: Run) -> CatchUp:
-    """Clean and append the bronze rows that silver has not seen."""
+    """Clean and append the bronze rows that silver has not seen. A row's tenure is as of its ``processed_at``."""
     refine = functools.partial(employees.refine, clock=run.clock)
     return catch_up(run.table("bronze", EMPLOYEES), run.table("silver", EMPLOYEES), refine)
 
 
 def catch_up_gold(run: Run) -> None:
-    """Add the new silver rows to running totals, and publish gold from those."""
+    """Add the new silver rows to running totals, and publish gold from those as of the run's day."""
     totals = run.table("gold", RUNNING_TOTALS)
     if pending := backlog(run.table("silver", EMPLOYEES), totals):
         new = employees.as_totals(pending.rows)
@@ -30,7 +30,8 @@ def catch_up_gold(run: Run) -> None:
         else:
             accumulate(totals, new, employees.FINEST_TOTALS, batch=pending.batch)
     current = totals.version()
-    publish_gold_tables(run, totals.read(current.number), batch=current.as_batch)
+    published = Batch(f"{current.table_id} as of {run.clock.date()}", current.number)
+    publish_gold_tables(run, totals.read(current.number), batch=published)
 
 
 def catch_up_layers(run: Run) -> CatchUp:

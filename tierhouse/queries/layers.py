@@ -232,12 +232,13 @@ CATCH_UP_RUNS_SQL = """
 def incremental_gold_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the export and then the change feed to bronze, letting silver and gold follow; return gold.
 
-    The second time, gold is brought up to date from running totals and the new silver rows alone.
+    The second run comes a month after the first, and works from running totals and the new rows alone.
     """
     run = begin_run(spark, data_dir)
-    for arrived in (read_employees(spark, data_dir), read_changes(spark, data_dir).select(*EMPLOYEE_COLUMNS)):
+    export, feed = read_employees(spark, data_dir), read_changes(spark, data_dir).select(*EMPLOYEE_COLUMNS)
+    for clock, arrived in ((CLOCK - timedelta(days=31), export), (CLOCK, feed)):
         run.table("bronze", refresh.EMPLOYEES).write(arrived)
-        incremental.catch_up_layers(run)
+        incremental.catch_up_layers(replace(run, clock=clock))
     return reports.gold_report(run)
 
 
