@@ -12,11 +12,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests import by_hand
 from tests.odd_tables import CHANGES, EMPLOYEES, PAYMENTS
 from tests.support import assert_rows, write_lines, write_parquet
 from tierhouse import Run, StreamJob
 from tierhouse.errors import ConfigError
-from tierhouse.plans import employees, events, ingest, refresh
+from tierhouse.plans import events, ingest, refresh
 from tierhouse.plans.employees import CHANGE_SCHEMA, EMPLOYEE_SCHEMA
 from tierhouse.sources.topics import MESSAGE_SCHEMA
 from tierhouse.streaming import employees as employee_feeds
@@ -63,7 +64,7 @@ def feed(tmp_path: Path) -> Callable:
     return feed_twice
 
 
-def test_the_incremental_job_equals_a_full_refresh(begin, frame, tmp_path):
+def test_the_incremental_job_equals_a_full_refresh(begin, tmp_path):
     run = begin(source=ROWS)
     (tmp_path / "inbox").mkdir()
     employee_feeds.incremental_refresh(run)
@@ -73,20 +74,18 @@ def test_the_incremental_job_equals_a_full_refresh(begin, frame, tmp_path):
     for _ in range(2):
         employee_feeds.incremental_refresh(run)
 
-    silver = employees.refine(frame(EMPLOYEES, EMPLOYEE_SCHEMA), run.clock)
     assert_rows(run.table("bronze", refresh.EMPLOYEES).read(), EMPLOYEES)
-    assert_rows(run.table("silver", refresh.EMPLOYEES).read(), silver.collect())
+    assert_rows(run.table("silver", refresh.EMPLOYEES).read(), by_hand.silver(EMPLOYEES, run.clock))
     company = run.table("gold", "company_stats")
-    assert_rows(company.read(), employees.company_stats(employees.as_totals(silver), run.clock).collect())
+    assert_rows(company.read(), by_hand.gold(EMPLOYEES, run.clock)["company_stats"])
     assert company.version().number == 0
 
 
-def test_department_figures_follow_each_batch(begin, frame, feed):
+def test_department_figures_follow_each_batch(begin, feed):
     run = begin(source=ROWS)
     feed(run, employee_feeds.department_stats_feed, EMPLOYEE_SCHEMA, EMPLOYEES[:60], EMPLOYEES[60:])
     for version, arrived in enumerate([EMPLOYEES[:60], EMPLOYEES]):
-        totals = employees.as_totals(employees.refine(frame(arrived, EMPLOYEE_SCHEMA), run.clock))
-        expected = employees.department_stats(totals, run.clock).collect()
+        expected = by_hand.gold(arrived, run.clock)["department_stats"]
         assert_rows(run.table("gold", "department_stats").read(version), expected)
 
 
@@ -139,6 +138,7 @@ def test_starting_at_the_latest_position_skips_the_backlog_once(begin, tmp_path)
     deliver(0)
     running = topics.raw_message_feed(run).start("100 milliseconds")
     try:
+        running.processAllAvailable()
         assert_rows(topics.stored_offsets(run), [])
         deliver(1)
         running.processAllAvailable()
@@ -151,6 +151,23 @@ def test_starting_at_the_latest_position_skips_the_backlog_once(begin, tmp_path)
         topics.raw_message_feed(begin(source=broker("middle")))
 
 
+@pytest.mark.parametrize("stop", [lambda job: None, stop_before_progress_is_saved, StreamJob.drain])
+def test_a_stop_around_the_backlog_loses_no_later_message(begin, tmp_path, stop):
+    run, later = begin(source=broker("latest")), messages("user_events", [VIEW], 1)
+    write_parquet(tmp_path / "inbox" / "a b%" / "old.parquet", messages("user_events", [VIEW], 7), MESSAGE_SCHEMA)
+    stop(topics.raw_message_feed(run))
+    write_parquet(tmp_path / "inbox" / "later.parquet", later, MESSAGE_SCHEMA)
+    topics.raw_message_feed(run).drain()
+    assert_rows(run.table("bronze", topics.MESSAGES).read(), later)
+
+
+def test_the_starting_position_of_a_later_start_is_ignored(begin, tmp_path):
+    for offset, position in enumerate(["earliest", "latest"]):
+        write_parquet(tmp_path / "inbox" / f"{offset}.parquet", messages("user_events", [VIEW], offset), MESSAGE_SCHEMA)
+        topics.raw_message_feed(run := begin(source=broker(position))).drain()
+    assert run.table("bronze", topics.MESSAGES).read().count() == 2
+
+
 @pytest.mark.parametrize(
     "job, place",
     [

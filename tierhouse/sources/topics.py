@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from tierhouse.errors import ConfigError
 from tierhouse.functions.dates import without_zone
 from tierhouse.sources.files import FileSource
+from tierhouse.storage import Folder, literal_path
 
 MESSAGE_SCHEMA = (
     "topic string, partition_no int, offset_no bigint, appended_at timestamp_ntz, msg_key string, payload string"
 )
 
+_START = "start-position-set"
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -24,14 +27,12 @@ class KafkaTopics:
     topics: Sequence[str]
     options: Mapping[str, Any] = field(default_factory=dict)
 
-    skips_backlog = False
-
     @property
     def reader_options(self) -> dict[str, Any]:
         """The connector applies ``startingOffsets`` itself, on a checkpoint's first start only."""
         return {**self.options, "kafka.bootstrap.servers": self.address, "subscribe": ",".join(self.topics)}
 
-    def messages(self, spark: SparkSession) -> DataFrame:
+    def messages(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         return as_messages(spark.readStream.format("kafka").options(**self.reader_options).load())
 
 
@@ -46,18 +47,32 @@ class MessageLog:
     topics: Sequence[str]
     options: Mapping[str, Any] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.start not in ("earliest", "latest"):
+            raise ConfigError(f"a message log starts at earliest or latest, not at {self.start}")
+
     @property
-    def skips_backlog(self) -> bool:
-        """Whether a job's first start must pass over the files that are already there."""
-        position = self.options.get("startingOffsets", "latest")
-        if position not in ("earliest", "latest"):
-            raise ConfigError(f"a message log starts at earliest or latest, not at {position}")
-        return position == "latest"
-
-    def messages(self, spark: SparkSession) -> DataFrame:
+    def start(self) -> str:
+        return self.options.get("startingOffsets", "latest")
+
+    def messages(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The stream for the job with this checkpoint. The first call for a checkpoint fixes its starting position."""
         log = FileSource("parquet", self.address, self.options).stream(spark, MESSAGE_SCHEMA)
+        if (backlog := self._backlog(spark, Folder.at(spark, checkpoint))) is not None:
+            log = log.select("*", "_metadata.file_path").join(backlog, "file_path", "left_anti").drop("file_path")
         return log.where(F.col("topic").isin(*self.topics))
 
+    def _backlog(self, spark: SparkSession, progress: Folder) -> DataFrame | None:
+        """The files that the first start passed over. They are listed before any is read, so no stop adds to them."""
+        if not progress.exists(_START):
+            listed = progress.fresh("backlog-") if self.start == "latest" else None
+            if listed:
+                files = spark.read.load(self.address, "binaryFile", recursiveFileLookup=True)
+                files.select("_metadata.file_path").hint("rebalance").write.parquet(listed.uri)
+            progress.write_once(_START, listed.name if listed else "")
+        name = progress.read_text(_START)
+        return spark.read.schema("file_path string").parquet(literal_path((progress / name).uri)) if name else None
+
 
 def as_messages(records: DataFrame) -> DataFrame:
     """Records of Spark's Kafka source in ``MESSAGE_SCHEMA``."""

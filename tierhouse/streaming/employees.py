@@ -50,7 +50,8 @@ def department_stats_feed(run: Run) -> StreamJob:
         run.publish(stats, "gold", "department_stats", checked=False, batch=batch)
 
     arriving = run.config.file_source().stream(run.spark, employees.EMPLOYEE_SCHEMA)
-    return StreamJob(employees.as_totals(employees.refine(arriving, run.clock)), sink, run.checkpoint(STREAMED_TOTALS))
+    counted = employees.as_totals(employees.refine(arriving, run.clock))
+    return StreamJob(counted, sink, run.checkpoint(STREAMED_TOTALS), growing=[totals])
 
 
 def change_feed(run: Run) -> StreamJob:

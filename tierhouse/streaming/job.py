@@ -13,19 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.storage import Folder
 from tierhouse.tables import Batch, Table, compact
 
 Sink = Callable[[DataFrame, Batch], object]
 
-_POSITIONED = "start-position-set"
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """A feed that can be drained or followed.
 
-    :param skips_backlog: have the first start pass over what has arrived so far, without reading it.
     :param growing: the tables to which each batch adds files. They are compacted every
         ``compact_every`` batches, so that a long-running feed does not slow their readers down.
     """
@@ -33,35 +29,23 @@ class StreamJob:
     stream: DataFrame
     sink: Sink
     checkpoint: str
-    skips_backlog: bool = False
     growing: Sequence[Table] = ()
     compact_every: int = 100
 
     def drain(self) -> None:
         """Process what has arrived since the last run, then end."""
-        self._position()
-        self._launch(self.sink, availableNow=True).awaitTermination()
+        self._launch(availableNow=True).awaitTermination()
 
     def start(self, interval: str = "10 seconds") -> StreamingQuery:
         """Keep processing until the returned query is stopped."""
-        self._position()
-        return self._launch(self.sink, processingTime=interval)
-
-    def _position(self) -> None:
-        """A skipped backlog reaches the sink as batches without rows, so its tables exist from then on."""
-        progress = Folder.at(self.stream.sparkSession, self.checkpoint)
-        if progress.exists(_POSITIONED):
-            return
-        if self.skips_backlog:
-            self._launch(lambda rows, batch: self.sink(rows.limit(0), batch), availableNow=True).awaitTermination()
-        progress.write_once(_POSITIONED, "")
+        return self._launch(processingTime=interval)
 
-    def _launch(self, sink: Sink, **trigger) -> StreamingQuery:
+    def _launch(self, **trigger) -> StreamingQuery:
         context = self.stream.sparkSession.sparkContext
 
         def handle(rows: DataFrame, number: int) -> None:
             # The query id belongs to the checkpoint, so batches of a new checkpoint never pass for repeats.
-            sink(rows, Batch(context.getLocalProperty("sql.streaming.queryId") or self.checkpoint, number))
+            self.sink(rows, Batch(context.getLocalProperty("sql.streaming.queryId") or self.checkpoint, number))
             if (number + 1) % self.compact_every == 0:
                 for table in self.growing:
                     compact(table)

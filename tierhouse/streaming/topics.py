@@ -24,8 +24,8 @@ ARRIVAL_ORDER = ["appended_at", "partition_no", "offset_no"]
 
 def raw_message_feed(run: Run) -> StreamJob:
     """Append every subscribed message to bronze ``messages``, unparsed."""
-    table = run.table("bronze", MESSAGES)
-    return _subscribe(run, MESSAGES, _messages(run), lambda rows, batch: table.write(rows, batch=batch), table)
+    table, messages = run.table("bronze", MESSAGES), _messages(run, MESSAGES)
+    return _subscribe(run, MESSAGES, messages, lambda rows, batch: table.write(rows, batch=batch), table)
 
 
 def stored_offsets(run: Run) -> DataFrame:
@@ -41,7 +41,8 @@ def stored_offsets(run: Run) -> DataFrame:
 def user_event_feed(run: Run) -> StreamJob:
     """Add each distinct user event to silver ``user_events`` once, however late it or its repeat comes."""
     table = run.table("silver", USER_EVENTS)
-    parsed = events.usable_events(_payloads(run, USER_EVENTS, events.CORE_EVENT_SCHEMA).drop(*ARRIVAL_ORDER))
+    sent = _payloads(_messages(run, USER_EVENTS), USER_EVENTS, events.CORE_EVENT_SCHEMA)
+    parsed = events.usable_events(sent.drop(*ARRIVAL_ORDER))
     dated = parsed.withColumn("event_date", F.col("occurred_at").cast("date"))
 
     def sink(rows: DataFrame, batch: Batch) -> None:
@@ -53,17 +54,22 @@ def user_event_feed(run: Run) -> StreamJob:
 def hourly_event_feed(run: Run) -> StreamJob:
     """Count user event messages per hour and type in gold; a late message corrects its own hour."""
     table = run.table("gold", HOURLY_EVENTS)
-    timed = events.with_utc_time(_payloads(run, USER_EVENTS, "event_type string, occurred_at string"))
+    sent = _payloads(_messages(run, HOURLY_EVENTS), USER_EVENTS, "event_type string, occurred_at string")
+    timed = events.with_utc_time(sent)
     hour = start_of_hour(F.col("occurred_at")).alias("event_hour")
     counted = timed.select(hour, "event_type", F.expr("1L AS message_count"))
     totals = Totals(["event_hour", "event_type"], {"message_count": "sum"})
-    return _subscribe(run, HOURLY_EVENTS, counted, lambda rows, batch: accumulate(table, rows, totals, batch=batch))
+
+    def sink(rows: DataFrame, batch: Batch) -> None:
+        accumulate(table, rows, totals, batch=batch)
+
+    return _subscribe(run, HOURLY_EVENTS, counted, sink, table)
 
 
 def transaction_feed(run: Run) -> StreamJob:
     """Keep each payment's current state in silver ``transactions``: its greatest ``seq``, then its last arrival."""
     table = run.table("silver", TRANSACTIONS)
-    states = _payloads(run, TRANSACTIONS, TRANSACTION_SCHEMA).where("seq IS NOT NULL")
+    states = _payloads(_messages(run, TRANSACTIONS), TRANSACTIONS, TRANSACTION_SCHEMA).where("seq IS NOT NULL")
 
     def sink(rows: DataFrame, batch: Batch) -> None:
         upsert_latest(table, rows, ["txn_id"], ["seq", *ARRIVAL_ORDER], batch=batch)
@@ -89,20 +95,20 @@ def daily_user_feed(run: Run) -> StreamJob:
         )
         accumulate(table, days, totals, batch=batch)
 
-    arrivals = _messages(run).selectExpr("topic", "date(appended_at) AS arrival_date", "msg_key")
-    return _subscribe(run, DAILY_USERS, arrivals, sink)
+    arrivals = _messages(run, DAILY_USERS).selectExpr("topic", "date(appended_at) AS arrival_date", "msg_key")
+    return _subscribe(run, DAILY_USERS, arrivals, sink, table)
 
 
-def _messages(run: Run) -> DataFrame:
-    return run.config.topic_source().messages(run.spark)
+def _messages(run: Run, feed: str) -> DataFrame:
+    return run.config.topic_source().messages(run.spark, run.checkpoint(feed))
 
 
-def _payloads(run: Run, topic: str, schema: str) -> DataFrame:
+def _payloads(messages: DataFrame, topic: str, schema: str) -> DataFrame:
     """The members of a topic's payloads that are complete JSON objects, and their place in the log."""
     members = as_struct(schema)
-    parsed = with_json_record(_messages(run).where(F.col("topic") == topic), "payload", members)
+    parsed = with_json_record(messages.where(F.col("topic") == topic), "payload", members)
     return accepted(parsed).select(*members.names, *ARRIVAL_ORDER)
 
 
 def _subscribe(run: Run, name: str, stream: DataFrame, sink: Sink, *growing: Table) -> StreamJob:
-    return StreamJob(stream, sink, run.checkpoint(name), run.config.topic_source().skips_backlog, growing)
+    return StreamJob(stream, sink, run.checkpoint(name), growing)
