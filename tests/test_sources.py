@@ -15,6 +15,7 @@ from tierhouse.sources import Database, FileSource, KafkaTopics
 from tierhouse.sources.database import embedded_url
 from tierhouse.sources.files import MALFORMED
 from tierhouse.sources.topics import MESSAGE_SCHEMA, as_messages
+from tierhouse.streaming.landing import landing_feed
 
 CSV = {"type": "csv", "path": "csv", "options": {"header": True, "inferSchema": True}}
 JSON = {"type": "json", "path": "json", "options": None}
@@ -79,12 +80,34 @@ def test_an_empty_landing_folder_gives_an_empty_table(begin, tmp_path):
     assert ingest.ingest(run, "staff", EMPLOYEE_SCHEMA).version().row_count == 0
 
 
-def test_other_reader_options_go_to_sparks_own_reader(spark, tmp_path):
-    write_lines(tmp_path / "notes.csv", '1,"two', 'lines"')
-    source = FileSource("csv", str(tmp_path), {"multiLine": True})
+@pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
+@pytest.mark.parametrize("streamed", [False, True])
+def test_control_lines_and_a_blank_header_are_accounted_for_in_any_encoding(begin, tmp_path, encoding, streamed):
+    bad = ["\f", "\x1a", "\x00", "2,cut"]
+    (tmp_path / "csv").mkdir()
+    for name, header in (("a.csv", ""), ("b.csv", "\f"), ("c.csv", HEADER)):
+        lines = [header, '1,"é ""x"", y",d,5,x', *bad, " \t", ""]
+        (tmp_path / "csv" / name).write_text("\n".join(lines), encoding)
+    options = {"header": True, "encoding": encoding, "quote": '"'}
+    run = begin(source=CSV | {"options": options}, data_quality={"keep_rejects": True})
+    if streamed:
+        landing_feed(run, "staff", EMPLOYEE_SCHEMA).drain()
+    else:
+        ingest.ingest(run, "staff", EMPLOYEE_SCHEMA, run.config.source())
+    landed, names = ingest.landed_tables(run, "staff"), ["a.csv", "b.csv", "c.csv"]
+    assert_rows(landed.rows.read(), [(name, 1, 'é "x", y', "d", 5, "x") for name in names])
+    assert_rows(landed.rejects.read(), [(name, line) for name in names for line in bad])
+
+
+def test_sparks_own_reader_must_be_asked_for(spark, begin, tmp_path):
+    write_lines(tmp_path / "csv" / "notes.csv", '1,"two', 'lines"')
+    source = begin(source=CSV | {"options": {"multiLine": True}, "lenient": True}).config.source()
     assert_rows(source.read(spark, "id int, note string"), [(1, "two\nlines")])
     with pytest.raises(ConfigError):
         source.lines(spark)
+    for option, value in {"multiLine": True, "quote": "'", "encoding": "UTF-16", "nullValue": "NA"}.items():
+        with pytest.raises(ConfigError, match=f"{option}; set lenient"):
+            FileSource("csv", source.path, {option: value}).read(spark, "id int, note string")
 
 
 def test_without_a_schema_every_line_gives_a_row(begin, landing):

@@ -91,7 +91,7 @@ class Config:
                 return MessageLog(self._located(_required(entry, "address")), _listed(entry, "topics"), options)
             case "rows":
                 return ListedRows(_required(entry, "rows"))
-        return FileSource(kind, self._located(_required(entry, "path")), options)
+        return FileSource(kind, self._located(_required(entry, "path")), options, entry.get("lenient") is True)
 
     def batch_source(self, name: str | None = None) -> BatchSource:
         """``source``, for a job that reads all of it at once."""

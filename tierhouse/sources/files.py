@@ -4,17 +4,19 @@ Rows from CSV and JSON lines carry a ``file_name``. An export that is too large
 land in parts, below a folder ``file_name=<name>``; its parts then count as one file, in path order.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tierhouse.errors import ConfigError
-from tierhouse.functions.columns import all_quoted, quoted, with_distinct_names
+from tierhouse.functions.columns import all_quoted, with_distinct_names
 from tierhouse.functions.csv_fields import is_blank
 from tierhouse.operators.inference import infer_csv_types, infer_json_types
 from tierhouse.operators.records import accepted, computed_once, with_csv_record, with_json_record
@@ -22,26 +24,32 @@ from tierhouse.sources.literals import as_struct
 
 MALFORMED = "_corrupt_record"
 
-# Options that leave a file as one standard CSV or JSON record per line.
+_ENCODINGS = ("utf-8", "utf8", "iso-8859-1")
+
+# The reader options that strict, line-by-line reading honours, with the values it allows; None for any.
 _LINE_OPTIONS = {
-    "delimiter",
-    "header",
-    "inferschema",
-    "latestfirst",
-    "maxbytespertrigger",
-    "maxfileage",
-    "maxfilespertrigger",
-    "modifiedafter",
-    "modifiedbefore",
-    "multiline",
-    "pathglobfilter",
-    "recursivefilelookup",
-    "sep",
+    "charset": _ENCODINGS,
+    "delimiter": None,
+    "encoding": _ENCODINGS,
+    "escape": ('"',),
+    "header": None,
+    "ignorecorruptfiles": None,
+    "ignoremissingfiles": None,
+    "inferschema": None,
+    "latestfirst": None,
+    "linesep": None,
+    "maxbytespertrigger": None,
+    "maxfileage": None,
+    "maxfilespertrigger": None,
+    "modifiedafter": None,
+    "modifiedbefore": None,
+    "multiline": ("false",),
+    "pathglobfilter": None,
+    "quote": ('"',),
+    "recursivefilelookup": None,
+    "sep": None,
 }
 
-# No line holds a line break, so with these the CSV reader drops each header and returns lines unsplit.
-_WHOLE_LINES = {"sep": "\r", "quote": "\n"}
-
 # What Spark's writer puts in a folder name in place of empty text.
 _FOLDER_WITHOUT_NAME = "__HIVE_DEFAULT_PARTITION__"
 
@@ -51,11 +59,16 @@ _STREAM_DEFAULTS = {"maxFileAge": "36500d", "recursiveFileLookup": True}
 
 @dataclass(frozen=True)
 class FileSource:
-    """Files of any format that Spark reads, with that format's reader options."""
+    """Files of any format that Spark reads, with that format's reader options.
+
+    CSV and JSON under a declared schema are read strictly, and an option that this cannot honour is a
+    ``ConfigError``. With ``lenient``, Spark's own reader takes any option and repairs bad lines unasked.
+    """
 
     format: str
     path: str
     options: Mapping[str, Any] = field(default_factory=dict)
+    lenient: bool = False
 
     @property
     def delimiter(self) -> str:
@@ -64,8 +77,7 @@ class FileSource:
     @property
     def is_line_based(self) -> bool:
         """Whether each line is a record in plain CSV or JSON, which can be checked and set aside alone."""
-        standard = {name.lower() for name in self.options} <= _LINE_OPTIONS
-        return self.format in ("csv", "json") and standard and self._option("multiline", "false").lower() != "true"
+        return self.format in ("csv", "json") and not self.lenient
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """The files' rows.
@@ -91,34 +103,34 @@ class FileSource:
     ) -> DataFrame:
         """What ``lines`` gives, and each line's values as the struct ``RECORD``, which is null for a bad line."""
         schema = as_struct(schema)
-        lines = self.lines(spark, streaming=streaming, ordered=ordered, header=self.delimiter.join(schema.names))
+        has_header = self.format == "csv" and self._option("header", "false").lower() == "true"
+        lines = self.lines(spark, streaming=streaming, ordered=ordered, skip_first=has_header)
         if self.format == "csv":
             return with_csv_record(lines, "line_text", schema, self.delimiter)
         return with_json_record(lines, "line_text", schema)
 
     def lines(
-        self, spark: SparkSession, *, streaming: bool = False, ordered: bool = False, header: str | None = None
+        self, spark: SparkSession, *, streaming: bool = False, ordered: bool = False, skip_first: bool = False
     ) -> DataFrame:
         """``file_name`` and ``line_text`` of every line that is not blank.
 
         :param ordered: add ``line_order``, which sorts a file's lines as they stand in it. Large
             files are still split over tasks, and nothing is shuffled.
-        :param header: for CSV with a header, leave each file's header out, and have Spark log a
-            warning where it differs from this text. Spark's CSV reader also takes a line of nothing
-            but control characters for blank.
+        :param skip_first: leave out each file's first line, whatever it holds.
         """
         if not self.is_line_based:
-            raise ConfigError(f"{self.path} is not read line by line, given its type and options")
-        reader = self._reader(spark, streaming).option("recursiveFileLookup", True)
-        if self.format == "csv" and header:
-            whole_line = StructType([StructField(header, StringType())])
-            files, text = reader.options(**_WHOLE_LINES).schema(whole_line).load(self.path), quoted(header)
-        else:
-            files, text = reader.format("text").load(self.path), "value"
-        columns = [_file_name().alias("file_name"), F.col(text).alias("line_text")]
+            raise ConfigError(f"{self.path} is not read line by line")
+        if unusual := self._unusual_options():
+            raise ConfigError(f"{self.path} cannot be read strictly with {', '.join(unusual)}; set lenient: true")
+        files = self._reader(spark, streaming).option("recursiveFileLookup", True).format("text").load(self.path)
+        text, encoding = F.col("value"), self._option("encoding", self._option("charset", "utf-8"))
+        if not encoding.lower().startswith("utf"):
+            text = F.decode(text.cast("binary"), encoding)
+        columns = [_file_name().alias("file_name"), text.alias("line_text")]
         if ordered:
             columns.append(_line_order().alias("line_order"))
-        return files.where(~is_blank(F.col(text))).select(*columns)
+        lines = files.select(*columns, (_is_first_line() if skip_first else F.lit(False)).alias("skipped"))
+        return lines.where(~F.col("skipped") & ~is_blank(F.col("line_text"))).drop("skipped")
 
     def inferred_types(self, spark: SparkSession) -> DataFrame:
         """A report of the types that all values suggest: per file and column for CSV, per member for JSON.
@@ -136,7 +148,7 @@ class FileSource:
         return types.withColumn("file_name", _unescaped(F.col("file_name")))
 
     def _read_inferred(self, spark: SparkSession) -> DataFrame:
-        if not self.is_line_based:
+        if not self.is_line_based or self._unusual_options():
             return self._reader(spark, streaming=False).load(self.path)
         inferring = _case_sensitive(spark) if self.format == "json" else spark
         found = self._reader(inferring, streaming=False).load(self.path).schema
@@ -158,6 +170,11 @@ class FileSource:
         reader = spark.readStream.options(**_STREAM_DEFAULTS) if streaming else spark.read
         return reader.format(self.format).options(**self.options)
 
+    def _unusual_options(self) -> list[str]:
+        allowed = {name: _LINE_OPTIONS.get(name.lower(), ()) for name in self.options}
+        limited = {name: values for name, values in allowed.items() if values is not None}
+        return [name for name, values in limited.items() if str(self.options[name]).lower() not in values]
+
     def _option(self, name: str, default: str) -> str:
         return next((str(value) for key, value in self.options.items() if key.lower() == name), default)
 
@@ -181,6 +198,26 @@ def _unescaped(name: Column) -> Column:
     return F.coalesce(F.when(name.contains("%"), decoded), name)
 
 
+def _is_first_line() -> Column:
+    """Spark's text source numbers no lines, and its CSV source takes the first that is not blank for the header.
+
+    A task reads each block of a file from front to back, so the first line is where a file's first
+    block begins. Finding that takes state; only a number per line goes to Python for it.
+    """
+
+    @F.arrow_udf("boolean")
+    def begins_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = 0
+        for batch in batches:
+            files = np.append(last, batch)
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+            last = files[-1]
+
+    return begins_file.asNondeterministic()(
+        F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0L)")
+    )
+
+
 def _line_order() -> Column:
     """A task reads each block of a file from front to back, so its row counter orders that block."""
     return F.expr(
