@@ -112,6 +112,28 @@ def test_json_members_keep_their_json_type_or_are_null(frame):
     assert {line: value for line, value in found.items() if value != typed_event(line)} == {}
 
 
+def test_every_complete_object_is_accepted_whatever_its_members(frame):
+    schema = StructType.fromDDL("event_id bigint, event_type string, duration_ms double, device struct<os: string>")
+    cases = {
+        '{"event_id":1,"event_type":"7","device":{"os":"a","os":"b"}}': [1, "7", None, {"os": "b"}],
+        '{"event_id":1,"event_type":"x","device":{"os":"a","os":"b"}}': [1, "x", None, {"os": "b"}],
+        '{"event_id":4,"__end_of_text":"x"}': [4, None, None, None],
+        '{"event_id":"4","__end_of_text":{"a":1,"a":[]},"event_id":5}': [5, None, None, None],
+        '{"event_type":1e999,"duration_ms":1e999,"device":{"os":-1e999}}': [None, None, float("inf"), {"os": None}],
+        '{"event_type":"Infinity","event_id":1,"event_id":null}': [None, "Infinity", None, None],
+        '{"event_type":"1: \\"true\\" \\\\","event_id":-0,"device":0}': [0, '1: "true" \\', None, None],
+    }
+    found = parsed(frame, cases, lambda line: parse_json_object(line, schema))
+    assert found == {line: dict(zip(schema.names, values)) for line, values in cases.items()}
+
+
+def test_a_member_declared_as_a_variant_keeps_any_value(frame):
+    values = ["1.5", "true", '"1: \\"x"', '{"a:":[1,"2:",null,false]}']
+    schema = StructType.fromDDL("v variant")
+    found = parsed(frame, [f'{{"v":{v}}}' for v in values], lambda line: F.to_json(parse_json_object(line, schema)))
+    assert list(found.values()) == list(found)
+
+
 def test_json_members_of_other_types(frame):
     schema = StructType.fromDDL("day date, at timestamp_ntz, price decimal(5,2), n int, counts map<string, bigint>")
     good = '{"day":"2024-02-29","at":"2024-03-10T03:30:00+01:00","price":1.5,"n":7,"counts":{"a":1,"b":"2"}}'
@@ -128,6 +150,7 @@ def test_json_types_follow_from_all_values_at_any_depth(frame):
         *['{"a":{"b":{"c":{"whole":1,"fraction":1}}}}'] * 50,
         '{"a":{"b":{"c":{"whole":2,"fraction":1.0,"d":{"":[{"inside":1}]}}}}}',
         '{"a":{"b":null,"nothing":null,"empty":{}}}',
+        '{"only_beside_a_repeat":true,"twice":{"inner":"x","inner":1}}',
         '{"only_in_a_cut_line":1',
     ]
     expected = by_hand.json_types(members for members in map(by_hand.json_object, lines) if members)

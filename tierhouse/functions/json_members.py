@@ -1,8 +1,9 @@
 """Strict JSON: whole objects only, and members only where they have the declared JSON type.
 
 On its own, ``from_json`` ignores whatever follows the first value, and turns any member into text
-when asked for a string. So lines are parsed inside an envelope that shows where they ended, and a
-line that leaves any doubt about a member's type is parsed again with its members as variants.
+when asked for a string. So lines are parsed inside an envelope that shows where they ended. A line
+that leaves any doubt is checked for completeness alone, and its members are then read from a tagged
+copy, in which the text of a value still tells its JSON type.
 """
 
 from pyspark.sql import Column
@@ -28,60 +29,75 @@ from pyspark.sql.types import (
 from tierhouse.functions.columns import any_of, let
 from tierhouse.functions.dates import parse_date, parse_instant
 
-ANY_MEMBERS = MapType(StringType(), VariantType())
-
 _END = "__end_of_text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 # What an object, an array, a boolean or a number looks like once it has been turned into text.
-_OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|-?[\d.]++(?:[eE][+-]?\d++)?)\z)"
+_OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|\"?-?Infinity\"?|-?[\d.]++(?:[eE][+-]?\d++)?)\z)"
+
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 
 
 def parse_json_object(text: Column, schema: StructType) -> Column:
     """The text's members as a struct of ``schema``, or null unless it is one complete JSON object.
 
     A member that is missing or of another JSON type is null, at any depth, and leaves the others
-    intact. Dates and zoneless times are read from text as ``parse_date`` and ``parse_instant`` do.
+    intact. Of repeated members the last counts. Dates and zoneless times are read from text as
+    ``parse_date`` and ``parse_instant`` do.
     """
-    careful = let(whole_object(text, _untyped(schema)), lambda members: _typed_members(members, schema))
+    careful = let(tagged_object(text), lambda value: _typed(value, schema))
     if not _parses_directly(schema):
         return careful
 
     def unless_doubtful(direct: Column) -> Column:
         return F.when(direct.isNull() | _may_hide_other_type(direct, schema), careful).otherwise(direct)
 
-    return let(whole_object(text, schema), unless_doubtful)
+    return let(_whole_object(text, schema), unless_doubtful)
+
+
+def tagged_object(text: Column) -> Column:
+    """If the text is one complete object, a copy with each string as ``":text"`` and other scalars as ``"1.0:"``."""
+    is_whole = _whole_object(text, StructType()).isNotNull()
+    return F.when(is_whole, F.regexp_replace(text, rf'"({_IN_QUOTES})"|(true|false|-?\d[\d.eE+-]*+)', '"$2:$1"'))
+
+
+def members_of(tagged: Column) -> Column:
+    """A tagged object as a map from names to tagged values."""
 
+    def last_of_each(entries: Column) -> Column:
+        names = F.reverse(entries["key"])
+        last = F.filter(entries, lambda entry, place: F.array_position(names, entry["key"]) == F.size(entries) - place)
+        return F.transform_keys(F.map_from_entries(last), lambda name, _: F.substr(name, F.lit(2)))
 
-def whole_object(text: Column, members: StructType | MapType) -> Column:
+    return let(F.map_entries(F.from_json(F.when(tagged.startswith("{"), tagged), "map<string, string>")), last_of_each)
+
+
+def kind_of(tagged: Column) -> Column:
+    """A tagged value's type: ``bigint``, ``double``, ``boolean``, ``string``, ``array``, ``struct`` or null."""
+    by_start = F.expr("map(':', 'string', '{', 'struct', '[', 'array', 't', 'boolean', 'f', 'boolean')")
+    number = F.when(_typed(tagged, LongType()).isNotNull(), "bigint").when(tagged.isNotNull(), "double")
+    return F.coalesce(F.try_element_at(by_start, F.substring(tagged, 1, 1)), number)
+
+
+def _whole_object(text: Column, members: StructType) -> Column:
     """``from_json`` of the text if it is exactly one object and nothing in it fails to convert, else null.
 
     The text is parsed as the first entry of an array whose second entry holds a hash of the text.
     The hash comes out in second place only if the text was exactly one value.
     """
-    is_struct = isinstance(members, StructType)
-    entry = StructType([*members, StructField(_END, LongType())]) if is_struct else members
-    end_mark = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"entries":['), text, F.lit(f',{{"{_END}":'), end_mark.cast("string"), F.lit("}]}"))
+    entry = StructType([*members, StructField(_END, StringType())])
+    end_mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"entries":['), text, F.lit(f',{{"{_END}":"'), end_mark, F.lit('"}]}'))
 
     def unwrapped(envelope: Column) -> Column:
         first, second = (F.get(envelope["entries"], index) for index in (0, 1))
-        is_whole = envelope["corrupt"].isNull() & (second[_END].try_cast("bigint") == end_mark)
-        return F.when(is_whole, first.dropFields(_END) if is_struct else first)
+        is_whole = envelope["corrupt"].isNull() & (second[_END] == end_mark)
+        return F.when(is_whole, first.dropFields(_END) if members.fields else first)
 
     envelope_type = StructType().add("entries", ArrayType(entry)).add("corrupt", StringType())
     return let(F.from_json(wrapped, envelope_type, _STRICT), unwrapped)
 
 
-def kind_of_type(variant_type: Column) -> Column:
-    """A ``schema_of_variant`` as ``bigint``, ``double``, ``boolean``, ``string``, ``array``, ``struct`` or null."""
-    kinds = F.expr(
-        "map('BIG', 'bigint', 'DEC', 'double', 'DOU', 'double', 'BOO', 'boolean',"
-        " 'STR', 'string', 'ARR', 'array', 'OBJ', 'struct')"
-    )
-    return F.try_element_at(kinds, F.substring(variant_type, 1, 3))
-
-
 def _parses_directly(data_type: DataType) -> bool:
     """Whether ``from_json`` reports every member of the wrong JSON type, strings aside."""
     if isinstance(data_type, StructType):
@@ -100,37 +116,36 @@ def _may_hide_other_type(value: Column, data_type: DataType) -> Column:
     return value.rlike(_OTHER_JSON_VALUE) if isinstance(data_type, StringType) else F.lit(False)
 
 
-def _untyped(schema: StructType) -> StructType:
-    return StructType([StructField(member.name, VariantType()) for member in schema])
-
-
-def _typed_members(members: Column, schema: StructType) -> Column:
-    values = [_typed(members[member.name], member.dataType).alias(member.name) for member in schema]
-    return F.when(members.isNotNull(), F.struct(*values))
-
-
-def _typed(value: Column, data_type: DataType) -> Column:
-    """A variant as the declared type; null where JSON has another type."""
+def _typed(tagged: Column, data_type: DataType) -> Column:
+    """A tagged value as the declared type; null where JSON has another type."""
+    scalar = F.substring_index(tagged, ":", 1)
     match data_type:
-        case VariantType():
-            return value
         case StructType():
-            return let(value.try_cast(_untyped(data_type)), lambda members: _typed_members(members, data_type))
+            names = StructType([StructField(f":{member.name}", StringType()) for member in data_type])
+            members = F.from_json(tagged, names)
+            return F.when(tagged.startswith("{"), let(members, lambda found: _typed_members(found, data_type)))
         case ArrayType():
-            entries = value.try_cast(ArrayType(VariantType()))
+            entries = F.when(tagged.startswith("["), F.from_json(tagged, "array<string>"))
             return F.transform(entries, lambda entry: _typed(entry, data_type.elementType))
         case MapType():
-            return F.transform_values(value.try_cast(ANY_MEMBERS), lambda _, entry: _typed(entry, data_type.valueType))
+            return F.transform_values(members_of(tagged), lambda _, entry: _typed(entry, data_type.valueType))
+        case VariantType():
+            plain = F.regexp_replace(tagged, rf'("):({_IN_QUOTES}")|"([^":]++):"|:\z', "$1$2$3")
+            return F.coalesce(_typed(tagged, StringType()).cast("variant"), F.try_parse_json(plain))
         case DateType():
-            return parse_date(_typed(value, StringType()))
+            return parse_date(_typed(tagged, StringType()))
         case TimestampNTZType():
-            return parse_instant(_typed(value, StringType()))
+            return parse_instant(_typed(tagged, StringType()))
         case FractionalType():
-            fits = kind_of_type(F.schema_of_variant(value)).isin("bigint", "double")
+            value = F.when(tagged.rlike(r"\A-?\d"), scalar)
         case IntegralType():
-            fits = F.schema_of_variant(value) == "BIGINT"
+            value = F.when(tagged.rlike(r"\A-?\d++:"), scalar)
         case BooleanType():
-            fits = F.schema_of_variant(value) == "BOOLEAN"
+            value = F.when(tagged.isin("true:", "false:"), scalar)
         case _:
-            fits = F.schema_of_variant(value) == "STRING"
-    return F.when(fits, value.try_cast(data_type.simpleString()))
+            value = F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
+    return value.try_cast(data_type.simpleString())
+
+
+def _typed_members(members: Column, schema: StructType) -> Column:
+    return F.struct(*(_typed(members[f":{member.name}"], member.dataType).alias(member.name) for member in schema))

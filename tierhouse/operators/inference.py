@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.columns import quoted
 from tierhouse.functions.csv_fields import DECIMAL, INTEGER, split_fields
 from tierhouse.functions.dates import parse_date
-from tierhouse.functions.json_members import ANY_MEMBERS, kind_of_type, whole_object
+from tierhouse.functions.json_members import kind_of, members_of, tagged_object
 from tierhouse.operators.compare import stack
 from tierhouse.scratch import stage
 
@@ -46,13 +46,13 @@ def infer_json_types(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """One row per member path in the complete JSON objects, with the type that fits all its values.
 
     Objects are entered where a path never holds anything else; arrays are not entered. The lines
-    are read once. Each level of nesting is reduced to one example per shape of object, and its
-    members are kept in scratch for the next level and for the result.
+    are read once. Each level of nesting is reduced to its distinct kinds and inner objects, which
+    are kept in scratch for the next level and for the result.
     """
-    objects = lines.select(F.lit("").alias("prefix"), F.col(quoted(text)).alias("text"))
+    objects = lines.select(F.lit("").alias("prefix"), tagged_object(F.col(quoted(text))).alias("text"))
     levels = []
     while True:
-        level = stage(_members_of_examples(objects), inner_objects=F.count("text"))
+        level = stage(_distinct_members(objects), inner_objects=F.count("text"))
         levels.append(level.rows)
         if not level.measures["inner_objects"]:
             break
@@ -62,15 +62,11 @@ def infer_json_types(lines: DataFrame, text: str = "line_text") -> DataFrame:
     return stack(levels).groupBy("field_path").agg(_common_type(F.collect_set("kind")).alias("inferred_type"))
 
 
-def _members_of_examples(objects: DataFrame) -> DataFrame:
-    """Each member's path and kind, and for an inner object its ``text`` as written, so that 1.0 stays a fraction."""
-    types = F.transform_values(whole_object(F.col("text"), ANY_MEMBERS), lambda _, value: F.schema_of_variant(value))
-    examples = objects.groupBy("prefix", F.map_entries(types).alias("members")).agg(F.min("text").alias("text"))
-    written = examples.withColumn("texts", F.map_values(F.from_json("text", "map<string, string>")))
-    members = written.select("prefix", F.inline(F.arrays_zip("members", "texts")))
-    return members.withColumn("kind", kind_of_type(F.col("members.value"))).selectExpr(
-        "concat(prefix, members.key) AS field_path", "kind", "if(kind = 'struct', texts, NULL) AS text"
-    )
+def _distinct_members(objects: DataFrame) -> DataFrame:
+    """Each member's path and kind, and for an inner object its tagged ``text``."""
+    members = objects.select("prefix", F.explode(members_of(F.col("text")))).withColumn("kind", kind_of(F.col("value")))
+    described = "concat(prefix, key) AS field_path", "kind", "if(kind = 'struct', value, NULL) AS text"
+    return members.selectExpr(*described).distinct()
 
 
 def _csv_kind(text: Column) -> Column:
