@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm.arrays import binaries, lists, offsets_of, owners, portions, ranges, runs, sums, unpack
 from tierhouse.llm.bayes_pruning import HASHES, Similarity, shingle_sets, signatures, surviving
 from tierhouse.llm.components import connected_components, local_roots
-from tierhouse.llm.documents import KEY_TYPE, keyed, without
+from tierhouse.llm.documents import KEY_TYPE, keyed, may_be_among, without
 from tierhouse.llm.tasks import CHUNK_BYTES, Batches, Columns, chunks, map_batches, whole_groups
 from tierhouse.scratch import Staged, stage
 
@@ -91,7 +91,8 @@ def _candidate_tiles(
         stage(sketches.rows.groupBy("set_id", "size", "signature").agg(*representative)) as sets,
         _pruned_tiles(sets.rows, similarity, part_texts) as seats,
     ):
-        needed = texts.withColumnRenamed("key", "node").join(seats.rows.select("node"), "node", "left_semi")
+        likely = texts.withColumnRenamed("key", "node").where(may_be_among(seats, "node"))
+        needed = likely.join(seats.rows.select("node"), "node", "left_semi")
         tiles = seats.rows.join(needed.dropDuplicates(["node"]), "node")
         yield sketches.rows, sets.rows, tiles.repartition("tile").sortWithinPartitions("tile", "seat")
 
