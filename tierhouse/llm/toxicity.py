@@ -35,12 +35,14 @@ class Training:
 
     Of their features, the ``max_features`` that lean most towards toxic documents get a weight.
     Weights are never negative, so harmless words cannot hide an insult, and ``l1`` keeps them few.
+    Missing a toxic document costs ``toxic_weight`` times as much as flagging a clean one.
     """
 
     max_documents: int = 20_000
     max_bytes: int = 2**26
     max_features: int = 2000
-    l1: float = 0.5
+    l1: float = 1.5
+    toxic_weight: float = 3.0
     steps: int = 600
     learning_rate: float = 0.2
 
@@ -132,14 +134,14 @@ class _Sentences:
         return united(self._features[self._present])
 
     def occurrences(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and the place of one of its features in the vocabulary."""
+        """The sentence and the place in the vocabulary of each feature of each different word in a sentence."""
         places = pc.index_in(self._features.ravel(), pa.array(vocabulary)).fill_null(-1)
         places = places.to_numpy().reshape(self._features.shape)
         listed = self._present & (places >= 0)
         per_kind = listed.sum(axis=1)
-        counts = per_kind[self._kinds]
-        features = places[listed][ranges(offsets_of(per_kind)[self._kinds], counts)]
-        return _distinct_pairs(np.repeat(owners(self.offsets), counts), features)
+        sentences, kinds = _distinct_pairs(owners(self.offsets), self._kinds)
+        counts = per_kind[kinds]
+        return np.repeat(sentences, counts), places[listed][ranges(offsets_of(per_kind)[kinds], counts)]
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the start of the first word to the end of the last, in characters of the text."""
@@ -188,7 +190,7 @@ def _fit(bags: pa.RecordBatch, n_features: int, training: Training) -> tuple[np.
         weights, leak = parameters[:-1], parameters[-1]
         evidence = np.bincount(sentence, weights[feature])
         totals = _softplus(leak) + np.bincount(document, _hazards(evidence), len(bags))
-        pull = np.where(toxic, -np.exp(-totals) / _chance(totals), 1.0)
+        pull = np.where(toxic, -training.toxic_weight * np.exp(-totals) / _chance(totals), 1.0)
         per_sentence = pull[document] * _logistic(_PLAIN_LOGIT + evidence)
         on_weights = np.bincount(feature, per_sentence[sentence], n_features) + training.l1
         gradient = np.append(on_weights, pull.sum() * _logistic(leak))
