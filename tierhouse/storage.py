@@ -69,13 +69,13 @@ class Folder:
         finally:
             stream.close()
 
-    def write_once(self, name: str, text: str) -> bool:
+    def write_once(self, name: str, content: str | bytes) -> bool:
         """Make a complete file appear under ``name``, or return False if the name is taken."""
         draft = self.fresh(".draft-")
         try:
             stream = self._fs.create(draft._path(), False)
             try:
-                stream.write(text.encode())
+                stream.write(content.encode() if isinstance(content, str) else content)
             finally:
                 stream.close()
             if self.uri.startswith("file:"):
