@@ -1,10 +1,12 @@
 """Run NumPy code in Spark's tasks, on portions of a partition that are small enough for any worker."""
 
 import functools
+import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierhouse.llm.arrays import portions, runs, sums
-from tierhouse.llm.files import new_file
 from tierhouse.scratch import scratch_folder
 
 CHUNK_BYTES = 2**19
@@ -34,11 +35,12 @@ def ship_library(spark: SparkSession) -> None:
     with _shipping:
         if spark.sparkContext in _shipped_to or not package.is_dir():
             return
-        uri = f"{scratch_folder(spark).create().uri}/{package.name}.zip"
-        with new_file(uri) as file, zipfile.ZipFile(file, "w") as archive:
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
             for module in sorted(package.rglob("*.py")):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        spark.sparkContext.addPyFile(uri)
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder, name = scratch_folder(spark), f"{package.name}-modules.zip"
+        folder.write_once(name, content.getvalue())
+        spark.sparkContext.addPyFile(quote((folder / name).uri, safe=":/@"))
         _shipped_to.add(spark.sparkContext)
 
 
