@@ -38,13 +38,18 @@ def connected_components(edges: DataFrame) -> Staged:
 def _all_stars(edges: DataFrame) -> bool:
     """True if every node that points to a root has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    return ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS between")).where("`between`").isEmpty()
+    return ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node hands its larger neighbours to its least one."""
-    least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    """Each node hands its larger neighbours to its least one.
+
+    Grouped under a key of their own, the minima are shuffled anew for the join. That leaves Spark free
+    to split the edges of a hub over many tasks.
+    """
+    least = edges.groupBy(F.struct("node").alias("own")).agg(F.min("root").alias("least"))
+    joined = edges.join(least.selectExpr("own.node AS root", "least"), "root", "left")
+    return joined.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
