@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents. To run all of them:
+
+    spark-submit corpus_pipeline.py <folder of input tables> <new folder for the pieces>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.folder.discard()
         docs, earlier = written.rows, written
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the pieces")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.tables).write.parquet(args.output)
