@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_rows
 from tierhouse.errors import StaleBatch
-from tierhouse.plans import changes
+from tierhouse.plans import changes, history
 from tierhouse.plans.employees import CHANGE_SCHEMA, EMPLOYEE_SCHEMA
 
 FIRST_DAY, SECOND_DAY = date(2025, 1, 6), date(2025, 1, 13)
@@ -49,3 +49,12 @@ def test_totals_take_late_deliveries_and_several_of_one_day(table, frame, delive
     late = frame([(0, FIRST_DAY, EARLY, *ANN)], CHANGE_SCHEMA)
     changes.total_deliveries(table, [(SECOND_DAY, first), (SECOND_DAY, second), (FIRST_DAY, late)])
     assert_rows(table.read(), [("Sales", 3, 3, 30, LATE), (None, 1, 1, 20, LATE)])
+
+
+def test_a_backdated_change_takes_its_place_in_the_history_and_a_repeat_writes_nothing(table, deliveries):
+    (_, first), (_, second) = deliveries
+    versions = [history.merge_history(table, batch) for batch in (first, second, second)]
+    assert [version.metrics["rows_written"] for version in versions] == [2, 1, 0]
+    periods = [(1, EARLY, LATE, False, 3), (1, LATE, None, True, 1), (2, LATE, None, True, 2)]
+    states = [ANN_BACKDATED, ANN_RAISED, BO]
+    assert_rows(table.read(), [(*period, *state[1:]) for period, state in zip(periods, states)])

@@ -3,7 +3,7 @@
 import bisect
 from collections import Counter, defaultdict
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ QUERIES_AND_SQL = {
     layers.daily_refresh_and_verify: layers.VERIFIED_LAYERS_SQL,
     layers.daily_refresh_series: layers.LAYERS_BY_DAY_SQL,
     drills.refresh_restart_after_stop: drills.GOLD_AROUND_RESTART_SQL,
+    layers.refresh_keeps_table_layout: layers.DEPARTMENTS_AFTER_EACH_RUN_SQL,
     layers.bronze_ingest: layers.EXPORT_SQL,
     layers.silver_refine: inputs.SILVER_SQL,
     layers.gold_department_stats: layers.DEPARTMENT_STATS_SQL,
@@ -47,6 +48,8 @@ QUERIES_AND_SQL = {
     merges.merge_composite_key: merges.ROWS_PER_POSTING_SQL,
     merges.merge_on_condition: merges.RISES_APPLIED_SQL,
     merges.merge_range_condition: merges.PAY_RULES_APPLIED_SQL,
+    merges.merge_any_condition: merges.MATCHED_BY_ID_OR_NAME_SQL,
+    merges.employee_history_periods: merges.VALIDITY_PERIODS_SQL,
     merges.merge_creates_table: merges.CHANGE_FEED_SQL,
     merges.merge_ambiguous_source: merges.CONFLICTING_IDS_SQL,
     merges.merge_batches_in_order: merges.LAST_DELIVERY_WINS_SQL,
@@ -167,3 +170,22 @@ def test_approx_column_profile(spark, odd_dir):
         ]
 
     on_both_inputs(spark, odd_dir, check)
+
+
+def test_scheduled_store_cleanup(spark):
+    tables, loads = input_tables("sf0.001"), defaultdict(list)
+    for (day,) in sql_rows(tables, "SELECT DISTINCT extract_date FROM employee_extracts ORDER BY 1"):
+        export = sql_rows(tables, f"SELECT {inputs.FIVE_COLUMNS} FROM employee_extracts WHERE extract_date = '{day}'")
+        loads["bronze", "employees"].append((day, len(export)))
+        if silver := by_hand.silver(export, inputs.CLOCK):
+            loads["silver", "employees"].append((day, len(silver)))
+            for name, rows in by_hand.gold(export, inputs.CLOCK).items():
+                loads["gold", name].append((day, len(rows)))
+
+    found = {tuple(row[:2]): row for row in upkeep.scheduled_store_cleanup(spark, tables).collect()}
+    assert found.keys() == loads.keys()
+    for place, row in found.items():
+        expired = sum(day < date(2024, 12, 25) for day, _ in loads[place][1:])
+        kept = [count for _, count in loads[place][expired:]]
+        assert row[2:5] == (expired, len(kept), sum(kept)) and expired
+        assert len(kept) <= row.files_after <= row.files_before - expired

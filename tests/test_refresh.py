@@ -12,7 +12,7 @@ from tierhouse.errors import CheckFailed, SchemaMismatch, TierhouseError
 from tierhouse.plans import employees, incremental, refresh, reports
 from tierhouse.plans.employees import EMPLOYEE_SCHEMA, GOLD_TABLES
 from tierhouse.plans.reports import RANK_DEPARTMENTS, TENURE_BY_BAND_AND_DEPARTMENT
-from tierhouse.tables import CatchUp, backlog, catch_up
+from tierhouse.tables import SIGN, CatchUp, backlog, catch_up, signed_backlog
 
 # A made-up company of seven. The first two salaries lie exactly on the band limits.
 STAFF = [
@@ -85,7 +85,7 @@ def test_gold_reads_four_columns_and_silver_filters_in_the_scan(table, frame):
     assert "PushedFilters: [IsNotNull(salary), GreaterThan(salary,0)]" in plan_of(silver)
     table.write(silver, "overwrite", replace_schema=True)
     plan = plan_of(employees.FINEST_TOTALS.roll_up(employees.as_totals(table.read())))
-    assert "ReadSchema: struct<department:string,salary:int,salary_band:string,years_employed:double>" in plan
+    assert "ReadSchema: struct<department:string,salary:int,hire_date:date,salary_band:string>" in plan
     assert plan.count("Exchange") == 1
 
 
@@ -226,6 +226,21 @@ def test_catching_up_reads_only_appends_until_rows_change(spark, table, tmp_path
     assert follow() == 18
 
 
+def test_a_signed_backlog_holds_only_the_files_that_came_or_went(spark, table, tmp_path):
+    def follow() -> list[tuple]:
+        pending = signed_backlog(table, follower)
+        follower.write(pending.rows, "overwrite", batch=pending.batch)
+        return sorted(follower.read().groupBy(SIGN).sum("id").collect())
+
+    follower = Table(spark, tmp_path / "follower")
+    table.write(spark.range(0, 8, 1, 4))
+    assert follow() == [(1, 28)] and signed_backlog(table, follower) is None
+    merge(table, spark.range(2, 3), "target.id = source.id", {"id": "100"})
+    assert follow() == [(-1, 2 + 3), (1, 100 + 3)]
+    table.restore(0)
+    assert follow() == [(-1, 100 + 3), (1, 2 + 3)]
+
+
 def test_a_follower_that_was_overwritten_is_derived_anew(spark, table, tmp_path):
     follower = Table(spark, tmp_path / "follower")
     table.write(spark.range(2))

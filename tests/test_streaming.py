@@ -215,6 +215,21 @@ def test_a_payment_keeps_its_greatest_state(begin, feed):
     assert_rows(states, [(1, 3, 1, "settled", 100), (2, 1, None, None, None), (5, -1, None, None, None)])
 
 
+def test_a_replaced_payment_state_leaves_its_group_in_gold(begin, feed):
+    def state(txn_id: int, seq: int, status: str, cents: object) -> str:
+        return f'{{"txn_id":{txn_id},"seq":{seq},"status":"{status}","amount_cents":{cents}}}'
+
+    run, most = begin(source=broker()), 2**63 - 1
+    first = [state(1, 1, "new", 5), state(2, 1, "held", 7), state(3, 1, "held", "null"), state(4, 2, "paid", most)]
+    second = [state(1, 2, "paid", most), state(2, 2, "paid", -1), state(4, 1, "new", 9), "cut {"]
+    deliveries = messages("transactions", first), messages("transactions", second, first_offset=4)
+    feed(run, topics.payment_feed, MESSAGE_SCHEMA, *deliveries)
+    gold = run.table("gold", topics.DAILY_PAYMENTS)
+    totals = gold.read().selectExpr("status", "payment_count", "string(total_cents)")
+    assert_rows(totals, [("held", 1, None), ("paid", 3, str(2 * most - 1))])
+    assert_rows(run.table("bronze", topics.PAYMENTS).read(), sum(deliveries, []))
+
+
 def test_a_user_seen_in_several_batches_counts_once(begin, feed):
     def visits(users: list) -> list[tuple]:
         return [("user_events", 0, n, ARRIVAL, user, None) for n, user in enumerate(users)]

@@ -14,7 +14,7 @@ from tierhouse.clock import utc
 from tierhouse.config import Config
 from tierhouse.errors import ConfigError, TierhouseError
 from tierhouse.operators.summaries import column_profile
-from tierhouse.plans import changes, charts, events, incremental, ingest, receipts, refresh, reports
+from tierhouse.plans import activity, changes, charts, events, history, incremental, ingest, receipts, refresh, reports
 from tierhouse.plans.adhoc import run_sql
 from tierhouse.plans.employees import CHANGE_SCHEMA
 from tierhouse.plans.job import LAYERS, Run
@@ -23,7 +23,12 @@ from tierhouse.streaming import employees, landing, topics
 from tierhouse.tables import Table, compare_versions, merge, optimize, vacuum
 from tierhouse.tables.retention import RETENTION_HOURS
 
-JOBS = {"employees": refresh.full_refresh(), "events": events.EVENT_REFRESH, "receipts": receipts.RECEIPT_REFRESH}
+JOBS = {
+    "employees": refresh.full_refresh(),
+    "events": events.EVENT_REFRESH,
+    "receipts": receipts.RECEIPT_REFRESH,
+    "activity": activity.ACTIVITY_REFRESH,
+}
 
 FEEDS = {
     "department-stats": employees.department_stats_feed,
@@ -33,6 +38,7 @@ FEEDS = {
     "user-events": topics.user_event_feed,
     "hourly-events": topics.hourly_event_feed,
     "transactions": topics.transaction_feed,
+    "payments": topics.payment_feed,
     "daily-users": topics.daily_user_feed,
 }
 
@@ -151,6 +157,13 @@ def _apply_changes(run: Run, args: Arguments) -> None:
     print(changes.apply_changes(run, run.config.batch_source(args.source).read(run.spark, CHANGE_SCHEMA)))
 
 
+@_command("track-changes", _SOURCE, _TABLE)
+def _track_changes(run: Run, args: Arguments) -> None:
+    """Merge a feed of employee changes into a table of every state and its period."""
+    feed = run.config.batch_source(args.source).read(run.spark, CHANGE_SCHEMA)
+    print(history.merge_history(_table(run, args.table), feed))
+
+
 @_command("backfill", *_RESULT)
 def _backfill(run: Run, args: Arguments) -> None:
     """Store the company's figures for each past bronze version."""

@@ -26,11 +26,15 @@ ConfigLike = Config | str | os.PathLike | None
 
 @dataclass(frozen=True)
 class Run:
-    """What a job's stages work with. The clock is read once, so all tables of a run agree on the time."""
+    """What a job's stages work with. The clock is read once, so all tables of a run agree on the time.
+
+    A ``backdated`` run, such as one of a backfill, also records its clock as the time of its commits.
+    """
 
     spark: SparkSession
     config: Config
     clock: datetime
+    backdated: bool = False
 
     @classmethod
     def begin(cls, spark: SparkSession, config: ConfigLike = None, clock: Moment | None = None, **variables) -> Run:
@@ -71,6 +75,7 @@ class Run:
         """
         options["labels"] = {CLOCK_LABEL: self.clock.isoformat(), **options.get("labels", {})}
         check = functools.partial(self.config.quality.check_count, f"{layer} {name}") if checked else None
+        options.setdefault("at", self.clock if self.backdated else None)
         options.setdefault("replace_schema", not self.config.quality.enforce_schema)
         return self.table(layer, name).prepare(rows, "overwrite", check=check, **options)
 

@@ -35,11 +35,11 @@ def ingest_bronze(run: Run, export: DataFrame | None = None) -> DataFrame:
     return run.publish(export, "bronze", EMPLOYEES).read()
 
 
-def refine_silver(run: Run, bronze: DataFrame) -> DataFrame:
+def refine_silver(run: Run, bronze: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Store the cleaned rows and return them as stored. If the policy says so, the dropped rows are kept too."""
     if run.config.quality.keep_rejects:
         run.publish(employees.rejected_rows(bronze), "silver", rejects_of(EMPLOYEES), checked=False)
-    return run.publish(employees.refine(bronze, run.clock), "silver", EMPLOYEES).read()
+    return run.publish(employees.refine(bronze, run.clock), "silver", EMPLOYEES, partition_by=partition_by).read()
 
 
 def publish_gold(run: Run, silver: DataFrame) -> None:

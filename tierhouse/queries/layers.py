@@ -2,11 +2,14 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierhouse.clock import utc
-from tierhouse.errors import CheckFailed
+from tierhouse.errors import CheckFailed, SchemaMismatch
+from tierhouse.operators.compare import stack
 from tierhouse.plans import changes, incremental, ingest, refresh, reports
 from tierhouse.plans.employees import EMPLOYEE_COLUMNS, as_totals
 from tierhouse.plans.job import Run
@@ -109,6 +112,65 @@ LAYERS_BY_DAY_SQL = """
 """
 
 
+def refresh_keeps_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh three times: into a partitioned silver table, without naming its layout, and with ids as text.
+
+    The last run is refused. After each, report what silver and gold hold per department.
+    """
+    run = with_policy(begin_run(spark, data_dir), fail_on_error=False)
+    exports = [rows for _, rows in daily_exports(spark, data_dir)]
+
+    def ids_as_text(run: Run, bronze: DataFrame) -> DataFrame:
+        return refresh.refine_silver(run, bronze.withColumn("id", F.col("id").cast("string")))
+
+    by_department = partial(refresh.refine_silver, partition_by=["department"])
+    jobs = [
+        replace(refresh.full_refresh(exports[0]), transform=by_department),
+        refresh.full_refresh(),
+        replace(refresh.full_refresh(exports[-1]), transform=ids_as_text),
+    ]
+    states = []
+    for run_no, job in enumerate(jobs, start=1):
+        try:
+            job.execute(run)
+            outcome = "written"
+        except SchemaMismatch:
+            outcome = "refused"
+        states.append(_stored_departments(run, run_no, outcome))
+    return stack(states)
+
+
+def _stored_departments(run: Run, run_no: int, outcome: str) -> DataFrame:
+    silver, published = run.table("silver", refresh.EMPLOYEES), run.table("gold", refresh.CHECKED_GOLD)
+    version = silver.version()
+    gold = published.read().selectExpr("department AS name", "employee_count AS gold_count")
+    totals = silver.read().groupBy("department").agg(F.count("*").alias("rows"), F.sum("salary").alias("total_salary"))
+    return totals.join(gold, F.expr("department <=> name"), "left").select(
+        F.lit(run_no).alias("run_no"),
+        "department",
+        F.lit(outcome).alias("outcome"),
+        F.lit(version.number).cast("bigint").alias("version"),
+        F.lit(",".join(version.layout.partition_by)).alias("partitioned_by"),
+        F.lit(version.layout.schema["id"].dataType.simpleString()).alias("id_type"),
+        F.col("rows").alias("employee_count"),
+        "total_salary",
+        "gold_count",
+    )
+
+
+DEPARTMENTS_AFTER_EACH_RUN_SQL = """
+    SELECT run_no, department, outcome, version::BIGINT AS version, 'department' AS partitioned_by, 'bigint' AS id_type,
+           count(*) AS employee_count, sum(salary)::BIGINT AS total_salary, count(*) AS gold_count
+    FROM (
+        SELECT 1 AS run_no, 'written' AS outcome, 0 AS version, department, salary
+        FROM employee_extracts WHERE extract_date = (SELECT min(extract_date) FROM employee_extracts)
+        UNION ALL SELECT 2, 'written', 1, department, salary FROM employees
+        UNION ALL SELECT 3, 'refused', 1, department, salary FROM employees
+    )
+    WHERE salary > 0 GROUP BY run_no, department, outcome, version
+"""
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export unchanged as bronze, and return it as read back."""
     return refresh.ingest_bronze(begin_run(spark, data_dir))

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.errors import AmbiguousMerge
+from tierhouse.operators.latest import latest_per_key
 from tierhouse.operators.merge_rows import conflicting_keys
-from tierhouse.plans import changes
+from tierhouse.plans import changes, history
 from tierhouse.plans.changes import SAME_ID
-from tierhouse.plans.employees import EMPLOYEE_COLUMNS, IS_PAID, latest_records, refine
+from tierhouse.plans.employees import CHANGE_ORDER, EMPLOYEE_COLUMNS, IS_PAID, latest_records, refine
 from tierhouse.queries.inputs import (
     CLOCK,
     FIVE_COLUMNS,
@@ -106,6 +107,41 @@ PAY_RULES_APPLIED_SQL = _merged_sql(
     inserted="NULL, NULL, NULL, low, NULL",
 )
 
+SAME_PERSON = f"{SAME_ID} OR (target.id IS NULL AND target.name = source.name AND target.hire_date = source.hire_date)"
+
+
+def merge_any_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert by id, and let rows without an id gain one from a change with their name and hire date."""
+    table = new_table(spark, read_employees(spark, data_dir))
+    per_id = latest_per_key(read_changes(spark, data_dir).where("id IS NOT NULL"), ["id"], CHANGE_ORDER)
+    per_id = per_id.selectExpr("*", "if(name IS NULL OR hire_date IS NULL, id, NULL) AS nameless")
+    per_person = latest_per_key(per_id, ["name", "hire_date", "nameless"], CHANGE_ORDER)
+    merge(table, per_person.select(*EMPLOYEE_COLUMNS), SAME_PERSON)
+    return table.read()
+
+
+MATCHED_BY_ID_OR_NAME_SQL = _merged_sql(
+    f"""SELECT {FIVE_COLUMNS} FROM ({latest_changes_sql()})
+        QUALIFY name IS NULL OR hire_date IS NULL
+             OR row_number() OVER (PARTITION BY name, hire_date ORDER BY changed_at DESC, change_id DESC) = 1""",
+    SAME_PERSON,
+)
+
+
+def employee_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each delivered batch into a table of every state that an employee's record has had."""
+    table, batches = new_table(spark), [rows for _, rows in change_batches(spark, data_dir)]
+    for batch in batches or [read_changes(spark, data_dir)]:
+        history.merge_history(table, batch)
+    return table.read()
+
+
+VALIDITY_PERIODS_SQL = f"""
+    SELECT id, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at) AS valid_to,
+           valid_to IS NULL AS is_current, change_id, name, department, salary, hire_date
+    FROM ({latest_changes_sql("id, changed_at")})
+"""
+
 
 def merge_creates_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge into a path without a table. The source becomes version 0 as it is, whatever the clauses say."""

@@ -1,19 +1,26 @@
 """Compacting, clustering and cleaning up stored tables."""
 
+from contextlib import suppress
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.errors import VersionExpired
+from tierhouse.clock import utc
+from tierhouse.errors import CheckFailed, VersionExpired
 from tierhouse.operators.compare import stack
 from tierhouse.plans.employees import EMPLOYEE_COLUMNS, refine
+from tierhouse.plans.job import Run
+from tierhouse.plans.refresh import full_refresh
 from tierhouse.queries.inputs import (
     CLOCK,
     NUMBERED_EXPORTS_SQL,
     SILVER_SQL,
     backfill,
+    begin_run,
     change_batches,
+    daily_exports,
     new_table,
     payroll,
     read_employees,
@@ -21,7 +28,7 @@ from tierhouse.queries.inputs import (
 )
 from tierhouse.queries.versions import table_of_daily_exports
 from tierhouse.sources import literal_rows
-from tierhouse.tables import cluster, compact, vacuum
+from tierhouse.tables import cluster, compact, read_versions, vacuum
 from tierhouse.tables.layout import FILE
 from tierhouse.tables.retention import RETENTION_HOURS
 
@@ -117,3 +124,20 @@ def routine_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     record("second_cleanup")
     files = "live_files bigint, stored_files bigint"
     return literal_rows(spark, stages, f"stage string, row_count bigint, total_salary bigint, {files}")
+
+
+def scheduled_store_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all layers from each day's export, then clean up every table that lies in them; a row per table."""
+    loading = begin_run(spark, data_dir)
+    for day, export in daily_exports(spark, data_dir):
+        with suppress(CheckFailed):
+            full_refresh(export).execute(replace(loading, clock=utc(day), backdated=True))
+
+    tables = []
+    for place, table in Run.begin(spark, loading.config, CLOCK).stored_tables().items():
+        files_before, _ = table.data.usage()
+        vacuum(table, now=CLOCK)
+        kept, (files_after, _) = table.readable_versions(), table.data.usage()
+        tables.append((*place, kept.start, len(kept), read_versions(table).count(), files_before, files_after))
+    counts = "expired_versions bigint, kept_versions bigint, kept_rows bigint, files_before bigint, files_after bigint"
+    return literal_rows(spark, tables, f"layer string, table_name string, {counts}")

@@ -10,13 +10,15 @@ from tierhouse.plans import events
 from tierhouse.plans.job import Run
 from tierhouse.sources.literals import as_struct
 from tierhouse.streaming.job import Sink, StreamJob
-from tierhouse.tables import Batch, Table, Totals, accumulate, append_unseen, upsert_latest
+from tierhouse.tables import SIGN, Batch, Table, Totals, accumulate, append_unseen, signed_backlog, upsert_latest
 
 MESSAGES = "messages"
 USER_EVENTS = "user_events"
 TRANSACTIONS = "transactions"
 HOURLY_EVENTS = "hourly_user_events"
 DAILY_USERS = "daily_topic_users"
+PAYMENTS = "payments"
+DAILY_PAYMENTS = "daily_payments"
 
 TRANSACTION_SCHEMA = "txn_id bigint, seq bigint, user_id bigint, status string, amount_cents bigint"
 ARRIVAL_ORDER = ["appended_at", "partition_no", "offset_no"]
@@ -77,6 +79,38 @@ def transaction_feed(run: Run) -> StreamJob:
     return _subscribe(run, TRANSACTIONS, states, sink, table)
 
 
+def payment_feed(run: Run) -> StreamJob:
+    """Take the transaction topic through bronze and silver ``payments`` to gold totals per day and status."""
+    bronze, silver = (run.table(layer, PAYMENTS) for layer in ("bronze", "silver"))
+
+    def sink(rows: DataFrame, batch: Batch) -> None:
+        bronze.write(rows, batch=batch)
+        if not silver.includes(batch):
+            states = _payloads(rows, TRANSACTIONS, TRANSACTION_SCHEMA).where("seq IS NOT NULL")
+            upsert_latest(silver, states, ["txn_id"], ["seq", *ARRIVAL_ORDER], batch=batch)
+        _total_payments(silver, run.table("gold", DAILY_PAYMENTS))
+
+    messages = _messages(run, PAYMENTS).where(F.col("topic") == TRANSACTIONS)
+    return _subscribe(run, PAYMENTS, messages, sink, bronze, silver)
+
+
+def _total_payments(silver: Table, gold: Table) -> None:
+    """Add the states that came to their groups and take out those that went. ``amount_count`` tells 0 from null."""
+    if (pending := signed_backlog(silver, gold)) is None:
+        return
+    changes = pending.rows.selectExpr(
+        "date(appended_at) AS state_date",
+        "status",
+        f"{SIGN} AS payment_count",
+        f"{SIGN} * CAST(amount_cents AS decimal(20)) AS total_cents",
+        f"if(amount_cents IS NULL, 0, {SIGN}) AS amount_count",
+    )
+    shape = Totals(["state_date", "status"], dict.fromkeys(["payment_count", "total_cents", "amount_count"], "sum"))
+    totals = shape.roll_up(changes if pending.whole else changes.union(gold.read())).where("payment_count > 0")
+    totals = totals.withColumn("total_cents", F.expr("if(amount_count > 0, total_cents, NULL)"))
+    gold.write(totals, "overwrite", batch=pending.batch)
+
+
 def daily_user_feed(run: Run) -> StreamJob:
     """Keep each topic's daily message count and approximate number of users in gold.
 

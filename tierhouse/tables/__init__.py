@@ -1,7 +1,7 @@
 """Versioned Parquet tables, and the Spark jobs that write, merge and maintain them."""
 
 from tierhouse.tables.commits import Pending, write_in_order
-from tierhouse.tables.increments import CatchUp, append_unseen, backlog, catch_up
+from tierhouse.tables.increments import SIGN, CatchUp, append_unseen, backlog, catch_up, signed_backlog
 from tierhouse.tables.merges import merge, upsert_latest
 from tierhouse.tables.retention import Cleanup, vacuum
 from tierhouse.tables.table import Table
@@ -11,6 +11,7 @@ from tierhouse.tables.upkeep import cluster, compact, optimize
 from tierhouse.tables.versions import Batch, Version
 
 __all__ = [
+    "SIGN",
     "Batch",
     "CatchUp",
     "Cleanup",
@@ -28,6 +29,7 @@ __all__ = [
     "merge",
     "optimize",
     "read_versions",
+    "signed_backlog",
     "upsert_latest",
     "vacuum",
     "write_in_order",

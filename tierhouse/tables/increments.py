@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tierhouse.functions.columns import quoted
 from tierhouse.operators.merge_rows import equal_keys
 from tierhouse.scratch import stage
-from tierhouse.tables.loads import LOAD_TYPE, Load
+from tierhouse.tables.layout import FILE, ROW
+from tierhouse.tables.loads import LOAD_TYPE, Load, Share
 from tierhouse.tables.table import Table
 from tierhouse.tables.versions import Batch, Version
 
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 # The operations after which every earlier row is still there, unchanged.
 ROW_KEEPING = ("append", "add_columns", "compact", "cluster")
 
+SIGN = "__sign"
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -104,6 +107,30 @@ def catch_up(source: Table, derived: Table, transform: Callable[[DataFrame], Dat
     return CatchUp(pending.row_count, version.metrics["rows_written"]) if version else CatchUp()
 
 
+def signed_backlog(source: Table, derived: Table) -> Backlog | None:
+    """Like ``backlog``, for sums over a table whose rows change: ``SIGN`` is 1 for a row that came and -1 if it went.
+
+    Only files that came or went are read. A row that was merely moved to another file cancels out.
+    """
+    current, follower = source.version(), derived.latest()
+    done = follower.progress.get(current.table_id) if follower else None
+    if done is None or done not in source.readable_versions() or source.version(done).layout != current.layout:
+        return Backlog(source.scan(current).withColumn(SIGN, F.lit(1)), current.row_count, True, current.as_batch)
+    if done == current.number:
+        return None
+
+    def only_in(version: Version, other: Version, sign: int) -> DataFrame:
+        replaced = {load.name: load.replaced for load in other.loads}
+        whole = [load for load in version.loads if load.name not in replaced]
+        shares = [Share(load.name, replaced.get(load.name, 0) & ~load.replaced, 0, 0) for load in version.loads]
+        in_part = source.scan_shares(current, [share for share in shares if share.slots]).drop(FILE, ROW)
+        return source.scan(current, whole).union(in_part).withColumn(SIGN, F.lit(sign))
+
+    earlier = source.version(done)
+    rows = only_in(current, earlier, 1).union(only_in(earlier, current, -1))
+    return Backlog(rows, current.row_count - earlier.row_count, False, Batch(current.table_id, current.number, done))
+
+
 def append_unseen(table: Table, rows: DataFrame, day: str, *, batch: Batch | None = None) -> Version | None:
     """Append, once each, the rows that the table does not hold yet. Null equals null.
 
