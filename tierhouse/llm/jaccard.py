@@ -3,9 +3,10 @@
 1. Texts with equal shingle sets are counted and represented by their first key.
 2. Representatives that agree in a band of MinHash values meet in a bucket. A large bucket is cut into
    parts, and each two parts form a tile, so a task holds a bounded number of texts.
-3. Within a tile, Bayesian pruning drops the pairs that are unlikely to reach the threshold.
-4. The remaining pairs are verified on their whole shingle sets. A text travels once per tile, not per
-   pair, and a tile reports only a link count and one edge per text.
+3. Within a tile, Bayesian pruning drops the pairs that are unlikely to reach the threshold. Only the
+   texts that are still in a pair are fetched, once per tile.
+4. Their pairs are verified on whole shingle sets. A tile reports one link count and one edge per
+   text, so no pair ever leaves its task.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.arrays import binaries, lists, offsets_of, owners, portions, ranges, runs, sums, unpack
+from tierhouse.llm.arrays import binaries, offsets_of, owners, portions, ranges, runs, sums, unpack
 from tierhouse.llm.bayes_pruning import HASHES, Similarity, shingle_sets, signatures, surviving
 from tierhouse.llm.components import connected_components, local_roots
 from tierhouse.llm.documents import KEY_TYPE, keyed, may_be_among, without
@@ -28,6 +29,8 @@ PART_TEXTS = 1024
 PART_SHINGLES = 2**19
 PAIRS_AT_ONCE = 2**16
 
+_SEAT_SCHEMA = f"tile long, part long, facing long, band int, node {KEY_TYPE}, copies long, size int, signature binary"
+
 
 def similarity_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), part_texts: int = PART_TEXTS
@@ -82,7 +85,7 @@ def _classes(docs: DataFrame, similarity: Similarity, part_texts: int) -> DataFr
 def _candidate_tiles(
     docs: DataFrame, similarity: Similarity, part_texts: int
 ) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
-    """A sketch per row, the distinct sets, and the tiles' texts with the partners that survived pruning."""
+    """A sketch per row, the distinct sets, and the tiles with those of their texts that survived pruning."""
     texts = keyed(docs)
     schema = f"key {KEY_TYPE}, set_id binary, size int, signature binary"
     representative = F.min("key").alias("node"), F.count("*").alias("copies")
@@ -94,7 +97,7 @@ def _candidate_tiles(
         likely = texts.withColumnRenamed("key", "node").where(may_be_among(seats, "node"))
         needed = likely.join(seats.rows.select("node"), "node", "left_semi")
         tiles = seats.rows.join(needed.dropDuplicates(["node"]), "node")
-        yield sketches.rows, sets.rows, tiles.repartition("tile").sortWithinPartitions("tile", "seat")
+        yield sketches.rows, sets.rows, _by_tile(tiles)
 
 
 def _pruned_tiles(sets: DataFrame, similarity: Similarity, part_texts: int) -> Staged:
@@ -111,9 +114,11 @@ def _pruned_tiles(sets: DataFrame, similarity: Similarity, part_texts: int) -> S
         seats = seats.withColumn("facing", F.expr("explode(sequence(0L, parts - 1))"))
         tile = "xxhash64(bucket, least(part, facing), greatest(part, facing)) AS tile"
         seats = seats.selectExpr(tile, "part", "facing", "band", "node", "copies", "size", "signature")
-        seats = seats.repartition("tile").sortWithinPartitions("tile", "part", "node")
-        schema = f"tile bigint, seat int, node {KEY_TYPE}, copies bigint, partners array<int>"
-        return stage(map_batches(seats, _prune, schema, similarity=similarity))
+        return stage(map_batches(_by_tile(seats), _still_paired, _SEAT_SCHEMA, similarity=similarity))
+
+
+def _by_tile(seats: DataFrame) -> DataFrame:
+    return seats.repartition("tile").sortWithinPartitions("tile", "part", "node")
 
 
 def _sketch(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
@@ -124,29 +129,27 @@ def _sketch(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
         yield chunk["key"], names, np.diff(offsets), signed
 
 
-def _prune(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
-    """The texts that are in a surviving pair, numbered within their tile, each with its later partners."""
-    for batch in whole_groups(batches, "tile", "signature", 4 * CHUNK_BYTES):
-        tile, part, sizes, bands = (batch[name].to_numpy() for name in ("tile", "part", "size", "band"))
-        signed = unpack(batch["signature"])[0].view("<u2").reshape(-1, HASHES)
-        tiles, parts, rows = runs(tile), runs(tile, part), np.arange(len(batch))
-        first_partner = np.where(part == batch["facing"].to_numpy(), rows + 1, parts[owners(parts) + 1])
-        counts = tiles[owners(tiles) + 1] - first_partner
+def _surviving_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+    """The pairs of rows that face each other in some whole tiles and survive pruning, in order of their first row."""
+    tile, part, sizes, bands = (tiles[name].to_numpy() for name in ("tile", "part", "size", "band"))
+    signed = unpack(tiles["signature"])[0].view("<u2").reshape(-1, HASHES)
+    per_tile, per_part, rows = runs(tile), runs(tile, part), np.arange(len(tiles))
+    first_partner = np.where(part == tiles["facing"].to_numpy(), rows + 1, per_part[owners(per_part) + 1])
+    counts = per_tile[owners(per_tile) + 1] - first_partner
+
+    found = []
+    for some in portions(counts, PAIRS_AT_ONCE):
+        pairs = np.stack((np.repeat(rows[some], counts[some]), ranges(first_partner[some], counts[some])))
+        close_in_size = sizes[pairs].min(axis=0) / sizes[pairs].max(axis=0) >= similarity.threshold
+        found.append(surviving(pairs[:, close_in_size], signed, bands, similarity).astype(np.int32))
+    return np.hstack(found)
 
-        found = []
-        for some in portions(counts, PAIRS_AT_ONCE):
-            pairs = np.stack((np.repeat(rows[some], counts[some]), ranges(first_partner[some], counts[some])))
-            close_in_size = sizes[pairs].min(axis=0) / sizes[pairs].max(axis=0) >= similarity.threshold
-            found.append(surviving(pairs[:, close_in_size], signed, bands, similarity).astype(np.int32))
-        left, right = np.hstack(found)
 
-        involved = np.zeros(len(batch), bool)
-        involved[left] = involved[right] = True
-        before = offsets_of(involved)
-        seats = (before[:-1] - before[tiles[owners(tiles)]]).astype(np.int32)
-        partners = lists(seats[right], offsets_of(np.bincount(left, minlength=len(batch))[involved]))
-        kept = batch.filter(involved)
-        yield kept["tile"], seats[involved], kept["node"], kept["copies"], partners
+def _still_paired(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
+    for batch in whole_groups(batches, "tile", "signature", CHUNK_BYTES):
+        paired = np.zeros(len(batch), bool)
+        paired[_surviving_pairs(batch, similarity)] = True
+        yield batch.filter(paired).columns
 
 
 def _verified(
@@ -159,9 +162,8 @@ def _verified(
         sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
         shingles, offsets = encoded.indices.to_numpy(), offsets_of(sizes)
 
-        per_row = offsets_of(batch["partners"].value_lengths().to_numpy())
-        left = owners(per_row)
-        right = left - batch["seat"].to_numpy()[left] + batch["partners"].flatten().to_numpy()
+        left, right = _surviving_pairs(batch, similarity)
+        per_row = np.searchsorted(left, np.arange(len(batch) + 1))
         common, marked_by = np.zeros(len(left), np.int64), np.full(len(encoded.dictionary), -1, np.int32)
         for row in np.flatnonzero(np.diff(per_row)).tolist():
             own = slice(per_row[row], per_row[row + 1])
