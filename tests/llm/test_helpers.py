@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import as_table, by_id, prose, token_ids
-from tests.support import assert_rows
+from tests.support import assert_rows, with_settings
 from tierhouse.llm.arrays import merged
+from tierhouse.llm.bloom import MAX_FILTER_BITS
 from tierhouse.llm.components import connected_components, local_roots
-from tierhouse.llm.documents import keyed
+from tierhouse.llm.documents import keyed, may_be_among, with_ids, without
 from tierhouse.llm.shards import plan_shards
 from tierhouse.llm.tasks import gathered, whole_groups
 from tierhouse.llm.tokens import PieceTokenizer, tokenizer_file
 from tierhouse.llm.words import Words, letter_or_digit, not_space
+from tierhouse.scratch import stage
 
 PARTS = [*"aZé7.,!'<- \n\t\r\x1c\x85\xa0 　́Σ日😀", "  ", "\n\n", "'s", " the", "<|endoftext|>"]
 
@@ -69,6 +71,22 @@ def test_batches_are_cut_anew_without_losing_rows(rows_per_batch):
     assert sum(len(set(batch)) for batch in groups) == 5
 
 
+def test_the_filter_passes_every_member_and_few_others(spark):
+    passing = spark.range(100_000).where(may_be_among(stage(spark.range(0, 100_000, 50)), "id"))
+    assert passing.where("id % 50 = 0").count() == 2000 < passing.count() < 3000
+
+
+@pytest.mark.parametrize("filter_bits", [MAX_FILTER_BITS, 64], ids=["roomy filter", "saturated filter"])
+def test_listed_documents_are_picked_and_dropped_exactly_without_a_broadcast(spark, monkeypatch, filter_bits):
+    monkeypatch.setattr("tierhouse.llm.bloom.MAX_FILTER_BITS", filter_bits)
+    monkeypatch.setattr("tierhouse.llm.documents.BROADCAST_IDS", 0)
+    docs = as_table(spark, [(id_, None) for id_ in [None, *range(300)]] * 2, "doc_id int, text string")
+    unwanted, once = keyed(docs.where("doc_id < 100")), keyed(docs.where("doc_id >= 200 OR doc_id IS NULL"))
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(with_ids(docs, spark.range(100).toDF("doc_id")).select("doc_id"), zip([*range(100)] * 2))
+        assert_rows(without(docs, unwanted, once).select("doc_id"), zip([None, *range(100, 300), *range(100, 200)]))
+
+
 def test_shards_are_ordered_even_and_independent_of_partitioning(spark):
     choose = random.Random(1)
     ids = [*range(400), *[7] * 400, *[None] * 200, *(2**power for power in range(10, 60))]

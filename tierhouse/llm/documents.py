@@ -50,6 +50,9 @@ def without(docs: DataFrame, unwanted: DataFrame, once: DataFrame | None = None)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is listed. Up to ``BROADCAST_IDS`` counted ids, no text is shuffled for it."""
-    listed = stage(ids.select("doc_id").distinct())
-    return docs.join(F.broadcast(listed.rows) if listed.count <= BROADCAST_IDS else listed.rows, "doc_id", "left_semi")
+    """The rows whose ``doc_id`` is listed. Up to ``BROADCAST_IDS`` counted ids, none of them is shuffled for it."""
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    listed = stage(ids.select(F.col("doc_id").cast("bigint")).distinct())
+    if listed.count <= BROADCAST_IDS:
+        return docs.join(F.broadcast(listed.rows), "doc_id", "left_semi")
+    return docs.where(may_be_among(listed, "doc_id")).join(listed.rows, "doc_id", "left_semi")
