@@ -69,5 +69,9 @@ def test_shared_passages_copies_and_awkward_rows(spark, bucket_segments):
     assert_equals_counting(spark, [*enumerate(texts), *awkward_documents()], 200, bucket_segments)
 
 
+def test_a_long_text_in_which_every_position_is_an_anchor(spark):
+    assert_equals_counting(spark, [(1, "<" + "x" * 300_000 + ">"), (2, "word " * 60_000 + "end")], 200, BUCKET_SEGMENTS)
+
+
 def test_no_documents(spark):
     assert remove_repeats(as_table(spark, [])).collect() == []

@@ -139,8 +139,10 @@ def _cut_segments(batches: Batches, length: int) -> Iterator[Columns]:
             times_seen[content] = times = times_seen.get(content, 0) + 1
             if times <= 2:
                 sent.append((bucket, start, start + len(content), anchor, content))
+            elif known and start < known[-1][1]:
+                known[-1][1] = start + len(content)
             else:
-                known.append((start, start + len(content)))
+                known.append([start, start + len(content)])
         if len(times_seen) > REMEMBERED_SEGMENTS:
             times_seen = {content: 2 for content, times in times_seen.items() if times > 2}
 
@@ -160,8 +162,8 @@ def _candidates(segments: _Segments, chunk: pa.RecordBatch, length: int) -> Iter
     """Bucket, start, place of the anchor and bytes of each segment; under a crowded anchor, of each window."""
     data = segments.data.tobytes()
     recurring, crowded = (np.isin(segments.hashes, chunk[name].flatten()) for name in ("recurring", "crowded"))
-    columns = segments.hashes, segments.starts, segments.ends, segments.anchors, crowded
-    for bucket, start, end, anchor, spread in zip(*(column[recurring].tolist() for column in columns)):
+    rows = np.column_stack((segments.hashes, segments.starts, segments.ends, segments.anchors, crowded))[recurring]
+    for bucket, start, end, anchor, spread in map(np.ndarray.tolist, rows):
         if spread:
             for position in range(start, end - length + 1):
                 window = data[position : position + length]
