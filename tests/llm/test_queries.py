@@ -1,6 +1,5 @@
-"""The queries and the pipeline on the sample tables, against plain Python and against the tables' labels."""
+"""The queries and the pipeline on the sample tables, against SQL, plain Python and the tables' labels."""
 
-import hashlib
 import itertools
 import random
 import re
@@ -11,15 +10,18 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, awkward_documents, prose, token_ids, unpacked
-from tests.llm.test_jaccard import by_trying_every_pair
 from tests.llm.test_pseudonyms import passes_luhn
-from tests.llm.test_repeats import by_counting_windows
-from tests.llm.test_warc import digest
-from tests.support import assert_rows, input_tables, sql_rows, write_parquet
+from tests.support import assert_matches_sql, assert_rows, input_tables, sql_rows, write_parquet
 from tierhouse.llm import queries
 from tierhouse.llm.tokens import tokenizer_file
 from tierhouse.scratch import stage
 
+QUERIES_AND_SQL = {
+    queries.archived_pages: queries.RECORD_PER_PAGE_SQL,
+    queries.removed_repeats: queries.UNREPEATED_BYTES_SQL,
+    queries.near_duplicate_classes: queries.SHINGLE_CLASSES_SQL,
+}
+
 
 @pytest.fixture(scope="module")
 def small() -> str:
@@ -45,13 +47,9 @@ def test_packing_plan(spark, small, documents):
     assert total == sum(map(len, ids.values())) > 0.96 * 4096 * len({piece.sequence_id for piece in pieces})
 
 
-def test_archived_pages(spark, small):
-    pages = sql_rows(small, "SELECT page_id, html, nullif(max(page_id) OVER (PARTITION BY html), page_id) FROM pages")
-    expected = [
-        (id_, len(html.encode()), digest(html), "response" if original is None else "revisit", original)
-        for id_, html, original in pages
-    ]
-    assert_rows(queries.archived_pages(spark, small), expected)
+@pytest.mark.parametrize("query", QUERIES_AND_SQL, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(spark, small, query):
+    assert_matches_sql(query(spark, small), small, QUERIES_AND_SQL[query])
 
 
 def test_pseudonymized_documents(spark, small, documents):
@@ -78,14 +76,6 @@ def test_stored_tokens(spark, small, documents):
     assert_rows(queries.stored_tokens(spark, small), expected)
 
 
-def test_removed_repeats(spark, small, documents):
-    expected = [
-        (id_, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for id_, size, spans, kept in by_counting_windows(documents, 200)
-    ]
-    assert_rows(queries.removed_repeats(spark, small), expected)
-
-
 def test_toxicity_scores(spark):
     tables = input_tables("sf0.1")
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, tables).drop("offending").collect()}
@@ -96,10 +86,6 @@ def test_toxicity_scores(spark):
         assert sum(right) >= 0.9 * len(right) > 0
 
 
-def test_near_duplicate_classes(spark, small, documents):
-    assert_rows(queries.near_duplicate_classes(spark, small), by_trying_every_pair(documents))
-
-
 def test_benchmark_overlaps(spark, small, documents):
     def runs_of_words(text: str) -> set:
         found = re.findall(r"\w+", text.lower())

@@ -1,7 +1,7 @@
 """Each operator applied to the whole corpus in a folder of Parquet tables.
 
 The tables are ``documents``, ``labels`` (``quality`` and ``toxic`` for some documents), ``benchmark``
-and ``pages``.
+and ``pages``. Where DuckDB's SQL can state a query's result, that SQL follows the query.
 """
 
 import logging
@@ -61,6 +61,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+RECORD_PER_PAGE_SQL = """
+    SELECT page_id, strlen(payload) AS payload_bytes,
+           array_to_string(list_transform(range(32), lambda place: substr(
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
+               1 + ((('0x' || substr(sha1(payload), 1 + place // 4 * 5, 5))::BIGINT >> (15 - place % 4 * 5)) & 31),
+               1
+           )), '') AS payload_digest,
+           CASE WHEN row_number() OVER copies = 1 THEN 'response' ELSE 'revisit' END AS record_type,
+           CASE WHEN row_number() OVER copies > 1 THEN first(page_id) OVER copies END AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+    WINDOW copies AS (PARTITION BY payload ORDER BY page_id DESC NULLS LAST)
+"""
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with pseudonyms in place of its personal values, and the number of those."""
     docs = read_input(spark, data_dir, "documents")
@@ -91,6 +105,28 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+UNREPEATED_BYTES_SQL = """
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS row_no, doc_id, coalesce(strlen(text), 0) AS n_bytes, encode(text) AS bytes
+        FROM documents
+    ),
+    places AS (
+        SELECT row_no, place, bytes[place:place] AS byte,
+               place + 199 <= n_bytes AND count(*) OVER (PARTITION BY bytes[place:place + 199]) > 1 AS recurs
+        FROM (SELECT *, unnest(range(1, n_bytes + 1)) AS place FROM texts)
+    ),
+    judged AS (
+        SELECT *, bool_or(recurs) OVER (own ROWS 199 PRECEDING) AS removed,
+               bool_or(recurs) OVER (own ROWS BETWEEN 200 PRECEDING AND 1 PRECEDING) AS follows_removed
+        FROM places WINDOW own AS (PARTITION BY row_no ORDER BY place)
+    )
+    SELECT doc_id, n_bytes, count(*) FILTER (removed) AS n_removed,
+           count(*) FILTER (removed AND follows_removed IS NOT TRUE) AS n_spans,
+           sha256(unhex(coalesce(string_agg(hex(byte), '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+    FROM texts LEFT JOIN judged USING (row_no) GROUP BY row_no, doc_id, n_bytes
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending sentences. The labels of a fifth are held out, to measure the model by."""
     docs = read_input(spark, data_dir, "documents")
@@ -104,6 +140,26 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_input(spark, data_dir, "documents"))
 
 
+SHINGLE_CLASSES_SQL = r"""
+    WITH RECURSIVE sets AS MATERIALIZED (
+        SELECT row_number() OVER () AS row_no, doc_id,
+               list_distinct(list_transform(range(greatest(len(words) - 4, 1)), lambda n: words[n + 1:n + 5])) AS own
+        FROM (SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\s\pZ]+') AS words FROM documents)
+    ),
+    shingles AS (SELECT row_no, len(own) AS size, array_to_string(unnest(own), ' ') AS shingle FROM sets),
+    links AS MATERIALIZED (
+        SELECT one.row_no, other.row_no AS partner FROM shingles one JOIN shingles other USING (shingle)
+        GROUP BY one.row_no, other.row_no, one.size, other.size HAVING 9 * count(*) >= 4 * (one.size + other.size)
+    ),
+    reached AS (
+        SELECT row_no, doc_id FROM sets UNION SELECT partner, doc_id FROM reached JOIN links USING (row_no)
+    )
+    SELECT doc_id, class_id, n_links FROM sets
+    JOIN (SELECT row_no, min(doc_id) AS class_id FROM reached GROUP BY row_no) USING (row_no)
+    JOIN (SELECT row_no, count(*) - 1 AS n_links FROM links GROUP BY row_no) USING (row_no)
+"""
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and where each document holds a passage of the benchmark."""
     return find_contamination(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
