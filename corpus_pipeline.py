@@ -3,7 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns of the documents. To run all of them:
 
-    spark-submit corpus_pipeline.py <folder of input tables> <new folder for the pieces>
+    spark-submit --conf spark.tierhouse.pseudonyms.secret=... corpus_pipeline.py <tables> <new folder>
 """
 
 import argparse
@@ -15,7 +15,7 @@ from tierhouse.llm.decontamination import decontaminate
 from tierhouse.llm.jaccard import drop_near_duplicates
 from tierhouse.llm.pseudonyms import pseudonymize
 from tierhouse.llm.quality import drop_low_quality
-from tierhouse.llm.queries import packed_pieces, pseudonym_secret, trusted_ids
+from tierhouse.llm.queries import SECRET_SETTING, packed_pieces, pseudonym_secret, trusted_ids
 from tierhouse.queries.inputs import read_input
 from tierhouse.scratch import stage
 
@@ -74,4 +74,7 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the pieces")
     args = parser.parse_args()
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.tables).write.parquet(args.output)
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    if not session.conf.get(SECRET_SETTING, None):
+        parser.error(f"set {SECRET_SETTING}, or anyone could undo the pseudonyms")
+    run(session, args.tables).write.parquet(args.output)
