@@ -109,7 +109,8 @@ def _pruned_tiles(sets: DataFrame, similarity: Similarity, part_texts: int) -> S
     parts = F.expr(f"int(least(count(*), ceil(greatest(count(*) / {part_texts}, sum(size) / {PART_SHINGLES}))))")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), parts.alias("parts"))
     with stage(buckets.where("members > 1").drop("members")) as shared:
-        seats = members.drop("size").join(shared.rows, "bucket").join(sets.drop("set_id"), "node")
+        likely = members.drop("size").where(may_be_among(shared, "bucket"))
+        seats = likely.join(shared.rows, "bucket").join(sets.drop("set_id"), "node")
         seats = seats.withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
         seats = seats.withColumn("facing", F.expr("explode(sequence(0L, parts - 1))"))
         tile = "xxhash64(bucket, least(part, facing), greatest(part, facing)) AS tile"
