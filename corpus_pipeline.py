@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns of the documents. To run all of them:
+tables. All but the last return the columns of the documents, extra ones included. Every stage works on
+whole texts, lets null ids and nulls in other columns pass, and gives no rows for no rows. To run them all:
 
     spark-submit --conf spark.tierhouse.pseudonyms.secret=... corpus_pipeline.py <tables> <new folder>
 """
@@ -21,27 +22,41 @@ from tierhouse.scratch import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of those labelled good finds too surprising for their language."""
+    """Drop the documents that a model of those labelled good finds too surprising for their language.
+
+    Null and empty texts go. One exactly on the limit stays, a null language has the limit of all
+    languages together, and repeated rows share their fate.
+    """
     return drop_low_quality(docs, trusted_ids(spark, sf_dir))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the least id."""
+    """Of each group of exact or near copies, keep the document with the least id.
+
+    Of repeated rows one stays, and a hash of the text decides between equal ids. Null and empty texts
+    are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, with all their repeats. Null and empty texts stay."""
     return decontaminate(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal values. A month's name can change the length, so it is counted again."""
+    """Put pseudonyms in place of personal values. A month's name can change the length, so it is counted again.
+
+    Null and empty texts stay as they are, and repeated rows get the same pseudonyms.
+    """
     return pseudonymize(docs, pseudonym_secret(spark)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 4096 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 4096 tokens.
+
+    A null or empty text is the end id alone. Repeated rows are all packed, and a hash of the text orders equal ids.
+    """
     return packed_pieces(docs)
 
 
