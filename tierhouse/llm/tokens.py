@@ -4,12 +4,13 @@ import functools
 import itertools
 import os
 import string
-from array import array
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -22,7 +23,7 @@ from tierhouse.llm.tasks import Batches, Columns, chunks, map_batches
 TOKENIZED_BYTES = 2**22
 CACHED_PIECES = 600_000
 CACHED_PIECE_BYTES = 40
-PIECES_PER_CALL = 2048
+PIECES_PER_CALL = 100
 
 _BLANKS = byte_set(b" \n")
 _LETTERS = byte_set(string.ascii_letters.encode())
@@ -83,18 +84,20 @@ class PieceTokenizer:
         self._known: dict[bytes, bytes] = {}
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = ~byte_set(_MAYBE_SPACE + bytes(token.encode()[0] for token in special))
+        self._separator = f"\0{uuid.uuid4().hex[-14:]}"
+        self._tokenizer.add_special_tokens([self._separator])
         self.cuts_words = True
         probe = "".join(map("".join, itertools.product(_PROBE_PARTS + special[:2], repeat=3))) + " ".join(special)
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self.cuts_words = self.encode(pa.array([probe]))[0][:-1].tolist() == whole
+        self._known.clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids, each text's offset among them, and the positions among them at which a sentence ends."""
         data, text_offsets = unpack(texts)
         cuts = self._cuts(data, text_offsets)
         pieces = binaries(data, cuts).dictionary_encode()
-        encoded = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        raw, raw_offsets = unpack(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        raw, raw_offsets = unpack(self._look_up(pieces.dictionary).take(pieces.indices))
         ids = raw.view(self._id_type)
         ids_before = raw_offsets // ids.itemsize
         offsets = ids_before[np.searchsorted(cuts, text_offsets)]
@@ -119,20 +122,32 @@ class PieceTokenizer:
             cuts[marks[_LETTERS[before[marks]]] + 1] = True
         return np.flatnonzero(cuts)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        """Frequent pieces tend to be met first, so a full cache forgets its newest ones."""
-        found = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for indexes in itertools.batched(missing, PIECES_PER_CALL):
-            texts = [pieces[index].decode() for index in indexes]
-            for index, encoding in zip(indexes, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[index] = array(self._id_type, encoding.ids).tobytes()
-                if len(pieces[index]) <= CACHED_PIECE_BYTES:
-                    self._known[pieces[index]] = found[index]
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """Each piece's ids as bytes. Frequent pieces tend to be met first, so a full cache forgets its newest ones."""
+        found = pa.array(list(map(self._known.get, _as_list(pieces))), pa.large_binary())
+        missing = pieces.filter(found.is_null())
+        encoded = self._encode_apart(_as_list(missing.cast(pa.large_string())))
+        short = pc.less_equal(pc.binary_length(missing), CACHED_PIECE_BYTES)
+        self._known.update(zip(_as_list(missing.filter(short)), _as_list(encoded.filter(short))))
         if len(self._known) > CACHED_PIECES:
             for _ in range(len(self._known) - CACHED_PIECES * 7 // 8):
                 self._known.popitem()
-        return found
+        return pc.replace_with_mask(found, found.is_null(), encoded)
+
+    def _encode_apart(self, pieces: list[str]) -> pa.Array:
+        """A call costs more than a word, so many words share one. No token spans the special one between them."""
+        ids = []
+        for some in itertools.batched(pieces, PIECES_PER_CALL if self.cuts_words else 1):
+            joined = self._separator.join((*some, ""))
+            ids += self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.uint32)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator))
+        return binaries(np.delete(ids, ends).astype(self._id_type), np.append(0, ends - np.arange(len(ends))))
+
+
+def _as_list(values: pa.Array) -> list:
+    """Several times quicker than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 @functools.lru_cache(maxsize=1)
