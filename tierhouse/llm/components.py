@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.llm.skew import totals_for_join
 from tierhouse.scratch import Staged, stage
 
 
@@ -42,14 +43,9 @@ def _all_stars(edges: DataFrame) -> bool:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node hands its larger neighbours to its least one.
-
-    Grouped under a key of their own, the minima are shuffled anew for the join. That leaves Spark free
-    to split the edges of a hub over many tasks.
-    """
-    least = edges.groupBy(F.struct("node").alias("own")).agg(F.min("root").alias("least"))
-    joined = edges.join(least.selectExpr("own.node AS root", "least"), "root", "left")
-    return joined.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    """Each node hands its larger neighbours to its least one."""
+    least = totals_for_join(edges, "node", F.min("root")).toDF("root", "least")
+    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

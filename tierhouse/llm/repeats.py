@@ -20,6 +20,7 @@ from tierhouse.errors import ConfigError
 from tierhouse.llm import arrays
 from tierhouse.llm.deep_shallow import common_prefix, sort_suffixes
 from tierhouse.llm.documents import KEY_TYPE, keyed
+from tierhouse.llm.skew import totals_for_join
 from tierhouse.llm.tasks import Batches, Columns, chunks, map_batches, whole_groups
 from tierhouse.scratch import stage
 
@@ -67,22 +68,17 @@ def _whole_copies(texts: DataFrame, length: int) -> DataFrame:
     """The keys of texts that occur more than once, each with the first key of its text."""
     digests = texts.selectExpr("key", "unhex(sha2(text, 256)) AS digest", "bigint(octet_length(text)) AS n_bytes")
     with stage(digests.where(F.col("n_bytes") >= length)) as long_enough:
-        groups = long_enough.rows.groupBy("digest").agg(F.min("key").alias("first_key"), F.count("*").alias("copies"))
-        with stage(groups.where("copies > 1")) as repeated:
-            members = long_enough.rows.join(repeated.rows, "digest")
-            return stage(members.select("key", "first_key", "n_bytes").distinct()).rows
+        first, copies = F.min("key").alias("first_key"), F.count("*").alias("copies")
+        repeated = totals_for_join(long_enough.rows, "digest", first, copies).where("copies > 1")
+        return stage(long_enough.rows.join(repeated, "digest").select("key", "first_key", "n_bytes").distinct()).rows
 
 
 def _recurring_anchors(texts: DataFrame, length: int, bucket_segments: int) -> DataFrame:
-    """Per key, the hashes of its anchors that occur more than once, and of those that overfill a bucket.
-
-    The counts come back under the hash's complement. Being shuffled anew for the join, they leave Spark
-    free to split a frequent anchor's occurrences over many tasks.
-    """
+    """Per key, the hashes of its anchors that occur more than once, and of those that overfill a bucket."""
     anchors = map_batches(texts, _list_anchors, f"key {KEY_TYPE}, hashes array<bigint>", length=length)
-    counts = anchors.select(F.explode("hashes").alias("hash")).groupBy(F.expr("~hash AS complement")).count()
-    recurring = counts.where("count > 1").selectExpr("~complement AS hash", "count")
-    found = anchors.select("key", F.explode(F.array_distinct("hashes")).alias("hash")).join(recurring, "hash")
+    counts = totals_for_join(anchors.select(F.explode("hashes").alias("hash")), "hash", F.count("*").alias("count"))
+    own = anchors.select("key", F.explode(F.array_distinct("hashes")).alias("hash"))
+    found = own.join(counts.where("count > 1"), "hash")
     crowded = F.when(F.col("count") > bucket_segments, F.col("hash"))
     return found.groupBy("key").agg(F.collect_set("hash").alias("recurring"), F.collect_set(crowded).alias("crowded"))
 

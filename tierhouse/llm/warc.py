@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tierhouse.clock import Moment, utc
 from tierhouse.llm import warc_records
 from tierhouse.llm.files import DamagedFile, empty_folder, new_file, open_file
+from tierhouse.llm.skew import totals_for_join
 from tierhouse.llm.tasks import Batches, Columns, chunks, map_batches
 from tierhouse.scratch import stage
 from tierhouse.storage import Folder, literal_path
@@ -105,13 +106,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _originals(headers: DataFrame) -> DataFrame:
-    """For each capture of a payload that occurs more than once, the header of the capture that keeps it.
-
-    The originals are written out before the join, which leaves Spark free to split a frequent digest.
-    """
+    """For each capture of a payload that occurs more than once, the header of the capture that keeps it."""
     original = F.max(F.struct("page_id", "url", "capture")).alias("original")
-    payloads = headers.groupBy("digest").agg(original, F.count("*").alias("captures"))
-    repeated = stage(payloads.where("captures > 1")).rows
+    repeated = totals_for_join(headers, "digest", original, F.count("*").alias("captures")).where("captures > 1")
     return headers.select("capture", "digest").distinct().join(repeated, "digest").select("capture", "original")
 
 
