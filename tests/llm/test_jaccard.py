@@ -9,7 +9,8 @@ from tests.llm.corpus import Document, as_table, awkward_documents, words
 from tests.support import assert_rows
 from tierhouse.errors import ConfigError
 from tierhouse.llm.bayes_pruning import HASHES, Similarity, posterior, shingle_sets, signatures, surviving
-from tierhouse.llm.jaccard import PART_TEXTS, drop_near_duplicates, similar_pairs, similarity_classes
+from tierhouse.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
+from tierhouse.llm.tiles import PART_TEXTS, Tiling
 
 
 def shingles(text: str | None, size: int = 5) -> frozenset:
@@ -80,6 +81,21 @@ def test_classes_and_link_counts_equal_trying_every_pair(spark, documents, part_
     assert_rows(similarity_classes(as_table(spark, documents), part_texts=part_texts), by_trying_every_pair(documents))
 
 
+def test_dropping_keeps_the_same_rows_when_buckets_are_crowded(spark, documents):
+    plain = [row for row in documents if row[0] is not None and 0 <= row[0] < 999]
+    kept = drop_near_duplicates(as_table(spark, plain), part_texts=9).select("doc_id")
+    assert_rows(kept, {(class_id,) for _, class_id, _ in by_trying_every_pair(plain)})
+
+
+def test_thousands_of_variants_of_one_text_are_all_linked_without_meeting_in_pairs(spark, monkeypatch):
+    seats, original = [], Tiling.seats
+    monkeypatch.setattr(Tiling, "seats", lambda *arguments: seats.append(original(*arguments)) or seats[0])
+    template = " ".join(words(random.Random(9), 200))
+    docs = spark.range(5000).selectExpr("id AS doc_id", f"concat('{template} ', id div 2) AS text")
+    assert_rows(similarity_classes(docs).groupBy("class_id", "n_links").count(), [(0, 4999, 5000)])
+    assert seats[0].count == 0
+
+
 def test_pairs_at_another_threshold_equal_trying_every_pair(spark, documents):
     plain = sorted(row for row in documents if row[0] is not None and 0 <= row[0] < 999)
     first_ids = {shingles(text, 3): id_ for id_, text in reversed(plain)}

@@ -1,8 +1,7 @@
 """Join a corpus with itself on the Jaccard similarity of word shingles, and group the near copies.
 
 1. Texts with equal shingle sets are counted and represented by their first key.
-2. Representatives that agree in a band of MinHash values meet in a bucket. A large bucket is cut into
-   parts, and each two parts form a tile, so a task holds a bounded number of texts.
+2. Representatives that agree in a band of MinHash values meet in tiles of bounded size.
 3. Within a tile, Bayesian pruning drops the pairs that are unlikely to reach the threshold. Only the
    texts that are still in a pair are fetched, once per tile.
 4. Their pairs are verified on whole shingle sets. A tile reports one link count and one edge per
@@ -11,6 +10,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +18,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.arrays import binaries, offsets_of, owners, portions, ranges, runs, sums, unpack
-from tierhouse.llm.bayes_pruning import HASHES, Similarity, shingle_sets, signatures, surviving
+from tierhouse.llm.arrays import binaries, offsets_of, ranges, sums
+from tierhouse.llm.bayes_pruning import HASHES, Similarity, shingle_sets, signatures
 from tierhouse.llm.components import connected_components, local_roots
-from tierhouse.llm.documents import KEY_TYPE, keyed, may_be_among, without
+from tierhouse.llm.documents import KEY_TYPE, keyed, without
+from tierhouse.llm.skew import totals_for_join
 from tierhouse.llm.tasks import CHUNK_BYTES, Batches, Columns, chunks, map_batches, whole_groups
-from tierhouse.scratch import Staged, stage
-
-PART_TEXTS = 1024
-PART_SHINGLES = 2**19
-PAIRS_AT_ONCE = 2**16
-
-_SEAT_SCHEMA = f"tile long, part long, facing long, band int, node {KEY_TYPE}, copies long, size int, signature binary"
+from tierhouse.llm.tiles import PART_TEXTS, Tiling, by_tile, surviving_pairs
+from tierhouse.scratch import stage
 
 
 def similarity_classes(
@@ -39,87 +35,89 @@ def similarity_classes(
 
     A class is a connected group of linked rows, named by its least ``doc_id``. Words are separated by
     white space and compared in lower case. No link is ever false, and one is missed only with the
-    chance that ``similarity.tolerance`` allows. Exact copies cost nothing extra; comparing different
-    texts that are all similar takes time in the square of their number, spread over tasks.
+    chance that ``similarity.tolerance`` allows.
+
+    Exact copies cost nothing extra. Nor do many texts that lie within half the allowed distance of one
+    text: Jaccard distance obeys the triangle inequality, so they are all linked. The rest of a large
+    group is compared pair by pair, spread over tasks.
 
     A text with fewer words than a shingle is linked to those with the same words, and null, empty and
     blank texts to each other. Long texts count whole, and a similarity on the threshold is a link.
     Repeated rows are linked and each get a row, as do null ids, which name a class only if it has no
     other. Other columns are ignored, and no rows give no rows.
     """
-    classes = _classes(docs, similarity, part_texts)
+    classes = _classes(docs, similarity, part_texts, core_similarity=(1 + similarity.threshold) / 2)
     return classes.selectExpr("key.doc_id AS doc_id", "root.doc_id AS class_id", "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, of each class of ``similarity_classes``: that with the least ``doc_id``."""
-    linked = _classes(docs, similarity, PART_TEXTS).where("n_links > 0")
-    return without(docs, linked.where("key != root"), once=linked.where("key = root"))
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), part_texts: int = PART_TEXTS
+) -> DataFrame:
+    """One row, with all its columns, of each class of ``similarity_classes``: that with the least ``doc_id``.
+
+    Links need no counting for this, so texts that are linked to the same pivot are not compared further.
+    """
+    classes = _classes(docs, similarity, part_texts, core_similarity=similarity.threshold)
+    return without(docs, classes.where("key != root"), once=classes.where("key = root AND n_links > 0"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), part_texts: int = PART_TEXTS) -> DataFrame:
     """Each link between different shingle sets once: the least ``doc_id`` of either, and their ``jaccard``."""
-    with _candidate_tiles(docs, similarity, part_texts) as (_, _, tiles):
+    with _candidates(docs, similarity, part_texts, core_similarity=None) as candidates:
         schema = f"one {KEY_TYPE}, other {KEY_TYPE}, jaccard double"
-        pairs = stage(map_batches(tiles, _pairs_of_tiles, schema, similarity=similarity)).rows
+        pairs = stage(map_batches(candidates.tiles, _pairs_of_tiles, schema, similarity=similarity)).rows
     return pairs.selectExpr("least(one, other).doc_id AS left_id", "greatest(one, other).doc_id AS right_id", "jaccard")
 
 
-def _classes(docs: DataFrame, similarity: Similarity, part_texts: int) -> DataFrame:
-    """Per row its ``key``, the ``root`` key of its class and ``n_links``."""
-    schema = f"node {KEY_TYPE}, root {KEY_TYPE}, n_links bigint"
-    with (
-        _candidate_tiles(docs, similarity, part_texts) as (sketches, sets, tiles),
-        stage(map_batches(tiles, _summarise_tiles, schema, similarity=similarity)) as linked,
-        connected_components(linked.rows.select("node", "root")) as components,
-    ):
-        degrees = linked.rows.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        per_set = sets.join(degrees, "node", "left").join(components.rows, "node", "left")
-        per_set = per_set.selectExpr(
-            "set_id", "coalesce(root, node) AS root", "copies - 1 + coalesce(n_links, 0) AS n_links"
-        )
-        return stage(sketches.join(per_set, "set_id").select("key", "root", "n_links")).rows
+def _classes(docs: DataFrame, similarity: Similarity, part_texts: int, core_similarity: float) -> DataFrame:
+    """Per row its ``key``, the ``root`` key of its class and ``n_links``, which counts all others in its core."""
+    with _candidates(docs, similarity, part_texts, core_similarity) as (sketches, sets, cores, tiles):
+        schema = f"node {KEY_TYPE}, root {KEY_TYPE}, n_links bigint"
+        in_tiles = map_batches(tiles, _summarise_tiles, schema, similarity=similarity)
+        with (
+            stage(in_tiles.union(_summarise_cores(cores, sets))) as linked,
+            connected_components(linked.rows.select("node", "root")) as components,
+        ):
+            degrees = linked.rows.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+            per_set = sets.join(degrees, "node", "left").join(components.rows, "node", "left")
+            per_set = per_set.selectExpr(
+                "set_id", "coalesce(root, node) AS root", "copies - 1 + coalesce(n_links, 0) AS n_links"
+            )
+            return stage(sketches.join(per_set, "set_id").select("key", "root", "n_links")).rows
+
+
+class _Candidates(NamedTuple):
+    """A sketch per row, the distinct sets, the cores, and the tiles with the texts that survived pruning."""
+
+    sketches: DataFrame
+    sets: DataFrame
+    cores: DataFrame
+    tiles: DataFrame
 
 
 @contextmanager
-def _candidate_tiles(
-    docs: DataFrame, similarity: Similarity, part_texts: int
-) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
-    """A sketch per row, the distinct sets, and the tiles with those of their texts that survived pruning."""
+def _candidates(
+    docs: DataFrame, similarity: Similarity, part_texts: int, core_similarity: float | None
+) -> Iterator[_Candidates]:
     texts = keyed(docs)
     schema = f"key {KEY_TYPE}, set_id binary, size int, signature binary"
     representative = F.min("key").alias("node"), F.count("*").alias("copies")
     with (
         stage(map_batches(texts, _sketch, schema, similarity=similarity)) as sketches,
         stage(sketches.rows.groupBy("set_id", "size", "signature").agg(*representative)) as sets,
-        _pruned_tiles(sets.rows, similarity, part_texts) as seats,
     ):
-        likely = texts.withColumnRenamed("key", "node").where(may_be_among(seats, "node"))
-        needed = likely.join(seats.rows.select("node"), "node", "left_semi")
-        tiles = seats.rows.join(needed.dropDuplicates(["node"]), "node")
-        yield sketches.rows, sets.rows, _by_tile(tiles)
-
-
-def _pruned_tiles(sets: DataFrame, similarity: Similarity, part_texts: int) -> Staged:
-    """Signatures join their buckets only after the buckets with a single member have been counted out."""
-    band_bytes = 2 * similarity.band_hashes
-    members = sets.withColumn("band", F.expr(f"explode(sequence(0, {HASHES // similarity.band_hashes - 1}))"))
-    bucket = f"xxhash64(band, substring(signature, band * {band_bytes} + 1, {band_bytes})) AS bucket"
-    members = members.selectExpr("node", "size", "band", bucket)
-    parts = F.expr(f"int(least(count(*), ceil(greatest(count(*) / {part_texts}, sum(size) / {PART_SHINGLES}))))")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), parts.alias("parts"))
-    with stage(buckets.where("members > 1").drop("members")) as shared:
-        likely = members.drop("size").where(may_be_among(shared, "bucket"))
-        seats = likely.join(shared.rows, "bucket").join(sets.drop("set_id"), "node")
-        seats = seats.withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
-        seats = seats.withColumn("facing", F.expr("explode(sequence(0L, parts - 1))"))
-        tile = "xxhash64(bucket, least(part, facing), greatest(part, facing)) AS tile"
-        seats = seats.selectExpr(tile, "part", "facing", "band", "node", "copies", "size", "signature")
-        return stage(map_batches(_by_tile(seats), _still_paired, _SEAT_SCHEMA, similarity=similarity))
-
-
-def _by_tile(seats: DataFrame) -> DataFrame:
-    return seats.repartition("tile").sortWithinPartitions("tile", "part", "node")
+        tiling = Tiling(texts.withColumnRenamed("key", "node"), sets.rows, similarity, part_texts)
+        with tiling.members() as members:
+            cores = tiling.cores(members, core_similarity)
+            seats = tiling.seats(members, cores)
+        with seats:
+            yield _Candidates(sketches.rows, sets.rows, cores, by_tile(tiling.with_texts(seats)))
+
+
+def _summarise_cores(cores: DataFrame, sets: DataFrame) -> DataFrame:
+    members = cores.join(sets.select("node", "copies"), "node")
+    totals = totals_for_join(members, "pivot", F.sum("copies").alias("total"))
+    return members.join(totals, "pivot").selectExpr("node", "pivot AS root", "total - copies AS n_links")
 
 
 def _sketch(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
@@ -130,29 +128,6 @@ def _sketch(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
         yield chunk["key"], names, np.diff(offsets), signed
 
 
-def _surviving_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
-    """The pairs of rows that face each other in some whole tiles and survive pruning, in order of their first row."""
-    tile, part, sizes, bands = (tiles[name].to_numpy() for name in ("tile", "part", "size", "band"))
-    signed = unpack(tiles["signature"])[0].view("<u2").reshape(-1, HASHES)
-    per_tile, per_part, rows = runs(tile), runs(tile, part), np.arange(len(tiles))
-    first_partner = np.where(part == tiles["facing"].to_numpy(), rows + 1, per_part[owners(per_part) + 1])
-    counts = per_tile[owners(per_tile) + 1] - first_partner
-
-    found = []
-    for some in portions(counts, PAIRS_AT_ONCE):
-        pairs = np.stack((np.repeat(rows[some], counts[some]), ranges(first_partner[some], counts[some])))
-        close_in_size = sizes[pairs].min(axis=0) / sizes[pairs].max(axis=0) >= similarity.threshold
-        found.append(surviving(pairs[:, close_in_size], signed, bands, similarity).astype(np.int32))
-    return np.hstack(found)
-
-
-def _still_paired(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
-    for batch in whole_groups(batches, "tile", "signature", CHUNK_BYTES):
-        paired = np.zeros(len(batch), bool)
-        paired[_surviving_pairs(batch, similarity)] = True
-        yield batch.filter(paired).columns
-
-
 def _verified(
     batches: Batches, similarity: Similarity
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
@@ -163,7 +138,7 @@ def _verified(
         sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
         shingles, offsets = encoded.indices.to_numpy(), offsets_of(sizes)
 
-        left, right = _surviving_pairs(batch, similarity)
+        left, right = surviving_pairs(batch, similarity)
         per_row = np.searchsorted(left, np.arange(len(batch) + 1))
         common, marked_by = np.zeros(len(left), np.int64), np.full(len(encoded.dictionary), -1, np.int32)
         for row in np.flatnonzero(np.diff(per_row)).tolist():
