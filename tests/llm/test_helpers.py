@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import as_table, by_id, prose, token_ids
-from tests.support import assert_rows, with_settings
+from tests.support import assert_rows, plan_of, with_settings
 from tierhouse.llm.arrays import merged
 from tierhouse.llm.bloom import MAX_FILTER_BITS
 from tierhouse.llm.components import connected_components, local_roots
 from tierhouse.llm.documents import keyed, may_be_among, with_ids, without
 from tierhouse.llm.shards import plan_shards
+from tierhouse.llm.skew import totals_for_join
 from tierhouse.llm.tasks import gathered, whole_groups
 from tierhouse.llm.tokens import PieceTokenizer, tokenizer_file
 from tierhouse.llm.words import Words, letter_or_digit, not_space
+from tierhouse.llm.workers import kept_for_step, tidy_task
 from tierhouse.scratch import stage
 
 PARTS = [*"aZé7.,!'<- \n\t\r\x1c\x85\xa0 　́Σ日😀", "  ", "\n\n", "'s", " the", "<|endoftext|>"]
@@ -56,6 +58,14 @@ def test_words_are_found_in_any_script(in_word, pattern):
     assert len(set(zip(lowered, words.hashes))) == len(set(lowered)) == len(set(words.hashes))
 
 
+def test_a_worker_keeps_a_value_until_another_step_runs():
+    values = []
+    for step in ("one", "one", "other", "one"):
+        with tidy_task(step):
+            values.append(kept_for_step(object))
+    assert values[0] is values[1] and len(set(values)) == 3
+
+
 def test_spans_merge_within_their_group_only():
     groups, starts, ends = np.array([(1, 0, 9), (0, 5, 9), (0, 0, 2), (1, 2, 3), (0, 2, 4)]).T
     assert np.column_stack(merged(groups, starts, ends)).tolist() == [[0, 0, 4], [0, 5, 9], [1, 0, 9]]
@@ -87,6 +97,20 @@ def test_listed_documents_are_picked_and_dropped_exactly_without_a_broadcast(spa
         assert_rows(without(docs, unwanted, once).select("doc_id"), zip([None, *range(100, 300), *range(100, 200)]))
 
 
+def test_a_join_with_totals_splits_a_key_that_holds_a_third_of_the_rows(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with with_settings(spark, settings):
+        rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+        joined = rows.join(totals_for_join(rows, "key", F.count("*").alias("rows")), "key")
+        assert Counter(row.rows for row in joined.collect()) == {10_000: 10_000, 1: 20_000}
+        assert "skew=true" in plan_of(joined)
+
+
 def test_shards_are_ordered_even_and_independent_of_partitioning(spark):
     choose = random.Random(1)
     ids = [*range(400), *[7] * 400, *[None] * 200, *(2**power for power in range(10, 60))]
