@@ -67,7 +67,8 @@ def members_of(tagged: Column) -> Column:
     def last_of_each(entries: Column) -> Column:
         names = F.reverse(entries["key"])
         last = F.filter(entries, lambda entry, place: F.array_position(names, entry["key"]) == F.size(entries) - place)
-        return F.transform_keys(F.map_from_entries(last), lambda name, _: F.substr(name, F.lit(2)))
+        distinct = F.when(F.size(F.array_distinct(names)) == F.size(entries), entries).otherwise(last)
+        return F.transform_keys(F.map_from_entries(distinct), lambda name, _: F.substr(name, F.lit(2)))
 
     return let(F.map_entries(F.from_json(F.when(tagged.startswith("{"), tagged), "map<string, string>")), last_of_each)
 

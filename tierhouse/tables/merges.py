@@ -81,7 +81,7 @@ def merge(
     if current.includes(batch):
         return None
     source = _nested_by_name(source, current.layout.schema).withColumn(SOURCE_ROW, F.monotonically_increasing_id())
-    with _prepared(table.scan(current, []), source, condition) as join:
+    with _prepared(current.layout.schema, source, condition) as join:
         rules = MergeRules(condition, join.routes, [FILE], update_set or {}, insert_values or {}, update_if)
         job = _MergeJob(table, join, rules, broadcast_bytes)
         return until_no_conflict(lambda: job.attempt(Stamp(at, batch, labels)))
@@ -126,9 +126,9 @@ class _Join(NamedTuple):
 
 
 @contextmanager
-def _prepared(target: DataFrame, source: DataFrame, condition: str) -> Iterator[_Join]:
+def _prepared(schema: StructType, source: DataFrame, condition: str) -> Iterator[_Join]:
     """Stage the source, measuring its size and the range of each integer that the target is compared with."""
-    target, source = target.alias("target"), source.alias("source")
+    target, source = source.sparkSession.range(0).select().to(schema).alias("target"), source.alias("source")
     options = alternatives(condition, target, source)
     comparisons = sorted(frozenset.union(*options))
     types = _types(target, [c.target for c in comparisons]) | _types(source, [c.source for c in comparisons])
