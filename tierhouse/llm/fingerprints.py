@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.columns import let
 from tierhouse.llm.arrays import mix, multipliers, portions, runs
 from tierhouse.llm.documents import whole_text
-from tierhouse.llm.tasks import CHUNK_BYTES, row_sizes, ship_library
+from tierhouse.llm.tasks import CHUNK_BYTES, prepare_workers, row_sizes
 from tierhouse.llm.words import Words, letter_or_digit
 
 SAMPLES = 128
@@ -33,7 +33,7 @@ def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
 
 def fingerprint(spark: SparkSession, text: Column | str, samples: int = SAMPLES) -> Column:
     """The fingerprint of a column of text: four hexadecimal digits per sample."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("string")
     def weighted_samples(texts: pa.Array) -> pa.Array:

@@ -22,6 +22,8 @@ from tierhouse.scratch import scratch_folder
 
 CHUNK_BYTES = 2**19
 ROW_BYTES = 64
+BATCH_BYTES = 3 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
@@ -30,7 +32,17 @@ _shipping = threading.Lock()
 _shipped_to: set[SparkContext] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the workers this library, and give them small batches unless the session has chosen a size.
+
+    Spark's own batches take 64 MB, of which the JVM and the worker each hold several copies off the heap.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed on them."""
     package = Path(__file__).parents[1]
     with _shipping:
@@ -47,7 +59,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[..., Iterable[Columns]], schema: str, **arguments) -> DataFrame:
     """Give each partition's batches to a function that yields lists of columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

@@ -4,7 +4,7 @@ import itertools
 import os
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,9 @@ from tierhouse.llm.tasks import Batches, Columns, chunks, map_batches
 from tierhouse.llm.workers import kept_for_step
 
 TOKENIZED_BYTES = 2**22
-CACHED_PIECES = 600_000
+CACHED_PIECES = 1_000_000
 CACHED_PIECE_BYTES = 40
+CACHED_CHUNKS = 200
 PIECES_PER_CALL = 100
 
 _BLANKS = byte_set(b" \n")
@@ -83,7 +84,7 @@ class PieceTokenizer:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._id_type = "H" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "I"
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.table(dict.fromkeys(["piece", "ids"], pa.array([], pa.binary())))
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = ~byte_set(_MAYBE_SPACE + bytes(token.encode()[0] for token in special))
         self._separator = f"\0{uuid.uuid4().hex[-14:]}"
@@ -92,14 +93,14 @@ class PieceTokenizer:
         probe = "".join(map("".join, itertools.product(_PROBE_PARTS + special[:2], repeat=3))) + " ".join(special)
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self.cuts_words = self.encode(pa.array([probe]))[0][:-1].tolist() == whole
-        self._known.clear()
+        self._known = self._known[:0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids, each text's offset among them, and the positions among them at which a sentence ends."""
         data, text_offsets = unpack(texts)
         cuts = self._cuts(data, text_offsets)
         pieces = binaries(data, cuts).dictionary_encode()
-        raw, raw_offsets = unpack(self._look_up(pieces.dictionary).take(pieces.indices))
+        raw, raw_offsets = unpack(self._look_up(pieces.dictionary.cast(pa.binary())).take(pieces.indices))
         ids = raw.view(self._id_type)
         ids_before = raw_offsets // ids.itemsize
         offsets = ids_before[np.searchsorted(cuts, text_offsets)]
@@ -125,18 +126,25 @@ class PieceTokenizer:
         return np.flatnonzero(cuts)
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        """Each piece's ids as bytes. Frequent pieces tend to be met first, so a full cache forgets its newest ones."""
-        found = pa.array(list(map(self._known.get, _as_list(pieces))), pa.large_binary())
-        missing = pieces.filter(found.is_null())
-        encoded = self._encode_apart(_as_list(missing.cast(pa.large_string())))
-        short = pc.less_equal(pc.binary_length(missing), CACHED_PIECE_BYTES)
-        self._known.update(zip(_as_list(missing.filter(short)), _as_list(encoded.filter(short))))
-        if len(self._known) > CACHED_PIECES:
-            for _ in range(len(self._known) - CACHED_PIECES * 7 // 8):
-                self._known.popitem()
-        return pc.replace_with_mask(found, found.is_null(), encoded)
-
-    def _encode_apart(self, pieces: list[str]) -> pa.Array:
+        """The ids of distinct pieces, as bytes. The cache is searched for them, so it needs no index of its own."""
+        wanted = pc.index_in(self._known["piece"], pieces)
+        known = wanted.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), known)
+        unseen = pieces.take(missing)
+        encoded = self._encode_apart(unseen.cast(pa.string()).to_numpy(zero_copy_only=False)).cast(pa.binary())
+        found = pa.concat_arrays([*self._known["ids"].filter(wanted.is_valid()).chunks, encoded])
+        self._remember(pa.table({"piece": unseen, "ids": encoded}))
+        rows = np.empty(len(pieces), np.int64)
+        rows[np.concatenate((known, missing))] = np.arange(len(pieces))
+        return found.take(rows)
+
+    def _remember(self, entries: pa.Table) -> None:
+        """Frequent pieces tend to be met first, so a full cache forgets its newest ones."""
+        entries = entries.filter(pc.less_equal(pc.binary_length(entries["piece"]), CACHED_PIECE_BYTES))[:CACHED_PIECES]
+        known = pa.concat_tables([self._known[: CACHED_PIECES - len(entries)], entries])
+        self._known = known.combine_chunks() if known["piece"].num_chunks > CACHED_CHUNKS else known
+
+    def _encode_apart(self, pieces: Iterable[str]) -> pa.Array:
         """A call costs more than a word, so many words share one. No token spans the special one between them."""
         ids = []
         for some in itertools.batched(pieces, PIECES_PER_CALL if self.cuts_words else 1):
@@ -145,8 +153,3 @@ class PieceTokenizer:
         ids = np.array(ids, np.uint32)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator))
         return binaries(np.delete(ids, ends).astype(self._id_type), np.append(0, ends - np.arange(len(ends))))
-
-
-def _as_list(values: pa.Array) -> list:
-    """Several times quicker than ``to_pylist``."""
-    return values.to_numpy(zero_copy_only=False).tolist()
