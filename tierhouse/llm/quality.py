@@ -99,7 +99,9 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     counts = map_batches(texts, _count_grams, _COUNT_SCHEMA, order=model.order)
     with stage(counts.selectExpr("1 - model AS model", "gram").distinct()) as wanted:
         costs = stage(model.probabilities(wanted.rows).selectExpr("model", "gram", f"{cost} AS cost"))
-    blocks = map_batches(texts, _compressed_blocks, _BLOCK_SCHEMA, order=model.order).repartition("block")
+    # Sorted, a task that is run again makes the same blocks even if its rows arrive in another order.
+    blocks = map_batches(texts.sortWithinPartitions("key"), _compressed_blocks, _BLOCK_SCHEMA, order=model.order)
+    blocks = blocks.repartition("block")
     requests = map_batches(blocks, _requests, "block bigint, model int, gram bigint", order=model.order)
     with costs:
         answers = F.expr(f"collect_list(shiftleft(gram, {_COST_BITS}) | cost) AS answers")
