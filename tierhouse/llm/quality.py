@@ -2,7 +2,7 @@
 
 The model predicts bytes, so it needs neither a vocabulary nor word boundaries and suits any script.
 An n-gram model finds repetition cheap; a word that repeats the one before it is therefore written
-as a single symbol, which is as rare in trusted text as such repeats are.
+as a single symbol, which adds to a text's cost but not to its length.
 
 Texts fall into two folds by their hash, and each is scored by the model of the other fold. No text
 is thus judged by a model that has seen it, and trusted texts show what is normal for unseen ones.
@@ -87,7 +87,7 @@ def train(trusted: DataFrame, order: int = 4) -> KneserNey:
 
 
 def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
-    """Per row ``key``, ``lang``, ``n_symbols`` and the ``perplexity`` per symbol, the end of the text included.
+    """Per row ``key``, ``lang``, ``n_symbols`` and the ``perplexity`` per symbol; the end counts, repeats do not.
 
     First the corpus's distinct n-grams are joined with the model's counts, which gives their costs.
     Then the texts travel once, in compressed blocks. A block asks for each of its distinct n-grams
@@ -211,8 +211,9 @@ def _score_blocks(batches: Batches, order: int) -> Iterator[Columns]:
         known, costs = pa.array(answers >> _COST_BITS), answers & (2**_COST_BITS - 1)
         totals, counts = [], []
         for grams, lengths in _grams(symbols, order):
-            totals.append(sums(costs.take(pc.index_in(grams, known).to_numpy()), offsets_of(lengths)))
-            counts.append(lengths)
+            offsets, repeats = offsets_of(lengths), np.flatnonzero(grams.astype(np.uint8) == REPEAT)
+            totals.append(sums(costs.take(pc.index_in(grams, known).to_numpy()), offsets))
+            counts.append(lengths - np.diff(np.searchsorted(repeats, offsets)))
         n_symbols = np.concatenate(counts)
-        perplexity = np.exp2(np.concatenate(totals) / (_COST_SCALE * n_symbols))
+        perplexity = np.exp2(np.minimum(np.concatenate(totals) / n_symbols, 2**_COST_BITS) / _COST_SCALE)
         yield block["keys"].flatten(), block["langs"].flatten(), n_symbols, pa.array(perplexity, mask=n_symbols == 1)
