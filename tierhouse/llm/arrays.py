@@ -1,10 +1,10 @@
 """NumPy helpers for many lists held as one array of values and one of offsets."""
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 
+from tierhouse.llm.workers import cached_for_step
+
 _BASE = 0x9E3779B97F4A7C15
 _CACHED_POWERS = 2**20
 
@@ -120,6 +120,6 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return rising * _BASE, falling
 
 
-@functools.cache
+@cached_for_step
 def _cached_powers() -> tuple[np.ndarray, np.ndarray]:
     return _powers(_CACHED_POWERS)

@@ -18,7 +18,7 @@ from tierhouse.llm.arrays import binaries, byte_set, lists, owner_of, unpack
 from tierhouse.llm.documents import KEY_TYPE, keyed
 from tierhouse.llm.shards import plan_shards
 from tierhouse.llm.tasks import Batches, Columns, chunks, map_batches
-from tierhouse.llm.workers import kept_for_step
+from tierhouse.llm.workers import cached_for_step
 
 TOKENIZED_BYTES = 2**22
 CACHED_PIECES = 1_000_000
@@ -62,10 +62,8 @@ def ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tokenize(batches: Batches, definition: Broadcast, end_id: int) -> Iterator[Columns]:
-    """The tokenizer stays on the one core that Spark gave the task, and passes what it has seen on to the next."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for chunk in chunks(batches, limit=TOKENIZED_BYTES):
-        ids, offsets, sentence_ends = kept_for_step(PieceTokenizer, definition.value, end_id).encode(chunk["text"])
+        ids, offsets, sentence_ends = _worker_tokenizer(definition.value, end_id).encode(chunk["text"])
         within = sentence_ends - offsets[owner_of(sentence_ends, offsets)]
         per_document = lists(within.astype(np.int32), np.searchsorted(sentence_ends, offsets))
         yield chunk["key"], np.diff(offsets), binaries(ids, offsets), per_document
@@ -153,3 +151,10 @@ class PieceTokenizer:
         ids = np.array(ids, np.uint32)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator))
         return binaries(np.delete(ids, ends).astype(self._id_type), np.append(0, ends - np.arange(len(ends))))
+
+
+@cached_for_step
+def _worker_tokenizer(definition: bytes, end_id: int) -> PieceTokenizer:
+    """Kept from task to task, with all it has seen. It stays on the one core that Spark gave the task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return PieceTokenizer(definition, end_id)

@@ -1,37 +1,40 @@
 """Spark reuses a Python worker from step to step. This keeps one step's memory from adding to the next one's."""
 
 import ctypes
-from collections.abc import Callable, Hashable, Iterator
+import functools
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
-from typing import Any
 
 import pyarrow as pa
 
-_kept_by_step: dict[str, dict[Hashable, Any]] = {}
+_forget_cached: list[Callable[[], None]] = []
+
+
+def cached_for_step[T](make: Callable[..., T]) -> Callable[..., T]:
+    """Share a function's last result among the tasks of one step that this worker runs in a row."""
+    cached = functools.lru_cache(maxsize=1)(make)
+    _forget_cached.append(cached.cache_clear)
+    return cached
 
 
 @contextmanager
 def tidy_task(step: str) -> Iterator[None]:
-    """Forget what other steps kept in this worker, and afterwards hand free memory back to the system."""
-    if step not in _kept_by_step:
-        _kept_by_step.clear()
-        _kept_by_step[step] = {}
-        _release_free_memory()
+    """Forget what other steps cached in this worker, and afterwards hand free memory back to the system."""
+    _begin_step(step)
     yield
-    _release_free_memory()
-
+    release_free_memory()
 
-def kept_for_step[T](make: Callable[..., T], *arguments: Hashable) -> T:
-    """``make(*arguments)``, shared by the tasks of the current step that this worker runs in a row."""
-    (kept,) = _kept_by_step.values()
-    if (make, arguments) not in kept:
-        kept.clear()
-        kept[make, arguments] = make(*arguments)
-    return kept[make, arguments]
 
-
-def _release_free_memory() -> None:
+def release_free_memory() -> None:
     """Arrow's allocator and that of the GNU C library both hold on to freed memory until they are asked."""
     pa.default_memory_pool().release_unused()
     with suppress(AttributeError, OSError, TypeError):
         ctypes.CDLL(None).malloc_trim(0)
+
+
+@functools.lru_cache(maxsize=1)
+def _begin_step(step: str) -> None:
+    """Runs only when the step differs from the last one."""
+    for forget in _forget_cached:
+        forget()
+    release_free_memory()
