@@ -20,10 +20,10 @@ from tierhouse.llm.skew import totals_for_join
 from tierhouse.llm.tasks import gathered, whole_groups
 from tierhouse.llm.tokens import PieceTokenizer, tokenizer_file
 from tierhouse.llm.words import Words, letter_or_digit, not_space
-from tierhouse.llm.workers import cached_for_step, tidy_task
+from tierhouse.llm.workers import begin_step, cached_for_step
 from tierhouse.scratch import stage
 
-PARTS = [*"aZé7.,!'<- \n\t\r\x1c\x85\xa0 　́Σ日😀", "  ", "\n\n", "'s", " the", "<|endoftext|>"]
+PARTS = [*"aZéíŉЖ×7.,!'<- \n\t\r\x1c\x85\xa0 　́Σ日😀", "  ", "\n\n", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -61,8 +61,8 @@ def test_words_are_found_in_any_script(in_word, pattern):
 def test_a_worker_keeps_a_value_until_another_step_runs():
     values, value = [], cached_for_step(lambda: object())
     for step in ("one", "one", "other", "one"):
-        with tidy_task(step):
-            values.append(value())
+        begin_step(step)
+        values.append(value())
     assert values[0] is values[1] and len(set(values)) == 3
 
 

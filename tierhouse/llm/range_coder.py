@@ -20,6 +20,8 @@ _MAX_TRUST = 2**_TRUST_BITS - 1
 _TRUST_PER_HIT = 4
 _SITUATIONS = 2 ** (2 * _TRUST_BITS + 1)
 _WORD = 2**32
+# The weights of the two guesses share an integer, so that one look-up yields both.
+_WEIGHT_SHIFTS = np.array([[0], [_WEIGHT_BITS]], np.int32)
 
 
 class _Mixer:
@@ -49,32 +51,34 @@ class _Mixer:
         self._guesses, self._trust = self._entries >> _TRUST_BITS, self._entries & _MAX_TRUST
         agree = self._guesses[0] == self._guesses[1]
         self._situation = (self._trust[0] << _TRUST_BITS | self._trust[1]) << 1 | agree
-        weights = self._weights.take(self._situation, axis=1)
-        self._scale, self._bonus = weights[0], weights[1:]
+        weights = self._weights.take(self._situation) >> _WEIGHT_SHIFTS & (2**_WEIGHT_BITS - 1)
+        self._scale, self._bonus = 2**_WEIGHT_BITS - weights[0] - weights[1], weights << self._order_0_bits
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each lane's id starts among the ``2 ** bits`` points, and how many of them it has."""
-        self._hits = self._guesses == ids
-        below, own = self._bonus * (self._guesses < ids), self._bonus * self._hits
-        start = self._scale * self._below.take(ids) + below[0] + below[1]
-        size = self._scale * self._frequencies.take(ids) + own[0] + own[1]
+        self._hits = (self._guesses == ids).astype(np.int32)
+        below, own = self._bonus & (self._guesses - ids >> 31), self._bonus * self._hits
+        places = ids.astype(np.intp)
+        start = self._scale * self._below.take(places) + below[0] + below[1]
+        size = self._scale * self._frequencies.take(places) + own[0] + own[1]
         return start.astype(np.uint64), size.astype(np.uint64)
 
     def find(self, points: np.ndarray) -> np.ndarray:
         """The ids that hold the points. With the guesses' bonuses taken out, the order-0 table tells."""
         if self._holders is None:
-            self._holders = np.repeat(np.arange(self._vocabulary, dtype=np.int32), self._frequencies)
+            ids = np.arange(self._vocabulary, dtype=np.min_scalar_type(self._vocabulary))
+            self._holders = np.repeat(ids, self._frequencies)
         past = points - self._scale * self._below.take(self._guesses)
         second_is_lower = self._guesses[1] < self._guesses[0]
         past[0] -= self._bonus[1] * second_is_lower
         past[1] -= self._bonus[0] * ~second_is_lower
         passed = np.minimum(np.maximum(past, 0), self._bonus)
-        return self._holders.take((points - passed[0] - passed[1]) // self._scale)
+        return self._holders.take((points - passed[0] - passed[1]) // self._scale).astype(np.int32)
 
     def learn(self, ids: np.ndarray) -> None:
         gain = np.minimum(_MAX_TRUST - self._trust, _TRUST_PER_HIT)
         entries = self._entries + self._hits * (gain + 1) - 1
-        replaced = (self._trust == 0) & ~self._hits
+        replaced = self._trust | self._hits == 0
         entries += replaced * ((ids << _TRUST_BITS | 1) - entries)
         self._table[self._slots.ravel()] = entries.ravel()
 
@@ -100,7 +104,7 @@ class _Mixer:
         _, first, second, both = self._outcomes.T
         halves = np.stack((2 * first + both, 2 * second + both))
         shares = (halves << _WEIGHT_BITS) // (2 * self._outcomes.sum(axis=1) + 2)
-        self._weights = np.vstack((2**_WEIGHT_BITS - shares.sum(axis=0), shares << self._order_0_bits)).astype(np.int32)
+        self._weights = (shares << _WEIGHT_SHIFTS).sum(axis=0, dtype=np.int32)
 
 
 def encode(ids: np.ndarray) -> bytes:

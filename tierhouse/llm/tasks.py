@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierhouse.llm.arrays import portions, runs, sums
-from tierhouse.llm.workers import tidy_task
+from tierhouse.llm.workers import begin_step
 from tierhouse.scratch import scratch_folder
 
 CHUNK_BYTES = 2**19
@@ -65,10 +65,10 @@ def map_batches(rows: DataFrame, function: Callable[..., Iterable[Columns]], sch
 
     @functools.wraps(function)
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        with tidy_task(function.__qualname__):
-            for columns in function(batches, **arguments):
-                if len(columns[0]):
-                    yield pa.record_batch(list(columns), schema=arrow_schema)
+        begin_step(function.__qualname__)
+        for columns in function(batches, **arguments):
+            if len(columns[0]):
+                yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(run, struct)
 

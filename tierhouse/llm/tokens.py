@@ -4,7 +4,7 @@ import itertools
 import os
 import string
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tierhouse.llm.arrays import binaries, byte_set, lists, owner_of, unpack
 from tierhouse.llm.documents import KEY_TYPE, keyed
@@ -24,13 +25,17 @@ TOKENIZED_BYTES = 2**22
 CACHED_PIECES = 1_000_000
 CACHED_PIECE_BYTES = 40
 CACHED_CHUNKS = 200
-PIECES_PER_CALL = 100
+PIECES_PER_CALL = 50
 
 _BLANKS = byte_set(b" \n")
 _LETTERS = byte_set(string.ascii_letters.encode())
 _SENTENCE_MARKS = byte_set(b".!?")
 # Control characters, the space, and the first bytes of all other white space in UTF-8.
 _MAYBE_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+\z"
+# How byte-level tokenizers spell bytes: visible Latin-1 characters as themselves, the others from U+0100 on.
+_INVISIBLE = byte_set(bytes([*range(0x21), *range(0x7F, 0xA1), 0xAD]))
+_BYTE_CHARACTERS = np.where(_INVISIBLE, 0xFF + np.cumsum(_INVISIBLE), np.arange(256)).astype("<u2")
 _PROBE_PARTS = ["a", "It", "'s", "é", "7", ".", ",", "!", " ", "\n", "\t", "\N{NO-BREAK SPACE}"]
 
 
@@ -49,9 +54,9 @@ def tokenize_in_order(
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
     texts = keyed(docs)
-    schema = f"key {KEY_TYPE}, n_tokens bigint, ids binary, sentence_ends array<int>"
-    tokens = map_batches(texts, _tokenize, schema, definition=definition, end_id=end_id)
-    return plan_shards(texts, shard_bytes).in_order(tokens if sentences else tokens.drop("sentence_ends"))
+    schema = f"key {KEY_TYPE}, n_tokens bigint, ids binary" + (", sentence_ends array<int>" if sentences else "")
+    tokens = map_batches(texts, _tokenize, schema, definition=definition, end_id=end_id, sentences=sentences)
+    return plan_shards(texts, shard_bytes).in_order(tokens)
 
 
 def ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -61,12 +66,14 @@ def ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data.view(f"u{width}").astype("<u4"), offsets // width
 
 
-def _tokenize(batches: Batches, definition: Broadcast, end_id: int) -> Iterator[Columns]:
+def _tokenize(batches: Batches, definition: Broadcast, end_id: int, sentences: bool) -> Iterator[Columns]:
     for chunk in chunks(batches, limit=TOKENIZED_BYTES):
         ids, offsets, sentence_ends = _worker_tokenizer(definition.value, end_id).encode(chunk["text"])
-        within = sentence_ends - offsets[owner_of(sentence_ends, offsets)]
-        per_document = lists(within.astype(np.int32), np.searchsorted(sentence_ends, offsets))
-        yield chunk["key"], np.diff(offsets), binaries(ids, offsets), per_document
+        columns = [chunk["key"], np.diff(offsets), binaries(ids, offsets)]
+        if sentences:
+            ends = sentence_ends()
+            columns.append(lists(ends - offsets[owner_of(ends, offsets)], np.searchsorted(ends, offsets)))
+        yield columns
 
 
 class PieceTokenizer:
@@ -84,17 +91,18 @@ class PieceTokenizer:
         self._id_type = "H" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "I"
         self._known = pa.table(dict.fromkeys(["piece", "ids"], pa.array([], pa.binary())))
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._starts_word = ~byte_set(_MAYBE_SPACE + bytes(token.encode()[0] for token in special))
+        self._starts_word = (~byte_set(_MAYBE_SPACE + bytes(token.encode()[0] for token in special))).tobytes()
         self._separator = f"\0{uuid.uuid4().hex[-14:]}"
         self._tokenizer.add_special_tokens([self._separator])
-        self.cuts_words = True
+
         probe = "".join(map("".join, itertools.product(_PROBE_PARTS + special[:2], repeat=3))) + " ".join(special)
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        self.cuts_words = True
         self.cuts_words = self.encode(pa.array([probe]))[0][:-1].tolist() == whole
         self._known = self._known[:0]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids, each text's offset among them, and the positions among them at which a sentence ends."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Callable[[], np.ndarray]]:
+        """All ids, each text's offset among them, and a way to get the positions among them where sentences end."""
         data, text_offsets = unpack(texts)
         cuts = self._cuts(data, text_offsets)
         pieces = binaries(data, cuts).dictionary_encode()
@@ -103,10 +111,12 @@ class PieceTokenizer:
         ids_before = raw_offsets // ids.itemsize
         offsets = ids_before[np.searchsorted(cuts, text_offsets)]
 
-        following = data[cuts[1:-1]]
-        closing = _SENTENCE_MARKS[data[cuts[1:-1] - 1]] & _BLANKS[following] | (following == ord("\n"))
-        closed = np.flatnonzero(closing) + 1
-        sentence_ends = ids_before[closed] + owner_of(cuts[closed], text_offsets)
+        def sentence_ends() -> np.ndarray:
+            following = data[cuts[1:-1]]
+            closing = _SENTENCE_MARKS[data[cuts[1:-1] - 1]] & _BLANKS[following] | (following == ord("\n"))
+            closed = np.flatnonzero(closing) + 1
+            return ids_before[closed] + owner_of(cuts[closed], text_offsets)
+
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets)), sentence_ends
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -115,7 +125,7 @@ class PieceTokenizer:
         cuts[text_offsets] = True
         if self.cuts_words and len(data):
             before, after = data[:-1], data[1:]
-            word_follows = self._starts_word[after] & ~cuts[1:-1]
+            word_follows = np.frombuffer(after.tobytes().translate(self._starts_word), bool) & ~cuts[1:-1]
             line_starts = (before == ord("\n")) & word_follows
             cuts[:-2] |= (before == ord(" ")) & word_follows | line_starts
             cuts[1:-1] |= line_starts
@@ -129,7 +139,7 @@ class PieceTokenizer:
         known = wanted.drop_null().to_numpy()
         missing = np.delete(np.arange(len(pieces)), known)
         unseen = pieces.take(missing)
-        encoded = self._encode_apart(unseen.cast(pa.string()).to_numpy(zero_copy_only=False)).cast(pa.binary())
+        encoded = self._encode_unseen(unseen)
         found = pa.concat_arrays([*self._known["ids"].filter(wanted.is_valid()).chunks, encoded])
         self._remember(pa.table({"piece": unseen, "ids": encoded}))
         rows = np.empty(len(pieces), np.int64)
@@ -142,15 +152,41 @@ class PieceTokenizer:
         known = pa.concat_tables([self._known[: CACHED_PIECES - len(entries)], entries])
         self._known = known.combine_chunks() if known["piece"].num_chunks > CACHED_CHUNKS else known
 
-    def _encode_apart(self, pieces: Iterable[str]) -> pa.Array:
+    def _encode_unseen(self, pieces: pa.Array) -> pa.Array:
+        texts = pieces.cast(pa.string())
+        if not (self.cuts_words and _leaves_words_whole(self._tokenizer)):
+            return self._encode_apart(texts)
+        plain = pc.match_substring_regex(texts, _PLAIN_WORD)
+        encoded = pc.replace_with_mask(pieces, plain, self._encode_words(texts.filter(plain)))
+        return pc.replace_with_mask(encoded, pc.invert(plain), self._encode_apart(texts.filter(pc.invert(plain))))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A plain word can skip the steps before the tokenizer's model, which take about half of the time."""
+        data, offsets = unpack(words)
+        spelt, tokenize = _BYTE_CHARACTERS[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        ids, ends = [], [0]
+        for start, end in itertools.pairwise(offsets.tolist()):
+            ids += [token.id for token in tokenize(spelt[start:end])]
+            ends.append(len(ids))
+        return binaries(np.array(ids, self._id_type), np.array(ends)).cast(pa.binary())
+
+    def _encode_apart(self, texts: pa.Array) -> pa.Array:
         """A call costs more than a word, so many words share one. No token spans the special one between them."""
         ids = []
-        for some in itertools.batched(pieces, PIECES_PER_CALL if self.cuts_words else 1):
+        for some in itertools.batched(texts.to_numpy(zero_copy_only=False), PIECES_PER_CALL if self.cuts_words else 1):
             joined = self._separator.join((*some, ""))
             ids += self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
         ids = np.array(ids, np.uint32)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator))
-        return binaries(np.delete(ids, ends).astype(self._id_type), np.append(0, ends - np.arange(len(ends))))
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return binaries(np.delete(ids, ends).astype(self._id_type), offsets).cast(pa.binary())
+
+
+def _leaves_words_whole(tokenizer: Tokenizer) -> bool:
+    """Whether a run of letters and the space before it reach the model as one word, spelt byte by byte."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    byte_level = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and not splitter.add_prefix_space
+    return byte_level and not any(f"{token.content}a".removeprefix(" ").isalpha() for token in added)
 
 
 @cached_for_step

@@ -2,8 +2,8 @@
 
 import ctypes
 import functools
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable
+from contextlib import suppress
 
 import pyarrow as pa
 
@@ -17,24 +17,14 @@ def cached_for_step[T](make: Callable[..., T]) -> Callable[..., T]:
     return cached
 
 
-@contextmanager
-def tidy_task(step: str) -> Iterator[None]:
-    """Forget what other steps cached in this worker, and afterwards hand free memory back to the system."""
-    _begin_step(step)
-    yield
-    release_free_memory()
-
+@functools.lru_cache(maxsize=1)
+def begin_step(step: str) -> None:
+    """If the worker's last task was of another step, forget what that one cached and return its memory.
 
-def release_free_memory() -> None:
-    """Arrow's allocator and that of the GNU C library both hold on to freed memory until they are asked."""
+    Arrow's allocator and that of the GNU C library both hold on to freed memory until they are asked.
+    """
+    for forget in _forget_cached:
+        forget()
     pa.default_memory_pool().release_unused()
     with suppress(AttributeError, OSError, TypeError):
         ctypes.CDLL(None).malloc_trim(0)
-
-
-@functools.lru_cache(maxsize=1)
-def _begin_step(step: str) -> None:
-    """Runs only when the step differs from the last one."""
-    for forget in _forget_cached:
-        forget()
-    release_free_memory()
