@@ -20,12 +20,14 @@ _DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_
 
 
 def start_session(scratch: Path) -> SparkSession:
-    """Tasks get a second attempt, as on a cluster.
+    """Tasks get a second attempt, as on a cluster, and the JVM is tuned for thousands of tiny jobs.
 
     The zone has summer time, so that a result which leans on the session's zone fails its test.
     """
     settings = {
         "spark.checkpoint.dir": str(scratch),
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
