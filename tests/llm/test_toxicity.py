@@ -64,6 +64,16 @@ def test_awkward_documents_are_clean_and_a_long_one_is_read_to_its_end(spark, mo
     assert score_toxicity(as_table(spark, []), model).collect() == []
 
 
+def test_an_insult_that_only_comes_with_a_commoner_one_is_learnt_too(spark):
+    choose, rows = random.Random(5), []
+    for id_ in range(300):
+        insults = ["Grôx.", "Splut."][: (id_ % 5 == 0) + (id_ % 10 == 0)]
+        rows.append((id_, " ".join([prose(choose, 6), *insults]), int(bool(insults))))
+    docs, labels = as_table(spark, [row[:2] for row in rows]), as_table(spark, [row[::2] for row in rows], LABELS)
+    scored = score_toxicity(as_table(spark, enumerate(["Splut.", "Fine."])), train_toxicity(docs, labels))
+    assert [row.score >= 0.5 for row in scored.orderBy("doc_id").collect()] == [True, False]
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     rows = corpus(3, 200)
     docs = as_table(spark, [row[:2] for row in rows])

@@ -25,7 +25,9 @@ from tierhouse.scratch import stage
 PREFIX_BYTES = range(3, 12)
 OFFENDING_SCORE = 0.5
 
-_PLAIN_LOGIT = -6.0
+_PLAIN_LOGIT = -4.0
+_FIRST_LEAK = -6.0
+_DROPOUT_SEED = 0
 _SENTENCE_MARKS = byte_set(b".!?")
 
 
@@ -34,16 +36,21 @@ class Training:
     """The model is fitted on labelled documents drawn by hash: at most ``max_documents`` with ``max_bytes``.
 
     Of their features, the ``max_features`` that lean most towards toxic documents get a weight.
-    Weights are never negative, so harmless words cannot hide an insult, and ``l1`` keeps them few.
-    Missing a toxic document costs ``toxic_weight`` times as much as flagging a clean one.
+    Weights are never negative, so harmless words cannot hide an insult; ``l1`` keeps them few and ``l2``
+    even. Missing a toxic document costs ``toxic_weight`` times as much as flagging a clean one.
+
+    One insult explains a label, so the noisy-or alone would never learn those that come with it. Each
+    step therefore hides the share ``dropout`` of the toxic documents' sentences.
     """
 
     max_documents: int = 20_000
     max_bytes: int = 2**26
     max_features: int = 2000
-    l1: float = 1.5
-    toxic_weight: float = 3.0
-    steps: int = 600
+    l1: float = 0.5
+    l2: float = 0.5
+    dropout: float = 0.5
+    toxic_weight: float = 2.0
+    steps: int = 400
     learning_rate: float = 0.2
 
 
@@ -184,15 +191,17 @@ def _fit(bags: pa.RecordBatch, n_features: int, training: Training) -> tuple[np.
     bounds = runs(documents, bags["sentences"].flatten().to_numpy())
     sentence, document = owners(bounds), documents[bounds[:-1]]
 
-    parameters = np.append(np.zeros(n_features), _PLAIN_LOGIT)
+    in_clean, random = ~toxic[document], np.random.default_rng(_DROPOUT_SEED)
+    parameters = np.append(np.zeros(n_features), _FIRST_LEAK)
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, training.steps + 1):
         weights, leak = parameters[:-1], parameters[-1]
         evidence = np.bincount(sentence, weights[feature])
-        totals = _softplus(leak) + np.bincount(document, _hazards(evidence), len(bags))
+        shown = in_clean | (random.random(len(document)) >= training.dropout)
+        totals = _softplus(leak) + np.bincount(document, shown * _hazards(evidence), len(bags))
         pull = np.where(toxic, -training.toxic_weight * np.exp(-totals) / _chance(totals), 1.0)
-        per_sentence = pull[document] * _logistic(_PLAIN_LOGIT + evidence)
-        on_weights = np.bincount(feature, per_sentence[sentence], n_features) + training.l1
+        per_sentence = shown * pull[document] * _logistic(_PLAIN_LOGIT + evidence)
+        on_weights = np.bincount(feature, per_sentence[sentence], n_features) + training.l1 + training.l2 * weights
         gradient = np.append(on_weights, pull.sum() * _logistic(leak))
 
         mean += 0.1 * (gradient - mean)
