@@ -97,6 +97,19 @@ def test_values_that_fail_validation_are_left_alone(pseudonym):
     assert [pseudonym[value] for value in NOT_PERSONAL] == NOT_PERSONAL
 
 
+def test_an_iban_is_found_before_capitals_or_digits_that_could_be_part_of_it(frame):
+    cases = [
+        ("BE68 5390 0754 7034", " BIC"),
+        ("AT611904300234573201", " 250 EUR"),
+        ("ES91 2100 0418 4502 0005 1332", " 2024"),
+        ("NO93 8601 1117 947", ""),
+    ]
+    rows = frame([(iban, after, iban + after) for iban, after in cases], "iban string, after string, text string")
+    for iban, after, text in pseudonymize(rows, SECRET).collect():
+        new, rest = text[: len(iban)], text[len(iban) :]
+        assert new != iban and passes_mod_97(new) and rest == after
+
+
 def test_all_days_map_onto_all_days(frame):
     days = [f"{date(1900, 1, 1) + timedelta(number):%d/%m/%Y}" for number in range(73_049)]
     mapped = pseudonymize(frame(zip(days), "text string").repartition(8), SECRET, [date_format("dd/MM/yyyy")])

@@ -16,6 +16,25 @@ FIRST_DAY = "1900-01-01"
 # Their product is the number of days from 1900 to 2099.
 DAY_RADICES = (17, 4297)
 
+# How many characters an IBAN has in each European country, by ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG DE GB GE IE ME RS VA",
+    23: "GI",
+    24: "AD CZ ES MD RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY HU PL",
+    29: "UA",
+    31: "MT",
+}
+
 _NUMBER_END = r"(?![0-9A-Za-z]|[.\-/]\d)"
 _DATE_FIELDS = {
     "yyyy": r"\d{4}",
@@ -79,6 +98,13 @@ def _card(value: Column, cipher: Feistel) -> Column:
     return let(unchecked, lambda card: _with_last_digits(card, F.array(F.pmod(-_luhn_sum(_digits(card)), F.lit(10)))))
 
 
+def _iban_pattern() -> str:
+    """A country's own length is tried first, or a word in capitals after the number would spoil its check."""
+    known = [rf"(?:{'|'.join(codes.split())})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_COUNTRIES.items()]
+    other = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join([*known, other])}){_NUMBER_END}"
+
+
 def _iban_remainder(value: Column) -> Column:
     rotated = F.concat(F.substr(value, F.lit(5)), F.substring(value, 1, 4))
     characters = F.regexp_extract_all(rotated, F.lit(r"\w"), 0)
@@ -180,7 +206,7 @@ CARD = Format(
     _card,
     lambda value: _luhn_sum(_digits(value)) % 10 == 0,
 )
-IBAN = Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + _NUMBER_END, _iban, _valid_iban)
+IBAN = Format("iban", _iban_pattern(), _iban, _valid_iban)
 SOCIAL_SECURITY_NUMBER = Format(
     "ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}" + _NUMBER_END, _social_security_number
 )
