@@ -177,6 +177,28 @@ def test_without_a_configured_key_reading_is_split_by_the_primary_key(spark, tab
     assert_rows(table.read(), rows.collect())
 
 
+@pytest.mark.parametrize(
+    "key, stored_as",
+    [
+        ("concat('o', chr(39), id * id)", "VARCHAR(20)"),
+        ("date_add('2020-01-01', int(id))", "DATE"),
+        ("CAST(id * id / 100 AS decimal(12, 2))", "DECIMAL(12, 2)"),
+    ],
+)
+def test_a_table_without_an_integer_key_is_split_by_a_column_that_can_be_sorted(spark, key, stored_as):
+    database = Database(embedded_url(spark), "unkeyed", connections=4)
+    rows = spark.range(200).selectExpr("string(id) AS large_text", "'x' AS same", f"if(id < 3, NULL, {key}) AS k")
+    types = {"createTableColumnTypes": f"same VARCHAR(1), k {stored_as}"}
+    rows.where("k IS NOT NULL").write.jdbc(database.url, database.table, properties=types)
+    rows.where("k IS NULL").drop("k").write.jdbc(database.url, database.table, "append")
+    found = database.read(spark)
+    shares = [share["count"] for share in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 4 and max(shares) < 60
+    assert_rows(found, rows.collect())
+    with pytest.raises(ConfigError):
+        Database(database.url, database.table, key="missing").read(spark)
+
+
 def test_publishing_replaces_all_rows_or_none(spark, begin, frame, monkeypatch):
     run = begin(targets={"reporting": {"type": "jdbc", "url": embedded_url(spark)}})
     for rows in ([("old", 0)], [("é ", 1), (None, 2), ("", 3)]):

@@ -12,7 +12,7 @@ from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from tierhouse.errors import ConfigError, IncompletePublish
 from tierhouse.sources.literals import as_struct
@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 RANGES_PER_TASK = 4
 PUBLISH_ATTEMPTS = 3
 
+_ORDERED_TYPES = {"decimal", "string", "char", "varchar", "date", "timestamp_ntz"}
+_WITHOUT_FETCH_CLAUSE = ("jdbc:mysql:", "jdbc:mariadb:", "jdbc:sqlite:")
+
 
 class KeyRange(NamedTuple):
     low: int
@@ -34,8 +37,8 @@ class Database:
     """A database table.
 
     :param properties: user, password and any other option of Spark's JDBC source.
-    :param key: an indexed integer column by which reading is split over tasks; by default the first
-        column of the primary key.
+    :param key: a column of numbers, text or times by which reading is split over tasks, best an indexed
+        one. By default it is the first column of the primary key, or else the first such column.
     :param connections: how many tasks may use the database at once.
     """
 
@@ -47,11 +50,7 @@ class Database:
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """All rows, in key ranges of about equal row count. Times without a zone stay as they are."""
-        key = self.key or self._integer_primary_key(spark)
-        if key is None:
-            log.warning("%s has no integer key, so one task reads all of it", self.table)
-        predicates = self._key_predicates(spark, self._quoted(spark, key)) if key else None
-        rows = spark.read.jdbc(self.url, self.table, predicates=predicates, properties=self._options)
+        rows = spark.read.jdbc(self.url, self.table, predicates=self._key_predicates(spark), properties=self._options)
         return rows if schema is None else rows.to(as_struct(schema))
 
     def replace_rows(self, rows: DataFrame) -> int:
@@ -79,27 +78,71 @@ class Database:
     def _options(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", **self.properties}
 
-    def _integer_primary_key(self, spark: SparkSession) -> str | None:
-        """The primary key's first column if it holds integers; None also if the database cannot tell."""
+    def _primary_key(self, spark: SparkSession) -> str | None:
+        """The primary key's first column; None also if the database cannot tell."""
         if not re.fullmatch(r"\w+(\.\w+)?", self.table):
             return None
-        columns = spark.read.jdbc(self.url, self.table, properties=self._options).schema
-        integers = {column.name for column in columns if isinstance(column.dataType, IntegralType)}
         with suppress(Py4JJavaError), self._connection(spark) as connection:
             catalog = connection.getMetaData()
             stored_as = self.table.upper() if catalog.storesUpperCaseIdentifiers() else self.table
             schema, _, name = stored_as.rpartition(".")
             parts = catalog.getPrimaryKeys(None, schema or connection.getSchema(), name)
             while parts.next():
-                if parts.getInt("KEY_SEQ") == 1 and parts.getString("COLUMN_NAME") in integers:
+                if parts.getInt("KEY_SEQ") == 1:
                     return parts.getString("COLUMN_NAME")
         return None
 
-    def _key_predicates(self, spark: SparkSession, key: str) -> list[str]:
-        """Conditions on the key that every row meets exactly once, however unevenly keys are spread.
+    def _possible_keys(self, spark: SparkSession) -> list[StructField]:
+        columns = spark.read.jdbc(self.url, self.table, properties=self._options).schema
+        ordered = [column for column in columns if _has_order(column.dataType)]
+        if self.key is None:
+            primary = self._primary_key(spark)
+            return sorted(ordered, key=lambda column: column.name != primary)
+        if named := [column for column in ordered if column.name.lower() == self.key.lower()]:
+            return named
+        raise ConfigError(f"the key {self.key} must be a column of {self.table} with exact numbers, text or times")
+
+    def _key_predicates(self, spark: SparkSession) -> list[str] | None:
+        """Conditions on a key that every row meets exactly once, however unevenly keys are spread.
 
         Spark's own split is by equal key width, which leaves most tasks idle when keys lie in blocks.
+        A column with a single value, or one that the database cannot sort, gives way to the next.
         """
+        if self.connections == 1:
+            return None
+        for column in self._possible_keys(spark):
+            key = self._quoted(spark, column.name)
+            find_cuts = self._counted_cuts if isinstance(column.dataType, IntegralType) else self._sorted_cuts
+            if cuts := find_cuts(spark, key):
+                between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+                return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+        log.warning("No column splits %s, so one task reads all of it", self.table)
+        return None
+
+    def _sorted_cuts(self, spark: SparkSession, key: str) -> list[str]:
+        """Rising keys, as SQL literals, that lie an equal share of the rows apart in the database's own order."""
+        limited = self.url.startswith(_WITHOUT_FETCH_CLAUSE)
+        skipping = "LIMIT 1 OFFSET {}" if limited else "OFFSET {} ROWS FETCH FIRST 1 ROWS ONLY"
+        cuts = []
+        try:
+            with self._connection(spark) as connection:
+                total = int(_first_value(connection, f"SELECT COUNT({key}) FROM {self.table}"))
+                one_share = skipping.format(max(1, total // self.connections))
+                while len(cuts) < self.connections - 1:
+                    rest = f"FROM {self.table} WHERE {key} {f'> {cuts[-1]}' if cuts else 'IS NOT NULL'}"
+                    cut = _first_value(connection, f"SELECT {key} {rest} ORDER BY {key} {one_share}")
+                    if cut is None:
+                        break
+                    cuts.append(str(self._dialect(spark).compileValue(cut)))
+                if cuts and not _first_value(connection, f"SELECT COUNT(*) FROM {self.table} WHERE {key} < {cuts[0]}"):
+                    del cuts[0]
+        except Py4JJavaError as error:
+            log.warning("%s cannot be sorted by %s: %s", self.table, key, error.java_exception.getMessage())
+            return []
+        return cuts
+
+    def _counted_cuts(self, spark: SparkSession, key: str) -> list[int]:
+        """The same for integers, from counts per range, for which the database needs neither index nor sort."""
         ranges = self._count_between(spark, key, [])
         share = math.ceil(sum(found.rows for found in ranges) / self.connections)
         while crowded := [found for found in ranges if found.rows > share / 2 and found.low < found.high]:
@@ -110,10 +153,7 @@ class Database:
             if before + found.rows / 2 >= share * (len(cuts) + 1) and before:
                 cuts.append(found.low)
             before += found.rows
-        if not cuts:
-            return ["1 = 1"]
-        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-        return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+        return cuts
 
     def _count_between(self, spark: SparkSession, key: str, cuts: Sequence[int]) -> list[KeyRange]:
         """Have the database count the keys between neighbouring cuts; at most one row per range comes back."""
@@ -121,8 +161,6 @@ class Database:
         slots = f"SELECT {key} AS k, CASE {slot} WHEN 1 = 1 THEN {len(cuts)} END AS slot FROM {self.table}"
         counts = f"SELECT MIN(k) AS a, MAX(k) AS b, COUNT(*) AS n FROM ({slots}) s WHERE k IS NOT NULL GROUP BY slot"
         found = spark.read.jdbc(self.url, f"({counts}) counts", properties=self._options).collect()
-        if any(isinstance(low, str) or (low, high) != (int(low), int(high)) for low, high, _ in found):
-            raise ConfigError(f"the key {key} of {self.table} must hold integers")
         return sorted(KeyRange(*map(int, row)) for row in found)
 
     def _append(self, rows: DataFrame, table: str) -> None:
@@ -153,7 +191,19 @@ class Database:
             connection.close()
 
     def _quoted(self, spark: SparkSession, name: str) -> str:
-        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(name)
+        return self._dialect(spark).quoteIdentifier(name)
+
+    def _dialect(self, spark: SparkSession) -> Any:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+
+def _has_order(data_type: DataType) -> bool:
+    return isinstance(data_type, IntegralType) or data_type.typeName() in _ORDERED_TYPES
+
+
+def _first_value(connection: Any, query: str) -> Any:
+    rows = connection.createStatement().executeQuery(query)
+    return rows.getObject(1) if rows.next() else None
 
 
 def _even_cuts(crowded: KeyRange, share: int) -> set[int]:
