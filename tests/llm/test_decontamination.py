@@ -7,8 +7,9 @@ import pytest
 from tests.llm.corpus import as_table, awkward_documents, prose, words
 from tests.support import assert_rows
 from tierhouse.errors import ConfigError
+from tierhouse.llm import decontamination
 from tierhouse.llm.bloom import MAX_FILTER_BITS
-from tierhouse.llm.decontamination import Overlap, decontaminate, find_contamination
+from tierhouse.llm.decontamination import PLACES_PER_SEED, Overlap, decontaminate, find_contamination
 
 BENCHMARK = "item_id bigint, text string"
 ITEM = "één two three four five six seven eight nine ten eleven twelve thirteen".split()
@@ -22,16 +23,36 @@ def overlaps(text: str | None, item: str | None) -> bool:
     return size >= 7 and any(sum(map(str.__ne__, a, b)) <= allowed for a, b in itertools.product(*windows))
 
 
-def test_any_three_words_of_a_window_may_be_replaced_but_not_four(spark):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Receives the number of a document's words in each alignment that is verified."""
+    sizes, verified = [], decontamination._verified
+
+    def measured(aligned, overlap):
+        sizes.extend(size for (size,) in aligned.selectExpr("size(words)").collect())
+        return verified(aligned, overlap)
+
+    monkeypatch.setattr(decontamination, "_verified", measured)
+    return sizes
+
+
+@pytest.mark.parametrize("places", [PLACES_PER_SEED, 0], ids=["plain seeds", "every seed crowded"])
+def test_any_three_words_of_a_window_may_be_replaced_but_not_four(spark, monkeypatch, places):
+    monkeypatch.setattr(decontamination, "PLACES_PER_SEED", places)
     patterns = [*itertools.combinations(range(13), 3), *itertools.combinations(range(13), 4)]
     texts = [" ".join("other" if n in replaced else word for n, word in enumerate(ITEM)) for replaced in patterns]
     found = find_contamination(as_table(spark, enumerate(texts)), as_table(spark, [(1, " ".join(ITEM))], BENCHMARK))
     assert_rows(found.select("doc_id", "contaminated"), enumerate(len(replaced) == 3 for replaced in patterns))
 
 
-@pytest.mark.parametrize("filter_bits", [MAX_FILTER_BITS, 64], ids=["roomy filter", "saturated filter"])
-def test_the_items_found_equal_comparing_all_windows(spark, monkeypatch, filter_bits):
+@pytest.mark.parametrize(
+    "filter_bits, places",
+    [(MAX_FILTER_BITS, PLACES_PER_SEED), (64, PLACES_PER_SEED), (MAX_FILTER_BITS, 0)],
+    ids=["roomy filter", "saturated filter", "every seed crowded"],
+)
+def test_the_items_found_equal_comparing_all_windows(spark, monkeypatch, filter_bits, places):
     monkeypatch.setattr("tierhouse.llm.bloom.MAX_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(decontamination, "PLACES_PER_SEED", places)
     choose = random.Random(10)
     items = [words(choose, count) for count in (5, 7, 10, 13, 14, 25, 40)]
 
@@ -48,6 +69,23 @@ def test_the_items_found_equal_comparing_all_windows(spark, monkeypatch, filter_
     assert_rows(found.select("doc_id", "item_ids"), expected)
 
 
+def test_a_template_of_many_items_does_not_pair_them_with_every_text_that_has_it(spark, compared):
+    template = "which one of the following is the most likely"
+    items = [(id_, " ".join([template, *(f"q{id_}w{n}" for n in range(10))])) for id_ in range(200)]
+    texts = [(id_, f"Ask {template} cause of this, that and the other, {id_} times.") for id_ in range(200)]
+    docs = as_table(spark, [*texts, (999, items[7][1].replace("q7w0", "other"))])
+    found = find_contamination(docs, as_table(spark, items, BENCHMARK)).where("contaminated")
+    assert_rows(found.select("doc_id", "item_ids"), [(999, [7])])
+    assert len(compared) == 1
+
+
+def test_a_page_with_the_whole_benchmark_has_each_word_compared_once(spark, compared):
+    items = [(id_, " ".join(f"q{id_}w{n}" for n in range(20))) for id_ in range(500)]
+    page = as_table(spark, [(1, "\n".join(text for _, text in items))])
+    assert find_contamination(page, as_table(spark, items, BENCHMARK)).first().item_ids == list(range(500))
+    assert compared == [20] * 500
+
+
 def test_a_passage_is_located_at_the_end_of_a_long_text_among_awkward_rows(spark):
     passage = "ÉÉN two; three — FOUR five (six) other eight\nnine ten eleven twelve thirteen"
     before = prose(random.Random(11), 18_000) + " "

@@ -19,13 +19,16 @@ from tierhouse.errors import ConfigError
 from tierhouse.llm.arrays import lists, merged, offsets_of, ranges
 from tierhouse.llm.bloom import BloomFilter
 from tierhouse.llm.documents import KEY_TYPE, keyed, without
+from tierhouse.llm.skew import totals_for_join
 from tierhouse.llm.tasks import Batches, Columns, chunks, map_batches
 from tierhouse.llm.words import Words, letter_or_digit, sequence_hashes
 from tierhouse.scratch import stage
 
 FILTER_BITS_PER_SEED = 256
+PLACES_PER_SEED = 16
 
 _SEEDS = "seeds array<struct<seed: bigint, place: int>>"
+_WORD_COLUMNS = ("words", "starts", "ends")
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     The texts are not shuffled. A Bloom filter of at most 32 MB lets through the seeds that may hit,
     with the words around them. A larger benchmark only makes it let through more for the join to reject.
+    A phrase that many items share, such as a question's template, does not pair a document with all of them.
 
     Null and empty texts, on either side, overlap with nothing, and long ones are searched whole.
     Repeated rows and null ids each get a row; repeated items count once. Other columns are ignored. No
@@ -86,31 +90,71 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     tests = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text")).dropDuplicates(["key"])
-    seeded = map_batches(tests, _seed_items, f"item {KEY_TYPE}, item_words array<bigint>, {_SEEDS}", overlap=overlap)
+    seeded = map_batches(tests, _seed_items, f"item {KEY_TYPE}, words array<bigint>, {_SEEDS}", overlap=overlap)
     with stage(seeded, seeds=F.sum(F.size("seeds"))) as items:
-        item_seeds = items.rows.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
+        item_seeds = items.rows.select(F.inline("seeds"))
         known = BloomFilter.of(item_seeds, F.col("seed"), FILTER_BITS_PER_SEED * (items.measures["seeds"] or 0))
         bloom = docs.sparkSession.sparkContext.broadcast(known)
         schema = f"key {KEY_TYPE}, region int, words array<bigint>, starts array<int>, ends array<int>, {_SEEDS}"
         with stage(map_batches(keyed(docs), _suspect_regions, schema, overlap=overlap, bloom=bloom)) as regions:
-            hits = regions.rows.select("key", "region", F.inline("seeds")).join(item_seeds, "seed")
-            alignments = hits.selectExpr("key", "region", "item", "place - item_place AS shift").distinct()
-            aligned = alignments.join(regions.rows.drop("seeds"), ["key", "region"])
-            return stage(_verified(aligned.join(items.rows.drop("seeds"), "item"), overlap)).rows
+            return stage(_verified(_aligned(regions.rows, items.rows, overlap), overlap)).rows
+
+
+def _aligned(regions: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Per alignment the ``item_words``, and those ``words`` of a region that face them after the first ``skipped``.
+
+    Only that part of a region moves on, since a page that lists a whole benchmark is a single region.
+    """
+    hits = _hits(regions, items.withColumn("item_size", F.size("words")), overlap)
+    alignments = hits.selectExpr("key", "region", "item", "item_size", "place - item_place AS shift").distinct()
+    facing = "slice({0}, greatest(shift, 0) + 1, item_size + least(shift, 0)) AS {0}"
+    rows = alignments.join(regions, ["key", "region"])
+    rows = rows.selectExpr("key", "item", "greatest(-shift, 0) AS skipped", *map(facing.format, _WORD_COLUMNS))
+    return rows.join(items.selectExpr("item", "words AS item_words"), "item")
+
+
+def _hits(regions: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The places at which a region and an item have the same seed.
+
+    A seed with over ``PLACES_PER_SEED`` places in the benchmark is joined with one more word added to it.
+    """
+    in_regions, in_items = (side.select("*", F.inline("seeds")).drop("seeds") for side in (regions, items))
+    crowded = stage(in_items.groupBy("seed").count().where(F.col("count") > PLACES_PER_SEED).select("seed"))
+    own, sought = in_regions.drop("words"), in_items.drop("words")
+    if crowded.count:
+        longer = _lengthened(in_regions, crowded.rows, overlap).withColumn("seed", F.explode("longer"))
+        rarest = _rarest(_lengthened(in_items, crowded.rows, overlap), overlap)
+        own = own.join(crowded.rows, "seed", "left_anti").unionByName(longer.drop("longer"))
+        sought = sought.join(crowded.rows, "seed", "left_anti").unionByName(rarest)
+    return own.join(sought.withColumnRenamed("place", "item_place"), "seed")
+
+
+def _lengthened(seeds: DataFrame, crowded: DataFrame, overlap: Overlap) -> DataFrame:
+    """The crowded seeds, each with a ``longer`` one per word that can share a window with it, in order of those."""
+    reach = overlap.window - 1
+    rows = seeds.withColumn("before", F.expr(f"least(place, {reach})"))
+    rows = rows.withColumn("words", F.expr(f"slice(words, place - before + 1, before + {reach} + 1)"))
+    longer = F.expr("transform(words, (word, i) -> xxhash64(seed, i - before, word))")
+    return rows.join(crowded, "seed").withColumn("longer", longer).drop("words", "before")
+
+
+def _rarest(lengthened: DataFrame, overlap: Overlap) -> DataFrame:
+    """Of each window, one longer seed more than words may be replaced, so that every overlap keeps one of them."""
+    rows = lengthened.select("*", F.posexplode("longer").alias("rank", "long_seed")).drop("longer")
+    rows = rows.join(totals_for_join(rows, "long_seed", F.count("*").alias("places")), "long_seed")
+    in_order = F.expr("sort_array(collect_list(struct(rank, struct(places, long_seed) AS entry))).entry AS near")
+    windows = f"sequence(1, greatest(size(near) - {overlap.window} + 1, 1))"
+    rarest = f"slice(sort_array(slice(near, start, {overlap.window})), 1, {overlap.substitutions + 1}).long_seed"
+    chosen = F.expr(f"explode(array_distinct(flatten(transform({windows}, start -> {rarest}))))")
+    return rows.groupBy("item", "item_size", "place", "seed").agg(in_order).withColumn("seed", chosen).drop("near")
 
 
 def _verified(aligned: DataFrame, overlap: Overlap) -> DataFrame:
     """For each alignment with a good window, the span from the first to the last equal word in such windows."""
     window = f"least({overlap.window}, size(item_words))"
     needed = f"if(size(item_words) < {overlap.window}, size(item_words), {overlap.window - overlap.substitutions})"
-    rows = aligned.withColumns(
-        {
-            "low": F.expr("greatest(shift, 0)"),
-            "high": F.expr("least(size(words), size(item_words) + shift)"),
-            "needed": F.expr(needed),
-        }
-    ).where(f"high - low >= {window}")
-    equal = "filter(sequence(low, high - 1), i -> get(words, i) = get(item_words, i - shift)) AS equal"
+    rows = aligned.withColumn("needed", F.expr(needed)).where(f"size(words) >= {window}")
+    equal = "filter(sequence(0, size(words) - 1), i -> get(words, i) = get(item_words, i + skipped)) AS equal"
     good = f"transform(equal, (place, rank) -> if(get(equal, rank + needed - 1) - place < {window}, rank, null))"
     ranks = f"transform(array({good}), r -> struct(array_min(r) AS first, array_max(r) + needed - 1 AS last))"
     rows = rows.selectExpr("*", equal).selectExpr("*", f"inline(filter({ranks}, r -> r.first IS NOT NULL))")
