@@ -54,7 +54,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_segments: int = BU
     anchored = texts.join(_recurring_anchors(searched, length, bucket_segments), "key")
 
     schema = f"bucket bigint, key {KEY_TYPE}, {_SPAN}, anchor int, segment binary"
-    segments = map_batches(anchored, _cut_segments, schema, length=length)
+    # Sorted, a task that is run again sends the same two occurrences even if its rows arrive in another order.
+    segments = map_batches(anchored.sortWithinPartitions("key"), _cut_segments, schema, length=length)
     buckets = segments.repartition("bucket").sortWithinPartitions("bucket")
     spans = map_batches(buckets, _repeated_spans, f"key {KEY_TYPE}, {_SPAN}", length=length)
     spans = spans.unionByName(copies.selectExpr("key", "0L AS start", "n_bytes AS end"))
