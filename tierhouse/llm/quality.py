@@ -1,14 +1,19 @@
 """Judge documents by their perplexity under a Kneser-Ney model of trusted text.
 
-The model predicts bytes, so it needs neither a vocabulary nor word boundaries and suits any script.
-An n-gram model finds repetition cheap; a word that repeats the one before it is therefore written
-as a single symbol, which adds to a text's cost but not to its length.
+The model predicts each word from the words before it. Its lowest order backs off to a byte model of
+the trusted words' spelling, so an unknown word costs more the stranger it looks. Words lie between
+white space; in scripts that are written without it, each character is one.
+
+An n-gram model finds repetition cheap. A word therefore adds to a text's cost but not to its length if
+it repeats the one before it, or if it ends a run of ``LOOP_WORDS`` words that the text has had twice.
 
 Texts fall into two folds by their hash, and each is scored by the model of the other fold. No text
 is thus judged by a model that has seen it, and trusted texts show what is normal for unseen ones.
 """
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,26 +25,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.errors import ConfigError
-from tierhouse.llm.arrays import lists, offsets_of, portions, ranges, sums
+from tierhouse.llm.arrays import lists, mix, offsets_of, owners, portions, ranges, sums
 from tierhouse.llm.documents import KEY_TYPE, keyed, with_ids, without
-from tierhouse.llm.kneser_ney import KneserNey, estimate
-from tierhouse.llm.tasks import ROW_BYTES, Batches, Columns, chunks, map_batches
-from tierhouse.llm.words import Words, not_space
-from tierhouse.scratch import stage
-
-MAX_ORDER = 5
-BLOCK_SYMBOLS = 2**24
+from tierhouse.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, estimate
+from tierhouse.llm.tasks import Batches, Columns, chunks, gathered, map_batches, row_sizes
+from tierhouse.llm.word_grams import (
+    PACKET_SCHEMA,
+    REQUEST_SCHEMA,
+    WordGrams,
+    estimate_words,
+    gram_counts,
+    gram_requests,
+    word_bits,
+)
+from tierhouse.llm.words import sequence_hashes
+from tierhouse.llm.workers import returning_memory
+from tierhouse.scratch import stage, stage_and_release
+
+MAX_SPELLING_ORDER = 5
+LOOP_WORDS = 8
+BLOCK_BYTES = 2**23
+SHARD_BYTES = 2**22
 SLICE_SYMBOLS = 2**20
 
-# Bytes that UTF-8 never uses: a repeated word, the end of a text, and the padding before it.
-REPEAT, END, START = 0xFD, 0xFE, 0xFF
+# Bytes that UTF-8 never uses: the end of a word, and the padding before it.
+END, START = 0xFE, 0xFF
 
-# An n-gram and its cost, in fixed-point bits, share one integer. Sums of such costs are exact.
-_COST_BITS = 63 - 8 * MAX_ORDER
+# An n-gram of bytes and its cost, in fixed-point bits, share one integer. Sums of such costs are exact.
+_COST_BITS = 63 - 8 * MAX_SPELLING_ORDER
 _COST_SCALE = 2**16
 
+# More bits per word would soon overflow a perplexity or its limit.
+_MAX_BITS = 1000
+
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 _COUNT_SCHEMA = "model int, gram bigint, count bigint"
-_BLOCK_SCHEMA = f"block bigint, fold int, keys array<{KEY_TYPE}>, langs array<string>, symbols binary"
+_BLOCK_SCHEMA = f"fold int, keys array<{KEY_TYPE}>, langs array<string>, vocabulary binary, words binary"
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    words: WordGrams
+    spelling: KneserNey
 
 
 @dataclass(frozen=True)
@@ -56,14 +83,14 @@ class Threshold:
 
 
 def classify_quality(
-    docs: DataFrame, trusted_ids: DataFrame, order: int = 4, threshold: Threshold = Threshold()
+    docs: DataFrame, trusted_ids: DataFrame, order: int = 3, threshold: Threshold = Threshold()
 ) -> DataFrame:
     """Per row ``doc_id``, ``lang``, ``n_symbols``, ``perplexity``, ``max_perplexity`` and whether to ``keep`` it.
 
     Model and limits come from all documents whose ``doc_id`` is in ``trusted_ids``. For trusted text
     from elsewhere, combine ``train``, ``perplexities`` and ``apply_limits``.
 
-    A null or empty text has no perplexity and is rejected; a long one is scored whole. A perplexity
+    A null or blank text has no perplexity and is rejected; a long one is scored whole. A perplexity
     equal to the limit is kept, and without any trusted document so is every text. Repeated rows each
     count and each get a row, as do null ids. Other columns are ignored, and no rows give no rows.
     """
@@ -72,43 +99,59 @@ def classify_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame, trusted_ids: DataFrame, order: int = 4, threshold: Threshold = Threshold()
+    docs: DataFrame, trusted_ids: DataFrame, order: int = 3, threshold: Threshold = Threshold()
 ) -> DataFrame:
     """The rows, with all their columns, that ``classify_quality`` keeps."""
     return without(docs, stage(_verdicts(docs, trusted_ids, order, threshold).where("NOT keep").select("key")).rows)
 
 
-def train(trusted: DataFrame, order: int = 4) -> KneserNey:
-    """One model per fold of the trusted documents. Each task counts its own n-grams before any shuffle."""
-    if not 1 <= order <= MAX_ORDER:
-        raise ConfigError(f"the order must be between 1 and {MAX_ORDER}")
+def train(trusted: DataFrame, order: int = 3, spelling_order: int = 4) -> LanguageModel:
+    """One model per fold of the trusted documents, of ``order`` words and, within a word, ``spelling_order`` bytes.
+
+    Each task counts its own n-grams before any shuffle. Spelling is learnt from each distinct word
+    once, since unknown words resemble the rare ones.
+    """
+    if order < 1:
+        raise ConfigError("the order must be at least 1")
+    if not 1 <= spelling_order <= MAX_SPELLING_ORDER:
+        raise ConfigError(f"the spelling order must be between 1 and {MAX_SPELLING_ORDER}")
     texts = keyed(trusted.where("text != ''"), F.lit("").alias("lang"))
-    return estimate(map_batches(texts, _count_grams, _COUNT_SCHEMA, order=order), order)
+    shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
+    vocabulary = map_batches(texts, _vocabularies, "model int, word binary").distinct()
+    spellings = map_batches(vocabulary, _count_spellings, _COUNT_SCHEMA, order=spelling_order)
+    counts = map_batches(texts, _count_words, PACKET_SCHEMA, order=order, shards=shards)
+    return LanguageModel(estimate_words(counts, order, shards), estimate(spellings, spelling_order))
 
 
-def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
-    """Per row ``key``, ``lang``, ``n_symbols`` and the ``perplexity`` per symbol; the end counts, repeats do not.
+def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per row ``key``, ``lang``, ``n_symbols`` and the ``perplexity`` per word; the end counts, repeats do not.
 
-    First the corpus's distinct n-grams are joined with the model's counts, which gives their costs.
-    Then the texts travel once, in compressed blocks. A block asks for each of its distinct n-grams
-    once; the requests are joined with the costs by n-gram, and the answers with their block. The most
-    frequent n-gram therefore has one row per block, and no task needs the whole model.
+    The texts are stored in compressed blocks. A block asks once for each of its distinct n-grams of bytes
+    and of words; the requests are joined with the model, and the answers with their block. The most
+    frequent n-gram is therefore asked for once per block, and no task needs the whole model.
     """
-    texts = keyed(docs, F.col("lang").cast("string"))
-    cost = f"least(bigint(round(-log2(probability) * {_COST_SCALE})), {2**_COST_BITS - 1})"
-    counts = map_batches(texts, _count_grams, _COUNT_SCHEMA, order=model.order)
-    with stage(counts.selectExpr("1 - model AS model", "gram").distinct()) as wanted:
-        costs = stage(model.probabilities(wanted.rows).selectExpr("model", "gram", f"{cost} AS cost"))
-    # Sorted, a task that is run again makes the same blocks even if its rows arrive in another order.
-    blocks = map_batches(texts.sortWithinPartitions("key"), _compressed_blocks, _BLOCK_SCHEMA, order=model.order)
-    blocks = blocks.repartition("block")
-    requests = map_batches(blocks, _requests, "block bigint, model int, gram bigint", order=model.order)
-    with costs:
-        answers = F.expr(f"collect_list(shiftleft(gram, {_COST_BITS}) | cost) AS answers")
-        per_block = requests.join(costs.rows, ["model", "gram"]).groupBy("block").agg(answers)
+    words, spelling, answers = model.words, model.spelling, []
+    blocks = map_batches(keyed(docs, F.col("lang").cast("string")), _compressed_blocks, _BLOCK_SCHEMA)
+    with ExitStack() as staged:
+        blocks = staged.enter_context(stage(blocks.withColumn("block", F.monotonically_increasing_id()))).rows
+        for wave in words.waves:
+            asked = {"order": words.order, "shards": words.shards, "wave": wave}
+            requests = map_batches(blocks, _word_requests, REQUEST_SCHEMA, **asked)
+            answers.append(staged.enter_context(words.look_up(requests, wave)).rows)
+        tallies = functools.reduce(DataFrame.union, answers)
+        tallies = tallies.groupBy("block").agg(F.collect_list("tallies").alias("tallies"))
+
+        requests = map_batches(blocks, _spelling_requests, "block bigint, model int, gram bigint", order=spelling.order)
+        cost = f"least(bigint(round(-log2(probability) * {_COST_SCALE})), {2**_COST_BITS - 1}) AS cost"
+        with stage(requests.select("model", "gram").distinct()) as wanted:
+            costs = staged.enter_context(stage(spelling.probabilities(wanted.rows).selectExpr("model", "gram", cost)))
+        listed = F.expr(f"collect_list(shiftleft(gram, {_COST_BITS}) | cost) AS answers")
+        per_block = requests.join(costs.rows, ["model", "gram"]).groupBy("block").agg(listed)
+
         schema = f"key {KEY_TYPE}, lang string, n_symbols bigint, perplexity double"
-        answered = blocks.join(per_block.hint("merge"), "block", "left")
-        return stage(map_batches(answered, _score_blocks, schema, order=model.order)).rows
+        answered = blocks.join(per_block.hint("merge"), "block", "left").join(tallies.hint("merge"), "block", "left")
+        settings = {"order": words.order, "spelling_order": spelling.order, "rates": words.rates}
+        return stage_and_release(map_batches(answered, _score_blocks, schema, **settings)).rows
 
 
 def apply_limits(scores: DataFrame, trusted_scores: DataFrame, threshold: Threshold = Threshold()) -> DataFrame:
@@ -131,40 +174,66 @@ def _verdicts(docs: DataFrame, trusted_ids: DataFrame, order: int, threshold: Th
     return apply_limits(scores, with_ids(scores.select("key.doc_id", "lang", "perplexity"), trusted_ids), threshold)
 
 
-def _symbols(texts: pa.Array, order: int) -> np.ndarray:
-    """For each text its padding, its bytes and ``END``; a repeated word and the space before it become ``REPEAT``."""
-    words = Words(texts, not_space, lower=False)
-    data, offsets = words.data.copy(), words.text_offsets
-    repeated = np.flatnonzero((words.hashes[1:] == words.hashes[:-1]) & (words.texts[1:] == words.texts[:-1]))
-    gaps = words.ends[repeated]
-    data[gaps] = REPEAT
-    dropped = ranges(gaps + 1, words.ends[repeated + 1] - gaps - 1)
-    offsets = offsets - np.searchsorted(dropped, offsets)
-    places = np.column_stack([offsets[:-1]] * (order - 1) + [offsets[1:]]).ravel()
-    return np.insert(np.delete(data, dropped), places, np.tile([START] * (order - 1) + [END], len(texts)))
-
+def _blocks(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch, list[bytes], np.ndarray]]:
+    """A partition's documents with their vocabulary and words, in blocks of one fold and about ``BLOCK_BYTES``."""
+    held: list[list[tuple[pa.RecordBatch, int]]] = [[], []]
 
-def _blocks(batches: Batches, order: int) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
-    """A partition's documents and their symbols, in blocks of one fold and about ``BLOCK_SYMBOLS``."""
-    held: list[list[tuple[pa.RecordBatch, np.ndarray]]] = [[], []]
-
-    def close(fold: int) -> tuple[int, pa.RecordBatch, np.ndarray]:
-        documents, symbols = zip(*held[fold])
+    def close(fold: int) -> tuple[int, pa.RecordBatch, list[bytes], np.ndarray]:
+        documents = pa.concat_batches([part for part, _ in held[fold]])
         held[fold].clear()
-        return fold, pa.concat_batches(documents), np.concatenate(symbols)
+        return fold, documents.select(["key", "lang"]), *_words(documents["text"])
 
     for chunk in chunks(batches):
         folds = chunk["key"].field("text_hash").to_numpy() & 1
         for fold in np.unique(folds).tolist():
             part = chunk.filter(folds == fold)
-            held[fold].append((part.select(["key", "lang"]), _symbols(part["text"], order)))
-            if sum(ROW_BYTES * len(documents) + len(symbols) for documents, symbols in held[fold]) >= BLOCK_SYMBOLS:
+            held[fold].append((part, row_sizes(part["text"]).sum()))
+            if sum(size for _, size in held[fold]) >= BLOCK_BYTES:
                 yield close(fold)
     yield from (close(fold) for fold in (0, 1) if held[fold])
 
 
-def _grams(symbols: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For some whole texts at a time, the n-gram that ends at each symbol, and each text's number of them."""
+def _words(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """The distinct words, and the texts as places among them. Word 0 is empty and ends each text."""
+    split = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+    filled = pc.binary_length(split.flatten()).to_numpy() > 0
+    words = split.flatten().filter(filled).cast(pa.large_binary()).dictionary_encode()
+    ends = offsets_of(filled)[split.offsets.to_numpy()[1:]]
+    return [b"", *words.dictionary.to_numpy(zero_copy_only=False)], np.insert(words.indices.to_numpy() + 1, ends, 0)
+
+
+def _padded(vocabulary: Sequence[bytes], words: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words' hashes, with empty words as the context at the start of each text, and where the words now lie."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+    places = np.arange(len(words)) + (order - 1) * (owners(_text_offsets(words)) + 1)
+    padded = np.full(places[-1] + 1, hashes[0])
+    padded[places] = hashes[words]
+    return padded, places
+
+
+def _text_offsets(words: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.flatnonzero(words == 0) + 1))
+
+
+def _repeats(words: np.ndarray) -> np.ndarray:
+    """Whether each word repeats the one before it, or ends a run of ``LOOP_WORDS`` that its text has had twice."""
+    offsets, repeats = _text_offsets(words), (words == np.roll(words, 1)) & (words != 0)
+    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - LOOP_WORDS, 0))
+    hashes = sequence_hashes(mix((owners(offsets) << 32 | words).view(np.uint64)), range(LOOP_WORDS))[starts]
+    rising = np.argsort(hashes, kind="stable")
+    repeats[starts[rising[2:][hashes[rising[2:]] == hashes[rising[:-2]]]] + LOOP_WORDS - 1] = True
+    return repeats
+
+
+def _symbols(vocabulary: Sequence[bytes], order: int) -> np.ndarray:
+    """For each word its padding, its bytes and ``END``."""
+    padding, end = bytes([START] * (order - 1)), bytes([END])
+    return np.frombuffer(padding + (end + padding).join(vocabulary) + end, np.uint8)
+
+
+def _grams(vocabulary: Sequence[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some whole words at a time, the byte n-gram that ends at each symbol, and each word's number of them."""
+    symbols = _symbols(vocabulary, order)
     offsets = np.concatenate(([0], np.flatnonzero(symbols == END) + 1))
     lengths = np.diff(offsets)
     for portion in portions(lengths, SLICE_SYMBOLS):
@@ -173,47 +242,83 @@ def _grams(symbols: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.nda
         yield (eight_bytes & (2 ** (8 * order) - 1))[own != START], lengths[portion] - (order - 1)
 
 
-def _counted(symbols: np.ndarray, order: int) -> pa.RecordBatch:
-    """A block's distinct n-grams in rising order, and how often each occurs."""
-    parts = (pa.RecordBatch.from_struct_array(pc.value_counts(grams)) for grams, _ in _grams(symbols, order))
+def _counted(vocabulary: Sequence[bytes], order: int) -> pa.RecordBatch:
+    """The words' distinct byte n-grams in rising order, and how often each occurs."""
+    parts = (pa.RecordBatch.from_struct_array(pc.value_counts(grams)) for grams, _ in _grams(vocabulary, order))
     totals = pa.Table.from_batches(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
     return totals.sort_by("values").rename_columns(["gram", "count"]).combine_chunks().to_batches()[0]
 
 
-def _count_grams(batches: Batches, order: int) -> Iterator[Columns]:
-    for fold, _, symbols in _blocks(batches, order):
-        counted = _counted(symbols, order)
-        yield np.full(len(counted), fold), counted["gram"], counted["count"]
+@returning_memory
+def _vocabularies(batches: Batches) -> Iterator[Columns]:
+    for fold, _, vocabulary, _ in _blocks(batches):
+        yield np.full(len(vocabulary), fold), vocabulary
+
+
+def _count_spellings(batches: Batches, order: int) -> Iterator[Columns]:
+    for batch in gathered(batches, "word", BLOCK_BYTES):
+        folds = batch["model"].to_numpy()
+        for fold in np.unique(folds).tolist():
+            counted = _counted(batch["word"].filter(folds == fold).to_pylist(), order)
+            yield np.full(len(counted), fold), counted["gram"], counted["count"]
+
+
+@returning_memory
+def _count_words(batches: Batches, order: int, shards: int) -> Iterator[Columns]:
+    for fold, _, vocabulary, words in _blocks(batches):
+        yield gram_counts(fold, *_padded(vocabulary, words, order), order, shards)
 
 
-def _compressed_blocks(batches: Batches, order: int) -> Iterator[Columns]:
-    for fold, documents, symbols in _blocks(batches, order):
-        packed, whole = zstandard.compress(symbols), np.array([0, len(documents)])
-        doc_ids = documents["key"].field("doc_id").fill_null(0).to_numpy()
-        name = xxhash.xxh3_64_intdigest(packed, seed=xxhash.xxh3_64_intdigest(doc_ids)) >> 1
-        yield [name], [fold], lists(documents["key"], whole), lists(documents["lang"], whole), [packed]
+@returning_memory
+def _compressed_blocks(batches: Batches) -> Iterator[Columns]:
+    for fold, documents, vocabulary, words in _blocks(batches):
+        spelt, packed = zstandard.compress(b" ".join(vocabulary)), zstandard.compress(words)
+        whole = np.array([0, len(documents)])
+        yield [fold], lists(documents["key"], whole), lists(documents["lang"], whole), [spelt], [packed]
 
 
-def _unpacked(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _unpacked(batches: Batches) -> Iterator[tuple[pa.RecordBatch, int, list[bytes], np.ndarray]]:
+    """Each block, the fold whose model scores it, its vocabulary and its words."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        yield block, np.frombuffer(zstandard.decompress(block["symbols"][0].as_buffer()), np.uint8)
-
-
-def _requests(batches: Batches, order: int) -> Iterator[Columns]:
-    for block, symbols in _unpacked(batches):
-        grams, other_fold = _counted(symbols, order)["gram"], 1 - block["fold"][0].as_py()
-        yield pa.repeat(block["block"][0], len(grams)), np.full(len(grams), other_fold), grams
-
-
-def _score_blocks(batches: Batches, order: int) -> Iterator[Columns]:
-    for block, symbols in _unpacked(batches):
-        answers = block["answers"].flatten().to_numpy()
-        known, costs = pa.array(answers >> _COST_BITS), answers & (2**_COST_BITS - 1)
-        totals, counts = [], []
-        for grams, lengths in _grams(symbols, order):
-            offsets, repeats = offsets_of(lengths), np.flatnonzero(grams.astype(np.uint8) == REPEAT)
-            totals.append(sums(costs.take(pc.index_in(grams, known).to_numpy()), offsets))
-            counts.append(lengths - np.diff(np.searchsorted(repeats, offsets)))
-        n_symbols = np.concatenate(counts)
-        perplexity = np.exp2(np.minimum(np.concatenate(totals) / n_symbols, 2**_COST_BITS) / _COST_SCALE)
+        vocabulary, words = (zstandard.decompress(block[name][0].as_buffer()) for name in ("vocabulary", "words"))
+        yield block, 1 - block["fold"][0].as_py(), vocabulary.split(b" "), np.frombuffer(words, np.int32)
+
+
+@returning_memory
+def _spelling_requests(batches: Batches, order: int) -> Iterator[Columns]:
+    for block, model, vocabulary, _ in _unpacked(batches):
+        grams = _counted(vocabulary, order)["gram"]
+        yield pa.repeat(block["block"][0], len(grams)), np.full(len(grams), model), grams
+
+
+@returning_memory
+def _word_requests(batches: Batches, order: int, shards: int, wave: range) -> Iterator[Columns]:
+    for block, model, vocabulary, words in _unpacked(batches):
+        padded, _ = _padded(vocabulary, words, order)
+        yield from gram_requests(block["block"][0].as_py(), model, padded, order, shards, wave)
+
+
+def _spelling_bits(vocabulary: Sequence[bytes], answers: np.ndarray, order: int) -> np.ndarray:
+    known, costs = pa.array(answers >> _COST_BITS), answers & (2**_COST_BITS - 1)
+    totals = [
+        sums(costs.take(pc.index_in(grams, known).to_numpy()), offsets_of(lengths))
+        for grams, lengths in _grams(vocabulary, order)
+    ]
+    return np.concatenate(totals) / _COST_SCALE
+
+
+@returning_memory
+def _score_blocks(
+    batches: Batches, order: int, spelling_order: int, rates: Mapping[tuple[int, int], Sequence[float]]
+) -> Iterator[Columns]:
+    for block, model, vocabulary, words in _unpacked(batches):
+        padded, places = _padded(vocabulary, words, order)
+        spelt = np.zeros(len(padded))
+        spelt[places] = _spelling_bits(vocabulary, block["answers"].flatten().to_numpy(), spelling_order)[words]
+        own_rates = [rates.get((model, n), FALLBACK_DISCOUNTS) for n in range(1, order + 1)]
+        bits, offsets = word_bits(padded, spelt, block["tallies"].flatten(), own_rates)[places], _text_offsets(words)
+        totals = sums(np.rint(bits * _COST_SCALE).astype(np.int64), offsets)
+        del padded, places, spelt, bits
+        n_symbols = sums(~_repeats(words), offsets)
+        perplexity = np.exp2(np.minimum(totals / n_symbols / _COST_SCALE, _MAX_BITS))
         yield block["keys"].flatten(), block["langs"].flatten(), n_symbols, pa.array(perplexity, mask=n_symbols == 1)

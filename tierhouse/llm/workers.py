@@ -2,7 +2,7 @@
 
 import ctypes
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 
 import pyarrow as pa
@@ -25,6 +25,21 @@ def begin_step(step: str) -> None:
     """
     for forget in _forget_cached:
         forget()
+    _return_memory()
+
+
+def returning_memory[T](step: Callable[..., Iterable[T]]) -> Callable[..., Iterator[T]]:
+    """Have a step with large temporary arrays return their memory after each task, as its worker may then sit idle."""
+
+    @functools.wraps(step)
+    def run(*args, **kwargs) -> Iterator[T]:
+        yield from step(*args, **kwargs)
+        _return_memory()
+
+    return run
+
+
+def _return_memory() -> None:
     pa.default_memory_pool().release_unused()
     with suppress(AttributeError, OSError, TypeError):
         ctypes.CDLL(None).malloc_trim(0)

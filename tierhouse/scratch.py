@@ -18,7 +18,10 @@ from tierhouse.storage import Folder, literal_path
 
 log = logging.getLogger(__name__)
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _choosing_folder = threading.Lock()
+_releasing = threading.Lock()
 
 
 @functools.cache
@@ -95,6 +98,18 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     return Staged(stored, values.pop("count"), values, folder)
 
 
+def stage_and_release(rows: DataFrame) -> Staged:
+    """Like ``stage``, but Spark frees the write's shuffles at once instead of at some later garbage collection."""
+    conf = rows.sparkSession.conf
+    with _releasing:
+        before = conf.get(SHUFFLE_CLEANUP_SETTING)
+        conf.set(SHUFFLE_CLEANUP_SETTING, True)
+        try:
+            return stage(rows)
+        finally:
+            conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def measured(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     """Have the next action on the rows also yield their ``count`` and the named aggregates.
 
