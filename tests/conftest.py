@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests import odd_tables
 from tests.support import start_session
 from tierhouse import Config, Run, Table, literal_rows
+from tierhouse.operators.merge_rows import MergeRules
 
 
 def pytest_configure() -> None:
@@ -48,3 +49,21 @@ def begin(spark: SparkSession, tmp_path: Path) -> Callable[..., Run]:
 def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of tiny input tables that are full of awkward values."""
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def shuffled_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """How many target rows each search and each rewrite of a merge shuffles from now on."""
+    counts = []
+
+    def counting(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        def counted(rules: MergeRules, target: DataFrame, *arguments: object) -> DataFrame:
+            *_, broadcast = arguments
+            counts.append(0 if broadcast else target.count())
+            return method(rules, target, *arguments)
+
+        return counted
+
+    monkeypatch.setattr(MergeRules, "matches", counting(MergeRules.matches))
+    monkeypatch.setattr(MergeRules, "updated", counting(MergeRules.updated))
+    return counts

@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, IntegralType, NumericType, StructType
+from pyspark.sql.types import AtomicType, DataType, IntegralType, NumericType, StringType, StructType
 
 from tierhouse.clock import Moment
 from tierhouse.errors import AmbiguousMerge, TableExists, WriteConflict
@@ -26,6 +26,7 @@ from tierhouse.operators.merge_rows import (
     equal_keys,
 )
 from tierhouse.operators.range_join import RangeBuckets
+from tierhouse.operators.sieve import Sieve, sieve_of
 from tierhouse.scratch import Staged, stage
 from tierhouse.tables.commits import Change, Pending, Stamp, Written
 from tierhouse.tables.layout import FILE
@@ -39,6 +40,8 @@ log = logging.getLogger(__name__)
 BROADCAST_BYTES = 128 * 1024 * 1024
 HASH_ENTRY_BYTES = 64
 
+_HASHED_AS_COMPARED = {"binary", "boolean", "date", "decimal", "timestamp", "timestamp_ntz"}
+
 
 def merge(
     table: Table,
@@ -68,7 +71,7 @@ def merge(
     :param update_if: leave a matched row as it is unless this also holds.
     :param broadcast_bytes: a source measured to take at most this much memory is broadcast, so the
         table is not shuffled. If only its compared columns fit, just the files with a match are
-        shuffled. Beyond that, so are the table's compared columns.
+        shuffled. Beyond that, a Bloom filter of the source's keys picks the rows that are shuffled.
 
     ``at``, ``batch`` and ``labels`` are as for ``Table.write``.
     """
@@ -81,9 +84,9 @@ def merge(
     if current.includes(batch):
         return None
     source = _nested_by_name(source, current.layout.schema).withColumn(SOURCE_ROW, F.monotonically_increasing_id())
-    with _prepared(current.layout.schema, source, condition) as join:
+    with _prepared(current.layout.schema, source, condition) as join, _sieve(join, broadcast_bytes) as sieve:
         rules = MergeRules(condition, join.routes, [FILE], update_set or {}, insert_values or {}, update_if)
-        job = _MergeJob(table, join, rules, broadcast_bytes)
+        job = _MergeJob(table, join, rules, broadcast_bytes, sieve)
         return until_no_conflict(lambda: job.attempt(Stamp(at, batch, labels)))
 
 
@@ -115,7 +118,7 @@ class _Join(NamedTuple):
     """A staged source, and what was learned about it for joining it with the table.
 
     ``in_reach`` holds for every target row that can match. The sizes are those of a broadcast of the
-    compared columns, and of whole rows.
+    compared columns, and of whole rows. Every matching pair is equal in one of the ``hashes``, if there are any.
     """
 
     source: Staged
@@ -123,6 +126,7 @@ class _Join(NamedTuple):
     in_reach: Column
     key_bytes: int
     row_bytes: int
+    hashes: Sequence[Comparison]
 
 
 @contextmanager
@@ -146,7 +150,15 @@ def _prepared(schema: StructType, source: DataFrame, condition: str) -> Iterator
         spans = [route.source(staged.rows) for route in routes if route.buckets]
         span_bytes = sum(rows.agg(_broadcast_size(rows)).first()[0] for rows in spans)
         key_bytes = staged.measures["keys"] * len(routes) + span_bytes
-        yield _Join(staged, routes, in_reach, key_bytes, key_bytes - staged.measures["keys"] + staged.measures["whole"])
+        whole_bytes = key_bytes - staged.measures["keys"] + staged.measures["whole"]
+        hashes = [_equal_hashes(option, types) for option in options]
+        yield _Join(staged, routes, in_reach, key_bytes, whole_bytes, hashes if all(hashes) else [])
+
+
+def _sieve(join: _Join, broadcast_bytes: int) -> AbstractContextManager[Sieve | None]:
+    if join.key_bytes <= broadcast_bytes or not join.hashes:
+        return nullcontext()
+    return sieve_of(join.source.rows.alias("source"), [equal.source for equal in join.hashes], join.source.count)
 
 
 def _types(rows: DataFrame, expressions: Sequence[str]) -> dict[str, DataType]:
@@ -176,6 +188,29 @@ def _route(comparisons: Collection[Comparison], types: Mapping[str, DataType], s
     return Route()
 
 
+def _equal_hashes(comparisons: Collection[Comparison], types: Mapping[str, DataType]) -> Comparison | None:
+    """A hash of each side that is equal wherever the comparisons hold.
+
+    It leaves out keys that are equal only after a conversion or under a collation. Computed source keys
+    are left out too, as other terms may guard them from bad values; but integers are computed anyway.
+    """
+    keys = []
+    for key in sorted(comparison for comparison in comparisons if comparison.is_equality):
+        kind, other = types[key.target], types[key.source]
+        if isinstance(kind, IntegralType) and isinstance(other, IntegralType):
+            keys.append((f"bigint({key.target})", f"bigint({key.source})"))
+        elif kind == other and "(" not in key.source:
+            if kind == StringType():
+                # Text of fixed width is padded when it is compared.
+                keys.append((f"rtrim({key.target})", f"rtrim({key.source})"))
+            elif kind.typeName() in _HASHED_AS_COMPARED:
+                keys.append((key.target, key.source))
+    if not keys:
+        return None
+    target, source = (f"xxhash64({', '.join(side)})" for side in zip(*keys))
+    return Comparison(target, "=", source)
+
+
 def _broadcast_size(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(row_bytes(rows.schema) + HASH_ENTRY_BYTES), F.lit(0))
 
@@ -188,6 +223,7 @@ class _MergeJob:
     join: _Join
     rules: MergeRules
     broadcast_bytes: int
+    sieve: Sieve | None
 
     def attempt(self, stamp: Stamp) -> Version | None:
         base = self.table.version()
@@ -216,15 +252,24 @@ class _MergeJob:
 
     def _matches(self, base: Version, loads: Sequence[Load]) -> DataFrame:
         candidates = self.table.scan(base, loads, positions=True).alias("target").where(self.join.in_reach)
+        if self.sieve:
+            candidates, _ = self._sifted(candidates)
         return self.rules.matches(candidates, self.join.source.rows, self.join.key_bytes <= self.broadcast_bytes)
 
     def _rewrite(self, base: Version, touched: Sequence[Share], matches: DataFrame) -> Written:
         source, broadcast = self.join.source.rows, self.join.row_bytes <= self.broadcast_bytes
-        schema = base.layout.schema
-        updated = self.rules.updated(self.table.scan_shares(base, touched), source, matches, schema, broadcast)
+        schema, target = base.layout.schema, self.table.scan_shares(base, touched)
+        unjoined = self.rules.inserted(source, matches, schema)
+        if self.sieve:
+            target, others = self._sifted(target)
+            unjoined = others.selectExpr(*all_quoted(schema.names), f"NULL AS {ACTION}").union(unjoined)
         return self.table.store(
-            updated.union(self.rules.inserted(source, matches, schema)),
+            self.rules.updated(target, source, matches, schema, broadcast).union(unjoined),
             base.layout,
             rows_updated=F.expr(f"count_if({ACTION} = 'update')"),
             rows_inserted=F.expr(f"count_if({ACTION} = 'insert')"),
         )
+
+    def _sifted(self, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may match, and the others."""
+        return self.sieve.split(target.alias("target"), [equal.target for equal in self.join.hashes])

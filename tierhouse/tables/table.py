@@ -111,8 +111,10 @@ class Table:
         return version.layout.scan(self.spark, self.data.uri, folders, still_in_use(loads), positions)
 
     def scan_shares(self, version: Version, shares: Sequence[Share]) -> DataFrame:
-        """The rows of some of the version's files, with their positions."""
-        files = in_slots({share.load: share.slots for share in shares}) if shares else None
+        """The rows of some of the version's files, with their positions. Whole loads need no test of each row."""
+        whole = {(load.name, load.files) for load in version.loads if not load.replaced}
+        in_part = any((share.load, share.files) not in whole for share in shares)
+        files = in_slots({share.load: share.slots for share in shares}) if in_part else None
         folders = [folder_of(share.load) for share in shares]
         return version.layout.scan(self.spark, self.data.uri, folders, files, positions=True)
 
