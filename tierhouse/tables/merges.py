@@ -70,8 +70,8 @@ def merge(
     :param insert_values: the columns that new rows get, with their values; by default all.
     :param update_if: leave a matched row as it is unless this also holds.
     :param broadcast_bytes: a source measured to take at most this much memory is broadcast, so the
-        table is not shuffled. If only its compared columns fit, just the files with a match are
-        shuffled. Beyond that, a Bloom filter of the source's keys picks the rows that are shuffled.
+        table is not shuffled. If only its compared columns fit, they are broadcast for the search.
+        Wherever rows are shuffled, a Bloom filter of the source's keys picks those that may match.
 
     ``at``, ``batch`` and ``labels`` are as for ``Table.write``.
     """
@@ -156,7 +156,7 @@ def _prepared(schema: StructType, source: DataFrame, condition: str) -> Iterator
 
 
 def _sieve(join: _Join, broadcast_bytes: int) -> AbstractContextManager[Sieve | None]:
-    if join.key_bytes <= broadcast_bytes or not join.hashes:
+    if join.row_bytes <= broadcast_bytes or not join.hashes:
         return nullcontext()
     return sieve_of(join.source.rows.alias("source"), [equal.source for equal in join.hashes], join.source.count)
 
@@ -252,9 +252,10 @@ class _MergeJob:
 
     def _matches(self, base: Version, loads: Sequence[Load]) -> DataFrame:
         candidates = self.table.scan(base, loads, positions=True).alias("target").where(self.join.in_reach)
-        if self.sieve:
+        broadcast = self.join.key_bytes <= self.broadcast_bytes
+        if self.sieve and not broadcast:
             candidates, _ = self._sifted(candidates)
-        return self.rules.matches(candidates, self.join.source.rows, self.join.key_bytes <= self.broadcast_bytes)
+        return self.rules.matches(candidates, self.join.source.rows, broadcast)
 
     def _rewrite(self, base: Version, touched: Sequence[Share], matches: DataFrame) -> Written:
         source, broadcast = self.join.source.rows, self.join.row_bytes <= self.broadcast_bytes
