@@ -1,8 +1,9 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, with_settings
 from tierhouse.errors import StaleBatch
 from tierhouse.plans import changes, history
 from tierhouse.plans.employees import CHANGE_SCHEMA, EMPLOYEE_SCHEMA
@@ -29,6 +30,22 @@ def test_merging_resumes_after_the_last_delivery_that_the_table_took(table, fram
     assert_rows(changes.merge_counts(table), [(1, FIRST_DAY, 2, 2, 1, 3), (2, SECOND_DAY, 1, 2, 0, 3)])
 
 
+@pytest.fixture
+def broadcasts(spark, monkeypatch):
+    """The columns of each source that is broadcast from now on, in a session that allows 50 bytes for that."""
+    seen, original = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: seen.append(rows.columns) or original(rows))
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50"}):
+        yield seen
+
+
+def test_no_delivery_above_the_sessions_limit_passes_through_the_driver(table, frame, deliveries, broadcasts):
+    table.write(frame([ANN, ANN], EMPLOYEE_SCHEMA))
+    changes.merge_deliveries(table, deliveries)
+    assert broadcasts == []
+    assert_rows(table.read(), [ANN_BACKDATED, ANN_BACKDATED, BO])
+
+
 def test_a_delivery_that_is_offered_again_is_not_counted_again(table, deliveries):
     for offered in (deliveries[:1], deliveries, deliveries):
         changes.total_deliveries(table, offered)

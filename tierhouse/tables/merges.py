@@ -54,7 +54,7 @@ def merge(
     at: Moment | None = None,
     batch: Batch | None = None,
     labels: Mapping[str, str] | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
 ) -> Version | None:
     """Update the table's rows that match a source row and insert the other source rows.
 
@@ -72,6 +72,8 @@ def merge(
     :param broadcast_bytes: a source measured to take at most this much memory is broadcast, so the
         table is not shuffled. If only its compared columns fit, they are broadcast for the search.
         Wherever rows are shuffled, a Bloom filter of the source's keys picks those that may match.
+        The default is ``BROADCAST_BYTES``; where that filter applies, no more than the session's
+        ``spark.sql.autoBroadcastJoinThreshold``, since every broadcast passes through the driver.
 
     ``at``, ``batch`` and ``labels`` are as for ``Table.write``.
     """
@@ -84,10 +86,12 @@ def merge(
     if current.includes(batch):
         return None
     source = _nested_by_name(source, current.layout.schema).withColumn(SOURCE_ROW, F.monotonically_increasing_id())
-    with _prepared(current.layout.schema, source, condition) as join, _sieve(join, broadcast_bytes) as sieve:
+    with _prepared(current.layout.schema, source, condition) as join:
         rules = MergeRules(condition, join.routes, [FILE], update_set or {}, insert_values or {}, update_if)
-        job = _MergeJob(table, join, rules, broadcast_bytes, sieve)
-        return until_no_conflict(lambda: job.attempt(Stamp(at, batch, labels)))
+        limit = _broadcast_limit(join) if broadcast_bytes is None else broadcast_bytes
+        with _sieve(join, limit) as sieve:
+            job = _MergeJob(table, join, rules, limit, sieve)
+            return until_no_conflict(lambda: job.attempt(Stamp(at, batch, labels)))
 
 
 def upsert_latest(
@@ -155,6 +159,12 @@ def _prepared(schema: StructType, source: DataFrame, condition: str) -> Iterator
         yield _Join(staged, routes, in_reach, key_bytes, whole_bytes, hashes if all(hashes) else [])
 
 
+def _broadcast_limit(join: _Join) -> int:
+    """Without a sieve, a large broadcast still costs less than a shuffle of the table."""
+    settings = join.source.rows.sparkSession._jsparkSession.sessionState().conf()
+    return min(BROADCAST_BYTES, settings.autoBroadcastJoinThreshold()) if join.hashes else BROADCAST_BYTES
+
+
 def _sieve(join: _Join, broadcast_bytes: int) -> AbstractContextManager[Sieve | None]:
     if join.row_bytes <= broadcast_bytes or not join.hashes:
         return nullcontext()
