@@ -87,6 +87,25 @@ def test_a_merge_starts_again_only_if_its_input_changed(two_files, frame, other,
     assert_rows(two_files.read(), expected)
 
 
+def test_a_large_merge_that_starts_again_never_shuffles_the_whole_table(spark, table, shuffled_rows):
+    table.write(spark.range(3000).withColumn("n", F.lit(0)))
+    source = spark.range(0, 3000, 50).withColumn("n", F.lit(1))
+    late = Overtaken(table, lambda: merge(table, source, SAME_ID, ADD, broadcast_bytes=-1))
+    merge(late, source, SAME_ID, ADD, broadcast_bytes=-1)
+    assert_rows(table.read(), [(id_, 0 if id_ % 50 else 2) for id_ in range(3000)])
+    assert late.attempts == 2
+    assert len(shuffled_rows) == 6 and all(60 <= count < 120 for count in shuffled_rows)
+
+
+def test_a_small_append_that_overtakes_a_large_merge_is_searched_without_the_sieve(spark, table, shuffled_rows):
+    table.write(spark.range(0, 20_000, 2).withColumn("n", F.lit(0)))
+    late = Overtaken(table, lambda: table.write(spark.range(2, 8, 2, 1).withColumn("n", F.lit(0))))
+    version = merge(late, spark.range(1, 20_000, 2).withColumn("n", F.lit(1)), SAME_ID, broadcast_bytes=-1)
+    in_table, _, in_append = shuffled_rows
+    assert in_table < 200 and in_append == 3
+    assert (late.attempts, version.row_count, table.read().count()) == (1, 20_003, 20_003)
+
+
 def test_a_merge_searches_each_append_that_overtakes_it_only_once(two_files, frame):
     class Busy(Table):
         def scan(self, version, loads=None, **options):

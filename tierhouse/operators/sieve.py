@@ -29,6 +29,11 @@ class Sieve:
     table: DataFrame
     blocks: int
 
+    @property
+    def size(self) -> int:
+        """About how many bytes each use of it broadcasts."""
+        return 8 * BLOCK_WORDS * self.blocks
+
     def split(self, rows: DataFrame, hashes: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows for which the sieve may hold one of the hashes, and those for which it certainly holds none."""
         rows = rows.withColumn(_PASSES, F.lit(False))

@@ -263,7 +263,7 @@ class _MergeJob:
     def _matches(self, base: Version, loads: Sequence[Load]) -> DataFrame:
         candidates = self.table.scan(base, loads, positions=True).alias("target").where(self.join.in_reach)
         broadcast = self.join.key_bytes <= self.broadcast_bytes
-        if self.sieve and not broadcast:
+        if self.sieve and not broadcast and sum(load.size for load in loads) > self.sieve.size:
             candidates, _ = self._sifted(candidates)
         return self.rules.matches(candidates, self.join.source.rows, broadcast)
 
