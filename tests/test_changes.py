@@ -46,6 +46,15 @@ def test_no_delivery_above_the_sessions_limit_passes_through_the_driver(table, f
     assert_rows(table.read(), [ANN_BACKDATED, ANN_BACKDATED, BO])
 
 
+def test_the_counts_of_a_large_delivery_include_the_rows_that_skip_the_join(table, frame, deliveries, broadcasts):
+    others = [(id_, "Cy", None, 5, None) for id_ in [None, *range(10, 109)]]
+    table.write(frame([ANN, ANN, *others], EMPLOYEE_SCHEMA).coalesce(1))
+    changes.merge_deliveries(table, deliveries)
+    assert broadcasts == []
+    assert table.version(1).metrics["rows_written"] == table.read().count() == 103
+    assert_rows(changes.merge_counts(table), [(1, FIRST_DAY, 2, 2, 1, 103), (2, SECOND_DAY, 1, 2, 0, 103)])
+
+
 def test_a_delivery_that_is_offered_again_is_not_counted_again(table, deliveries):
     for offered in (deliveries[:1], deliveries, deliveries):
         changes.total_deliveries(table, offered)
