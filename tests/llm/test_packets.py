@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tierhouse.llm.arrays import sorted_with_places
 from tierhouse.llm.packets import packed, unpacked
 
 
@@ -11,3 +12,10 @@ def test_a_matrix_comes_back_as_it_was(shared, columns):
     matrix = np.stack([hashes, np.sort(hashes), hashes % 300, hashes * 0, hashes | (2**64 - 1)])
     found = unpacked(packed(matrix, shared))
     assert found.dtype == np.uint64 and np.array_equal(found, matrix)
+
+
+@pytest.mark.parametrize("count", [0, 1, 1000])
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too(count):
+    hashes = np.random.default_rng(0).integers(2**64, size=count, dtype=np.uint64) & (2**63 + 15)
+    rising, places = sorted_with_places(hashes)
+    assert np.array_equal(rising, np.sort(hashes)) and np.array_equal(places, np.argsort(hashes, kind="stable"))

@@ -62,6 +62,24 @@ def united(*arrays: np.ndarray) -> np.ndarray:
     return values[runs(values)[:-1]]
 
 
+def sorted_with_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in rising order, and where each one was. Equal ones keep their order.
+
+    A plain sort, with the places in the low bits, is much faster than ``argsort`` and leaves little to correct.
+    """
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    keys = hashes & ~low
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low
+    places = keys.view(np.int64)
+    hashes = hashes.take(places)
+    if np.any(hashes[1:] < hashes[:-1]):
+        rising = np.argsort(hashes, kind="stable")
+        return hashes[rising], places[rising]
+    return hashes, places
+
+
 def portions(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive stretches of items, each of which outgrows ``limit`` by less than its last item."""
     bounds = runs(offsets_of(sizes)[:-1] // limit).tolist()

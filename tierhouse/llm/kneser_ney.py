@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.scratch import stage
+from tierhouse.scratch import stage, stage_and_release
 from tierhouse.sources import literal_rows
 
 SYMBOLS = 256
@@ -49,7 +49,7 @@ class KneserNey:
 def estimate(counts: DataFrame, order: int) -> KneserNey:
     """The models for partial counts, given as ``model``, ``gram`` and ``count``, of n-grams of one order."""
     spark = counts.sparkSession
-    with stage(counts.groupBy("model", "gram").agg(F.sum("count").alias("count"))) as highest:
+    with stage_and_release(counts.groupBy("model", "gram").agg(F.sum("count").alias("count"))) as highest:
         all_orders = highest.rows.withColumn("n", F.lit(order)).unionByName(_continuations(highest.rows, order))
         adjusted = stage(all_orders)
     with adjusted:

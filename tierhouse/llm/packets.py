@@ -8,24 +8,24 @@ from tierhouse.llm.arrays import offsets_of
 
 
 def packed(matrix: np.ndarray, shared: int = 0) -> bytes:
-    """A matrix without loss. The first ``shared`` rows repeat each other's values, which are then stored once.
+    """A matrix without loss. The last ``shared`` rows repeat each other's values, which are then stored once.
 
     Rising rows are stored as differences, and all rows a byte plane at a time, without empty high planes.
     """
     rows = [np.zeros(0, np.uint64), *matrix]
     if shared:
-        coded = pa.array(matrix[:shared].ravel()).dictionary_encode()
-        rows[: 1 + shared] = coded.dictionary.to_numpy(), *coded.indices.to_numpy().reshape(shared, -1)
+        coded = pa.array(matrix[-shared:].ravel()).dictionary_encode()
+        rows[0], rows[-shared:] = coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(shared, -1)
     header, planes = [shared, len(rows)], []
     for row in rows:
         rising = bool(np.all(row[1:] > row[:-1]))
         row = np.concatenate((row[:1], np.diff(row))) if rising else row
         width = (int(row.max(initial=0)).bit_length() + 7) // 8
         header += len(row), width, rising
-        planes += list(row.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width])
+        planes += [(row >> 8 * place).astype(np.uint8) for place in range(width)]
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     parts = [np.array(header, "<i8"), *planes]
-    blocks = [stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+    blocks = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
     return b"".join([*blocks, stream.flush()])
 
 
@@ -40,4 +40,5 @@ def unpacked(packet: bytes) -> np.ndarray:
         for place, plane in enumerate(own.reshape(width, length)):
             row.view(np.uint8)[place::8] = plane
         rows.append(np.cumsum(row) if differences else row)
-    return np.stack([*(rows[0][row.view(np.int64)] for row in rows[1 : 1 + shared]), *rows[1 + shared :]])
+    plain = len(rows) - shared
+    return np.stack([*rows[1:plain], *(rows[0].take(row.view(np.int64)) for row in rows[plain:])])

@@ -25,17 +25,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.errors import ConfigError
-from tierhouse.llm.arrays import lists, mix, offsets_of, owners, portions, ranges, sums
-from tierhouse.llm.documents import KEY_TYPE, keyed, with_ids, without
+from tierhouse.llm.arrays import lists, mix, offsets_of, owners, portions, ranges, sorted_with_places, sums
+from tierhouse.llm.documents import KEY_TYPE, document_key, keyed, with_ids, without
 from tierhouse.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, estimate
+from tierhouse.llm.packets import packed, unpacked
 from tierhouse.llm.tasks import Batches, Columns, chunks, gathered, map_batches, row_sizes
 from tierhouse.llm.word_grams import (
-    PACKET_SCHEMA,
+    COUNT_WAVES,
+    LOOKUP_WAVES,
     REQUEST_SCHEMA,
+    TALLY_SCHEMA,
     WordGrams,
     estimate_words,
     gram_counts,
     gram_requests,
+    tallied,
+    waves,
     word_bits,
 )
 from tierhouse.llm.words import sequence_hashes
@@ -60,7 +65,11 @@ _MAX_BITS = 1000
 
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 _COUNT_SCHEMA = "model int, gram bigint, count bigint"
-_BLOCK_SCHEMA = f"fold int, keys array<{KEY_TYPE}>, langs array<string>, vocabulary binary, words binary"
+_TEXTS = ["fold", "vocabulary", "words"]
+_BLOCK_SCHEMA = (
+    f"fold int, size bigint, keys array<{KEY_TYPE}>, langs array<string>, "
+    "vocabulary binary, words binary, grams array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -116,32 +125,41 @@ def train(trusted: DataFrame, order: int = 3, spelling_order: int = 4) -> Langua
     if not 1 <= spelling_order <= MAX_SPELLING_ORDER:
         raise ConfigError(f"the spelling order must be between 1 and {MAX_SPELLING_ORDER}")
     texts = keyed(trusted.where("text != ''"), F.lit("").alias("lang"))
-    shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
-    vocabulary = map_batches(texts, _vocabularies, "model int, word binary").distinct()
-    spellings = map_batches(vocabulary, _count_spellings, _COUNT_SCHEMA, order=spelling_order)
-    counts = map_batches(texts, _count_words, PACKET_SCHEMA, order=order, shards=shards)
-    return LanguageModel(estimate_words(counts, order, shards), estimate(spellings, spelling_order))
-
-
-def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    with stage(map_batches(texts, _compressed_blocks, _BLOCK_SCHEMA), size=F.sum("size")) as staged:
+        blocks, shards = staged.rows.select(*_TEXTS), 1 + (staged.measures["size"] or 0) // SHARD_BYTES
+        vocabulary = map_batches(blocks, _vocabularies, "model int, word binary").distinct()
+        spellings = map_batches(vocabulary, _count_spellings, _COUNT_SCHEMA, order=spelling_order)
+        spelling, highest = estimate(spellings, spelling_order), []
+        for wave in waves(shards, COUNT_WAVES):
+            counts = map_batches(blocks, _count_words, TALLY_SCHEMA, order=order, shards=shards, wave=wave)
+            highest.append(tallied(counts, order, shards))
+    return LanguageModel(estimate_words(highest, order, shards), spelling)
+
+
+def perplexities(docs: DataFrame, model: LanguageModel, *, last_use: bool = False) -> DataFrame:
     """Per row ``key``, ``lang``, ``n_symbols`` and the ``perplexity`` per word; the end counts, repeats do not.
 
     The texts are stored in compressed blocks. A block asks once for each of its distinct n-grams of bytes
     and of words; the requests are joined with the model, and the answers with their block. The most
     frequent n-gram is therefore asked for once per block, and no task needs the whole model.
+
+    With ``last_use``, the model gives up its word counts, and their disk, once they have been looked up.
     """
     words, spelling, answers = model.words, model.spelling, []
-    blocks = map_batches(keyed(docs, F.col("lang").cast("string")), _compressed_blocks, _BLOCK_SCHEMA)
+    texts = keyed(docs, F.col("lang").cast("string"))
+    blocks = map_batches(texts, _compressed_blocks, _BLOCK_SCHEMA, spelling_order=spelling.order)
     with ExitStack() as staged:
         blocks = staged.enter_context(stage(blocks.withColumn("block", F.monotonically_increasing_id()))).rows
-        for wave in words.waves:
+        for wave in waves(words.shards, LOOKUP_WAVES):
             asked = {"order": words.order, "shards": words.shards, "wave": wave}
-            requests = map_batches(blocks, _word_requests, REQUEST_SCHEMA, **asked)
+            requests = map_batches(blocks.select("block", *_TEXTS), _word_requests, REQUEST_SCHEMA, **asked)
             answers.append(staged.enter_context(words.look_up(requests, wave)).rows)
+        if last_use:
+            words.discard()
         tallies = functools.reduce(DataFrame.union, answers)
         tallies = tallies.groupBy("block").agg(F.collect_list("tallies").alias("tallies"))
 
-        requests = map_batches(blocks, _spelling_requests, "block bigint, model int, gram bigint", order=spelling.order)
+        requests = blocks.selectExpr("block", "1 - fold AS model", "explode(grams) AS gram")
         cost = f"least(bigint(round(-log2(probability) * {_COST_SCALE})), {2**_COST_BITS - 1}) AS cost"
         with stage(requests.select("model", "gram").distinct()) as wanted:
             costs = staged.enter_context(stage(spelling.probabilities(wanted.rows).selectExpr("model", "gram", cost)))
@@ -149,9 +167,11 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
         per_block = requests.join(costs.rows, ["model", "gram"]).groupBy("block").agg(listed)
 
         schema = f"key {KEY_TYPE}, lang string, n_symbols bigint, perplexity double"
-        answered = blocks.join(per_block.hint("merge"), "block", "left").join(tallies.hint("merge"), "block", "left")
+        answered = blocks.drop("grams").join(per_block.hint("merge"), "block", "left")
+        answered = answered.join(tallies.hint("merge"), "block", "left")
         settings = {"order": words.order, "spelling_order": spelling.order, "rates": words.rates}
-        return stage_and_release(map_batches(answered, _score_blocks, schema, **settings)).rows
+        scores = map_batches(answered, _score_blocks, schema, shards=words.shards, **settings)
+        return stage_and_release(scores).rows
 
 
 def apply_limits(scores: DataFrame, trusted_scores: DataFrame, threshold: Threshold = Threshold()) -> DataFrame:
@@ -170,7 +190,12 @@ def apply_limits(scores: DataFrame, trusted_scores: DataFrame, threshold: Thresh
 
 
 def _verdicts(docs: DataFrame, trusted_ids: DataFrame, order: int, threshold: Threshold) -> DataFrame:
-    scores = perplexities(docs, train(with_ids(docs.select("doc_id", "text"), trusted_ids), order))
+    """The folds take turns, so that only one's model and blocks take up disk."""
+    trusted, fold = with_ids(docs.select("doc_id", "text"), trusted_ids), document_key()["text_hash"].bitwiseAND(1)
+    first, second = (
+        perplexities(docs.where(fold == own), train(trusted.where(fold != own), order), last_use=True) for own in (0, 1)
+    )
+    scores = first.union(second)
     return apply_limits(scores, with_ids(scores.select("key.doc_id", "lang", "perplexity"), trusted_ids), threshold)
 
 
@@ -181,7 +206,7 @@ def _blocks(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch, list[bytes]
     def close(fold: int) -> tuple[int, pa.RecordBatch, list[bytes], np.ndarray]:
         documents = pa.concat_batches([part for part, _ in held[fold]])
         held[fold].clear()
-        return fold, documents.select(["key", "lang"]), *_words(documents["text"])
+        return fold, documents, *_words(documents["text"])
 
     for chunk in chunks(batches):
         folds = chunk["key"].field("text_hash").to_numpy() & 1
@@ -203,12 +228,10 @@ def _words(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
 
 
 def _padded(vocabulary: Sequence[bytes], words: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words' hashes, with empty words as the context at the start of each text, and where the words now lie."""
+    """The words' hashes, with empty words as the context at the start of each text, and a flag on all others."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    places = np.arange(len(words)) + (order - 1) * (owners(_text_offsets(words)) + 1)
-    padded = np.full(places[-1] + 1, hashes[0])
-    padded[places] = hashes[words]
-    return padded, places
+    starts = np.repeat(_text_offsets(words)[:-1], order - 1)
+    return hashes.take(np.insert(words, starts, 0)), np.insert(np.ones(len(words), bool), starts, False)
 
 
 def _text_offsets(words: np.ndarray) -> np.ndarray:
@@ -220,8 +243,8 @@ def _repeats(words: np.ndarray) -> np.ndarray:
     offsets, repeats = _text_offsets(words), (words == np.roll(words, 1)) & (words != 0)
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - LOOP_WORDS, 0))
     hashes = sequence_hashes(mix((owners(offsets) << 32 | words).view(np.uint64)), range(LOOP_WORDS))[starts]
-    rising = np.argsort(hashes, kind="stable")
-    repeats[starts[rising[2:][hashes[rising[2:]] == hashes[rising[:-2]]]] + LOOP_WORDS - 1] = True
+    hashes, places = sorted_with_places(hashes)
+    repeats[starts[places[2:][hashes[2:] == hashes[:-2]]] + LOOP_WORDS - 1] = True
     return repeats
 
 
@@ -251,7 +274,7 @@ def _counted(vocabulary: Sequence[bytes], order: int) -> pa.RecordBatch:
 
 @returning_memory
 def _vocabularies(batches: Batches) -> Iterator[Columns]:
-    for fold, _, vocabulary, _ in _blocks(batches):
+    for _, fold, vocabulary, _ in _unpacked(batches):
         yield np.full(len(vocabulary), fold), vocabulary
 
 
@@ -264,38 +287,40 @@ def _count_spellings(batches: Batches, order: int) -> Iterator[Columns]:
 
 
 @returning_memory
-def _count_words(batches: Batches, order: int, shards: int) -> Iterator[Columns]:
-    for fold, _, vocabulary, words in _blocks(batches):
-        yield gram_counts(fold, *_padded(vocabulary, words, order), order, shards)
+def _count_words(batches: Batches, order: int, shards: int, wave: range) -> Iterator[Columns]:
+    for _, fold, vocabulary, words in _unpacked(batches):
+        yield gram_counts(fold, *_padded(vocabulary, words, order), order, shards, wave)
 
 
 @returning_memory
-def _compressed_blocks(batches: Batches) -> Iterator[Columns]:
+def _compressed_blocks(batches: Batches, spelling_order: int | None = None) -> Iterator[Columns]:
+    """A row per block. With ``spelling_order``, it lists the distinct byte n-grams of its words."""
     for fold, documents, vocabulary, words in _blocks(batches):
-        spelt, packed = zstandard.compress(b" ".join(vocabulary)), zstandard.compress(words)
         whole = np.array([0, len(documents)])
-        yield [fold], lists(documents["key"], whole), lists(documents["lang"], whole), [spelt], [packed]
+        grams = _counted(vocabulary, spelling_order)["gram"] if spelling_order else np.zeros(0, np.int64)
+        yield (
+            [fold],
+            [pc.sum(pc.binary_length(documents["text"])).as_py()],
+            lists(documents["key"], whole),
+            lists(documents["lang"], whole),
+            [zstandard.compress(b" ".join(vocabulary))],
+            [packed(words[None])],
+            lists(grams, np.array([0, len(grams)])),
+        )
 
 
 def _unpacked(batches: Batches) -> Iterator[tuple[pa.RecordBatch, int, list[bytes], np.ndarray]]:
-    """Each block, the fold whose model scores it, its vocabulary and its words."""
+    """Each block, its fold, its vocabulary and its words."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        vocabulary, words = (zstandard.decompress(block[name][0].as_buffer()) for name in ("vocabulary", "words"))
-        yield block, 1 - block["fold"][0].as_py(), vocabulary.split(b" "), np.frombuffer(words, np.int32)
-
-
-@returning_memory
-def _spelling_requests(batches: Batches, order: int) -> Iterator[Columns]:
-    for block, model, vocabulary, _ in _unpacked(batches):
-        grams = _counted(vocabulary, order)["gram"]
-        yield pa.repeat(block["block"][0], len(grams)), np.full(len(grams), model), grams
+        vocabulary = zstandard.decompress(block["vocabulary"][0].as_buffer()).split(b" ")
+        yield block, block["fold"][0].as_py(), vocabulary, unpacked(block["words"][0].as_buffer())[0].astype(np.int32)
 
 
 @returning_memory
 def _word_requests(batches: Batches, order: int, shards: int, wave: range) -> Iterator[Columns]:
-    for block, model, vocabulary, words in _unpacked(batches):
+    for block, fold, vocabulary, words in _unpacked(batches):
         padded, _ = _padded(vocabulary, words, order)
-        yield from gram_requests(block["block"][0].as_py(), model, padded, order, shards, wave)
+        yield from gram_requests(block["block"][0].as_py(), 1 - fold, padded, order, shards, wave)
 
 
 def _spelling_bits(vocabulary: Sequence[bytes], answers: np.ndarray, order: int) -> np.ndarray:
@@ -309,14 +334,15 @@ def _spelling_bits(vocabulary: Sequence[bytes], answers: np.ndarray, order: int)
 
 @returning_memory
 def _score_blocks(
-    batches: Batches, order: int, spelling_order: int, rates: Mapping[tuple[int, int], Sequence[float]]
+    batches: Batches, order: int, spelling_order: int, shards: int, rates: Mapping[tuple[int, int], Sequence[float]]
 ) -> Iterator[Columns]:
-    for block, model, vocabulary, words in _unpacked(batches):
+    for block, fold, vocabulary, words in _unpacked(batches):
         padded, places = _padded(vocabulary, words, order)
         spelt = np.zeros(len(padded))
         spelt[places] = _spelling_bits(vocabulary, block["answers"].flatten().to_numpy(), spelling_order)[words]
-        own_rates = [rates.get((model, n), FALLBACK_DISCOUNTS) for n in range(1, order + 1)]
-        bits, offsets = word_bits(padded, spelt, block["tallies"].flatten(), own_rates)[places], _text_offsets(words)
+        own_rates = [rates.get((1 - fold, n), FALLBACK_DISCOUNTS) for n in range(1, order + 1)]
+        bits = word_bits(padded, spelt, block["tallies"].flatten(), own_rates, shards)[places]
+        offsets = _text_offsets(words)
         totals = sums(np.rint(bits * _COST_SCALE).astype(np.int64), offsets)
         del padded, places, spelt, bits
         n_symbols = sums(~_repeats(words), offsets)

@@ -7,12 +7,14 @@ They travel in packets: compressed matrices with a column per n-gram, one for ea
 An n-gram has five tallies. The first is its count, which below the highest order is the number of
 different words before it. The others describe it as a context: the total count of what follows it,
 and how many words follow it once, twice, and more often.
+
+While it is counted, an n-gram is its hash, its count and all of its words but the first. The hash is a
+polynomial of the words' hashes, so that of the context follows from it and the last word.
 """
 
 import functools
 import itertools
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.arrays import mix, owners, runs, united
+from tierhouse.llm.arrays import runs, sorted_with_places, sums, united
 from tierhouse.llm.kneser_ney import discounts
 from tierhouse.llm.packets import packed, unpacked
 from tierhouse.llm.tasks import Batches, Columns, map_batches
@@ -28,135 +30,200 @@ from tierhouse.llm.workers import returning_memory
 from tierhouse.scratch import Staged, stage, stage_and_release
 
 MERGE_GRAMS = 2**20
+SLICE_WORDS = 2**15
+COUNT_WAVES = 2
+MERGE_WAVES = 3
 LOOKUP_WAVES = 4
 PACKET_SCHEMA = "model int, n int, shard int, packet binary"
+TALLY_SCHEMA = f"{PACKET_SCHEMA}, kind int, seen array<bigint>"
 REQUEST_SCHEMA = f"{PACKET_SCHEMA}, block bigint"
 
 _SHARD = ["model", "n", "shard"]
 _TALLIES = 5
+_FACTOR = 0x94D049BB133111EB
+
+# The kinds of packets: partial counts, partial tallies of contexts, and a shard's finished table.
+_COUNTS, _CONTEXTS, _TABLE = range(3)
 
 
 @dataclass(frozen=True)
 class WordGrams:
-    """``table`` has a packet of sorted hashes and their tallies per ``model``, order ``n`` and ``shard``.
+    """The ``tables`` have a packet of sorted hashes and their tallies per ``model``, order ``n`` and ``shard``.
 
     ``rates`` holds the discounts of each model and order.
     """
 
-    table: DataFrame
+    tables: Sequence[Staged]
     rates: Mapping[tuple[int, int], Sequence[float]]
     order: int
     shards: int
 
-    @property
-    def waves(self) -> list[range]:
-        """All shards, in parts that are looked up in turn, so that only one part's requests take up disk."""
-        size = -(-self.shards // LOOKUP_WAVES)
-        return [range(start, start + size) for start in range(0, self.shards, size)]
-
     def look_up(self, requests: DataFrame, wave: range) -> Staged:
-        """A packet of tallies for each of the ``gram_requests`` of one wave. A task holds one shard at a time."""
-        table = self.table.where(F.col("shard").between(wave[0], wave[-1]))
+        """The tallies that the ``gram_requests`` of one wave ask for, as packets. A task holds one shard at a time."""
+        table = _of_wave(_all_rows(self.tables), wave).drop("kind", "seen")
         rows = table.unionByName(requests, allowMissingColumns=True).repartition(*_SHARD)
         answers = map_batches(rows.sortWithinPartitions(*_SHARD, F.asc_nulls_first("block")), _answers, REQUEST_SCHEMA)
         return stage_and_release(answers.select("block", F.struct("n", "shard", "packet").alias("tallies")))
 
+    def discard(self) -> None:
+        for table in self.tables:
+            table.folder.discard()
+
+
+def waves(shards: int, count: int) -> list[range]:
+    """All shards, in at most ``count`` parts that are shuffled in turn, so that only one at a time takes up disk."""
+    size = -(-shards // count)
+    return [range(start, min(start + size, shards)) for start in range(0, shards, size)]
+
+
+def gram_counts(model: int, words: np.ndarray, ends: np.ndarray, order: int, shards: int, wave: range) -> Columns:
+    """Packets that count the wave's n-grams which end at the flagged places of a sequence of word hashes."""
+    *_, hashes = _gram_hashes(words, order)
+    places = np.flatnonzero(ends & _in_wave(hashes, shards, wave))
+    last_words = [words[places - back] for back in reversed(range(order - 1))]
+    grams = _summed(hashes[places], [np.ones(len(places), bool)], last_words)
+    return _partial(model, order, _COUNTS, grams, shards)
+
 
-def gram_counts(model: int, words: np.ndarray, ends: np.ndarray, order: int, shards: int) -> Columns:
-    """Packets that count the n-grams which end at the given places of a sequence of word hashes."""
-    grams = np.stack([*(words[ends - back] for back in reversed(range(order))), np.ones(len(ends), np.uint64)])
-    return _dealt(model, order, *_summed(grams, order), shards, words=order)
+def tallied(packets: DataFrame, order: int, shards: int) -> Staged:
+    """Of all packets of some shards, those shards' tables and the packets for the next lower order."""
+    packets = packets.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "kind")
+    return stage_and_release(map_batches(packets, _merged, TALLY_SCHEMA, order=order, shards=shards))
 
 
-def estimate_words(counts: DataFrame, order: int, shards: int) -> WordGrams:
-    """The models for the packets of ``gram_counts``. Each order is tallied from the distinct n-grams of the next."""
-    with ExitStack() as staged:
-        orders = []
-        for _ in range(order + 1):
-            merged = map_batches(counts.repartition(*_SHARD).sortWithinPartitions(*_SHARD), _merged, PACKET_SCHEMA)
-            orders.append(staged.enter_context(stage_and_release(merged)).rows)
-            counts = map_batches(orders[-1], _shorter_grams, PACKET_SCHEMA, shards=shards)
-        grams = functools.reduce(DataFrame.union, orders)
-        table = stage(map_batches(grams, _tables, f"{PACKET_SCHEMA}, seen array<bigint>")).rows
-    rare = table.groupBy("model", "n").agg(F.array(*(F.sum(F.col("seen")[index]) for index in range(4))))
+def estimate_words(parts: Sequence[Staged], order: int, shards: int) -> WordGrams:
+    """The models for the ``tallied`` counts of the highest order, which are used up.
+
+    Each order is tallied from the distinct n-grams of the next, of which only the tables then stay.
+    """
+    finished, tables = F.col("kind") == _TABLE, []
+    for n in range(order, 0, -1):
+        rows, used = _all_rows(parts), parts
+        # Single words are too few to need waves.
+        shorter = [_of_wave(rows.where(~finished), wave) for wave in waves(shards, MERGE_WAVES if n > 2 else 1)]
+        try:
+            parts = [tallied(packets, order, shards) for packets in shorter]
+            tables.append(stage(rows.where(finished)))
+        finally:
+            for part in used:
+                part.folder.discard()
+    tables += parts
+    rare = _all_rows(tables).groupBy("model", "n").agg(F.array(*(F.sum(F.col("seen")[index]) for index in range(4))))
     rates = {(model, n): discounts(seen) for model, n, seen in rare.collect()}
-    return WordGrams(table.drop("seen"), rates, order, shards)
+    return WordGrams(tables, rates, order, shards)
 
 
 def gram_requests(block: int, model: int, words: np.ndarray, order: int, shards: int, wave: range) -> Iterator[Columns]:
     """Packets that ask once for each n-gram, of any order, that a sequence of word hashes has in the wave's shards."""
     for n, hashes in enumerate(_gram_hashes(words, order)):
-        shard = _shard_of(hashes, shards)
-        wanted = united(hashes[(shard >= wave.start) & (shard < wave.stop)])
-        packets = _dealt(model, n, wanted, wanted[None], shards)
+        packets = _dealt(model, n, united(hashes.compress(_in_wave(hashes, shards, wave)))[None], shards)
         yield *packets, np.full(len(packets[0]), block)
 
 
 def word_bits(
-    words: np.ndarray, spelling_bits: np.ndarray, tallies: pa.Array, rates: Sequence[Sequence[float]]
+    words: np.ndarray, spelling_bits: np.ndarray, tallies: pa.Array, rates: Sequence[Sequence[float]], shards: int
 ) -> np.ndarray:
     """The cost of each word after those before it, given the discounts of each order from 1 on.
 
     The lowest order backs off to the word's spelling. That of a long word is too improbable for a
-    float, so the orders are mixed as logarithms.
+    float, so its weight is kept apart from the counted share, and the two are added as logarithms.
     """
-    answers, logs = tallies.sort(by="shard").to_pylist(), -spelling_bits
-    contexts = np.zeros((2, len(words) + 1))
+    answers, counted, weight = tallies.to_pylist(), np.zeros(len(words)), np.ones(len(words))
+    slices = [slice(start, start + SLICE_WORDS) for start in range(0, len(words), SLICE_WORDS)]
+    contexts = shares = backoffs = None
     for n, hashes in enumerate(_gram_hashes(words, len(rates))):
-        rising = np.argsort(hashes)
-        bounds = runs(hashes[rising])
-        (totals, freed), contexts = contexts, np.zeros(contexts.shape)
-        for found in (unpacked(answer["packet"]) for answer in answers if answer["n"] == n):
-            own, bounds = bounds[: found.shape[1] + 1], bounds[found.shape[1] :]
-            places, grams = rising[own[0] : own[-1]], owners(own)
-            if n < len(rates):
-                contexts[0, places + 1] = found[1][grams]
-                contexts[1, places + 1] = sum(rate * row for rate, row in zip(rates[n], found[2:]))[grams]
+        grams, firsts = _numbered(hashes, shards)
+        followed = firsts[-1] if n < len(rates) else 0
+        kept, share, backoff = np.zeros(firsts[-1]), np.zeros(followed), np.ones(followed)
+        for answer in (answer for answer in answers if answer["n"] == n):
+            hits, counts, *as_context = unpacked(answer["packet"]).view(np.int64)
+            hits += firsts[answer["shard"]]
             if n:
-                known = totals[places] > 0
-                places, counts = places[known], found[0][grams[known]]
-                kept = counts - np.array([0, *rates[n - 1]])[np.minimum(counts, 3)]
-                with np.errstate(divide="ignore"):
-                    mass = np.logaddexp2(np.log2(kept), np.log2(freed[places]) + logs[places])
-                logs[places] = mass - np.log2(totals[places])
-        contexts[:, 0] = contexts[:, -1]
-    return -logs
+                kept[hits] = counts - np.array([0, *rates[n - 1]]).take(counts, mode="clip")
+            if as_context:
+                totals, *followers = as_context
+                freed = sum(rate * row for rate, row in zip(rates[n], followers))
+                share[hits] = (totals > 0) / np.maximum(totals, 1)
+                backoff[hits] = np.where(totals > 0, freed / np.maximum(totals, 1), 1)
+        for own in slices if n else ():
+            left = backoffs.take(contexts[own])
+            weight[own] *= left
+            counted[own] = counted[own] * left + kept.take(grams[own]) * shares.take(contexts[own])
+        contexts, shares, backoffs = np.roll(grams, 1), share, backoff
+        del grams, kept
+    with np.errstate(divide="ignore"):
+        for own in slices:
+            counted[own] = -np.logaddexp2(np.log2(counted[own]), np.log2(weight[own]) - spelling_bits[own])
+    return counted
+
+
+def _all_rows(parts: Sequence[Staged]) -> DataFrame:
+    return functools.reduce(DataFrame.union, (part.rows for part in parts))
+
+
+def _of_wave(packets: DataFrame, wave: range) -> DataFrame:
+    return packets.where(F.col("shard").between(wave[0], wave[-1]))
 
 
 def _gram_hashes(words: np.ndarray, order: int) -> Iterator[np.ndarray]:
     """For each n from 0 to ``order``, the hash of the n words that end at each place. The sequence wraps around."""
-    yield (hashes := np.zeros(len(words), np.uint64))
-    for _ in range(order):
-        yield (hashes := mix(np.roll(hashes, 1) + words))
+    yield np.zeros(len(words), np.uint64)
+    yield (hashes := words)
+    for _ in range(order - 1):
+        hashes = np.roll(hashes, 1)
+        hashes *= _FACTOR
+        hashes += words
+        yield hashes
 
 
-def _hashed(grams: np.ndarray) -> np.ndarray:
-    """The same hashes, for a matrix with each n-gram's words in a column."""
-    return functools.reduce(lambda before, word: mix(before + word), grams, np.zeros(grams.shape[1], np.uint64))
+def _first_hash(shard: int, shards: int) -> int:
+    """A shard is a range of hashes, so sorted hashes are also sorted by shard."""
+    return (shard << 64) // shards
 
 
-def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """A shard is a range of hashes, so sorted hashes are also sorted by shard."""
-    return ((hashes >> 32) * shards >> 32).astype(np.int32)
+def _in_wave(hashes: np.ndarray, shards: int, wave: range) -> np.ndarray:
+    return (hashes >= _first_hash(wave.start, shards)) & (hashes <= _first_hash(wave.stop, shards) - 1)
+
+
+def _shard_offsets(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard starts among rising hashes, followed by where the last one ends."""
+    firsts = np.array([_first_hash(shard, shards) for shard in range(shards)], np.uint64)
+    return np.append(np.searchsorted(hashes, firsts), len(hashes))
+
+
+def _numbered(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's rank among the distinct ones, and the shards' offsets among those."""
+    rising, places = sorted_with_places(hashes)
+    new, ranks = np.append(True, rising[1:] != rising[:-1]), np.empty(len(hashes), np.int32)
+    ranks[places] = np.cumsum(new, dtype=np.int32)
+    del places
+    return ranks - 1, _shard_offsets(rising[new], shards)
+
+
+def _summed(hashes: np.ndarray, tallies: Sequence[np.ndarray], words: Sequence[np.ndarray] = ()) -> np.ndarray:
+    """A matrix of the distinct hashes in rising order, above the sums of their tallies, above their words."""
+    hashes, places = sorted_with_places(hashes)
+    bounds = runs(hashes)
+    summed, firsts = np.empty((1 + len(tallies) + len(words), len(bounds) - 1), np.uint64), places.take(bounds[:-1])
+    summed[0] = hashes.take(bounds[:-1])
+    for row, tally in enumerate(tallies, 1):
+        summed[row] = sums(tally.take(places), bounds)
+    for row, word in enumerate(words, 1 + len(tallies)):
+        summed[row] = word.take(firsts)
+    return summed
 
 
-def _summed(grams: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of a matrix with n rows of words above their tallies, the distinct n-grams' rising hashes and their sums."""
-    hashes = _hashed(grams[:n])
-    rising = np.argsort(hashes)
-    starts = runs(hashes[rising])[:-1]
-    summed = grams.take(rising[starts], axis=1)
-    for row in range(n, len(grams)):
-        summed[row] = np.add.reduceat(grams[row][rising], starts)
-    return hashes[rising[starts]], summed
+def _dealt(model: int, n: int, matrix: np.ndarray, shards: int, words: int = 0) -> Columns:
+    """A packet for each shard that some of the first row's rising hashes fall into."""
+    offsets = _shard_offsets(matrix[0], shards)
+    filled = np.flatnonzero(np.diff(offsets))
+    packets = [packed(matrix[:, offsets[shard] : offsets[shard + 1]], words) for shard in filled]
+    return [model] * len(packets), [n] * len(packets), filled, packets
 
 
-def _dealt(model: int, n: int, hashes: np.ndarray, matrix: np.ndarray, shards: int, words: int = 0) -> Columns:
-    """A packet for each shard that some of the rising hashes fall into."""
-    shard = _shard_of(hashes, shards)
-    bounds = runs(shard)
-    packets = [packed(matrix[:, start:end], words) for start, end in itertools.pairwise(bounds)]
-    return [model] * len(packets), [n] * len(packets), shard[bounds[:-1]], packets
+def _partial(model: int, n: int, kind: int, matrix: np.ndarray, shards: int) -> Columns:
+    packets = _dealt(model, n, matrix, shards, words=n - 1 if kind == _COUNTS else 0)
+    return *packets, [kind] * len(packets[0]), [None] * len(packets[0])
 
 
 def _by_shard(batches: Batches) -> Iterable[tuple[tuple, Iterator[dict]]]:
@@ -164,53 +231,71 @@ def _by_shard(batches: Batches) -> Iterable[tuple[tuple, Iterator[dict]]]:
     return itertools.groupby(rows, lambda row: tuple(row[name] for name in _SHARD))
 
 
-@returning_memory
-def _merged(batches: Batches) -> Iterator[Columns]:
-    """One packet for each shard. They are summed along the way, as a frequent n-gram comes from every sender."""
-    for (model, n, shard), rows in _by_shard(batches):
-        held, waiting = [], 0
-        for row in rows:
-            if waiting >= MERGE_GRAMS:
-                held, waiting = [_summed(np.hstack(held), n)[1]], 0
-            held.append(unpacked(row["packet"]))
-            waiting += held[-1].shape[1]
-        yield [model], [n], [shard], [packed(_summed(np.hstack(held), n)[1], n)]
+def _total(rows: Iterable[dict], tallies: int) -> np.ndarray:
+    """The sum of some packets. It is also taken along the way, as a frequent n-gram comes from every sender."""
 
+    def summed(held: list[np.ndarray]) -> np.ndarray:
+        matrix = np.hstack(held)
+        held.clear()
+        return _summed(matrix[0], matrix[1 : 1 + tallies], matrix[1 + tallies :])
 
-def _matrices(batches: Batches) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    return ((*shard, unpacked(row["packet"])) for shard, rows in _by_shard(batches) for row in rows)
+    held, waiting = [], 0
+    for row in rows:
+        if waiting >= MERGE_GRAMS:
+            held, waiting = [summed(held)], 0
+        held.append(unpacked(row["packet"]))
+        waiting += held[-1].shape[1]
+    return summed(held)
 
 
 @returning_memory
-def _tables(batches: Batches) -> Iterator[Columns]:
-    for model, n, shard, grams in _matrices(batches):
-        seen = [np.count_nonzero(grams[n] == times) for times in (1, 2, 3, 4)]
-        yield [model], [n], [shard], [packed(np.vstack((_hashed(grams[:n]), grams[n:])))], [seen]
-
-
-@returning_memory
-def _shorter_grams(batches: Batches, shards: int) -> Iterator[Columns]:
+def _merged(batches: Batches, order: int, shards: int) -> Iterator[Columns]:
+    """Each shard's table, and what its n-grams add to the next lower order."""
+    for (model, n, shard), rows in _by_shard(batches):
+        grams, contexts = np.zeros((2, 0), np.uint64), np.zeros((_TALLIES, 0), np.uint64)
+        for kind, own in itertools.groupby(rows, lambda row: row["kind"]):
+            if kind == _COUNTS:
+                grams = _total(own, 1)
+            else:
+                contexts = _total(own, _TALLIES - 1)
+        seen = [np.count_nonzero(grams[1] == times) for times in (1, 2, 3, 4)]
+        yield [model], [n], [shard], [packed(grams[:2] if n == order else _table(grams, contexts))], [_TABLE], [seen]
+        if grams.size:
+            yield from _shorter_grams(model, n, grams, shards)
+
+
+def _table(grams: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    hashes = united(grams[0], contexts[0])
+    table = np.zeros((1 + _TALLIES, len(hashes)), np.uint64)
+    table[0] = hashes
+    for own, rows in ((grams[:2], table[1:2]), (contexts, table[2:])):
+        rows[:, np.searchsorted(hashes, own[0]) if own.shape[1] < len(hashes) else slice(None)] = own[1:]
+    return table
+
+
+def _shorter_grams(model: int, n: int, grams: np.ndarray, shards: int) -> Iterator[Columns]:
     """Each counted n-gram adds one to the count of its last words, and its count to the tallies of its context."""
-    for model, n, _, grams in _matrices(batches):
-        counts = grams[n]
-        shorter = np.zeros((n - 1 + _TALLIES, 2 * len(counts)), np.uint64)
-        last, context = np.hsplit(shorter, 2)
-        last[: n - 1], last[n - 1] = grams[1:n], counts > 0
-        context[: n - 1], context[n:] = grams[: n - 1], (counts, counts == 1, counts == 2, counts > 2)
-        yield _dealt(model, n - 1, *_summed(shorter, n - 1), shards, words=n - 1)
+    hashes, counts, *words = grams
+    contexts = np.zeros_like(hashes)
+    if words:
+        last = functools.reduce(lambda before, word: before * _FACTOR + word, words)
+        yield _partial(model, n - 1, _COUNTS, _summed(last, [counts > 0], words[1:]), shards)
+        contexts = (hashes - words[-1]) * pow(_FACTOR, -1, 2**64)
+    yield _partial(model, n - 1, _CONTEXTS, _summed(contexts, [counts, counts == 1, counts == 2, counts > 2]), shards)
 
 
 @returning_memory
 def _answers(batches: Batches) -> Iterator[Columns]:
-    """Each request's tallies in the order of its hashes; those of an unseen n-gram are 0."""
+    """For each request, the places in it of the n-grams that the model has seen, above their tallies."""
     for (model, n, shard), rows in _by_shard(batches):
-        table = np.zeros((1 + _TALLIES, 1), np.uint64)
+        table = None
         for row in rows:
             if row["block"] is None:
                 table = unpacked(row["packet"])
-                continue
-            (wanted,) = unpacked(row["packet"])
-            places = np.searchsorted(table[0, :-1], wanted)
-            hits, found = np.flatnonzero(table[0][places] == wanted), np.zeros((_TALLIES, len(wanted)), np.uint64)
-            found[: len(table) - 1, hits] = table[1:, places[hits]]
-            yield [model], [n], [shard], [packed(found)], [row["block"]]
+            elif table is not None:
+                (wanted,) = unpacked(row["packet"])
+                places = np.searchsorted(table[0, :-1], wanted)
+                if len(hits := np.flatnonzero(table[0].take(places) == wanted)):
+                    found = table.take(places[hits], axis=1)
+                    found[0] = hits
+                    yield [model], [n], [shard], [packed(found)], [row["block"]]
