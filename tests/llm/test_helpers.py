@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -17,11 +18,11 @@ from tierhouse.llm.components import connected_components, local_roots
 from tierhouse.llm.documents import keyed, may_be_among, with_ids, without
 from tierhouse.llm.shards import plan_shards
 from tierhouse.llm.skew import totals_for_join
-from tierhouse.llm.tasks import gathered, whole_groups
+from tierhouse.llm.tasks import gathered, map_batches, whole_groups
 from tierhouse.llm.tokens import PieceTokenizer, tokenizer_file
 from tierhouse.llm.words import Words, letter_or_digit, not_space
 from tierhouse.llm.workers import begin_step, cached_for_step
-from tierhouse.scratch import stage
+from tierhouse.scratch import LARGE_VALUES, stage
 
 PARTS = [*"aZéíŉЖ×7.,!'<- \n\t\r\x1c\x85\xa0 　́Σ日😀", "  ", "\n\n", "'s", " the", "<|endoftext|>"]
 
@@ -66,6 +67,23 @@ def test_a_worker_keeps_a_value_until_another_step_runs():
     assert values[0] is values[1] and len(set(values)) == 3
 
 
+def test_arrow_and_numpy_share_an_allocator_in_every_step(spark):
+    def allocators(batches):
+        for _ in batches:
+            yield ([pa.default_memory_pool().backend_name],)
+
+    assert_rows(map_batches(spark.range(1), allocators, "name string"), [("system",)])
+
+
+def test_large_values_are_staged_a_few_at_a_time_and_without_a_codec(spark):
+    rows = spark.range(0, 30, 1, 1).selectExpr(f"binary(rpad(string(id), {2**20}, 'x')) AS value")
+    with stage(rows, LARGE_VALUES) as staged:
+        (file,) = staged.rows.inputFiles()
+        groups = pq.read_metadata(file).to_dict()["row_groups"]
+    assert sum(group["num_rows"] for group in groups) == 30
+    assert all(group["num_rows"] <= 8 and group["columns"][0]["compression"] == "UNCOMPRESSED" for group in groups)
+
+
 def test_spans_merge_within_their_group_only():
     groups, starts, ends = np.array([(1, 0, 9), (0, 5, 9), (0, 0, 2), (1, 2, 3), (0, 2, 4)]).T
     assert np.column_stack(merged(groups, starts, ends)).tolist() == [[0, 0, 4], [0, 5, 9], [1, 0, 9]]

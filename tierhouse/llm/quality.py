@@ -29,7 +29,7 @@ from tierhouse.llm.arrays import lists, mix, offsets_of, owners, portions, range
 from tierhouse.llm.documents import KEY_TYPE, document_key, keyed, with_ids, without
 from tierhouse.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, estimate
 from tierhouse.llm.packets import packed, unpacked
-from tierhouse.llm.tasks import Batches, Columns, chunks, gathered, map_batches, row_sizes
+from tierhouse.llm.tasks import CHUNK_BYTES, Batches, Columns, chunks, gathered, map_batches, row_sizes
 from tierhouse.llm.word_grams import (
     COUNT_WAVES,
     LOOKUP_WAVES,
@@ -44,8 +44,7 @@ from tierhouse.llm.word_grams import (
     word_bits,
 )
 from tierhouse.llm.words import sequence_hashes
-from tierhouse.llm.workers import returning_memory
-from tierhouse.scratch import stage, stage_and_release
+from tierhouse.scratch import LARGE_VALUES, stage, stage_and_release
 
 MAX_SPELLING_ORDER = 5
 LOOP_WORDS = 8
@@ -125,7 +124,7 @@ def train(trusted: DataFrame, order: int = 3, spelling_order: int = 4) -> Langua
     if not 1 <= spelling_order <= MAX_SPELLING_ORDER:
         raise ConfigError(f"the spelling order must be between 1 and {MAX_SPELLING_ORDER}")
     texts = keyed(trusted.where("text != ''"), F.lit("").alias("lang"))
-    with stage(map_batches(texts, _compressed_blocks, _BLOCK_SCHEMA), size=F.sum("size")) as staged:
+    with stage(map_batches(texts, _compressed_blocks, _BLOCK_SCHEMA), LARGE_VALUES, size=F.sum("size")) as staged:
         blocks, shards = staged.rows.select(*_TEXTS), 1 + (staged.measures["size"] or 0) // SHARD_BYTES
         vocabulary = map_batches(blocks, _vocabularies, "model int, word binary").distinct()
         spellings = map_batches(vocabulary, _count_spellings, _COUNT_SCHEMA, order=spelling_order)
@@ -148,8 +147,9 @@ def perplexities(docs: DataFrame, model: LanguageModel, *, last_use: bool = Fals
     words, spelling, answers = model.words, model.spelling, []
     texts = keyed(docs, F.col("lang").cast("string"))
     blocks = map_batches(texts, _compressed_blocks, _BLOCK_SCHEMA, spelling_order=spelling.order)
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
     with ExitStack() as staged:
-        blocks = staged.enter_context(stage(blocks.withColumn("block", F.monotonically_increasing_id()))).rows
+        blocks = staged.enter_context(stage(blocks, LARGE_VALUES)).rows
         for wave in waves(words.shards, LOOKUP_WAVES):
             asked = {"order": words.order, "shards": words.shards, "wave": wave}
             requests = map_batches(blocks.select("block", *_TEXTS), _word_requests, REQUEST_SCHEMA, **asked)
@@ -220,11 +220,16 @@ def _blocks(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch, list[bytes]
 
 def _words(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     """The distinct words, and the texts as places among them. Word 0 is empty and ends each text."""
-    split = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
-    filled = pc.binary_length(split.flatten()).to_numpy() > 0
-    words = split.flatten().filter(filled).cast(pa.large_binary()).dictionary_encode()
-    ends = offsets_of(filled)[split.offsets.to_numpy()[1:]]
-    return [b"", *words.dictionary.to_numpy(zero_copy_only=False)], np.insert(words.indices.to_numpy() + 1, ends, 0)
+    parts, lengths = [], []
+    for portion in portions(row_sizes(texts), CHUNK_BYTES):
+        split = pc.utf8_split_whitespace(pc.replace_substring_regex(texts[portion], _UNSPACED, r" \0 "))
+        filled = pc.binary_length(split.flatten()).to_numpy() > 0
+        parts.append(split.flatten().filter(filled).cast(pa.large_binary()))
+        lengths.append(sums(filled, split.offsets.to_numpy()))
+    coded = pa.chunked_array(parts).dictionary_encode().chunks
+    vocabulary = coded[-1].dictionary.to_numpy(zero_copy_only=False) if coded else []
+    places = pa.chunked_array([part.indices for part in coded], pa.int32()).to_numpy()
+    return [b"", *vocabulary], np.insert(places + 1, np.cumsum(np.concatenate(lengths)), 0)
 
 
 def _padded(vocabulary: Sequence[bytes], words: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -272,7 +277,6 @@ def _counted(vocabulary: Sequence[bytes], order: int) -> pa.RecordBatch:
     return totals.sort_by("values").rename_columns(["gram", "count"]).combine_chunks().to_batches()[0]
 
 
-@returning_memory
 def _vocabularies(batches: Batches) -> Iterator[Columns]:
     for _, fold, vocabulary, _ in _unpacked(batches):
         yield np.full(len(vocabulary), fold), vocabulary
@@ -286,13 +290,11 @@ def _count_spellings(batches: Batches, order: int) -> Iterator[Columns]:
             yield np.full(len(counted), fold), counted["gram"], counted["count"]
 
 
-@returning_memory
 def _count_words(batches: Batches, order: int, shards: int, wave: range) -> Iterator[Columns]:
     for _, fold, vocabulary, words in _unpacked(batches):
         yield gram_counts(fold, *_padded(vocabulary, words, order), order, shards, wave)
 
 
-@returning_memory
 def _compressed_blocks(batches: Batches, spelling_order: int | None = None) -> Iterator[Columns]:
     """A row per block. With ``spelling_order``, it lists the distinct byte n-grams of its words."""
     for fold, documents, vocabulary, words in _blocks(batches):
@@ -316,7 +318,6 @@ def _unpacked(batches: Batches) -> Iterator[tuple[pa.RecordBatch, int, list[byte
         yield block, block["fold"][0].as_py(), vocabulary, unpacked(block["words"][0].as_buffer())[0].astype(np.int32)
 
 
-@returning_memory
 def _word_requests(batches: Batches, order: int, shards: int, wave: range) -> Iterator[Columns]:
     for block, fold, vocabulary, words in _unpacked(batches):
         padded, _ = _padded(vocabulary, words, order)
@@ -332,7 +333,6 @@ def _spelling_bits(vocabulary: Sequence[bytes], answers: np.ndarray, order: int)
     return np.concatenate(totals) / _COST_SCALE
 
 
-@returning_memory
 def _score_blocks(
     batches: Batches, order: int, spelling_order: int, shards: int, rates: Mapping[tuple[int, int], Sequence[float]]
 ) -> Iterator[Columns]:

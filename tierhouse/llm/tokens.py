@@ -21,7 +21,7 @@ from tierhouse.llm.shards import plan_shards
 from tierhouse.llm.tasks import Batches, Columns, chunks, map_batches
 from tierhouse.llm.workers import cached_for_step
 
-TOKENIZED_BYTES = 2**22
+TOKENIZED_BYTES = 2**21
 CACHED_PIECES = 1_000_000
 CACHED_PIECE_BYTES = 40
 CACHED_CHUNKS = 200

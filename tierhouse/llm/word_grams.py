@@ -26,8 +26,7 @@ from tierhouse.llm.arrays import runs, sorted_with_places, sums, united
 from tierhouse.llm.kneser_ney import discounts
 from tierhouse.llm.packets import packed, unpacked
 from tierhouse.llm.tasks import Batches, Columns, map_batches
-from tierhouse.llm.workers import returning_memory
-from tierhouse.scratch import Staged, stage, stage_and_release
+from tierhouse.scratch import LARGE_VALUES, Staged, stage, stage_and_release
 
 MERGE_GRAMS = 2**20
 SLICE_WORDS = 2**15
@@ -63,7 +62,7 @@ class WordGrams:
         table = _of_wave(_all_rows(self.tables), wave).drop("kind", "seen")
         rows = table.unionByName(requests, allowMissingColumns=True).repartition(*_SHARD)
         answers = map_batches(rows.sortWithinPartitions(*_SHARD, F.asc_nulls_first("block")), _answers, REQUEST_SCHEMA)
-        return stage_and_release(answers.select("block", F.struct("n", "shard", "packet").alias("tallies")))
+        return stage_and_release(answers.selectExpr("block", "struct(n, shard, packet) AS tallies"), LARGE_VALUES)
 
     def discard(self) -> None:
         for table in self.tables:
@@ -88,7 +87,7 @@ def gram_counts(model: int, words: np.ndarray, ends: np.ndarray, order: int, sha
 def tallied(packets: DataFrame, order: int, shards: int) -> Staged:
     """Of all packets of some shards, those shards' tables and the packets for the next lower order."""
     packets = packets.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "kind")
-    return stage_and_release(map_batches(packets, _merged, TALLY_SCHEMA, order=order, shards=shards))
+    return stage_and_release(map_batches(packets, _merged, TALLY_SCHEMA, order=order, shards=shards), LARGE_VALUES)
 
 
 def estimate_words(parts: Sequence[Staged], order: int, shards: int) -> WordGrams:
@@ -103,7 +102,7 @@ def estimate_words(parts: Sequence[Staged], order: int, shards: int) -> WordGram
         shorter = [_of_wave(rows.where(~finished), wave) for wave in waves(shards, MERGE_WAVES if n > 2 else 1)]
         try:
             parts = [tallied(packets, order, shards) for packets in shorter]
-            tables.append(stage(rows.where(finished)))
+            tables.append(stage(rows.where(finished), LARGE_VALUES))
         finally:
             for part in used:
                 part.folder.discard()
@@ -248,7 +247,6 @@ def _total(rows: Iterable[dict], tallies: int) -> np.ndarray:
     return summed(held)
 
 
-@returning_memory
 def _merged(batches: Batches, order: int, shards: int) -> Iterator[Columns]:
     """Each shard's table, and what its n-grams add to the next lower order."""
     for (model, n, shard), rows in _by_shard(batches):
@@ -284,7 +282,6 @@ def _shorter_grams(model: int, n: int, grams: np.ndarray, shards: int) -> Iterat
     yield _partial(model, n - 1, _CONTEXTS, _summed(contexts, [counts, counts == 1, counts == 2, counts > 2]), shards)
 
 
-@returning_memory
 def _answers(batches: Batches) -> Iterator[Columns]:
     """For each request, the places in it of the n-grams that the model has seen, above their tallies."""
     for (model, n, shard), rows in _by_shard(batches):

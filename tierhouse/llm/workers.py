@@ -29,12 +29,20 @@ def begin_step(step: str) -> None:
 
 
 def returning_memory[T](step: Callable[..., Iterable[T]]) -> Callable[..., Iterator[T]]:
-    """Have a step with large temporary arrays return their memory after each task, as its worker may then sit idle."""
+    """Have a step return its memory after each task, as its worker may then sit idle.
+
+    Meanwhile Arrow shares NumPy's allocator, so that either can reuse what the other has freed.
+    """
 
     @functools.wraps(step)
     def run(*args, **kwargs) -> Iterator[T]:
-        yield from step(*args, **kwargs)
-        _return_memory()
+        before = pa.default_memory_pool()
+        pa.set_memory_pool(pa.system_memory_pool())
+        try:
+            yield from step(*args, **kwargs)
+        finally:
+            pa.set_memory_pool(before)
+            _return_memory()
 
     return run
 
