@@ -4,6 +4,9 @@ A small source is broadcast, and the target is then not shuffled at all. With a
 place where a target row is stored, such as its file, serves as a salt: however frequent a key is,
 no task meets more of its rows than one place holds. A condition with alternatives is one join for
 each of them.
+
+Joins with a large source or its matches name their strategy. Spark would judge them by their compressed
+files, and pass many times that size through the driver as a broadcast.
 """
 
 import re
@@ -131,7 +134,8 @@ class MergeRules:
             columns.append(value)
 
         if not broadcast:
-            source = source.join(self._with_salt(matches).select(SOURCE_ROW, _SALT).distinct(), SOURCE_ROW)
+            salts = self._with_salt(matches).select(SOURCE_ROW, _SALT).distinct()
+            source = source.join(salts.hint("merge"), SOURCE_ROW)
 
         def attach(rows: DataFrame, route: Route, condition: str) -> DataFrame:
             partners = F.broadcast(route.source(source)) if broadcast else route.source(source).hint("merge")
@@ -149,11 +153,12 @@ class MergeRules:
             joined = attach(target, Route(), f"target.{_PARTNER} = source.{SOURCE_ROW}")
         return joined.select(*columns, F.when(applies, "update")).toDF(*schema.names, ACTION)
 
-    def inserted(self, source: DataFrame, matches: DataFrame, schema: StructType) -> DataFrame:
+    def inserted(self, source: DataFrame, matches: DataFrame, schema: StructType, broadcast: bool) -> DataFrame:
         """New target rows for the source rows that matched nothing."""
         values = _values(self.insert_values, source, schema)
         columns = [values[c.name] if c.name in values else F.lit(None).cast(c.dataType) for c in schema]
-        unmatched = source.join(matches.select(SOURCE_ROW).distinct(), SOURCE_ROW, "left_anti")
+        matched = matches.select(SOURCE_ROW).distinct()
+        unmatched = source.join(matched if broadcast else matched.hint("merge"), SOURCE_ROW, "left_anti")
         return unmatched.alias("source").select(*columns, F.lit("insert")).toDF(*schema.names, ACTION)
 
     def _with_salt(self, rows: DataFrame) -> DataFrame:

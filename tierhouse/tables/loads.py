@@ -77,7 +77,8 @@ def _with_slots(files: DataFrame) -> DataFrame:
 
 def shares_of(listing: DataFrame, wanted: DataFrame) -> list[Share]:
     """Per load, those of the listed files that lie in the slot of a wanted ``path``."""
-    files = _with_slots(listing).join(_with_slots(wanted.select("path")), ["load", "word", "bit"], "left_semi")
+    slots = _with_slots(wanted.select("path")).hint("merge")
+    files = _with_slots(listing).join(slots, ["load", "word", "bit"], "left_semi")
     words = files.groupBy("load", "word").agg(F.expr("bit_or(shiftleft(1L, bit))"), F.count("*"), F.sum("size"))
     per_load = defaultdict(list)
     for load, word, bits, count, size in words.collect():

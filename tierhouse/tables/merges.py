@@ -270,7 +270,7 @@ class _MergeJob:
     def _rewrite(self, base: Version, touched: Sequence[Share], matches: DataFrame) -> Written:
         source, broadcast = self.join.source.rows, self.join.row_bytes <= self.broadcast_bytes
         schema, target = base.layout.schema, self.table.scan_shares(base, touched)
-        unjoined = self.rules.inserted(source, matches, schema)
+        unjoined = self.rules.inserted(source, matches, schema, broadcast)
         if self.sieve:
             target, others = self._sifted(target)
             unjoined = others.selectExpr(*all_quoted(schema.names), f"NULL AS {ACTION}").union(unjoined)
